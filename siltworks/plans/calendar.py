@@ -1,0 +1,8 @@
+"""Dates that the ad and landing queries share."""
+
+from datetime import date
+
+# The day on which the ready-made queries stand unless they are given another.
+TODAY = date(2024, 4, 1)
+# Platforms restate a day's conversions for this long, so that many days are fetched again.
+LOOKBACK_DAYS = 90

@@ -1,0 +1,232 @@
+"""Output tables that a stopped job can never leave half-written.
+
+Spark writes every change into a new folder. A small version file, published last, names the
+partition folders that make up the table::
+
+    mart/write-<id>/by_date=2024-03-01/part-....parquet
+    mart/_versions/0000000002.json
+
+Readers see the table before a change or after it, a merge rewrites only the partitions that it
+touches, and nothing is deleted. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from siltworks.functions.dates import iso_date
+from siltworks.operators import merge
+from siltworks.sources.files import Location
+
+BUCKETS_SETTING = "spark.siltworks.buckets"
+DEFAULT_BUCKETS = 8
+OTHER_DAYS = "other"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Which partition folder holds a row, and how rows are sorted inside files.
+
+    ``partition_of`` takes the table's bucket count and gives the folder's value. That value is
+    derived and the data columns stay in the files, so no text is bent to fit a folder name.
+    """
+
+    name: str
+    partition_of: Callable[[int], Column]
+    order: Sequence[str] = ()
+
+
+# Rows are written as they come, with no shuffle.
+UNPARTITIONED = Layout("part", lambda _: F.lit("all"))
+
+
+def by_day(column: str, *order: str) -> Layout:
+    """One folder per calendar day in ``column``, and one for all values that are no day."""
+    return Layout(f"by_{column}", lambda _: day_partition(F.col(column)), order)
+
+
+def by_hash(column: str, *order: str) -> Layout:
+    """Rows clustered and sorted by ``column``, whose values are too many for a folder each."""
+    return Layout(
+        f"by_{column}", lambda buckets: F.pmod(F.xxhash64(column), F.lit(buckets)), (column, *order)
+    )
+
+
+def day_partition(day: Column) -> Column:
+    """The folder value of a date, a timestamp, or text that starts with ``yyyy-MM-dd``."""
+    start = F.substring(day.cast("string"), 1, len("yyyy-MM-dd"))
+    return F.when(iso_date(start).isNotNull(), start).otherwise(OTHER_DAYS)
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A numbered change from one source, such as a stream. A table applies each at most once."""
+
+    source: str
+    number: int
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int
+    schema: dict
+    buckets: int
+    writes: dict[str, list[str]] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+
+class StoredTable:
+    """A partitioned Parquet table under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = UNPARTITIONED):
+        self.spark, self.path, self.layout = spark, path, layout
+
+    def exists(self) -> bool:
+        return self._current() is not None
+
+    def version(self) -> int:
+        """The number of changes made so far."""
+        current = self._current()
+        return current.number if current else 0
+
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows."""
+        current = self._current()
+        return sorted(current.writes) if current else []
+
+    def has_applied(self, batch: Batch) -> bool:
+        current = self._current()
+        return current is not None and current.batches.get(batch.source, -1) >= batch.number
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its partitions, as it is now. Later changes do not affect it."""
+        version = self._current()
+        if version is None:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        return self._read(version, partitions)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in: at most one per bucket or calendar day."""
+        buckets = (self._current() or self._first(rows.schema)).buckets
+        partitions = rows.select(self.layout.partition_of(buckets).cast("string")).distinct()
+        return [partition for (partition,) in partitions.collect()]
+
+    def replace(self, rows: DataFrame, *, batch: Batch | None = None) -> StoredTable:
+        """Make ``rows`` the whole table."""
+        self._commit(replace(self._first(rows.schema), number=self.version()), rows, batch)
+        return self
+
+    def rewrite(
+        self,
+        incoming: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        *,
+        partitions: Collection[str] | None = None,
+        batch: Batch | None = None,
+    ) -> StoredTable:
+        """Replace some partitions with ``combine(their stored rows)``; the others keep their files.
+
+        They are the partitions of ``incoming`` unless given. ``incoming`` has the table's schema
+        and is computed more than once, so pass it stored or materialized. Give ``batch`` when
+        combining twice would differ from combining once.
+        """
+        if batch is not None and self.has_applied(batch):
+            return self
+        version = self._current() or self._first(incoming.schema)
+        touched = set(self.partitions_of(incoming) if partitions is None else partitions)
+        rows = combine(self._read(version, touched))
+        kept = {part: writes for part, writes in version.writes.items() if part not in touched}
+        self._commit(replace(version, writes=kept), rows, batch)
+        return self
+
+    def append(self, rows: DataFrame, *, batch: Batch | None = None) -> StoredTable:
+        """Add ``rows`` without touching a stored file."""
+        return self.rewrite(rows, lambda _: rows, partitions=(), batch=batch)
+
+    def upsert(self, incoming: DataFrame, keys: Sequence[str]) -> StoredTable:
+        """Replace the rows of the incoming keys and add new keys. A key must fix the partition."""
+        if not self.exists():
+            return self.replace(incoming)
+        return self.rewrite(incoming, lambda stored: merge.upsert(stored, incoming, keys))
+
+    def folders(self) -> list[str]:
+        """The folders that make up the table now, for readers outside this library."""
+        version = self._current()
+        return self._folders(version, None) if version else []
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the table no longer uses, for the storage's own retention policy."""
+        root = Location(self.spark, self.path)
+        written = {
+            self._folder(write, partition)
+            for write in root.names()
+            if write.startswith("write-")
+            for partition in self._written_partitions(write)
+        }
+        return sorted(written - set(self.folders()))
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy(self.layout.name).parquet(folder)
+
+    def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _first(self, schema: StructType) -> _Version:
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return _Version(0, schema.jsonValue(), buckets)
+
+    def _versions(self) -> Location:
+        return Location(self.spark, f"{self.path}/_versions")
+
+    def _current(self) -> _Version | None:
+        versions = self._versions()
+        names = [name for name in versions.names() if name.endswith(".json")]
+        return _Version(**json.loads((versions / names[-1]).read_text())) if names else None
+
+    def _folder(self, write: str, partition: str) -> str:
+        return f"{self.path}/{write}/{self.layout.name}={partition}"
+
+    def _folders(self, version: _Version, partitions: Collection[str] | None) -> list[str]:
+        return [
+            self._folder(write, partition)
+            for partition, writes in sorted(version.writes.items())
+            if partitions is None or partition in partitions
+            for write in writes
+        ]
+
+    def _written_partitions(self, write: str) -> list[str]:
+        prefix = f"{self.layout.name}="
+        names = Location(self.spark, f"{self.path}/{write}").names()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def _read(self, version: _Version, partitions: Collection[str] | None) -> DataFrame:
+        schema, folders = StructType.fromJson(version.schema), self._folders(version, partitions)
+        if folders:
+            return self._read_files(folders, schema)
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def _commit(self, base: _Version, rows: DataFrame, batch: Batch | None) -> None:
+        """Write ``rows`` and publish them together with the partitions that ``base`` keeps."""
+        name, write = self.layout.name, f"write-{uuid.uuid4().hex}"
+        arranged = rows.withColumn(name, self.layout.partition_of(base.buckets))
+        if self.layout is not UNPARTITIONED:
+            # Rebalancing splits a hot partition over many tasks and merges small ones.
+            balanced = arranged.hint("rebalance", name)
+            arranged = balanced.sortWithinPartitions(name, *self.layout.order)
+        self._write_files(arranged, f"{self.path}/{write}")
+        written = {
+            partition: [*base.writes.get(partition, ()), write]
+            for partition in self._written_partitions(write)
+        }
+        batches = base.batches | ({batch.source: batch.number} if batch else {})
+        version = _Version(
+            base.number + 1, rows.schema.jsonValue(), base.buckets, base.writes | written, batches
+        )
+        self._versions().publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
