@@ -1,44 +1,61 @@
-"""Text to numbers and dates, either leniently (null on a misfit) or strictly (an error)."""
+"""Text to numbers and dates, either leniently (null on a misfit) or strictly (an error).
+
+The types are ``int``, ``bigint``, ``float``, ``double``, ``decimal(p,s)`` and ``short_date``,
+which is a real ``month/day/yy`` in 1970 to 2069. ``1.0`` is no integer, and decimals round halves
+away from zero.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siltworks.functions.dates import short_date
+from siltworks.functions.sql_text import literal_sql, name_sql
 
 SHORT_DATE = "short_date"
 
 # Spark's casts also take "NaN", "0x1p3", "1d" and outer control characters; these do not.
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-
+_INTEGER = r"r'\A *[+-]?[0-9]+ *\z'"
+_NUMBER = r"r'\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z'"
+_MONTH_DAY_YEAR = r"r'\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z'"
 
-def lenient_cast(text: Column, to: str) -> Column:
-    """``text`` as type ``to``, or null if it does not fit.
 
-    ``to`` is ``int``, ``bigint``, ``float``, ``double``, ``decimal(p,s)`` or ``short_date``.
-    ``1.0`` is no integer, and decimals round halves away from zero.
-    """
-    if to == SHORT_DATE:
-        return short_date(text)
+def lenient_cast_sql(text: str, to: str) -> str:
+    """``text`` as type ``to``, or null if it does not fit."""
     if to in ("int", "bigint"):
-        return F.when(text.rlike(_INTEGER), text.try_cast(to))
-    if to in ("float", "double"):
-        return F.when(text.rlike(_NUMBER), text.try_cast(to))
-    if to.startswith("decimal"):
+        pattern, castable = _INTEGER, text
+    elif to in ("float", "double"):
+        pattern, castable = _NUMBER, text
+    elif to.startswith("decimal"):
         # The decimal cast takes "0e50" for an overflow and chokes on "1e-999999999".
-        tamed = F.when(text.try_cast("double") == 0, "0").otherwise(text)
-        return F.when(text.rlike(_NUMBER), tamed.try_cast(to))
-    raise ValueError(f"cannot cast text to {to!r}")
+        pattern, castable = _NUMBER, f"if(try_cast({text} AS double) = 0, '0', {text})"
+    elif to == SHORT_DATE:
+        year, month_day = f"substr({text}, -2)", f"substring_index({text}, '/', 2)"
+        century = f"if({year} < '70', '20', '19')"
+        castable = f"concat({century}, {year}, '-', replace({month_day}, '/', '-'))"
+        pattern, to = _MONTH_DAY_YEAR, "date"
+    else:
+        raise ValueError(f"cannot cast text to {to!r}")
+    return f"CASE WHEN {text} RLIKE {pattern} THEN try_cast({castable} AS {to}) END"
+
+
+def refusal_sql(text: str, to: str, label: str) -> str:
+    """Fail the job with a message that shows the misfit ``text``, unless it is null."""
+    complaint = literal_sql(f"{label} does not fit {to}: ")
+    return f"CASE WHEN {text} IS NOT NULL THEN raise_error(concat({complaint}, {text})) END"
+
+
+def lenient_cast(column: str, to: str) -> Column:
+    """A text column as type ``to``, with null where it does not fit."""
+    return F.expr(lenient_cast_sql(name_sql(column), to))
 
 
-def misfits(text: Column, to: str) -> Column:
-    """Whether ``text`` is present but does not fit type ``to``."""
-    return text.isNotNull() & lenient_cast(text, to).isNull()
+def strict_cast(column: str, to: str) -> Column:
+    """A text column as type ``to``. A value that does not fit fails the job."""
+    return F.coalesce(lenient_cast(column, to), F.expr(refusal_sql(name_sql(column), to, column)))
 
 
-def strict_cast(text: Column, to: str, label: str = "value") -> Column:
-    """Like :func:`lenient_cast`, but a misfit fails the job with a message that shows it."""
-    complaint = F.concat(F.lit(f"{label} does not fit {to}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(lenient_cast(text, to), F.raise_error(complaint)))
+def misfits(column: str, to: str) -> Column:
+    """Whether a text column's value is present but does not fit type ``to``."""
+    text = name_sql(column)
+    return F.expr(f"{text} IS NOT NULL AND {lenient_cast_sql(text, to)} IS NULL")

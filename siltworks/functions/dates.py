@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CENTURY_PIVOT = 70
 _ISO_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _LOAD_TIME = rf"\A{_ISO_DAY} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?\z"
 _SECONDS_LENGTH = len("2024-01-31 23:59:59")
@@ -19,17 +18,6 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
 
 
-def short_date(text: Column) -> Column:
-    """``month/day/yy`` as a date in 1970 to 2069; null if it is no real date in that form."""
-    year = F.substring(text, -2, 2)
-    century = F.when(year < str(_CENTURY_PIVOT), "20").otherwise("19")
-    month_day = F.translate(F.substring_index(text, "/", 2), "/", "-")
-    return F.when(
-        text.rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"),
-        F.concat(century, year, F.lit("-"), month_day).try_cast("date"),
-    )
-
-
 def iso_date(text: Column) -> Column:
     """``yyyy-MM-dd`` as a date; null if it is no real date in exactly that form."""
     return F.when(text.rlike(rf"\A{_ISO_DAY}\z"), text.try_cast("date"))

@@ -7,68 +7,70 @@ that is one valid JSON value from its first character to its last.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from siltworks.functions.sql_text import let_sql, literal_sql, name_sql
+
 END_MARK = "__end_of_text__"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'corrupt')"
+)
 _END_ITEM = f'{{"{END_MARK}":""}}'
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
-def parse_framed(text: Column | str, item_type: str) -> Column:
-    """Parse ``text`` as the first of two array items; the second is an end mark.
+def _parse_framed_sql(text: str, item_type: str) -> str:
+    """Parse ``text`` as the first of two array ``items``; the second is an end mark.
 
-    The parser reaches the mark in second place only if ``text`` is exactly one value. Gives
-    ``struct<items, corrupt>``, where ``corrupt`` is set on any syntax or type error.
+    The parser meets the mark in second place only if ``text`` is exactly one value. The field
+    ``corrupt`` is set on any syntax or type error.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f",{_END_ITEM}]}}"))
-    return F.from_json(framed, f"items array<{item_type}>, corrupt string", _STRICT)
-
+    framed = f"""concat('{{"items":[', {text}, ',{_END_ITEM}]}}')"""
+    schema = literal_sql(f"items array<{item_type}>, corrupt string")
+    return f"from_json({framed}, {schema}, {_STRICT})"
 
-def _with_items(text: Column | str, item_type: str, use: Callable[[Column], Column]) -> Column:
-    """``use(items)`` of a cleanly parsed text, else null. The lambda binds the parse once."""
-    return F.transform(
-        F.array(parse_framed(text, item_type)),
-        lambda parsed: F.when(
-            parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 2), use(parsed["items"])
-        ),
-    )[0]
 
-
-def is_json(text: Column | str) -> Column:
+def is_json_sql(text: str) -> str:
     """Whether ``text`` is one valid JSON value of any kind; false for null."""
-    return _with_items(text, "string", lambda items: items[1]).eqNullSafe(_END_ITEM)
+    is_whole = f"_any.corrupt IS NULL AND slice(_any.items, 2, 2) <=> array('{_END_ITEM}')"
+    return let_sql("_any", _parse_framed_sql(text, "string"), is_whole)
+
 
+def parse_object_sql(text: str, object_type: str) -> str:
+    """``text`` as a map, or as a struct that has the field ``END_MARK``; null unless a valid object.
 
-def object_keys(text: Column | str) -> Column:
-    """The distinct, decoded top-level keys; null unless ``text`` is a valid JSON object."""
-    return _with_items(
-        text,
-        "map<string,string>",
-        lambda items: F.when(
-            F.map_contains_key(items[1], END_MARK), F.array_distinct(F.map_keys(items[0]))
-        ),
-    )
+    A value of the wrong shape below the root is null and leaves the others readable.
+    """
+    is_whole = f"size(_p.items) = 2 AND get(_p.items, 1)['{END_MARK}'] IS NOT NULL"
+    is_valid = f"{is_whole} AND (_p.corrupt IS NULL OR {is_json_sql(text)})"
+    parsed = _parse_framed_sql(text, object_type)
+    return let_sql("_p", parsed, f"CASE WHEN {is_valid} THEN _p.items[0] END")
 
 
-def blank_strings(text: Column | str) -> Column:
+def blank_strings_sql(text: str) -> str:
     """Valid JSON ``text`` with every string value emptied. Keys and structure stay."""
     key_or_value = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
-    return F.regexp_replace(text, key_or_value, "$1$2$3")
+    return f"regexp_replace({text}, r'{key_or_value}', '$1$2$3')"
+
+
+def is_json(column: str) -> Column:
+    """Whether a text column holds one valid JSON value of any kind; false for null."""
+    return F.expr(is_json_sql(name_sql(column)))
+
+
+def object_keys(column: str) -> Column:
+    """The distinct, decoded top-level keys; null unless the column holds a valid JSON object."""
+    members = F.expr(parse_object_sql(name_sql(column), "map<string,string>"))
+    return F.array_distinct(F.map_keys(members))
 
 
-def string_items(array_text: Column | str) -> Column:
-    """The strings in a JSON array, without its other items; null if the text is no array."""
-    blanked = F.from_json(blank_strings(array_text), "array<string>")
-    items = F.from_json(array_text, "array<string>")
+def string_items(column: str) -> Column:
+    """The strings in a column of JSON arrays, without other items; null where it is no array."""
+    blanked = F.from_json(F.expr(blank_strings_sql(name_sql(column))), "array<string>")
+    items = F.from_json(column, "array<string>")
     return F.array_compact(F.zip_with(items, blanked, lambda item, kind: F.when(kind == "", item)))
 
 

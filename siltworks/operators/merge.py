@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.operators.joins import join_on
+from siltworks.scratch import spool
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,12 +28,13 @@ def with_refusal(df: DataFrame, key: str, within: Sequence[str] = ()) -> DataFra
     """Add ``refusal``: why a row cannot be merged on ``key``, or null if it can.
 
     The reasons are ``null_key`` and ``repeated_key``. A key counts as repeated only among rows
-    that agree in the ``within`` columns.
+    that agree in the ``within`` columns. The repeated keys are found at once and stored, so that
+    Spark knows how few they are and need not shuffle ``df`` to mark them.
     """
     scope = [*within, key]
     repeated = df.where(F.col(key).isNotNull()).groupBy(*scope).agg(F.count("*").alias("_rows"))
     refusal = F.when(F.col(key).isNull(), "null_key").when(F.col("_rows") > 1, "repeated_key")
-    counted = join_on(df, repeated.where("_rows > 1"), scope, "left")
+    counted = join_on(df, spool(repeated.where("_rows > 1")), scope, "left")
     return counted.withColumn("refusal", refusal).drop("_rows")
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from siltworks.functions.casts import lenient_cast, strict_cast
-from siltworks.functions.json_text import END_MARK, blank_strings, is_json, parse_framed
+from siltworks.functions.casts import lenient_cast_sql, refusal_sql
+from siltworks.functions.json_text import END_MARK, blank_strings_sql, is_json_sql, parse_object_sql
+from siltworks.functions.sql_text import let_sql, literal_sql, name_sql
 
 TEXT = "string"
 JSON = "json"
@@ -23,7 +23,7 @@ class Field:
     ``type`` says what is read:
 
     * ``TEXT``: the scalar there, as text; null for an object or an array.
-    * A type that :func:`~siltworks.functions.casts.lenient_cast` takes: that scalar, cast.
+    * A type of :mod:`siltworks.functions.casts`: that scalar, cast.
     * ``JSON``: whatever is there, as compact JSON.
     * ``JSON_ITEMS``: the items of the array there, each as compact JSON.
     """
@@ -68,25 +68,20 @@ def shred(
     The parser returns ``"[1]"`` and ``[1]`` as the same text. Only the rare rows where that
     could matter are parsed again, with their strings blanked, to tell which values are strings.
     """
-    shape = _shape(fields)
-    parsed = df.withColumn("_parsed", parse_framed(column, shape))
-    documents = parsed.withColumn("_doc", _document(column)).drop("_parsed")
-    blanked = parse_framed(blank_strings(column), shape)["items"][0]
-    documents = documents.withColumn("_blanked", F.when(_is_ambiguous(column, fields), blanked))
-
-    values = [F.expr(f"{_value_sql(field)} AS `{field.name}`") for field in fields]
+    text, shape = name_sql(column), _shape(fields)
+    values = [f"{_value_sql(field, strict)} AS {name_sql(field.name)}" for field in fields]
     if kind_as:
-        kind = F.when(F.col("_doc").isNotNull(), "object").when(is_json(column), "other")
-        values.append(kind.otherwise("invalid").alias(kind_as))
+        kind = f"if(_doc IS NOT NULL, 'object', if({is_json_sql(text)}, 'other', 'invalid'))"
+        values.append(f"{kind} AS {name_sql(kind_as)}")
+    doubts = [_doubt_sql(field, text) for field in fields if strict or not field.is_cast]
+    blanked = f"from_json({blank_strings_sql(text)}, {literal_sql(shape)})"
+    row = let_sql(
+        "_blanked",
+        f"CASE WHEN {' OR '.join(doubts or ['false'])} THEN {blanked} END",
+        f"array(struct({', '.join(values)}))",
+    )
     # Filters cannot pass a generator, so none is rewritten into more copies of the parse.
-    shredded = documents.select("*", F.inline(F.array(F.struct(*values)))).drop("_doc", "_blanked")
-    casts = {field.name: _cast(field, strict) for field in fields if field.is_cast}
-    return shredded.withColumns(casts) if casts else shredded
-
-
-def _cast(field: Field, strict: bool) -> Column:
-    text = F.col(field.name)
-    return strict_cast(text, field.type, field.name) if strict else lenient_cast(text, field.type)
+    return df.selectExpr("*", f"inline({let_sql('_doc', parse_object_sql(text, shape), row)})")
 
 
 def _shape(fields: Sequence[Field]) -> str:
@@ -106,46 +101,41 @@ def _shape(fields: Sequence[Field]) -> str:
 def _type_text(node: dict | str) -> str:
     if isinstance(node, str):
         return node
-    return f"struct<{','.join(f'`{key}`:{_type_text(child)}' for key, child in node.items())}>"
-
-
-def _document(column: str) -> Column:
-    """The parsed object, or null. A mere type clash below the root leaves the text valid."""
-    complete = F.expr(f"size(_parsed.items) = 2 AND get(_parsed.items, 1).{END_MARK} IS NOT NULL")
-    valid = complete & (F.col("_parsed.corrupt").isNull() | is_json(column))
-    return F.when(valid, F.expr("_parsed.items[0]"))
+    members = [f"{name_sql(key)}:{_type_text(child)}" for key, child in node.items()]
+    return f"struct<{','.join(members)}>"
 
 
 def _at(root: str, field: Field) -> str:
-    return ".".join([root, *(f"`{key}`" for key in field.path.split("."))])
-
+    return ".".join([root, *map(name_sql, field.path.split("."))])
 
-def _opens_bracket(value: str) -> str:
-    return f"(startswith({value}, '[') OR startswith({value}, '{{'))"
 
-
-def _is_ambiguous(column: str, fields: Sequence[Field]) -> Column:
-    """Whether a string may pass for a container, or a scalar stands where JSON is wanted."""
-    tests = [
-        f"""contains(`{column}`, '"[')""",
-        f"""contains(`{column}`, '"{{')""",
-        rf"""contains(`{column}`, r'"\u00')""",
-    ]
-    for field in fields:
-        if field.type == JSON:
-            tests.append(f"NOT {_opens_bracket(_at('_doc', field))}")
-        elif field.type == JSON_ITEMS:
-            tests.append(f"exists({_at('_doc', field)}, item -> NOT {_opens_bracket('item')})")
-    return F.expr(f"_doc IS NOT NULL AND ({' OR '.join(tests)})")
-
-
-def _value_sql(field: Field) -> str:
+def _doubt_sql(field: Field, text: str) -> str:
+    """Whether it matters, and the parsed text cannot tell, if the field holds a string."""
+    value = _at("_doc", field)
+    if field.type == JSON:
+        openings = f"array(left({value}, 1))"
+    elif field.type == JSON_ITEMS:
+        openings = f"array_distinct(transform({value}, item -> left(item, 1)))"
+    else:
+        return f"startswith({value}, '[') OR startswith({value}, '{{')"
+    return rf"""exists({openings}, opening -> opening IS NOT NULL AND (
+        opening NOT IN ('[', '{{')
+        OR contains({text}, concat('"', opening))
+        OR contains({text}, concat(r'\u00', left(hex(opening), 1)))))"""
+
+
+def _value_sql(field: Field, strict: bool) -> str:
     value, blanked = _at("_doc", field), _at("_blanked", field)
     if field.type == JSON:
         return _compact_sql(value, blanked)
     if field.type == JSON_ITEMS:
         return f"transform({value}, (item, i) -> {_compact_sql('item', f'get({blanked}, i)')})"
-    return f"CASE WHEN NOT {_opens_bracket(value)} OR {blanked} = '' THEN {value} END"
+    # Once strings are blanked, only a real container still opens with a bracket.
+    scalar = f"if(ascii({blanked}) IN (ascii('['), ascii('{{')), NULL, {value})"
+    if field.type == TEXT:
+        return scalar
+    cast = lenient_cast_sql(value, field.type)
+    return f"coalesce({cast}, {refusal_sql(scalar, field.type, field.name)})" if strict else cast
 
 
 def _compact_sql(value: str, blanked: str) -> str:

@@ -55,6 +55,7 @@ LISTING_FIELDS = (
 )
 
 METRICS = tuple(field.name for field in METRIC_FIELDS)
+ATTRIBUTES = tuple(field.name for field in LISTING_FIELDS)
 HEADLINE_METRICS = ("impressions", "clicks", "cost", "conversions")
 
 AD = ("personid", "accountid", "adid")

@@ -39,7 +39,7 @@ def merge_view(warehouse: AdsWarehouse, view: DataFrame) -> DataFrame:
     Rows whose key is null or repeated replace the quarantine instead, with the reason. Nothing is
     deleted from the mart, so merging the same view again changes nothing.
     """
-    judged = spool(with_refusal(view, "pkey"))
+    judged = with_refusal(spool(view), "pkey")
     accepted = judged.where("refusal IS NULL").drop("refusal")
     run_together(
         warehouse.spark,

@@ -17,6 +17,7 @@ from siltworks.operators.merge import with_refusal
 from siltworks.operators.shred import Field, pick, shred
 from siltworks.plans.ads.fields import (
     AD,
+    ATTRIBUTES,
     DIM_KEY,
     FACT_GRAIN,
     FACT_KEY,
@@ -92,19 +93,26 @@ def on_real_days(facts: DataFrame) -> DataFrame:
     return facts.withColumn("report_day", iso_date(F.col("date"))).dropna(subset="report_day")
 
 
-def listings(objects: DataFrame) -> DataFrame:
-    """The live listing records with typed columns, ``pkey`` and ``landed_at``, repeats included."""
-    typed = shred(live_rows(objects).where(has_data()), "json_payload", LISTING_FIELDS)
-    details = F.when(F.col("type") == TEXT_AD, F.col("details")).otherwise("unknown")
-    return typed.drop("json_payload").withColumns(
-        {"details": details, "adgroupid": last_segment("adgroupid", "/"), "pkey": concat_key(*DIM_KEY)}
-    )
+def listings(objects: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """The live listing records with ``pkey``, ``landed_at`` and ``attributes``, repeats included."""
+    fields = pick(LISTING_FIELDS, ["status", "type", *attributes])
+    typed = shred(live_rows(objects).where(has_data()), "json_payload", fields)
+    derived = {
+        "details": F.when(F.col("type") == TEXT_AD, F.col("details")).otherwise("unknown"),
+        "adgroupid": last_segment("adgroupid", "/"),
+    }
+    values = [derived[name].alias(name) if name in derived else name for name in attributes]
+    return typed.select(concat_key(*DIM_KEY).alias("pkey"), "sourcefile", "landed_at", *AD, *values)
 
 
 def dimension(objects: DataFrame) -> DataFrame:
     """The distinct attributes of each ad per file. One listed in two files repeats its ``pkey``."""
-    attributes = [field.name for field in LISTING_FIELDS]
-    return listings(objects).select("pkey", "sourcefile", *AD, *attributes).distinct()
+    return listings(objects).drop("landed_at").distinct()
+
+
+def distinct_attributes(ads: DataFrame) -> DataFrame:
+    """Each ``adid`` with every distinct type, status and URL list that ``ads`` holds for it."""
+    return ads.select("adid", *MART_ATTRIBUTES).distinct()
 
 
 def mart_view(facts: DataFrame, ads: DataFrame) -> DataFrame:
@@ -112,8 +120,7 @@ def mart_view(facts: DataFrame, ads: DataFrame) -> DataFrame:
 
     No fact row is lost, and an ad with two statuses has each of its rows twice.
     """
-    attributes = ads.select("adid", *MART_ATTRIBUTES).distinct()
-    return join_on(facts, attributes, ["adid"], "left", nulls_match=False)
+    return join_on(facts, distinct_attributes(ads), ["adid"], "left", nulls_match=False)
 
 
 def mergeable_rows(view: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def unfit_metrics(raw: DataFrame) -> DataFrame:
     """Each ``bad_value`` that would fail a build, with its file, ``metric`` and ``row_count``."""
     findings = [
         F.when(
-            misfits(F.col(field.name), field.type),
+            misfits(field.name, field.type),
             F.struct(F.lit(field.name).alias("metric"), F.col(field.name).alias("bad_value")),
         )
         for field in METRIC_FIELDS

@@ -50,7 +50,7 @@ def impression_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     facts, ads = run_together(
         spark,
         lambda: spool(facts.select("pkey", "adid", "impressions")),
-        lambda: spool(_listed(spark, data_dir).select("adid", *MART_ATTRIBUTES).distinct()),
+        lambda: spool(models.distinct_attributes(_listed(spark, data_dir))),
     )
     return facts, ads, models.mart_view(facts, ads)
 
@@ -60,7 +60,7 @@ def _fact_lines(spark: SparkSession, data_dir: str, metrics: Sequence[str]) -> D
 
 
 def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.listings(raw_objects(spark, data_dir))
+    return models.listings(raw_objects(spark, data_dir), MART_ATTRIBUTES)
 
 
 def ads_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +110,8 @@ def ads_mart_merge(
     all_reports, all_objects = raw_reports(spark, data_dir), raw_objects(spark, data_dir)
 
     def run(seen_reports: DataFrame, seen_objects: DataFrame) -> DataFrame:
-        view = models.mart_view(spool(models.fact(seen_reports)), models.listings(seen_objects))
-        return mart.merge_view(warehouse, view)
+        listed = models.listings(seen_objects, MART_ATTRIBUTES)
+        return mart.merge_view(warehouse, models.mart_view(models.fact(seen_reports), listed))
 
     first = run(all_reports.where(landed_before(cutoff)), all_objects.where(landed_before(cutoff)))
     second = run(all_reports, all_objects)

@@ -1,0 +1 @@
+SELECT * FROM ad_matches

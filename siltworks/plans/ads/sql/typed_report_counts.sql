@@ -1,0 +1,5 @@
+-- uses: ad_report_lines
+SELECT
+    sourcefile, landed_at, adid, metrics['impressions']::BIGINT AS impressions,
+    metrics['clicks']::BIGINT AS clicks, metrics['conversions']::DOUBLE AS conversions
+FROM ad_report_lines WHERE is_record

@@ -29,9 +29,9 @@ ITEM_FIELDS = pick(CLAIM_FIELDS, ITEM)
 
 def bronze(snapshots: DataFrame, *keep: str) -> DataFrame:
     """Every snapshot line with its ``_path`` and ``converted_at``, the load time in that path."""
-    path = F.col("file_path")
-    loaded = load_time(parent_folder(path))
-    return snapshots.select(path.alias("_path"), loaded.alias("converted_at"), "json_payload", *keep)
+    named = snapshots.withColumn("load_name", parent_folder(F.col("file_path")))
+    converted_at = load_time(F.col("load_name")).alias("converted_at")
+    return named.select(F.col("file_path").alias("_path"), converted_at, "json_payload", *keep)
 
 
 def typed_lines(lines: DataFrame, fields: Sequence[Field] = CLAIM_FIELDS) -> DataFrame:

@@ -74,7 +74,7 @@ def cast_losses(lines: DataFrame, lost_values: StoredTable) -> DataFrame:
         F.struct(
             F.lit(field.name).alias("column_name"),
             F.col(field.name).isNull().alias("is_absent"),
-            F.when(misfits(F.col(field.name), field.type), F.col(field.name)).alias("lost_value"),
+            F.when(misfits(field.name, field.type), F.col(field.name)).alias("lost_value"),
         )
         for field in fields
     ]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltworks.functions.sql_text import literal_sql, name_sql
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Offer ``df`` to SQL users as a view, which stores no rows, and return the view."""
@@ -21,10 +23,9 @@ def register_text_table(spark: SparkSession, name: str, root: str, column: str)
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    location = root.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) (`{column}` STRING) USING text "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'",
+        f"CREATE TABLE IDENTIFIER(:name) ({name_sql(column)} STRING) USING text "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION {literal_sql(root)}",
         {"name": name},
     )
     return spark.table(name)

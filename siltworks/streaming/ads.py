@@ -12,7 +12,7 @@ from siltworks.operators.latest import latest
 from siltworks.operators.merge import replace_slices, with_refusal
 from siltworks.operators.shred import pick, shred, uncast
 from siltworks.plans.ads import models
-from siltworks.plans.ads.fields import HEADLINE_METRICS, MART_ATTRIBUTES, METRIC_FIELDS, REPORT_FIELDS
+from siltworks.plans.ads.fields import HEADLINE_METRICS, METRIC_FIELDS, REPORT_FIELDS
 from siltworks.plans.ads.warehouse import MART_BY_DATE
 from siltworks.scratch import materialize, spool
 from siltworks.session import run_together
@@ -30,13 +30,13 @@ class MartUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, ads: DataFrame):
         super().__init__(spark, root)
-        self._attributes = spool(ads.select("adid", *MART_ATTRIBUTES).distinct())
+        self._attributes = spool(models.distinct_attributes(ads))
         self.mart = StoredTable(spark, f"{root}/mart", MART_BY_DATE)
         self.refused = StoredTable(spark, f"{root}/refused")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         view = spool(models.mart_view(models.sum_reports(rows, by=["landed_at"]), self._attributes))
-        judged = spool(with_refusal(view, "pkey", within=_DELIVERY))
+        judged = with_refusal(view, "pkey", within=_DELIVERY)
         accepted = judged.where("refusal IS NULL").drop("refusal")
 
         def newest(stored: DataFrame) -> DataFrame:
@@ -96,10 +96,10 @@ class DailySpend(StreamJob):
         records = rows.withColumn("json_payload", F.when(models.has_data(), F.col("json_payload")))
         typed = shred(records, "json_payload", [*pick(REPORT_FIELDS, ["date"]), *uncast(metrics)])
         totals = [
-            models.metric_total(field, lenient_cast(F.col(field.name), field.type)).alias(field.name)
+            models.metric_total(field, lenient_cast(field.name, field.type)).alias(field.name)
             for field in metrics
         ]
-        is_unfit = F.greatest(*(misfits(F.col(field.name), field.type) for field in metrics))
+        is_unfit = F.greatest(*(misfits(field.name, field.type) for field in metrics))
         return typed.groupBy(*_DELIVERY, *self._GROUP).agg(
             *totals, F.count("json_payload").alias("records"), F.count_if(is_unfit).alias("unfit")
         )
