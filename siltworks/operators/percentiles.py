@@ -13,26 +13,33 @@ from siltworks.scratch import materialize
 
 
 def exact_percentiles(
-    df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    interpolate: bool = True,
 ) -> DataFrame:
     """Per key, ``value_count`` and one column per named fraction ``p``. Nulls are skipped.
 
     A percentile is the value at position ``p * (n - 1)`` among the ``n`` sorted values,
-    interpolated linearly. It is read off the running count of each distinct value.
+    interpolated linearly or else the lower one. It is read off the running count of each
+    distinct value.
     """
     counts = materialize(df.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
     totals = counts.groupBy(*keys).agg(F.sum("count").alias("value_count"))
     ranked = join_on(running_total(counts, keys, [value], "count", "_up_to"), totals, keys)
     return ranked.groupBy(*keys, "value_count").agg(
-        *(_interpolated(value, fraction).alias(name) for name, fraction in fractions.items())
+        *(_percentile(value, p, interpolate).alias(name) for name, p in fractions.items())
     )
 
 
-def _interpolated(value: str, fraction: float) -> Column:
+def _percentile(value: str, fraction: float, interpolate: bool) -> Column:
     position = (F.col("value_count") - 1) * fraction
     below, above = (
         F.min(F.when(F.col("_up_to") > index, F.col(value)))
         for index in (F.floor(position), F.ceil(position))
     )
+    if not interpolate:
+        return below
     share = position - F.floor(position)
     return F.when(below == above, below).otherwise(below * (1 - share) + above * share)

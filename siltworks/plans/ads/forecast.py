@@ -2,7 +2,8 @@
 
 A forecast is the account's recent level times a weekday index. The index is pooled over all
 accounts, each weighing the same. The level is a mean of the account's days with their weekday
-effect removed, in which a day's weight halves every week.
+effect removed, in which a day's weight halves with age. How fast is chosen by a backtest, as
+some books of accounts hold a level for months and others for days.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from siltworks.plans.ads.models import fact_lines, on_real_days
 from siltworks.scratch import materialize
 
 HISTORY_DAYS = 56
-HALF_LIFE_DAYS = 7
+HALF_LIVES = (1, 2, 4, 8, 16)
+BACKTEST_AGES = (7, 14, 21)
 # The band is this many deviations wide on each side, which holds about four days in five.
 BAND_DEVIATIONS = 1.28
 
@@ -39,15 +41,16 @@ def forecast_spend(daily: DataFrame, today: date, horizon_days: int = 7) -> Data
     the recent days behind a forecast; an account with none is expected to spend nothing.
     """
     age = F.datediff(F.lit(today), "report_day")
-    known = daily.where(age > 0).withColumn("cost", F.when(age <= HISTORY_DAYS, F.col("cost")))
-    known = materialize(known)
+    recent_cost = F.when(age <= HISTORY_DAYS, F.col("cost"))
+    known = materialize(daily.where(age > 0).withColumns({"cost": recent_cost, "age": age}))
     indexes = _weekday_indexes(known)
 
     def index_of(day: str) -> Column:
         return F.get(F.lit(indexes), F.weekday(day))
 
-    adjusted = F.col("cost") / index_of("report_day")
-    weight = F.when(F.col("cost").isNotNull(), F.pow(0.5, age / HALF_LIFE_DAYS))
+    known = known.withColumn("adjusted", F.col("cost") / index_of("report_day"))
+    adjusted = F.col("adjusted")
+    weight = F.when(adjusted.isNotNull(), F.pow(0.5, F.col("age") / _best_half_life(known)))
     level = F.sum(weight * adjusted) / F.sum(weight)
     variance = F.sum(weight * adjusted * adjusted) / F.sum(weight) - level * level
     accounts = known.groupBy("accountid").agg(
@@ -84,3 +87,22 @@ def _weekday_indexes(known: DataFrame) -> list[float]:
     )
     indexes = dict(pooled.collect())
     return [indexes.get(weekday, 1.0) for weekday in range(7)]
+
+
+def _best_half_life(known: DataFrame) -> int:
+    """The half-life whose levels, taken some weeks ago, came closest to the week after each."""
+    age, origin, adjusted = F.col("age"), F.col("origin"), F.col("adjusted")
+    trial = Window.partitionBy("accountid", "half_life", "origin")
+    weight = F.when(age > origin, F.pow(0.5, age / F.col("half_life")))
+    level = F.sum(weight * adjusted).over(trial) / F.sum(weight).over(trial)
+    errors = (
+        known.dropna(subset="adjusted")
+        .withColumn("half_life", F.explode(F.lit(list(HALF_LIVES))))
+        .withColumn("origin", F.explode(F.lit(list(BACKTEST_AGES))))
+        .withColumn("error", F.abs(adjusted - level))
+        .where(age.between(origin - 6, origin) & F.col("error").isNotNull())
+        .groupBy("half_life")
+        .agg(F.sum("error"))
+    )
+    totals = dict(errors.collect())
+    return min(HALF_LIVES, key=lambda half_life: totals.get(half_life, 0.0))

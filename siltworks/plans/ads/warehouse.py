@@ -14,6 +14,7 @@ from siltworks.sources.stored import (
     by_day,
     by_hash,
     day_partition,
+    month_partition,
 )
 
 MART_VIEW = "ads_mart_view"
@@ -21,9 +22,9 @@ RAW_TABLES = ("ad_reports", "ad_objects", "ad_matches", "ad_basic_reports")
 
 # The day is read from the start of the text that ``pkey`` hashes, so a key fixes its partition.
 MART_BY_DATE = Layout("by_date", lambda _: day_partition(F.concat(*FACT_KEY)), ("accountid", "adid"))
-# A report file's name ends in the day that it covers.
-BY_FILE_DAY = Layout(
-    "by_file_day", lambda _: day_partition(last_segment("sourcefile", ":")), ("sourcefile",)
+# A report file's name ends in the day that it covers, and a refetch covers some months of them.
+BY_FILE_MONTH = Layout(
+    "by_file_month", lambda _: month_partition(last_segment("sourcefile", ":")), ("sourcefile",)
 )
 
 
@@ -36,7 +37,7 @@ class AdsWarehouse:
 
         self.spark = spark
         self.staging = {name: table(f"staging_{name}") for name in RAW_TABLES}
-        self.live_reports = table("ads_live_reports", BY_FILE_DAY)
+        self.live_reports = table("ads_live_reports", BY_FILE_MONTH)
         self.fact = table("ads_fact", by_day("date", "accountid", "adid"))
         self.dim = table("ads_dim", by_hash("accountid", "adid"))
         self.mart = table("ads_mart", MART_BY_DATE)

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.functions.amounts import sums_or_zero
 from siltworks.functions.dates import date_parts
+from siltworks.operators.joins import join_on
+from siltworks.operators.percentiles import exact_percentiles
 from siltworks.operators.rollup import roll_up
 from siltworks.operators.shred import pick, shred
 from siltworks.operators.sketches import distinct_estimate, distinct_sketch, merged_sketch
@@ -15,6 +18,8 @@ CHARGE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
+_EXACT_IN_A_DOUBLE = 10**15
+
 
 def claimant_sketches(items: DataFrame) -> DataFrame:
     """Per provider and year received, the item count and a sketch of the distinct claimants."""
@@ -31,20 +36,33 @@ def claimant_counts(sketches: DataFrame) -> DataFrame:
     return roll_up(
         sketches,
         {"provider": "service_provider", "provider_year": "received_year"},
-        F.coalesce(F.sum("item_count"), F.lit(0)).alias("item_count"),
+        *sums_or_zero("item_count"),
         distinct_estimate(merged_sketch("sketch")).alias("claimants"),
     )
 
 
 def charge_quantiles(lines: DataFrame) -> DataFrame:
-    """The estimated median and tail of the charges per load and claim code."""
-    columns = ["claim_code", "charge_amount"]
+    """The estimated median and tail of the charges per load and claim code.
+
+    Each is an amount that occurs. The summary holds doubles, so a group with an amount too long
+    for one is ranked exactly instead.
+    """
+    group, columns = ["converted_at", "claim_code"], ["claim_code", "charge_amount"]
     charges = shred(lines, "json_payload", pick(CLAIM_FIELDS, columns)).dropna(subset=columns)
-    estimates = F.percentile_approx("charge_amount", [*CHARGE_QUANTILES.values()], QUANTILE_ACCURACY)
-    return charges.groupBy("converted_at", "claim_code").agg(
-        F.count("*").alias("row_count"),
-        *(estimates[place].alias(name) for place, name in enumerate(CHARGE_QUANTILES)),
+    fractions = list(CHARGE_QUANTILES.values())
+    quantiles = F.percentile_approx("charge_amount", fractions, QUANTILE_ACCURACY)
+    estimated = materialize(
+        charges.groupBy(*group).agg(
+            F.count("*").alias("row_count"),
+            *(quantiles[place].alias(name) for place, name in enumerate(CHARGE_QUANTILES)),
+            F.bool_and(F.abs("charge_amount") < _EXACT_IN_A_DOUBLE).alias("fits"),
+        )
     )
+    sound, unsound = estimated.where("fits").drop("fits"), estimated.where("NOT fits")
+    if unsound.isEmpty():
+        return sound
+    long = join_on(charges, unsound, group, "semi")
+    return sound.union(exact_percentiles(long, group, "charge_amount", CHARGE_QUANTILES, False))
 
 
 def field_profile(lines: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from siltworks.plans.landing.records import ACCOUNT, ENVELOPE
 from siltworks.plans.landing.responses import NEWEST, classify, succeeded, walk_pages, with_content
 from siltworks.scratch import spool
 from siltworks.session import run_together
-from siltworks.sources.stored import StoredTable, by_day
+from siltworks.sources.stored import StoredTable, by_day, by_month
 from siltworks.sources.tsv import as_line, as_value, split_lines
 
 
@@ -67,7 +67,7 @@ class LandingZone:
 
     def held_answers(self, report: Entity) -> StoredTable:
         """The response behind each landed account-day. An emptied day keeps its row here."""
-        return StoredTable(self.spark, f"{self.root}/answers/{report.name}", by_day("day", *ACCOUNT))
+        return StoredTable(self.spark, f"{self.root}/answers/{report.name}", by_month("day"))
 
     def read(self) -> DataFrame:
         """All landed lines, each with its folder and landing key."""
@@ -110,11 +110,13 @@ class LandingZone:
         """Land each account-day that has a newer answer than the one held; other days stay."""
         answers = records.report_answers(classified, report, self.lookback_days)
         held, lines = self.held_answers(report), self.lines(report)
-        days = held.partitions_of(answers)
+        days = lines.partitions_of(answers)
+        months = {day.rpartition("-")[0] for day in days}
         held.rewrite(
-            answers, lambda stored: records.newest_answers(stored.union(answers)), partitions=days
+            answers, lambda stored: records.newest_answers(stored.union(answers)), partitions=months
         )
-        landed = records.to_records(held.read(days), report).select(*lines.columns)
+        touched = held.read(months).where(F.col("day").cast("string").isin(days))
+        landed = records.to_records(touched, report).select(*lines.columns)
         lines.rewrite(landed, lambda _: landed, partitions=days)
 
     def replay_reports(self, report: Entity, classified: DataFrame) -> None:

@@ -36,18 +36,22 @@ def read_extract(
     records are skipped and short ones are padded with nulls. Records with more fields than the
     header are returned apart, as ``csv_path`` and ``record_text``.
 
-    Spark gives each file with quoted line breaks to a single task, so files larger than
-    ``large_file_bytes`` are read in splits instead.
+    Spark's reader gives each file with quoted line breaks to a single task, and alters those
+    breaks if records end in CR LF. Files larger than ``large_file_bytes``, and extracts with such
+    line ends, are therefore read in splits instead.
     """
     header = spark.read.options(**_WHOLE_FILES).csv(path).columns
     schema = StructType([StructField(name, StringType()) for name in (*header, _RAW)])
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    if any(first.value.endswith("\r") for first in lines.take(1)):
+        large_file_bytes = 0
     is_large = F.col("_metadata.file_size") > large_file_bytes
 
     small_files = spark.read.schema(schema).options(**_WHOLE_FILES, enforceSchema=False).csv(path)
     parsed = small_files.where(~is_large).select(
         source_file().alias("_file"), F.struct("*").alias("_fields")
     )
-    large_files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    large_files = lines.where(is_large)
     if not large_files.isEmpty():
         parsed = parsed.union(_parse_in_splits(large_files, schema))
 

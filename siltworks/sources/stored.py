@@ -52,6 +52,11 @@ def by_day(column: str, *order: str) -> Layout:
     return Layout(f"by_{column}", lambda _: day_partition(F.col(column)), order)
 
 
+def by_month(column: str, *order: str) -> Layout:
+    """Like :func:`by_day`, for tables in which most changes touch many days in a row."""
+    return Layout(f"by_{column}_month", lambda _: month_partition(F.col(column)), (column, *order))
+
+
 def by_hash(column: str, *order: str) -> Layout:
     """Rows clustered and sorted by ``column``, whose values are too many for a folder each."""
     return Layout(
@@ -65,6 +70,11 @@ def day_partition(day: Column) -> Column:
     return F.when(iso_date(start).isNotNull(), start).otherwise(OTHER_DAYS)
 
 
+def month_partition(day: Column) -> Column:
+    """:func:`day_partition` without the day of the month."""
+    return F.substring_index(day_partition(day), "-", 2)
+
+
 @dataclass(frozen=True)
 class Batch:
     """A numbered change from one source, such as a stream. A table applies each at most once."""

@@ -13,10 +13,10 @@ from siltworks.operators.merge import replace_slices, with_refusal
 from siltworks.operators.shred import pick, shred, uncast
 from siltworks.plans.ads import models
 from siltworks.plans.ads.fields import HEADLINE_METRICS, METRIC_FIELDS, REPORT_FIELDS
-from siltworks.plans.ads.warehouse import MART_BY_DATE
+from siltworks.plans.ads.warehouse import BY_FILE_MONTH, MART_BY_DATE
 from siltworks.scratch import materialize, spool
 from siltworks.session import run_together
-from siltworks.sources.stored import Batch, StoredTable, by_hash
+from siltworks.sources.stored import Batch, StoredTable, by_month
 from siltworks.streaming.runner import StreamJob
 
 _DELIVERY = ("landed_at", "sourcefile")
@@ -64,8 +64,8 @@ class DailySpend(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.shares = StoredTable(spark, f"{root}/shares", by_hash("sourcefile"))
-        self.totals = StoredTable(spark, f"{root}/totals", by_hash("date", "accountid"))
+        self.shares = StoredTable(spark, f"{root}/shares", BY_FILE_MONTH)
+        self.totals = StoredTable(spark, f"{root}/totals", by_month("date", "accountid"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         arrived = materialize(self._shares_of(rows).withColumn("batch", F.lit(batch.number)))

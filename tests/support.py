@@ -1,18 +1,64 @@
-"""Comparing results, and running plain SQL over a folder of raw tables."""
+"""Building inputs, comparing results, and stopping jobs midway."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from siltworks.sources.files import Location
 from siltworks.sources.raw import SCHEMAS, table_path
 
 
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_before_publishing(path_part: str) -> Iterator[None]:
+    """The enclosed job must die with files written, just before a matching path appears."""
+    publish = Location.publish_as
+
+    def stop_or_publish(draft: Location, target: Location) -> None:
+        if path_part in target.path:
+            raise InterruptedError("stopped by the test")
+        publish(draft, target)
+
+    with mock.patch.object(Location, "publish_as", stop_or_publish):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -1,0 +1,83 @@
+from unittest import mock
+
+import pytest
+from pyspark.sql import functions as F
+
+from siltworks import scratch
+from siltworks.sources.stored import BUCKETS_SETTING, Batch, StoredTable, by_day, by_hash
+from tests.support import frame, in_order, rows_of, session_settings, stopped_before_publishing
+
+SCHEMA = "key string, value int"
+DAYS = [("2024-01-01", 1), ("2024-01-02", 2)]
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return StoredTable(spark, str(tmp_path / "a table"), by_day("key")).replace(frame(spark, SCHEMA, DAYS))
+
+
+@pytest.mark.parametrize("layout", [by_day, by_hash])
+def test_any_text_survives_as_the_layout_column(spark, tmp_path, layout):
+    keys = [None, "", " a ", "0450", "a/b=c", "é🚀", "x" * 5000, "2024-01-01", "2024-01-01 late"]
+    rows = [(key, 1) for key in keys]
+    stored = StoredTable(spark, str(tmp_path), layout("key")).replace(frame(spark, SCHEMA, rows))
+    assert rows_of(stored.read()) == in_order(rows)
+
+
+def test_replace_leaves_no_earlier_row_but_spares_open_readers(spark, table):
+    before = table.read()
+    table.replace(frame(spark, SCHEMA, []))
+    assert (rows_of(table.read()), table.read().columns) == ([], ["key", "value"])
+    assert rows_of(before) == DAYS
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, table):
+    first, second = table.folders()
+    table.upsert(frame(spark, SCHEMA, [("2024-01-02", 9)]), ["key"])
+    assert rows_of(table.read()) == [("2024-01-01", 1), ("2024-01-02", 9)]
+    assert rows_of(table.read(["2024-01-02"])) == [("2024-01-02", 9)]
+    assert table.folders()[0] == first
+    assert table.superseded_folders() == [second]
+
+
+def test_a_stopped_write_is_never_seen(spark, table):
+    change = frame(spark, SCHEMA, [("2024-01-01", 8), ("2024-01-03", 9)])
+    with stopped_before_publishing("_versions"):
+        table.upsert(change, ["key"])
+    assert rows_of(table.read()) == DAYS
+    assert rows_of(table.upsert(change, ["key"]).read(), "value") == [(2,), (8,), (9,)]
+
+
+def test_a_replayed_batch_counts_once(spark, table):
+    for number in (0, 0, 1, 1):
+        table.append(frame(spark, SCHEMA, DAYS[:1]), batch=Batch("source", number))
+    assert table.read().count() == 4
+
+
+def test_a_table_keeps_the_bucket_count_it_was_made_with(spark, tmp_path):
+    rows = frame(spark, SCHEMA, [(str(number), 0) for number in range(40)])
+    stored = StoredTable(spark, str(tmp_path), by_hash("key"))
+    with session_settings(spark, {BUCKETS_SETTING: "3"}):
+        stored.replace(rows)
+    stored.upsert(rows.withColumn("value", F.lit(1)), ["key"])
+    assert stored.partitions() == ["0", "1", "2"]
+    assert rows_of(stored.read(), "value") == [(1,)] * 40
+
+
+def test_reading_a_missing_table_says_so(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        StoredTable(spark, str(tmp_path)).read()
+
+
+def cluster_session(checkpoint_dir):
+    session = mock.Mock()
+    session.conf.get.return_value = checkpoint_dir
+    session.sparkContext.master = "yarn"
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster_session(None))
+    assert scratch.shared_folder(cluster_session("hdfs:///shared")) == "hdfs:///shared"
