@@ -7,6 +7,8 @@ from Python to the JVM; as text, the whole expression is one. Functions whose na
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 
 def name_sql(name: str) -> str:
     """A column or field name, quoted."""
@@ -18,6 +20,11 @@ def literal_sql(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def joined_sql(texts: Iterable[str]) -> str:
+    """The non-null texts run together, so that one test can cover them all."""
+    return "concat_ws(" + ", ".join(["''", *texts]) + ")"
+
+
 def let_sql(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` bound to ``value``, which is computed once however often it is used."""
     return f"aggregate(array(), {value}, (kept, item) -> kept, {name} -> {body})"

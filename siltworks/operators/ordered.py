@@ -107,9 +107,10 @@ def _total_by_ranges(
     # Row ids let a range end amid identical rows. Ids and ranges are stored before they are
     # used, because a task that is run again could assign them differently.
     rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order, "_row").withColumn("_range", F.spark_partition_id())
-    )
+    # A stated task count keeps Spark from merging ranges of copies that compress to nothing.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_ranges = rows.repartitionByRange(tasks, *keys, *order, "_row")
+    ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     ranges = [*keys, "_range"]
     before = F.sum("_weight").over(_rows_so_far(keys, ["_range"])) - F.col("_weight")
     offsets = (
@@ -118,9 +119,9 @@ def _total_by_ranges(
         .select(*ranges, before.alias("_before"))
     )
     within = F.sum(weight).over(_rows_so_far(ranges, [*order, "_row"]))
-    # The offsets have at most one row per hot key plus one per shuffle partition.
+    # The offsets have at most one row per hot key plus one per range.
     return (
-        join_on(ranged, F.broadcast(offsets), ranges)
+        join_on(ranged.repartitionById(tasks, "_range"), F.broadcast(offsets), ranges)
         .withColumn(name, F.col("_before") + within)
         .drop("_row", "_range", "_before")
     )

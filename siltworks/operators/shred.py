@@ -7,9 +7,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from siltworks.functions.casts import lenient_cast_sql, refusal_sql
+from siltworks.functions.casts import SHORT_DATE, are_plain_sql, lenient_cast_sql, refusal_sql
 from siltworks.functions.json_text import END_MARK, blank_strings_sql, is_json_sql, parse_object_sql
-from siltworks.functions.sql_text import let_sql, literal_sql, name_sql
+from siltworks.functions.sql_text import joined_sql, let_sql, literal_sql, name_sql
 
 TEXT = "string"
 JSON = "json"
@@ -73,15 +73,15 @@ def shred(
     if kind_as:
         kind = f"if(_doc IS NOT NULL, 'object', if({is_json_sql(text)}, 'other', 'invalid'))"
         values.append(f"{kind} AS {name_sql(kind_as)}")
-    doubts = [_doubt_sql(field, text) for field in fields if strict or not field.is_cast]
+    numbers = [_at("_doc", f) for f in fields if f.is_cast and f.type != SHORT_DATE]
     blanked = f"from_json({blank_strings_sql(text)}, {literal_sql(shape)})"
-    row = let_sql(
-        "_blanked",
-        f"CASE WHEN {' OR '.join(doubts or ['false'])} THEN {blanked} END",
-        f"array(struct({', '.join(values)}))",
-    )
+    in_doubt = _doubt_sql([field for field in fields if strict or not field.is_cast], text)
+
+    row = let_sql("_plain", are_plain_sql(numbers), f"array(struct({', '.join(values)}))")
+    row = let_sql("_blanked", f"CASE WHEN {in_doubt} THEN {blanked} END", row)
+    row = let_sql("_doc", parse_object_sql(text, shape), row)
     # Filters cannot pass a generator, so none is rewritten into more copies of the parse.
-    return df.selectExpr("*", f"inline({let_sql('_doc', parse_object_sql(text, shape), row)})")
+    return df.selectExpr("*", f"inline({row})")
 
 
 def _shape(fields: Sequence[Field]) -> str:
@@ -109,19 +109,28 @@ def _at(root: str, field: Field) -> str:
     return ".".join([root, *map(name_sql, field.path.split("."))])
 
 
-def _doubt_sql(field: Field, text: str) -> str:
-    """Whether it matters, and the parsed text cannot tell, if the field holds a string."""
-    value = _at("_doc", field)
-    if field.type == JSON:
-        openings = f"array(left({value}, 1))"
-    elif field.type == JSON_ITEMS:
-        openings = f"array_distinct(transform({value}, item -> left(item, 1)))"
-    else:
-        return f"startswith({value}, '[') OR startswith({value}, '{{')"
-    return rf"""exists({openings}, opening -> opening IS NOT NULL AND (
-        opening NOT IN ('[', '{{')
-        OR contains({text}, concat('"', opening))
-        OR contains({text}, concat(r'\u00', left(hex(opening), 1)))))"""
+def _doubt_sql(fields: Sequence[Field], text: str) -> str:
+    """Whether some field might be a string that looks like other JSON, or the other way about."""
+    scalars, doubts = [], []
+    for field in fields:
+        value = _at("_doc", field)
+        if field.type == JSON:
+            doubts.append(_may_be_string_sql(f"array({value})", text))
+        elif field.type == JSON_ITEMS:
+            doubts.append(_may_be_string_sql(value, text))
+        else:
+            scalars.append(value)
+    has_bracket = "contains(_scalars, '[') OR contains(_scalars, '{')"
+    return " OR ".join([let_sql("_scalars", joined_sql(scalars), has_bracket), *doubts])
+
+
+def _may_be_string_sql(values: str, text: str) -> str:
+    """A value is surely a container only if no string in ``text`` opens with the same bracket."""
+    return rf"""exists(
+        array_distinct(transform({values}, item -> left(item, 1))),
+        opening -> opening NOT IN ('[', '{{')
+            OR contains({text}, concat('"', opening))
+            OR contains({text}, concat(r'\u00', left(hex(opening), 1))))"""
 
 
 def _value_sql(field: Field, strict: bool) -> str:
@@ -134,7 +143,7 @@ def _value_sql(field: Field, strict: bool) -> str:
     scalar = f"if(ascii({blanked}) IN (ascii('['), ascii('{{')), NULL, {value})"
     if field.type == TEXT:
         return scalar
-    cast = lenient_cast_sql(value, field.type)
+    cast = lenient_cast_sql(value, field.type, "_plain")
     return f"coalesce({cast}, {refusal_sql(scalar, field.type, field.name)})" if strict else cast
 
 

@@ -22,8 +22,8 @@ from siltworks.scratch import materialize
 HISTORY_DAYS = 56
 HALF_LIVES = (1, 2, 4, 8, 16)
 BACKTEST_AGES = (7, 14, 21)
-# The band is this many deviations wide on each side, which holds about four days in five.
-BAND_DEVIATIONS = 1.28
+# The band is as wide as this share of an account's errors in the backtest.
+BAND_COVERAGE = 0.8
 
 
 def daily_cost(reports: DataFrame) -> DataFrame:
@@ -49,17 +49,22 @@ def forecast_spend(daily: DataFrame, today: date, horizon_days: int = 7) -> Data
         return F.get(F.lit(indexes), F.weekday(day))
 
     known = known.withColumn("adjusted", F.col("cost") / index_of("report_day"))
-    adjusted = F.col("adjusted")
-    weight = F.when(adjusted.isNotNull(), F.pow(0.5, F.col("age") / _best_half_life(known)))
-    level = F.sum(weight * adjusted) / F.sum(weight)
-    variance = F.sum(weight * adjusted * adjusted) / F.sum(weight) - level * level
-    accounts = known.groupBy("accountid").agg(
+    errors = materialize(_backtest_errors(known))
+    totals = dict(errors.groupBy("half_life").agg(F.sum("error")).collect())
+    half_life = min(HALF_LIVES, key=lambda candidate: totals.get(candidate, 0.0))
+
+    weight = F.when(F.col("adjusted").isNotNull(), F.pow(0.5, F.col("age") / half_life))
+    levels = known.groupBy("accountid").agg(
         F.count("cost").alias("history_days"),
-        F.greatest(level, F.lit(0.0)).alias("level"),
-        (BAND_DEVIATIONS * F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("margin"),
+        F.greatest(F.sum(weight * F.col("adjusted")) / F.sum(weight), F.lit(0.0)).alias("level"),
     )
-
-    level, margin, index = F.col("level"), F.col("margin"), index_of("forecast_day")
+    margins = (
+        errors.where(F.col("half_life") == half_life)
+        .groupBy("accountid")
+        .agg(F.percentile("error", BAND_COVERAGE).alias("margin"))
+    )
+    accounts = levels.join(margins, "accountid", "left")
+    level, margin, index = F.col("level"), F.coalesce("margin", "level"), index_of("forecast_day")
     return (
         accounts.withColumn("days_ahead", F.explode(F.lit(list(range(1, horizon_days + 1)))))
         .withColumn("forecast_day", F.date_add(F.lit(today), F.col("days_ahead") - 1))
@@ -89,20 +94,17 @@ def _weekday_indexes(known: DataFrame) -> list[float]:
     return [indexes.get(weekday, 1.0) for weekday in range(7)]
 
 
-def _best_half_life(known: DataFrame) -> int:
-    """The half-life whose levels, taken some weeks ago, came closest to the week after each."""
+def _backtest_errors(known: DataFrame) -> DataFrame:
+    """How far each half-life's level, taken some weeks ago, was from each of the next seven days."""
     age, origin, adjusted = F.col("age"), F.col("origin"), F.col("adjusted")
     trial = Window.partitionBy("accountid", "half_life", "origin")
     weight = F.when(age > origin, F.pow(0.5, age / F.col("half_life")))
     level = F.sum(weight * adjusted).over(trial) / F.sum(weight).over(trial)
-    errors = (
+    return (
         known.dropna(subset="adjusted")
         .withColumn("half_life", F.explode(F.lit(list(HALF_LIVES))))
         .withColumn("origin", F.explode(F.lit(list(BACKTEST_AGES))))
         .withColumn("error", F.abs(adjusted - level))
         .where(age.between(origin - 6, origin) & F.col("error").isNotNull())
-        .groupBy("half_life")
-        .agg(F.sum("error"))
+        .select("accountid", "half_life", "error")
     )
-    totals = dict(errors.collect())
-    return min(HALF_LIVES, key=lambda half_life: totals.get(half_life, 0.0))

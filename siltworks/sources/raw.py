@@ -50,10 +50,11 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """Like :func:`read_raw`, for callers that go on to parse the table's JSON.
 
     JSON compresses so well that a table of a few megabytes is seconds of parsing. One that is
-    too small to give every core a split is spread over the cores; larger ones are not shuffled.
+    too small to give half the cores a split is spread over them all; larger ones are not shuffled.
     """
     rows, cores = read_raw(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if Location(spark, table_path(data_dir, name)).is_smaller_than(cores * _SMALLEST_SPLIT_BYTES):
+    enough_bytes = cores * _SMALLEST_SPLIT_BYTES // 2
+    if Location(spark, table_path(data_dir, name)).is_smaller_than(enough_bytes):
         return rows.repartition(cores)
     return rows
 
