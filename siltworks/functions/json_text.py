@@ -40,7 +40,7 @@ def is_json_sql(text: str) -> str:
 
 
 def parse_object_sql(text: str, object_type: str) -> str:
-    """``text`` as a map, or as a struct that has the field ``END_MARK``; null unless a valid object.
+    """``text`` as a map, or as a struct with the field ``END_MARK``; null unless a valid object.
 
     A value of the wrong shape below the root is null and leaves the others readable.
     """

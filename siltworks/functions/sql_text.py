@@ -26,5 +26,5 @@ def joined_sql(texts: Iterable[str]) -> str:
 
 
 def let_sql(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is computed once however often it is used."""
+    """``body`` with ``name`` bound to ``value``, which is computed once for all its uses."""
     return f"aggregate(array(), {value}, (kept, item) -> kept, {name} -> {body})"

@@ -70,7 +70,7 @@ def _walk_in_rows(links: DataFrame, keys: Sequence[str], token: str, next_token:
 
     steps = (
         gathered.withColumn("_successors", successors)
-        .withColumn("_path", F.aggregate("_successors", F.array(F.lit(1)).cast("array<int>"), extend))
+        .withColumn("_path", F.aggregate("_successors", F.lit([1]).cast("array<int>"), extend))
         .select(*keys, F.inline(F.transform("_path", _step)))
     )
     return steps.select(*keys, "_link.*", "position", "_is_last", "_continues")

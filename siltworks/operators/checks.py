@@ -23,7 +23,7 @@ def null_rows(df: DataFrame, column: str) -> DataFrame:
 
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
     """The non-null values of ``column`` that occur more than once, with their ``row_count``."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("row_count"))
+    counts = df.dropna(subset=column).groupBy(column).agg(F.count("*").alias("row_count"))
     return counts.where("row_count > 1")
 
 
@@ -125,7 +125,8 @@ def _declared(suite: Sequence[Expectations]) -> DataFrame:
         mistyped = mistyped_columns(table.rows, table.numeric)
         for column, test in table.assertions():
             failures = int(test == "numeric_type" and column in mistyped)
-            rows.append(f"struct({', '.join(_labels(table, column, test))}, {failures}L AS failures)")
+            cells = [*_labels(table, column, test), f"{failures}L AS failures"]
+            rows.append(f"struct({', '.join(cells)})")
     return suite[0].rows.sparkSession.sql(f"SELECT inline(array({', '.join(rows)}))")
 
 

@@ -54,7 +54,9 @@ def changed_fields(old: str, new: str, fields: Sequence[str], name_as: str) -> C
     return F.inline(F.expr(f"array_compact(array({changes}))"))
 
 
-def sessions(days: DataFrame, keys: Sequence[str], day: str, quiet_days: int, name: str) -> DataFrame:
+def sessions(
+    days: DataFrame, keys: Sequence[str], day: str, quiet_days: int, name: str
+) -> DataFrame:
     """Number each key's sessions from 1; a pause of over ``quiet_days`` starts a new one.
 
     The input must have one row per key and day, so the calendar bounds each window.

@@ -32,11 +32,9 @@ _LEVELS = tuple(dict.fromkeys(column for keys in FACTORS.values() for column in
 
 def examples(facts: DataFrame, test_from: date) -> DataFrame:
     """One row per ``pkey`` with clicks and conversions. Days from ``test_from`` on are held out."""
-    totals = (
-        facts.dropna(subset="pkey")
-        .groupBy("pkey")
-        .agg(*sums("clicks", "conversions"), *(F.max(name).alias(name) for name in (*_LEVELS, "date")))
-    )
+    described = [F.max(name).alias(name) for name in (*_LEVELS, "date")]
+    per_key = facts.dropna(subset="pkey").groupBy("pkey")
+    totals = per_key.agg(*sums("clicks", "conversions"), *described)
     split = F.when(F.col("date") < test_from.isoformat(), "train").otherwise("test")
     return totals.where("clicks > 0 AND conversions >= 0").withColumn("split", split)
 
@@ -48,7 +46,8 @@ def fit(train: DataFrame, path: str) -> None:
     rate = (sum_or_zero("conversions") + 0.5) / (sum_or_zero("clicks") + 1)
     cells.agg(rate.alias("rate")).write.parquet(f"{path}/overall")
     cells = _at_overall_rate(cells, path)
-    seen, expected = (F.sum(name) + PRIOR_CONVERSIONS for name in ("conversions", "expected_conversions"))
+    seen = F.sum("conversions") + PRIOR_CONVERSIONS
+    expected = F.sum("expected_conversions") + PRIOR_CONVERSIONS
     for factor, keys in FACTORS.items():
         multipliers = cells.groupBy(*keys).agg((seen / expected).alias("multiplier"))
         multipliers.write.parquet(f"{path}/{factor}")
@@ -56,8 +55,9 @@ def fit(train: DataFrame, path: str) -> None:
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:
-    """Add ``expected_conversions`` by the stored model, and ``flat_expectation`` by its rate alone."""
-    rows = _at_overall_rate(rows, path).withColumn("flat_expectation", F.col("expected_conversions"))
+    """Add ``expected_conversions`` by the stored model, and ``flat_expectation`` by its rate."""
+    rows = _at_overall_rate(rows, path)
+    rows = rows.withColumn("flat_expectation", F.col("expected_conversions"))
     for factor in FACTORS:
         rows = _times_factor(rows, path, factor)
     return rows

@@ -33,7 +33,7 @@ def apply_deliveries(table: StoredTable, deliveries: DataFrame) -> None:
 
 
 def with_delivery_action(after: DataFrame, before: DataFrame) -> DataFrame:
-    """Add ``action``: whether a row's file was ``added``, ``replaced`` or ``kept`` since ``before``."""
+    """Add ``action``: whether a row's file has been ``added``, ``replaced`` or ``kept``."""
     held = before.groupBy("sourcefile").agg(F.max("landed_at").alias("held"))
     action = (
         F.when(F.col("held").isNull(), "added")

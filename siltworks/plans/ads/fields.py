@@ -27,7 +27,11 @@ METRIC_FIELDS = tuple(
         ("conversionsvalue", "conversionsValue", "double"),
         ("conversions", "conversions", "double"),
         ("currentmodelattributedconversions", "currentModelAttributedConversion", "double"),
-        ("currentmodelattributedconversionsvalue", "currentModelAttributedConversionValue", "double"),
+        (
+            "currentmodelattributedconversionsvalue",
+            "currentModelAttributedConversionValue",
+            "double",
+        ),
         ("engagements", "engagements", "double"),
         ("absolutetopimpressionpercentage", "absoluteTopImpressionPercentage", "double"),
         ("activeviewimpressions", "activeViewImpressions", "double"),

@@ -95,7 +95,7 @@ def _weekday_indexes(known: DataFrame) -> list[float]:
 
 
 def _backtest_errors(known: DataFrame) -> DataFrame:
-    """How far each half-life's level, taken some weeks ago, was from each of the next seven days."""
+    """How far each half-life's level, taken some weeks ago, was from each day of the next week."""
     age, origin, adjusted = F.col("age"), F.col("origin"), F.col("adjusted")
     trial = Window.partitionBy("accountid", "half_life", "origin")
     weight = F.when(age > origin, F.pow(0.5, age / F.col("half_life")))

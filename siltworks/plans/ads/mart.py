@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from siltworks.operators.checks import log_failures, run_checks
 from siltworks.operators.joins import union_labelled
@@ -18,7 +17,7 @@ from siltworks.scratch import spool
 from siltworks.session import run_together
 from siltworks.sources.catalog import publish_view
 
-_STAGED_COLUMNS = ("sourcefile", "landed_at", "personid", "accountid", "mccid", "adid", "json_payload")
+_STAGED = ("sourcefile", "landed_at", "personid", "accountid", "mccid", "adid", "json_payload")
 
 
 def stage(warehouse: AdsWarehouse, raw: Mapping[str, DataFrame]) -> None:
@@ -30,7 +29,7 @@ def stage(warehouse: AdsWarehouse, raw: Mapping[str, DataFrame]) -> None:
 def staged_rows(warehouse: AdsWarehouse) -> DataFrame:
     """All staging tables as one, with ``source_table`` and nulls for columns that one lacks."""
     copies = {name: table.read() for name, table in warehouse.staging.items()}
-    return union_labelled(copies, "source_table").select("source_table", *_STAGED_COLUMNS)
+    return union_labelled(copies, "source_table").select("source_table", *_STAGED)
 
 
 def merge_view(warehouse: AdsWarehouse, view: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def on_real_days(facts: DataFrame) -> DataFrame:
 
 
 def listings(objects: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """The live listing records with ``pkey``, ``landed_at`` and ``attributes``, repeats included."""
+    """Every live listing record with its ``pkey``, ``landed_at`` and ``attributes``."""
     fields = pick(LISTING_FIELDS, ["status", "type", *attributes])
     typed = shred(live_rows(objects).where(has_data()), "json_payload", fields)
     derived = {

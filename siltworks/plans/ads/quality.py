@@ -65,11 +65,14 @@ def null_key_rows(facts: DataFrame, ads: DataFrame) -> DataFrame:
     return union_all(found)
 
 
-def reconcile_by_ad(facts: DataFrame, ads: DataFrame, view: DataFrame, mart: DataFrame) -> DataFrame:
-    """The ads whose facts the view ``multiplied``, the mart ``refused``, or that are ``unlisted``."""
+def reconcile_by_ad(
+    facts: DataFrame, ads: DataFrame, view: DataFrame, mart: DataFrame
+) -> DataFrame:
+    """The ads that are ``multiplied`` by the view, ``refused`` by the mart, or ``unlisted``."""
     layers = {"fact": facts, "view": view, "mart": mart}
     tagged = [
-        rows.select("adid", "impressions", F.lit(name).alias("layer")) for name, rows in layers.items()
+        rows.select("adid", "impressions", F.lit(name).alias("layer"))
+        for name, rows in layers.items()
     ]
     tagged.append(ads.dropna(subset="adid").select("adid", F.lit("dim").alias("layer")))
     layer, impressions = F.col("layer"), F.col("impressions")

@@ -98,14 +98,15 @@ def ads_mart_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def ads_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart after a whole run: staging, fact, dimension, merge and checks."""
     warehouse = scratch_warehouse(spark)
-    mart.build_mart(warehouse, {name: read_for_parsing(spark, data_dir, name) for name in RAW_TABLES})
+    raw = {name: read_for_parsing(spark, data_dir, name) for name in RAW_TABLES}
+    mart.build_mart(warehouse, raw)
     return warehouse.mart.read()
 
 
 def ads_mart_merge(
     spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_RUN_CUTOFF
 ) -> DataFrame:
-    """Store the mart as of ``cutoff``, merge a build of all rows, and show what that did per key."""
+    """Store the mart as of ``cutoff``, merge a build of all rows, and show what that changed."""
     warehouse = scratch_warehouse(spark)
     all_reports, all_objects = raw_reports(spark, data_dir), raw_objects(spark, data_dir)
 

@@ -66,12 +66,14 @@ def staged_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_report_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report rows that no later delivery has overwritten, published as a view."""
-    return publish_view(models.live_rows(read_raw(spark, data_dir, "ad_reports")), "ad_live_reports")
+    live = models.live_rows(read_raw(spark, data_dir, "ad_reports"))
+    return publish_view(live, "ad_live_reports")
 
 
 def live_basic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic report's live rows, stored with one partition per day landed."""
-    table = StoredTable(spark, new_folder(spark, "basic-reports"), by_day("landed_at", "sourcefile"))
+    layout = by_day("landed_at", "sourcefile")
+    table = StoredTable(spark, new_folder(spark, "basic-reports"), layout)
     return table.replace(models.live_rows(read_raw(spark, data_dir, "ad_basic_reports"))).read()
 
 
@@ -124,13 +126,15 @@ def listing_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_ad_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad group's resource name in the listings, and the id that ends it."""
-    named = shred(raw_objects(spark, data_dir), "json_payload", [Field("name", "adGroupAd.adGroup")])
+    resource_name = Field("name", "adGroupAd.adGroup")
+    named = shred(raw_objects(spark, data_dir), "json_payload", [resource_name])
     return named.select("name").distinct().withColumn("adgroupid", last_segment("name", "/"))
 
 
 def ad_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed ad's details: its text if it is a text ad, else ``unknown``."""
-    return models.listings(raw_objects(spark, data_dir)).select("adid", "type", "details").distinct()
+    listed = models.listings(raw_objects(spark, data_dir), ["type", "details"])
+    return listed.select("adid", "type", "details").distinct()
 
 
 def mart_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +173,8 @@ def overwritten_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
         Side(models.typed_reports(rows, ["clicks"]), "accountid", "clicks")
         for rows in (raw, models.live_rows(raw))
     )
-    return compare_sums(every, live).where("mode = 'totals'").select("left_sum", "right_sum", "diff")
+    totals = compare_sums(every, live).where("mode = 'totals'")
+    return totals.select("left_sum", "right_sum", "diff")
 
 
 def inflated_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +183,7 @@ def inflated_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_metric_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the files of the stored fact hold every metric as a number, and the counts in full."""
+    """Whether the stored fact's files hold every metric as a number, and no null count."""
     table = scratch_warehouse(spark).fact.replace(models.fact(raw_reports(spark, data_dir)))
     files = spark.read.parquet(*table.folders()) if table.folders() else table.read()
     expected = Expectations("ads_fact", files, not_null=["impressions", "clicks"], numeric=METRICS)

@@ -21,7 +21,9 @@ MART_VIEW = "ads_mart_view"
 RAW_TABLES = ("ad_reports", "ad_objects", "ad_matches", "ad_basic_reports")
 
 # The day is read from the start of the text that ``pkey`` hashes, so a key fixes its partition.
-MART_BY_DATE = Layout("by_date", lambda _: day_partition(F.concat(*FACT_KEY)), ("accountid", "adid"))
+MART_BY_DATE = Layout(
+    "by_date", lambda _: day_partition(F.concat(*FACT_KEY)), ("accountid", "adid")
+)
 # A report file's name ends in the day that it covers, and a refetch covers some months of them.
 BY_FILE_MONTH = Layout(
     "by_file_month", lambda _: month_partition(last_segment("sourcefile", ":")), ("sourcefile",)

@@ -35,7 +35,7 @@ def json_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that break a uniqueness assertion of the claims or ad tables, with their counts."""
+    """The values that break a uniqueness assertion of any table, with their row counts."""
     facts = ad_models.fact(raw_reports(spark, data_dir), metrics=())
     ads = ad_models.dimension(raw_objects(spark, data_dir))
     claims = expectations_from_lines(bronze_lines(spark, data_dir))

@@ -25,10 +25,11 @@ _EXACT_IN_A_DOUBLE = 10**15
 def claimant_sketches(items: DataFrame) -> DataFrame:
     """Per provider and year received, the item count and a sketch of the distinct claimants."""
     year, _, _ = date_parts("received_date")
+    sketch = distinct_sketch(F.col("claimant_id"))
     return (
         items.dropna(subset="claimant_id")
         .groupBy("service_provider", year.alias("received_year"))
-        .agg(F.count("*").alias("item_count"), distinct_sketch(F.col("claimant_id")).alias("sketch"))
+        .agg(F.count("*").alias("item_count"), sketch.alias("sketch"))
     )
 
 

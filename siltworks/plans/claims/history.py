@@ -87,7 +87,8 @@ def load_diff(lines: DataFrame) -> DataFrame:
     )
     # Only the most recently seen cohort can have been in the load just before.
     loads = cohorts.groupBy("converted_at").agg(
-        *sums("items", "charged"), F.max(F.struct("last_seen", "items", "differing")).alias("recent")
+        *sums("items", "charged"),
+        F.max(F.struct("last_seen", "items", "differing")).alias("recent"),
     )
 
     # From here on there is one row per load.

@@ -64,8 +64,8 @@ class ClaimsHistory:
         self.versions.rewrite(fresh, lambda stored: self._renumber(stored, fresh), partitions=days)
 
         recent = self.versions.read(days).select(*VERSION_COLUMNS)
-        grown = join_on(models.current_of(recent), fresh.select("item_key").distinct(), ["item_key"], "semi")
-        grown = spool(grown)
+        fresh_items = fresh.select("item_key").distinct()
+        grown = spool(join_on(models.current_of(recent), fresh_items, ["item_key"], "semi"))
         self.current.rewrite(
             grown, lambda stored: upsert(stored, grown, ["item_key"]), batch=self._last_change()
         )
@@ -74,7 +74,8 @@ class ClaimsHistory:
         """Number the rewritten days' rows on from each item's count of earlier rows."""
         all_rows = self.current.read().select("item_key", F.col(VERSION).alias("earlier"))
         rows_before = stored.select("item_key", (F.col(VERSION) - 1).alias("earlier"))
-        earlier = all_rows.union(rows_before).groupBy("item_key").agg(F.min("earlier").alias("earlier"))
+        candidates = all_rows.union(rows_before)
+        earlier = candidates.groupBy("item_key").agg(F.min("earlier").alias("earlier"))
         numbered = models.number_versions(stored.select(*fresh.columns).union(fresh))
         return (
             join_on(numbered, earlier, ["item_key"], "left")

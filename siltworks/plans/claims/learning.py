@@ -121,7 +121,8 @@ def learn_allowed(items: DataFrame, path: str) -> DataFrame:
         "flat_share_median_error": F.abs(charge * F.lit(flat_share) / allowed - 1),
     }
     medians = [F.percentile_approx(error, 0.5).alias(name) for name, error in errors.items()]
-    report_measures(items.sparkSession, path, scores.where("split = 'test'").agg(*medians).first().asDict())
+    measures = scores.where("split = 'test'").agg(*medians).first()
+    report_measures(items.sparkSession, path, measures.asDict())
     return scores
 
 
@@ -140,7 +141,7 @@ def score_denials(items: DataFrame, path: str) -> DataFrame:
 
 
 def learn_denials(items: DataFrame, path: str) -> DataFrame:
-    """Fit the logistic denial model into the new folder ``path``, measure it, and score the items."""
+    """Fit a logistic denial model into the new folder ``path``, measure it, and score the items."""
     rows = materialize(_with_inputs(items))
     denied = (F.col("allowed_amount") == 0).cast("double")
     _fit(rows, denied, [0.0, 1.0], LogisticRegression(family="binomial"), 2.0, path)
@@ -186,7 +187,9 @@ def segment_providers(
             for name, (mean, deviation) in zip(SEGMENT_FEATURES, moments)
         ]
         points = providers.withColumn("features", array_to_vector(F.array(*scaled)))
-        learners = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(starts)]
+        learners = [
+            KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(starts)
+        ]
         fits = run_together(spark, *(partial(learner.fit, points) for learner in learners))
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         assigned = best.transform(points).drop("features")

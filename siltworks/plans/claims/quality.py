@@ -84,7 +84,8 @@ def cast_losses(lines: DataFrame, lost_values: StoredTable) -> DataFrame:
         .groupBy("converted_at", "_path", "column_name", "is_absent", "lost_value")
         .agg(F.count("*").alias("row_count"))
     )
-    is_absent, is_lost, rows = F.col("is_absent"), F.col("lost_value").isNotNull(), F.col("row_count")
+    rows, is_absent = F.col("row_count"), F.col("is_absent")
+    is_lost = F.col("lost_value").isNotNull()
     lost_values.replace(tallies.where(is_lost).drop("is_absent"))
     return tallies.groupBy("converted_at", "column_name").agg(
         sum_or_zero(F.when(~is_absent & ~is_lost, rows)).alias("typed_count"),

@@ -143,7 +143,8 @@ def duplicate_billing(items: DataFrame, within_days: int = 7) -> DataFrame:
     alike = ["claimant_id", "service_provider", *SERVICE, "charge_amount"]
     order = ["received_date", "item_key"]
     required = ["claimant_id", "service_provider", "claim_code", "received_date"]
-    bills = materialize(items.dropna(subset=required).where("charge_amount > 0").select(*alike, *order))
+    complete = items.dropna(subset=required).where("charge_amount > 0")
+    bills = materialize(complete.select(*alike, *order))
     return (
         number_rows(bills, alike, order, "place", previous=order)
         .withColumn("days_apart", F.datediff("received_date", "previous_received_date"))
@@ -156,7 +157,9 @@ def provider_groups(dim_providers: DataFrame) -> DataFrame:
     """Each provider name with the group that chains of shared service addresses put it in."""
     address = ["service_address_2", "service_address_3"]
     sites = materialize(
-        dim_providers.dropna(subset="service_provider").groupBy("service_provider", *address).count()
+        dim_providers.dropna(subset="service_provider")
+        .groupBy("service_provider", *address)
+        .count()
     )
     addressed = sites.dropna(subset=address).withColumn("address", F.struct(*address))
     linked = linked_groups(addressed, "service_provider", "address")

@@ -23,7 +23,8 @@ def _field_texts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 
 def _spellings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    texts = _field_texts(spark, data_dir, *columns).unpivot([], list(columns), "column_name", "text")
+    fields = _field_texts(spark, data_dir, *columns)
+    texts = fields.unpivot([], list(columns), "column_name", "text")
     return texts.groupBy("column_name", "text").agg(F.count("*").alias("line_count"))
 
 
@@ -68,13 +69,15 @@ def snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's two keys beside the values that they are made of."""
     keyed = models.typed_lines(bronze_lines(spark, data_dir), ITEM_FIELDS)
-    return keyed.select(*ITEM, "converted_at", "item_key", models.primary_key().alias("primary_key"))
+    primary_key = models.primary_key().alias("primary_key")
+    return keyed.select(*ITEM, "converted_at", "item_key", primary_key)
 
 
 def item_version_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version number of each line, with the file and load that it came from."""
     lines = bronze_lines(spark, data_dir)
-    numbered = models.number_versions(models.typed_lines(lines, ITEM_FIELDS), models.hot_items(lines))
+    keyed = models.typed_lines(lines, ITEM_FIELDS)
+    numbered = models.number_versions(keyed, models.hot_items(lines))
     return numbered.select("item_key", VERSION, "_path", "converted_at")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LISTING, REPORT = "dims", "facts"
@@ -53,9 +53,10 @@ class Platform:
     def entities(self) -> tuple[Entity, ...]:
         return (self.accounts, *self.per_account)
 
-    @property
-    def reports(self) -> tuple[Entity, ...]:
-        return tuple(entity for entity in self.per_account if not entity.is_listing)
+    def is_report(self) -> Column:
+        """Whether a row's ``entity`` is one of the platform's daily reports."""
+        reports = [entity.name for entity in self.per_account if not entity.is_listing]
+        return F.col("entity").isin(reports)
 
 
 API_ROOT = "https://api.ads.example/rest"

@@ -74,7 +74,8 @@ def _land_listing(spark: SparkSession, data_dir: str, listing: Entity) -> DataFr
 
 def account_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract work of all platforms: one task per account and entity."""
-    accounts, catalogue = (read_raw(spark, data_dir, name) for name in ("ad_accounts", "ad_entities"))
+    accounts = read_raw(spark, data_dir, "ad_accounts")
+    catalogue = read_raw(spark, data_dir, "ad_entities")
     return requests.fan_out(accounts, catalogue)
 
 

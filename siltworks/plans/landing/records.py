@@ -42,7 +42,8 @@ def to_records(answers: DataFrame, entity: Entity, fields: Sequence[Field] = ())
         is_wanted = F.col("_filtered").isin(*entity.wanted)
         records = records.where(is_wanted | (F.col("outcome") == "no_data")).drop("_filtered")
     account = "entity_id" if entity.lists_accounts else "account_id"
-    return records.withColumns({"entity_id": or_empty("entity_id"), "account_id": or_empty(account)})
+    ids = {"entity_id": or_empty("entity_id"), "account_id": or_empty(account)}
+    return records.withColumns(ids)
 
 
 def listing_answers(pages: DataFrame, entity: Entity) -> DataFrame:

@@ -77,14 +77,18 @@ def walk_pages(classified: DataFrame, platform: Platform = PROFESSIONAL) -> Data
     A token is answered by its newest successful response. Only ids and tokens are walked; join
     on ``response_id`` for a page's content.
     """
-    is_report = F.col("entity").isin([report.name for report in platform.reports])
     request = [*LISTING_KEY, "page_token"]
-    attempts = classified.where(~is_report & succeeded())
+    attempts = classified.where(~platform.is_report() & succeeded())
     answers = latest(attempts.select(*request, *NEWEST, "outcome", "next_token"), request, NEWEST)
     walked = walk_chains(answers.drop("fetched_at"), LISTING_KEY, "page_token", "next_token")
     return walked.withColumnRenamed("position", "page_num")
 
 
-def with_content(walked: DataFrame, classified: DataFrame) -> DataFrame:
+def with_content(
+    walked: DataFrame, classified: DataFrame, platform: Platform = PROFESSIONAL
+) -> DataFrame:
     """Walked pages with their ``url`` and ``elements``."""
-    return walked.join(classified.select("response_id", "url", "elements"), "response_id")
+    # With the entity among the keys, a later filter on it reaches the scan of both sides.
+    keys = ["response_id", "entity"]
+    listed = classified.where(~platform.is_report()).select(*keys, "url", "elements")
+    return walked.join(listed, keys)

@@ -8,6 +8,6 @@ WITH listings(entity, resource) AS (VALUES
 )
 SELECT DISTINCT
     account_id, entity,
-    format('https://api.ads.example/rest/adAccounts/{}/{}&sortOrder=DESCENDING', account_id, resource)
-        AS url
+    'https://api.ads.example/rest/adAccounts/' || account_id || '/' || resource
+        || '&sortOrder=DESCENDING' AS url
 FROM due_report_days, listings

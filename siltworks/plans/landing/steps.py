@@ -28,7 +28,8 @@ SECOND_CONTENT_FETCH = datetime(2024, 3, 29)
 
 
 def _professional_runs(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    accounts = read_raw(spark, data_dir, "ad_accounts").where(F.col("platform") == PROFESSIONAL.name)
+    is_professional = F.col("platform") == PROFESSIONAL.name
+    accounts = read_raw(spark, data_dir, "ad_accounts").where(is_professional)
     known = accounts.select("user_id", "person_id", "account_id").dropna().distinct()
     return known.withColumn("run_day", F.lit(today))
 
@@ -54,15 +55,17 @@ def login_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def due_report_days(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """The days whose report a run on ``today`` fetches, per account of the professional platform."""
+    """The report days that a run on ``today`` fetches for each professional account."""
     days = F.explode(lookback_days(F.col("run_day"), LOOKBACK_DAYS))
     return _professional_runs(spark, data_dir, today).withColumn("report_day", days)
 
 
 def listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL of the first page of each listing, per account of the professional platform."""
-    first_pages = requests.account_requests(_professional_runs(spark, data_dir, TODAY), PROFESSIONAL, 0)
-    return requests.with_urls(first_pages, PROFESSIONAL).select("account_id", "entity", "url").distinct()
+    accounts = _professional_runs(spark, data_dir, TODAY)
+    first_pages = requests.account_requests(accounts, PROFESSIONAL, days=0)
+    sendable = requests.with_urls(first_pages, PROFESSIONAL)
+    return sendable.select("account_id", "entity", "url").distinct()
 
 
 def outcomes_per_run_day(spark: SparkSession, data_dir: str) -> DataFrame:

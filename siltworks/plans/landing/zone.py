@@ -72,12 +72,14 @@ class LandingZone:
     def read(self) -> DataFrame:
         """All landed lines, each with its folder and landing key."""
         return union_all(
-            records.as_landed(self.lines(entity).read(), entity) for entity in self.platform.entities
+            records.as_landed(self.lines(entity).read(), entity)
+            for entity in self.platform.entities
         )
 
     def report_records(self, report: Entity) -> DataFrame:
         """A report's landed records with their exact values; a line cannot hold a tab."""
-        return records.as_landed(records.to_records(self.held_answers(report).read(), report), report)
+        held = self.held_answers(report).read()
+        return records.as_landed(records.to_records(held, report), report)
 
     def set_aside_failures(self, classified: DataFrame) -> None:
         """Quarantine each failed response once, with its outcome as the ``reason``."""
@@ -91,7 +93,7 @@ class LandingZone:
         self.quarantine.upsert(failures, ["run_day", *NEWEST])
 
     def land_listing(self, listing: Entity, pages: DataFrame) -> DataFrame:
-        """Land walked pages in place of the same day's earlier listing, and return their records."""
+        """Land walked pages in place of that day's earlier listing, and return their records."""
         answers, lines = records.listing_answers(pages, listing), self.lines(listing)
         landed = records.to_records(answers, listing).select(*lines.columns)
         if lines.exists():
@@ -132,7 +134,8 @@ class LandingZone:
         A failed response is quarantined, lands nothing and stops nothing else.
         """
         classified = spool_classified(responses)
-        pages = spool(with_content(walk_pages(classified, self.platform), classified))
+        walked = walk_pages(classified, self.platform)
+        pages = spool(with_content(walked, classified, self.platform))
         accounts = spool(records.discovered_accounts(pages, self.platform.accounts))
 
         def discovered(rows: DataFrame) -> DataFrame:

@@ -24,9 +24,14 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
-        if not self.exists():
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        if not entries:
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # Printed in the JVM as "{path,path}", the listing takes one call instead of one per entry.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        printed = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(f",{printed}".split(f",{paths[0].getParent()}/")[1:])
 
     def is_smaller_than(self, limit: int) -> bool:
         """Whether the files here total under ``limit`` bytes. Stops listing at the limit."""

@@ -55,7 +55,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     rows, cores = read_raw(spark, data_dir, name), spark.sparkContext.defaultParallelism
     enough_bytes = cores * _SMALLEST_SPLIT_BYTES // 2
     if Location(spark, table_path(data_dir, name)).is_smaller_than(enough_bytes):
-        return rows.repartition(cores)
+        return rows.repartition(cores, "_metadata.row_index")
     return rows
 
 

@@ -52,5 +52,5 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame) -> None:
         """Fold in all input that has arrived since the last run."""
         writer = self.prepare(stream).writeStream.outputMode("update")
-        folding = writer.foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number)))
-        drain(folding, self.root)
+        writer = writer.foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number)))
+        drain(writer, self.root)

@@ -14,6 +14,7 @@ DST_GAP = "2024-03-31 02:30:00.0005"
 BILL = {"CLAIM_CODE": "0450", "CHARGE_AMT": "1e2", "units": "+2", "RECEIVED_DATE": "2/29/24"}
 REPORT_DAY, NEXT_RUN = date(2024, 3, 1), date(2024, 4, 1)
 URN = "urn:li:sponsoredCreative:1"
+BUSINESS, PIVOT = {"type": "BUSINESS"}, {"pivotValue": URN}
 
 AWKWARD_ROWS = {
     "claim_snapshots": [
@@ -45,7 +46,7 @@ AWKWARD_ROWS = {
         ad_row("o2", "3", listing(None, finalUrls={"a": "é/\n"})),
     ],
     "api_responses": [
-        response(1, "accounts", page({"id": 7, "type": "BUSINESS"}, {"type": "BUSINESS"}, then="a")),
+        response(1, "accounts", page({"id": 7, **BUSINESS}, BUSINESS, then="a")),
         response(2, "accounts", "7", token="a"),
         response(3, "creatives", page(None, "text", "{}", 5, [1], then="a"), url="tab\turl"),
         response(4, "creatives", page({"id": URN, "content": {"reference": "a b*~/é"}}), token="a"),
@@ -54,9 +55,9 @@ AWKWARD_ROWS = {
         response(7, "campaigngroups", '{"elements": [], "\\u0063ode": null}'),
         response(8, "campaigngroups", page() + "]"),
         response(9, "campaigngroups", "null", account=None),
-        response(11, "creativeperformance", page({"pivotValue": URN, "clicks": 1.0}), day=REPORT_DAY),
+        response(11, "creativeperformance", page({**PIVOT, "clicks": 1.0}), day=REPORT_DAY),
         response(10, "creativeperformance", page(), day=REPORT_DAY, run_day=NEXT_RUN),
-        response(12, "creativeperformance", page({"pivotValue": URN}), day=date(2024, 3, 31)),
+        response(12, "creativeperformance", page(PIVOT), day=date(2024, 3, 31)),
     ],
     "ad_contents": [("a b*~/é", "post", at(1), None), ("a b*~/é", "post", at(1), "[]")],
 }

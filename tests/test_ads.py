@@ -25,7 +25,8 @@ def fact(spark, rows=REPORTS):
 
 
 def view(spark, objects, reports=REPORTS):
-    return models.mart_view(fact(spark, reports), models.dimension(raw(spark, "ad_objects", objects)))
+    ads = models.dimension(raw(spark, "ad_objects", objects))
+    return models.mart_view(fact(spark, reports), ads)
 
 
 def test_fact_sums_per_key_and_keeps_null_sums(spark):

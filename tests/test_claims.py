@@ -68,7 +68,10 @@ def test_cents_can_be_kept(spark):
 
 
 def test_as_of_goes_by_arrival_not_by_load(spark):
-    lines = [line(FIRST, claim(TYPE="late"), landed=at(9)), line(SECOND, claim(TYPE="x"), landed=at(2))]
+    lines = [
+        line(FIRST, claim(TYPE="late"), landed=at(9)),
+        line(SECOND, claim(TYPE="x"), landed=at(2)),
+    ]
     known = history.as_of(bronze(spark, lines, "landed_at"), at(2))
     assert rows_of(known, VERSION, "type", "changed_since") == [(1, "x", False)]
 

@@ -29,7 +29,7 @@ def test_stream(spark, tmp_path):
 
 
 def test_query_never_overwrites(spark, tables, tmp_path):
-    arguments = ["query", "landing.account_fanout", f"--tables={tables}", f"--output={tmp_path}/out"]
+    arguments = ["query", "landing.account_fanout", "--tables", tables, f"--output={tmp_path}/out"]
     cli.main(arguments)
     assert not spark.read.parquet(f"{tmp_path}/out").isEmpty()
     with pytest.raises(Exception, match="already exists"):

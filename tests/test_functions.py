@@ -111,7 +111,8 @@ def test_keys_treat_nulls_differently(spark):
     assert applied(spark, keys.concat_key(F.col("x"), F.lit("b")), [None]) == {None: None}
     digests = applied(spark, keys.surrogate_key(F.col("x"), F.lit("b")), [None, ""]).values()
     assert len(set(digests) - {None}) == 2
-    assert applied(spark, keys.hash_identifier(F.col("x")), ["u1"])["u1"].startswith("e4774cdda0793f86")
+    hashed = applied(spark, keys.hash_identifier("x"), ["u1"])
+    assert hashed == {"u1": "e4774cdda0793f86414e8b9140bb6db4"}
 
 
 def test_percent_encoding_matches_the_standard_library(spark):

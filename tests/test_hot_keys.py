@@ -13,7 +13,14 @@ from siltworks.operators.components import linked_groups
 from siltworks.operators.joins import join_on
 from siltworks.operators.ordered import SAMPLE_FRACTION, hot_keys, number_rows, running_total
 from siltworks.operators.percentiles import exact_percentiles
-from tests.support import assert_same_rows, frame, in_order, physical_plan, rows_of, session_settings
+from tests.support import (
+    assert_same_rows,
+    frame,
+    in_order,
+    physical_plan,
+    rows_of,
+    session_settings,
+)
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -22,7 +29,8 @@ NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def skewed(spark):
     """A null key with many copies of one row, a second large key, and many small ones."""
     draw = random.Random(1)
-    rows = [(None, 5)] * 400 + [(draw.choice([None, "big"]), draw.randrange(50)) for _ in range(500)]
+    rows = [(None, 5)] * 400
+    rows += [(draw.choice([None, "big"]), draw.randrange(50)) for _ in range(500)]
     rows += [(f"k{draw.randrange(40)}", draw.randrange(9)) for _ in range(300)]
     return frame(spark, "key string, value int", rows)
 
@@ -65,7 +73,8 @@ def test_a_hot_join_key_is_split_even_against_an_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with session_settings(spark, settings):
-        total = join_on(facts, facts.groupBy("key").count(), ["key"], "left").agg(F.sum(F.expr("id * count")))
+        joined = join_on(facts, facts.groupBy("key").count(), ["key"], "left")
+        total = joined.agg(F.sum(F.expr("id * count")))
         total.collect()
     assert "skew=true" in physical_plan(total)
 

@@ -39,7 +39,9 @@ objects = st.fixed_dictionaries(
 def texts(draw):
     """A JSON text in some spelling, at times with a piece cut out."""
     text = json.dumps(
-        draw(objects | values), ensure_ascii=draw(st.booleans()), indent=draw(st.none() | st.just(1))
+        draw(objects | values),
+        ensure_ascii=draw(st.booleans()),
+        indent=draw(st.none() | st.just(1)),
     )
     if draw(st.integers(0, 3)) or "\\ud" in text:
         return text

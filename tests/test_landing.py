@@ -145,7 +145,8 @@ def test_planning_skips_unidentified_accounts_and_today(spark):
     accounts = [("7", "professional", "u", "p")] * 2 + [(None, "professional", "u", "p")]
     accounts.append(("8", "Professional", "u", "p"))
     offered = [("professional", CREATIVE_PERFORMANCE.name, "facts", True)]
-    tasks = requests.fan_out(raw(spark, "ad_accounts", accounts), raw(spark, "ad_entities", offered))
+    catalogue = raw(spark, "ad_entities", offered)
+    tasks = requests.fan_out(raw(spark, "ad_accounts", accounts), catalogue)
     (planned,) = requests.report_requests(tasks, date(2024, 3, 1), 1).collect()
     assert planned.report_day == date(2024, 2, 29)
     assert "end.month=2&dateRange.end.day=29&" in planned.url and "Account%3A7&" in planned.url

@@ -49,7 +49,7 @@ def test_allowed_model_beats_a_flat_share_without_seeing_test_rows(spark, items,
     assert_same_rows(refit.drop("allowed_amount"), scores.drop("allowed_amount"))
 
     unseen = made_up_items(spark, claim("new", CHARGE_AMT="9" * 38, units=-1))
-    ((predicted,),) = rows_of(learning.score_allowed(unseen, str(tmp_path / "a")), "predicted_allowed")
+    predicted = learning.score_allowed(unseen, str(tmp_path / "a")).first().predicted_allowed
     assert 0 <= predicted < math.inf
 
 
@@ -82,7 +82,8 @@ def test_segments_halve_the_spread(spark, items, tmp_path):
     within = scaled - scaled.groupby(providers.segment).transform("mean")
     assert (within**2).sum().sum() <= 0.5 * (scaled**2).sum().sum()
     assert set(providers.segment) <= set(range(5))
-    assert dict(rows_of(centres.read(), "segment", "providers")) == dict(providers.segment.value_counts())
+    sizes = dict(rows_of(centres.read(), "segment", "providers"))
+    assert sizes == dict(providers.segment.value_counts())
 
 
 def test_equal_providers_share_a_segment(spark, tmp_path):
@@ -91,7 +92,7 @@ def test_equal_providers_share_a_segment(spark, tmp_path):
     assert rows_of(segmented, "segment") == [(0,)] * 3
 
 
-def test_conversion_model_beats_a_flat_rate_without_seeing_test_days(spark, medium_tables, tmp_path):
+def test_conversions_beat_a_flat_rate_without_seeing_test_days(spark, medium_tables, tmp_path):
     facts = ad_models.fact_lines(raw_reports(spark, medium_tables), ["clicks", "conversions"])
     scores = conversions.learn_conversions(facts, str(tmp_path / "a"), HELD_OUT_FROM)
     table = scores.toPandas()
@@ -107,7 +108,8 @@ def test_conversion_model_beats_a_flat_rate_without_seeing_test_days(spark, medi
     reported = read_measures(spark, str(tmp_path / "a"))["deviance"]
     assert reported == pytest.approx(deviance(test.expected_conversions))
 
-    altered = facts.withColumn("conversions", F.expr("conversions * if(date >= '2024-03-01', 5, 1)"))
+    inflated = F.expr("conversions * if(date >= '2024-03-01', 5, 1)")
+    altered = facts.withColumn("conversions", inflated)
     refit = conversions.learn_conversions(altered, str(tmp_path / "b"), HELD_OUT_FROM)
     assert_same_rows(refit.drop("conversions"), scores.drop("conversions"))
 
@@ -142,6 +144,7 @@ def test_forecast_follows_weekdays_and_ignores_the_future(spark):
     rows += [("0", monday, 1e9), ("dormant", date(2023, 1, 1), 5.0)]
     daily = frame(spark, "accountid string, report_day date, cost double", rows)
     ahead = forecast.forecast_spend(daily, monday).orderBy("days_ahead").collect()
-    steady, dormant = ([row.forecast_cost for row in ahead if row[0] == x] for x in ("0", "dormant"))
+    steady = [row.forecast_cost for row in ahead if row.accountid == "0"]
+    dormant = [row.forecast_cost for row in ahead if row.accountid == "dormant"]
     assert steady == pytest.approx([100] * 5 + [50] * 2, rel=0.02)
     assert dormant == [0] * 7

@@ -1,5 +1,6 @@
 import random
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ def test_null_keys_match_only_on_request(spark):
 
 
 def test_latest_keeps_the_winning_row_whole(spark):
-    rows = frame(spark, "key int, at int, note string", [(None, 1, "old"), (None, 2, None), (1, None, "a")])
+    notes = [(None, 1, "old"), (None, 2, None), (1, None, "a")]
+    rows = frame(spark, "key int, at int, note string", notes)
     winners = latest(rows, ["key"], ["at"], seen=F.count("*"))
     assert rows_of(winners) == in_order([(None, 2, None, 2), (1, None, "a", 1)])
 
@@ -47,7 +49,8 @@ def test_upsert_updates_inserts_and_keeps(spark):
     incoming = frame(spark, PAIRS, [("k2", None), ("k3", 1)])
     merged = merge.upsert(stored, incoming, ["key"])
     expected = [("k1", 15, "kept"), ("k2", None, "updated"), ("k3", 1, "inserted")]
-    assert rows_of(merge.with_upsert_action(merged, stored, incoming, ["key"])) == in_order(expected)
+    labelled = merge.with_upsert_action(merged, stored, incoming, ["key"])
+    assert rows_of(labelled) == in_order(expected)
     assert rows_of(merge.upsert(merged, incoming, ["key"])) == rows_of(merged)
 
 
@@ -62,7 +65,7 @@ def test_null_and_repeated_keys_are_refused(spark):
 def test_joined_sums_equal_those_of_the_real_join(spark, seed):
     draw = random.Random(seed)
     left, right = (
-        frame(spark, PAIRS, [(draw.choice([None, *"abc"]), draw.choice([None, 1, 7])) for _ in range(size)])
+        frame(spark, PAIRS, draw.choices(list(product([None, *"abc"], [None, 1, 7])), k=size))
         for size in (9, 4 * seed)
     )
     pairs = left.join(right.toDF("key", "other"), "key", "left")
@@ -100,7 +103,8 @@ def test_checks_count_failures_and_offer_their_rows(spark):
 
 
 def test_changing_back_starts_a_new_stretch(spark):
-    seen = frame(spark, "key int, at int, v int", [(1, 1, None), (1, 2, None), (1, 4, 7), (1, 5, None)])
+    values = [(1, 1, None), (1, 2, None), (1, 4, 7), (1, 5, None)]
+    seen = frame(spark, "key int, at int, v int", values)
     expected = [(1, 1, 4, 2, None), (1, 4, 5, 1, 7), (1, 5, None, 1, None)]
     assert rows_of(history.stretches(seen, ["key"], "at", ["v"], "n")) == in_order(expected)
 
@@ -108,11 +112,13 @@ def test_changing_back_starts_a_new_stretch(spark):
 def test_sessions_and_gaps(spark):
     days = frame(spark, "key int, day date", [(1, day) for day in january(1, 2, 5, 9)])
     assert rows_of(history.sessions(days, ["key"], "day", 3, "n"), "n") == [(1,), (1,), (1,), (2,)]
-    assert rows_of(history.day_gaps(days, ["key"], "day")) == [(1, *january(3, 4)), (1, *january(6, 8))]
+    gaps = history.day_gaps(days, ["key"], "day")
+    assert rows_of(gaps) == [(1, *january(3, 4)), (1, *january(6, 8))]
 
 
 def test_as_of_join_includes_the_same_day(spark):
-    events = frame(spark, "key int, day date, n int", [(1, day, day.day) for day in january(1, 2, 3, 4)])
+    numbered_days = [(1, day, day.day) for day in january(1, 2, 3, 4)]
+    events = frame(spark, "key int, day date, n int", numbered_days)
     second, fourth = january(2, 4)
     states = frame(spark, "key int, day date, state string", [(1, second, "on"), (1, fourth, None)])
     joined = history.as_of_join(events, states, ["key"], "day")

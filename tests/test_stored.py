@@ -13,7 +13,8 @@ DAYS = [("2024-01-01", 1), ("2024-01-02", 2)]
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "a table"), by_day("key")).replace(frame(spark, SCHEMA, DAYS))
+    empty = StoredTable(spark, str(tmp_path / "a table"), by_day("key"))
+    return empty.replace(frame(spark, SCHEMA, DAYS))
 
 
 @pytest.mark.parametrize("layout", [by_day, by_hash])

@@ -57,7 +57,8 @@ def test_stream_equals_batch(spark, tables, tmp_path, job_class, name, stop_at,
 def test_streamed_mart_holds_each_key_from_its_newest_delivery(spark, tables, tmp_path):
     job = MartUpsert(spark, str(tmp_path / "job"), dimension(read_raw(spark, tables, "ad_objects")))
     whole_deliveries = ["sourcefile", "landed_at"]
-    mart = run_with_a_stop(job, tables, "ad_reports", tmp_path / "inbox", "/mart/", whole_deliveries)
+    inbox = tmp_path / "inbox"
+    mart = run_with_a_stop(job, tables, "ad_reports", inbox, "/mart/", whole_deliveries)
     assert_same_rows(mart, run_sql(plain_sql("mart_of_all_deliveries"), tables))
     assert job.refused.version() == 2
     assert set(rows_of(job.refused.read(), "refusal")) == {("null_key",), ("repeated_key",)}
