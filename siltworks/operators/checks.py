@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
+from siltworks.functions.sql_text import literal_sql, name_sql
 from siltworks.operators.joins import union_all
 from siltworks.operators.reconcile import Side, compare_sums
 
@@ -84,8 +85,7 @@ def publish_violations(suite: Sequence[Expectations]) -> None:
 
 def repeated_keys(suite: Sequence[Expectations]) -> DataFrame:
     """``model``, ``column_name``, ``key_value`` and ``row_count`` of each repeated unique key."""
-    counts = _value_counts(suite)
-    return counts.where("test = 'unique' AND row_count > 1").drop("test")
+    return _value_counts(suite, ["unique"]).where("row_count > 1").drop("test")
 
 
 def run_checks(suite: Sequence[Expectations]) -> DataFrame:
@@ -96,7 +96,8 @@ def run_checks(suite: Sequence[Expectations]) -> DataFrame:
     failures = [_declared(suite)]
     if any(table.not_null or table.unique for table in suite):
         counted = F.expr("if(test = 'unique', bigint(row_count > 1), row_count)").alias("failures")
-        failures.append(_value_counts(suite).select("model", "column_name", "test", counted))
+        counts = _value_counts(suite, ["not_null", "unique"])
+        failures.append(counts.select("model", "column_name", "test", counted))
     for table in suite:
         for (column, test), violations in table.custom.items():
             failures.append(violations.selectExpr(*_labels(table, column, test), "1L AS failures"))
@@ -115,7 +116,12 @@ def log_failures(results: DataFrame) -> None:
 
 
 def _labels(table: Expectations, column: str, test: str) -> list[str]:
-    return [f"'{table.model}' AS model", f"'{column}' AS column_name", f"'{test}' AS test"]
+    labels = {"model": table.model, "column_name": column, "test": test}
+    return [f"{literal_sql(value)} AS {name}" for name, value in labels.items()]
+
+
+def _cell_sql(table: Expectations, column: str, test: str, value: str) -> str:
+    return f"struct({', '.join(_labels(table, column, test))}, {value})"
 
 
 def _declared(suite: Sequence[Expectations]) -> DataFrame:
@@ -125,19 +131,18 @@ def _declared(suite: Sequence[Expectations]) -> DataFrame:
         mistyped = mistyped_columns(table.rows, table.numeric)
         for column, test in table.assertions():
             failures = int(test == "numeric_type" and column in mistyped)
-            cells = [*_labels(table, column, test), f"{failures}L AS failures"]
-            rows.append(f"struct({', '.join(cells)})")
+            rows.append(_cell_sql(table, column, test, f"{failures}L AS failures"))
     return suite[0].rows.sparkSession.sql(f"SELECT inline(array({', '.join(rows)}))")
 
 
-def _value_counts(suite: Sequence[Expectations]) -> DataFrame:
+def _value_counts(suite: Sequence[Expectations], tests: Sequence[str]) -> DataFrame:
     """Rows per value of each unique column, and null rows of each required one."""
     stacked = []
     for table in suite:
         cells = [
-            f"struct({', '.join(_labels(table, column, test))}, string(`{column}`) AS key_value)"
+            _cell_sql(table, column, test, f"string({name_sql(column)}) AS key_value")
             for column, test in table.assertions()
-            if test in ("not_null", "unique")
+            if test in tests
         ]
         if cells:
             stacked.append(table.rows.selectExpr(f"inline(array({', '.join(cells)}))"))

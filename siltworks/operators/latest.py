@@ -42,8 +42,14 @@ def highest(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
 
 def at_highest(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Every row that holds its key's greatest ``column``. Rows with a null key drop out."""
-    return join_on(df, highest(df, keys, column), [*keys, column], "semi", nulls_match=False)
+    """Every row that holds its key's greatest ``column``. Rows with a null in either drop out.
+
+    Only keys with more than one value are joined back, which often leaves few enough to broadcast.
+    """
+    rows = df.dropna(subset=[*keys, column])
+    spans = rows.groupBy(*keys).agg(F.min(column).alias("_lowest"), F.max(column).alias("_highest"))
+    marked = join_on(rows, spans.where("_lowest < _highest"), keys, "left")
+    return marked.where(F.col(column) == F.coalesce("_highest", column)).drop("_lowest", "_highest")
 
 
 def top_per_key(

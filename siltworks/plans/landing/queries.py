@@ -25,7 +25,8 @@ from siltworks.plans.landing.platforms import (
     PROFESSIONAL,
     Entity,
 )
-from siltworks.plans.landing.zone import LandingZone, spool_classified
+from siltworks.plans.landing.responses import spool_classified
+from siltworks.plans.landing.zone import LandingZone
 from siltworks.scratch import materialize, new_folder
 from siltworks.session import run_together
 from siltworks.sources.raw import read_for_parsing, read_raw
@@ -58,7 +59,7 @@ def newest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(classified: DataFrame) -> DataFrame:
-    return materialize(responses.with_content(responses.walk_pages(classified), classified))
+    return materialize(responses.reached_pages(classified))
 
 
 def _land_listing(spark: SparkSession, data_dir: str, listing: Entity) -> DataFrame:
@@ -93,7 +94,7 @@ def api_response_outcomes(spark: SparkSession, data_dir: str, strict: bool = Fal
 
 def api_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered pages of every recorded listing, and why each listing ended."""
-    walked = responses.walk_pages(responses.classify(recorded_responses(spark, data_dir)))
+    walked = responses.number_pages(responses.classify(recorded_responses(spark, data_dir)))
     return walked.select(
         "response_id", *responses.LISTING_KEY, "page_token", "page_num", "outcome", "stop_reason"
     )

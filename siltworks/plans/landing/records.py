@@ -19,7 +19,8 @@ NO_DATA_MARKER = '{"msg": "no data"}'
 
 # The six values of a landed line, in order.
 ENVELOPE = ("user_hash", "person_id", "account_id", "entity_id", "url", "json_payload")
-ACCOUNT = ("user_hash", "person_id", "account_id")
+LOGIN = ("user_hash", "person_id")
+ACCOUNT = (*LOGIN, "account_id")
 REPORT_SLICE = (*ACCOUNT, "day")
 
 
@@ -83,10 +84,14 @@ def newest_answers(answers: DataFrame) -> DataFrame:
     return latest(answers, REPORT_SLICE, NEWEST)
 
 
+def owner_columns(entity: Entity) -> tuple[str, ...]:
+    """Whom an entity is fetched for: a login's account, or for the accounts just the login."""
+    return LOGIN if entity.lists_accounts else ACCOUNT
+
+
 def landing_key(entity: Entity) -> Column:
     """The name of the page or report day that a record came from."""
-    owner = ACCOUNT[:-1] if entity.lists_accounts else ACCOUNT
-    day = F.col("day").cast("string")
+    owner, day = owner_columns(entity), F.col("day").cast("string")
     page = [F.lit(str(PAGE_SIZE)), F.col("page_num").cast("string")] if entity.is_listing else []
     return F.concat_ws(":", *owner, F.lit(entity.folder.replace("/", "-")), day, day, *page)
 

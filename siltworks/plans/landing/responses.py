@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from siltworks.operators.chains import walk_chains
 from siltworks.operators.latest import latest
 from siltworks.operators.shred import JSON_ITEMS, Field, shred
 from siltworks.plans.landing.platforms import PROFESSIONAL, Platform
+from siltworks.scratch import spool
 from siltworks.sources.paged_api import ERROR_KEYS
 
 RUN = ("user_id", "person_id", "run_day")
@@ -34,14 +37,13 @@ def succeeded() -> Column:
     return F.col("outcome").isin(*SUCCESSES)
 
 
-def classify(responses: DataFrame, strict: bool = False) -> DataFrame:
-    """Add each response's ``outcome``, and for data its ``elements`` and ``next_token``.
+def with_outcome(responses: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
+    """Add each response's ``outcome``, and any ``fields`` of its body.
 
     The outcome is the first that applies of ``bad_json``, ``api_error`` (an error key is present),
-    ``data`` (``elements`` is present) and ``no_data``. With ``strict``, any failure raises
-    :class:`FailedResponse` at once, before anything can be built on the other responses.
+    ``data`` (``elements`` is present) and ``no_data``.
     """
-    parsed = shred(responses, "body", _PAGE_FIELDS, kind_as="_kind")
+    parsed = shred(responses, "body", fields, kind_as="_kind")
     # As a generator's output, the keys are listed once however often the outcome is used.
     keyed = parsed.withColumn("_keys", F.explode(F.array(F.json_object_keys("body"))))
     outcome = (
@@ -50,18 +52,31 @@ def classify(responses: DataFrame, strict: bool = False) -> DataFrame:
         .when(F.array_contains("_keys", "elements"), "data")
         .otherwise("no_data")
     )
+    return keyed.withColumn("outcome", outcome).drop("_kind", "_keys")
+
+
+def classify(responses: DataFrame, strict: bool = False) -> DataFrame:
+    """Add each response's ``outcome``, and for data its ``elements`` and ``next_token``.
+
+    With ``strict``, any failure raises :class:`FailedResponse` at once, before anything can be
+    built on the other responses.
+    """
+    if strict:
+        failure = with_outcome(responses).where(~succeeded()).first()
+        if failure is not None:
+            raise FailedResponse(f"response {failure.response_id} is {failure.outcome}")
     is_data = F.col("outcome") == "data"
-    classified = keyed.withColumn("outcome", outcome).withColumns(
+    return with_outcome(responses, _PAGE_FIELDS).withColumns(
         {
             "elements": F.when(is_data, F.coalesce("elements", F.array())),
             "next_token": F.when(is_data, none_if_empty("next_token")),
         }
     )
-    if strict:
-        failure = classified.where(~succeeded()).select("response_id", "outcome").first()
-        if failure is not None:
-            raise FailedResponse(f"response {failure.response_id} is {failure.outcome}")
-    return classified.drop("_kind", "_keys")
+
+
+def spool_classified(responses: DataFrame) -> DataFrame:
+    """Classify responses once for several readers. Only failures keep their raw ``body``."""
+    return spool(classify(responses).withColumn("body", F.when(~succeeded(), F.col("body"))))
 
 
 def outcomes(responses: DataFrame, strict: bool = False) -> DataFrame:
@@ -71,11 +86,10 @@ def outcomes(responses: DataFrame, strict: bool = False) -> DataFrame:
     return classified.select("response_id", "entity", "outcome", element_count, "next_token")
 
 
-def walk_pages(classified: DataFrame, platform: Platform = PROFESSIONAL) -> DataFrame:
+def number_pages(classified: DataFrame, platform: Platform = PROFESSIONAL) -> DataFrame:
     """The pages reached by following each listing's tokens, with ``page_num`` and ``stop_reason``.
 
-    A token is answered by its newest successful response. Only ids and tokens are walked; join
-    on ``response_id`` for a page's content.
+    A token is answered by its newest successful response. Only ids and tokens are walked.
     """
     request = [*LISTING_KEY, "page_token"]
     attempts = classified.where(~platform.is_report() & succeeded())
@@ -84,11 +98,9 @@ def walk_pages(classified: DataFrame, platform: Platform = PROFESSIONAL) -> Data
     return walked.withColumnRenamed("position", "page_num")
 
 
-def with_content(
-    walked: DataFrame, classified: DataFrame, platform: Platform = PROFESSIONAL
-) -> DataFrame:
-    """Walked pages with their ``url`` and ``elements``."""
+def reached_pages(classified: DataFrame, platform: Platform = PROFESSIONAL) -> DataFrame:
+    """The numbered pages with their ``url`` and ``elements``. Pass ``classified`` stored."""
     # With the entity among the keys, a later filter on it reaches the scan of both sides.
     keys = ["response_id", "entity"]
-    listed = classified.where(~platform.is_report()).select(*keys, "url", "elements")
-    return walked.join(listed, keys)
+    content = classified.where(~platform.is_report()).select(*keys, "url", "elements")
+    return number_pages(classified, platform).join(content, keys)

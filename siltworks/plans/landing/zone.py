@@ -2,46 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from siltworks.functions.keys import hash_identifier
 from siltworks.operators.joins import join_on, union_all
 from siltworks.operators.merge import replace_slices
 from siltworks.plans.calendar import LOOKBACK_DAYS
 from siltworks.plans.landing import records
+from siltworks.plans.landing.lines import LandedLines
 from siltworks.plans.landing.platforms import PROFESSIONAL, Entity, Platform
-from siltworks.plans.landing.records import ACCOUNT, ENVELOPE
-from siltworks.plans.landing.responses import NEWEST, classify, succeeded, walk_pages, with_content
+from siltworks.plans.landing.responses import NEWEST, reached_pages, spool_classified, succeeded
 from siltworks.scratch import spool
 from siltworks.session import run_together
 from siltworks.sources.stored import StoredTable, by_day, by_month
-from siltworks.sources.tsv import as_line, as_value, split_lines
+from siltworks.sources.tsv import as_value
 
-
-class LandedLines(StoredTable):
-    """Envelope records as text lines. Their ``day`` and ``page_num`` are kept in folder names."""
-
-    def __init__(self, spark: SparkSession, path: str, is_paged: bool):
-        self._pages = ["page_num"] if is_paged else []
-        self.columns = [*ENVELOPE, "day", *self._pages]
-        super().__init__(spark, path, by_day("day", *self._pages, *ACCOUNT))
-
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        folders = [self.layout.name, *self._pages]
-        rows.select(as_line(ENVELOPE), *folders).write.partitionBy(*folders).text(folder)
-
-    def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        place = rf"/{self.layout.name}=([^/]+)(?:/page_num=(\d+))?/[^/]+\z"
-        day, page = (F.regexp_extract("_metadata.file_path", place, group) for group in (1, 2))
-        lines = self.spark.read.text(list(folders), recursiveFileLookup=True).select(
-            "value", day.try_cast("date").alias("day"), page.try_cast("int").alias("page_num")
-        )
-        return split_lines(lines, ENVELOPE).select(*schema.names)
+_FAILED_REQUEST = ("person_id", "account_id", "entity", "run_day", "report_day", "page_token")
 
 
 class LandingZone:
@@ -86,8 +65,9 @@ class LandingZone:
         failures = classified.where(~succeeded()).select(
             *NEWEST,
             hash_identifier("user_id").alias("user_hash"),
-            *("person_id", "account_id", "entity", "run_day", "report_day", "page_token"),
-            *("url", "body"),
+            *_FAILED_REQUEST,
+            "url",
+            "body",
             F.col("outcome").alias("reason"),
         )
         self.quarantine.upsert(failures, ["run_day", *NEWEST])
@@ -97,7 +77,7 @@ class LandingZone:
         answers, lines = records.listing_answers(pages, listing), self.lines(listing)
         landed = records.to_records(answers, listing).select(*lines.columns)
         if lines.exists():
-            owner = ACCOUNT[:-1] if listing.lists_accounts else ACCOUNT
+            owner = records.owner_columns(listing)
             relisted = answers.select(*(as_value(name).alias(name) for name in owner), "day")
             lines.rewrite(
                 landed,
@@ -134,8 +114,7 @@ class LandingZone:
         A failed response is quarantined, lands nothing and stops nothing else.
         """
         classified = spool_classified(responses)
-        walked = walk_pages(classified, self.platform)
-        pages = spool(with_content(walked, classified, self.platform))
+        pages = spool(reached_pages(classified, self.platform))
         accounts = spool(records.discovered_accounts(pages, self.platform.accounts))
 
         def discovered(rows: DataFrame) -> DataFrame:
@@ -151,8 +130,3 @@ class LandingZone:
             else:
                 steps.append(partial(self.replay_reports, entity, discovered(classified)))
         run_together(self.spark, *steps)
-
-
-def spool_classified(responses: DataFrame) -> DataFrame:
-    """Classify responses once for several readers. Only failures keep their raw ``body``."""
-    return spool(classify(responses).withColumn("body", F.when(~succeeded(), F.col("body"))))

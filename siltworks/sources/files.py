@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +14,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -28,9 +29,8 @@ class Location:
         if not entries:
             return []
         # Printed in the JVM as "{path,path}", the listing takes one call instead of one per entry.
-        apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        printed = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        printed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
         return sorted(f",{printed}".split(f",{paths[0].getParent()}/")[1:])
 
     def is_smaller_than(self, limit: int) -> bool:
@@ -70,3 +70,6 @@ class Location:
         self._fs.mkdirs(folder._path)
         self._fs.deleteOnExit(folder._path)
         return folder.path
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)

@@ -75,6 +75,11 @@ def month_partition(day: Column) -> Column:
     return F.substring_index(day_partition(day), "-", 2)
 
 
+def clustered(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Gather each folder's rows for writing. A hot folder is split and small ones share a task."""
+    return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
+
+
 @dataclass(frozen=True)
 class Batch:
     """A numbered change from one source, such as a stream. A table applies each at most once."""
@@ -183,6 +188,8 @@ class StoredTable:
         return sorted(written - set(self.folders()))
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
+        if self.layout is not UNPARTITIONED:
+            rows = clustered(rows, [self.layout.name], self.layout.order)
         rows.write.partitionBy(self.layout.name).parquet(folder)
 
     def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -224,13 +231,9 @@ class StoredTable:
 
     def _commit(self, base: _Version, rows: DataFrame, batch: Batch | None) -> None:
         """Write ``rows`` and publish them together with the partitions that ``base`` keeps."""
-        name, write = self.layout.name, f"write-{uuid.uuid4().hex}"
-        arranged = rows.withColumn(name, self.layout.partition_of(base.buckets))
-        if self.layout is not UNPARTITIONED:
-            # Rebalancing splits a hot partition over many tasks and merges small ones.
-            balanced = arranged.hint("rebalance", name)
-            arranged = balanced.sortWithinPartitions(name, *self.layout.order)
-        self._write_files(arranged, f"{self.path}/{write}")
+        write = f"write-{uuid.uuid4().hex}"
+        placed = rows.withColumn(self.layout.name, self.layout.partition_of(base.buckets))
+        self._write_files(placed, f"{self.path}/{write}")
         written = {
             partition: [*base.writes.get(partition, ()), write]
             for partition in self._written_partitions(write)

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.dates import hour_start
 from siltworks.plans.landing.platforms import CREATIVE_PERFORMANCE, Entity
-from siltworks.plans.landing.responses import FAILURES, SUCCESSES, classify, succeeded
-from siltworks.plans.landing.zone import LandingZone, spool_classified
+from siltworks.plans.landing.responses import (
+    FAILURES,
+    SUCCESSES,
+    spool_classified,
+    succeeded,
+    with_outcome,
+)
+from siltworks.plans.landing.zone import LandingZone
 from siltworks.scratch import materialize
 from siltworks.session import run_together
 from siltworks.sources.stored import Batch, StoredTable, by_day
@@ -54,7 +60,7 @@ class ErrorRates(StreamJob):
         ]
         failure_rate = (F.count_if(~succeeded()) / F.count("*")).alias("failure_rate")
         return (
-            classify(stream)
+            with_outcome(stream)
             .groupBy(hour_start(F.col("fetched_at")).alias("hour_start"), "entity")
             .agg(F.count("*").alias("responses"), *per_outcome, failure_rate)
         )

@@ -8,7 +8,8 @@ import pytest
 
 from siltworks.plans.landing import requests, responses
 from siltworks.plans.landing.extract import ResponseLog, run_extract
-from siltworks.plans.landing.platforms import CREATIVE_PERFORMANCE, catalogued_platform
+from siltworks.plans.landing.lines import PAGE_FOLDERS
+from siltworks.plans.landing.platforms import CREATIVE_PERFORMANCE, CREATIVES, catalogued_platform
 from siltworks.plans.landing.zone import LandingZone
 from siltworks.sources.paged_api import fetch_pages
 from tests.rows import MARKER, RUN_DAY, page, raw, response
@@ -82,6 +83,21 @@ def test_later_runs_replace_reports_and_stand_beside_earlier_listings(spark, tmp
     assert f"{USER_HASH}\tp1\t7\t\turl\t{MARKER}" in lines
 
 
+def test_a_very_long_listing_lands_whole_in_a_bounded_number_of_folders(spark, tmp_path):
+    length = 3 * PAGE_FOLDERS
+    tokens = [None, *map(str, range(1, length)), None]
+    pages = [
+        response(n, "creatives", page({"id": n}, then=tokens[n + 1]), token=tokens[n], url="u#1")
+        for n in range(length)
+    ]
+    zone = LandingZone(spark, str(tmp_path))
+    classified = responses.spool_classified(raw(spark, "api_responses", pages))
+    zone.land_listing(CREATIVES, responses.reached_pages(classified))
+    landed = rows_of(zone.lines(CREATIVES).read(), "page_num", "entity_id", "url")
+    assert landed == [(n, str(n), "u#1") for n in range(length)]
+    assert len(list(tmp_path.rglob("page=*"))) == PAGE_FOLDERS + 1
+
+
 def test_paging_stops_at_the_end_a_loop_or_a_failure(spark):
     bodies = {
         "ends": page(then="a b"),
