@@ -23,8 +23,9 @@ from siltworks.plans.ads.queries import (
 )
 from siltworks.scratch import new_folder
 from siltworks.sources.catalog import publish_view, register_text_table
+from siltworks.sources.layouts import by_day, by_hash
 from siltworks.sources.raw import landed_before, read_raw
-from siltworks.sources.stored import StoredTable, by_day, by_hash
+from siltworks.sources.stored import StoredTable
 from siltworks.sources.tsv import read_tsv, write_tsv
 
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.text import last_segment
 from siltworks.plans.ads.fields import FACT_KEY
-from siltworks.sources.stored import (
+from siltworks.sources.layouts import (
     UNPARTITIONED,
     Layout,
-    StoredTable,
     by_day,
     by_hash,
     day_partition,
     month_partition,
 )
+from siltworks.sources.stored import StoredTable
 
 MART_VIEW = "ads_mart_view"
 RAW_TABLES = ("ad_reports", "ad_objects", "ad_matches", "ad_basic_reports")

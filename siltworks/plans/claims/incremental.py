@@ -11,7 +11,8 @@ from siltworks.plans.claims import models
 from siltworks.plans.claims.models import VERSION, VERSION_COLUMNS
 from siltworks.plans.claims.warehouse import BY_PROVIDER
 from siltworks.scratch import spool
-from siltworks.sources.stored import Batch, StoredTable, by_day
+from siltworks.sources.layouts import by_day
+from siltworks.sources.stored import Batch, StoredTable
 
 _DELIVERY = ("_path", "landed_at")
 _HISTORY_COLUMNS = (*VERSION_COLUMNS, "landed_at", "json_payload")
@@ -61,7 +62,7 @@ class ClaimsHistory:
             return
         # The partition of unknown load times sorts after every day, as its rows do.
         days = {day for day in (*self.versions.partitions(), *fresh_days) if day >= min(fresh_days)}
-        self.versions.rewrite(fresh, lambda stored: self._renumber(stored, fresh), partitions=days)
+        self.versions.replace_partitions(self._renumber(self.versions.read(days), fresh), days)
 
         recent = self.versions.read(days).select(*VERSION_COLUMNS)
         fresh_items = fresh.select("item_key").distinct()

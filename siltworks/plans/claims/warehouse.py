@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from siltworks.sources.stored import UNPARTITIONED, Layout, StoredTable, by_day, by_hash
+from siltworks.sources.layouts import UNPARTITIONED, Layout, by_day, by_hash
+from siltworks.sources.stored import StoredTable
 
 BRONZE_VIEW = "claims_bronze"
 SOURCE_TABLE = "claims_snapshot_lines"

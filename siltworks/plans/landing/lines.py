@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from siltworks.functions.text import last_segment
 from siltworks.plans.landing.records import ACCOUNT, ENVELOPE
-from siltworks.sources.stored import StoredTable, by_day, clustered
+from siltworks.sources.layouts import by_day, clustered
+from siltworks.sources.stored import StoredTable
 from siltworks.sources.tsv import as_line, split_lines
 
 PAGE_FOLDERS = 100

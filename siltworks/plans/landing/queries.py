@@ -29,8 +29,9 @@ from siltworks.plans.landing.responses import spool_classified
 from siltworks.plans.landing.zone import LandingZone
 from siltworks.scratch import materialize, new_folder
 from siltworks.session import run_together
+from siltworks.sources.layouts import by_day
 from siltworks.sources.raw import read_for_parsing, read_raw
-from siltworks.sources.stored import StoredTable, by_day
+from siltworks.sources.stored import StoredTable
 
 
 def scratch_zone(spark: SparkSession) -> LandingZone:

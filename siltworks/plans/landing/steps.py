@@ -20,9 +20,10 @@ from siltworks.plans.landing.queries import (
     recorded_responses,
 )
 from siltworks.scratch import materialize, new_folder
+from siltworks.sources.layouts import by_hash
 from siltworks.sources.raw import read_raw
 from siltworks.sources.snapshots import read_snapshots, write_snapshot
-from siltworks.sources.stored import StoredTable, by_hash
+from siltworks.sources.stored import StoredTable
 
 SECOND_CONTENT_FETCH = datetime(2024, 3, 29)
 

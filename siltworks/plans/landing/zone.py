@@ -17,7 +17,8 @@ from siltworks.plans.landing.platforms import PROFESSIONAL, Entity, Platform
 from siltworks.plans.landing.responses import NEWEST, reached_pages, spool_classified, succeeded
 from siltworks.scratch import spool
 from siltworks.session import run_together
-from siltworks.sources.stored import StoredTable, by_day, by_month
+from siltworks.sources.layouts import by_day, by_month
+from siltworks.sources.stored import StoredTable
 from siltworks.sources.tsv import as_value
 
 _FAILED_REQUEST = ("person_id", "account_id", "entity", "run_day", "report_day", "page_token")
@@ -99,7 +100,7 @@ class LandingZone:
         )
         touched = held.read(months).where(F.col("day").cast("string").isin(days))
         landed = records.to_records(touched, report).select(*lines.columns)
-        lines.rewrite(landed, lambda _: landed, partitions=days)
+        lines.replace_partitions(landed, days)
 
     def replay_reports(self, report: Entity, classified: DataFrame) -> None:
         """Land a report's responses one run day after the other, oldest first."""

@@ -17,67 +17,15 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from siltworks.functions.dates import iso_date
 from siltworks.operators import merge
 from siltworks.sources.files import Location
+from siltworks.sources.layouts import UNPARTITIONED, WHOLE_TABLE, Layout, clustered
 
 BUCKETS_SETTING = "spark.siltworks.buckets"
 DEFAULT_BUCKETS = 8
-OTHER_DAYS = "other"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Which partition folder holds a row, and how rows are sorted inside files.
-
-    ``partition_of`` takes the table's bucket count and gives the folder's value. That value is
-    derived and the data columns stay in the files, so no text is bent to fit a folder name.
-    """
-
-    name: str
-    partition_of: Callable[[int], Column]
-    order: Sequence[str] = ()
-
-
-# Rows are written as they come, with no shuffle.
-UNPARTITIONED = Layout("part", lambda _: F.lit("all"))
-
-
-def by_day(column: str, *order: str) -> Layout:
-    """One folder per calendar day in ``column``, and one for all values that are no day."""
-    return Layout(f"by_{column}", lambda _: day_partition(F.col(column)), order)
-
-
-def by_month(column: str, *order: str) -> Layout:
-    """Like :func:`by_day`, for tables in which most changes touch many days in a row."""
-    return Layout(f"by_{column}_month", lambda _: month_partition(F.col(column)), (column, *order))
-
-
-def by_hash(column: str, *order: str) -> Layout:
-    """Rows clustered and sorted by ``column``, whose values are too many for a folder each."""
-    return Layout(
-        f"by_{column}", lambda buckets: F.pmod(F.xxhash64(column), F.lit(buckets)), (column, *order)
-    )
-
-
-def day_partition(day: Column) -> Column:
-    """The folder value of a date, a timestamp, or text that starts with ``yyyy-MM-dd``."""
-    start = F.substring(day.cast("string"), 1, len("yyyy-MM-dd"))
-    return F.when(iso_date(start).isNotNull(), start).otherwise(OTHER_DAYS)
-
-
-def month_partition(day: Column) -> Column:
-    """:func:`day_partition` without the day of the month."""
-    return F.substring_index(day_partition(day), "-", 2)
-
-
-def clustered(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Gather each folder's rows for writing. A hot folder is split and small ones share a task."""
-    return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
 
 
 @dataclass(frozen=True)
@@ -90,6 +38,8 @@ class Batch:
 
 @dataclass(frozen=True)
 class _Version:
+    """A version file: each partition's write folders, and each source's last applied batch."""
+
     number: int
     schema: dict
     buckets: int
@@ -104,6 +54,7 @@ class StoredTable:
         self.spark, self.path, self.layout = spark, path, layout
 
     def exists(self) -> bool:
+        """Whether anything has been published, even if it has no rows."""
         return self._current() is not None
 
     def version(self) -> int:
@@ -117,6 +68,7 @@ class StoredTable:
         return sorted(current.writes) if current else []
 
     def has_applied(self, batch: Batch) -> bool:
+        """Whether the table holds that batch, so that a write of it would be skipped."""
         current = self._current()
         return current is not None and current.batches.get(batch.source, -1) >= batch.number
 
@@ -138,6 +90,19 @@ class StoredTable:
         self._commit(replace(self._first(rows.schema), number=self.version()), rows, batch)
         return self
 
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], *, batch: Batch | None = None
+    ) -> StoredTable:
+        """Drop ``partitions`` and add ``rows``. All other partitions keep their files."""
+        version = self._current() or self._first(rows.schema)
+        kept = {part: writes for part, writes in version.writes.items() if part not in partitions}
+        self._commit(replace(version, writes=kept), rows, batch)
+        return self
+
+    def append(self, rows: DataFrame, *, batch: Batch | None = None) -> StoredTable:
+        """Add ``rows`` without touching a stored file."""
+        return self.replace_partitions(rows, (), batch=batch)
+
     def rewrite(
         self,
         incoming: DataFrame,
@@ -146,24 +111,14 @@ class StoredTable:
         partitions: Collection[str] | None = None,
         batch: Batch | None = None,
     ) -> StoredTable:
-        """Replace some partitions with ``combine(their stored rows)``; the others keep their files.
+        """Replace the partitions of ``incoming``, or those given, with ``combine(their rows)``.
 
-        They are the partitions of ``incoming`` unless given. ``incoming`` has the table's schema
-        and is computed more than once, so pass it stored or materialized. Give ``batch`` when
-        combining twice would differ from combining once.
+        ``incoming`` has the table's schema and is computed more than once, so pass it stored or
+        materialized. Give ``batch`` when combining twice would differ from combining once.
         """
-        if batch is not None and self.has_applied(batch):
-            return self
         version = self._current() or self._first(incoming.schema)
-        touched = set(self.partitions_of(incoming) if partitions is None else partitions)
-        rows = combine(self._read(version, touched))
-        kept = {part: writes for part, writes in version.writes.items() if part not in touched}
-        self._commit(replace(version, writes=kept), rows, batch)
-        return self
-
-    def append(self, rows: DataFrame, *, batch: Batch | None = None) -> StoredTable:
-        """Add ``rows`` without touching a stored file."""
-        return self.rewrite(rows, lambda _: rows, partitions=(), batch=batch)
+        touched = self.partitions_of(incoming) if partitions is None else partitions
+        return self.replace_partitions(combine(self._read(version, touched)), touched, batch=batch)
 
     def upsert(self, incoming: DataFrame, keys: Sequence[str]) -> StoredTable:
         """Replace the rows of the incoming keys and add new keys. A key must fix the partition."""
@@ -188,9 +143,11 @@ class StoredTable:
         return sorted(written - set(self.folders()))
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        if self.layout is not UNPARTITIONED:
-            rows = clustered(rows, [self.layout.name], self.layout.order)
-        rows.write.partitionBy(self.layout.name).parquet(folder)
+        name = self.layout.name
+        if self.layout is UNPARTITIONED:
+            rows.drop(name).write.parquet(f"{folder}/{name}={WHOLE_TABLE}")
+        else:
+            clustered(rows, [name], self.layout.order).write.partitionBy(name).parquet(folder)
 
     def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
@@ -231,6 +188,8 @@ class StoredTable:
 
     def _commit(self, base: _Version, rows: DataFrame, batch: Batch | None) -> None:
         """Write ``rows`` and publish them together with the partitions that ``base`` keeps."""
+        if batch is not None and self.has_applied(batch):
+            return
         write = f"write-{uuid.uuid4().hex}"
         placed = rows.withColumn(self.layout.name, self.layout.partition_of(base.buckets))
         self._write_files(placed, f"{self.path}/{write}")

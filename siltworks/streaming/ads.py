@@ -16,7 +16,8 @@ from siltworks.plans.ads.fields import HEADLINE_METRICS, METRIC_FIELDS, REPORT_F
 from siltworks.plans.ads.warehouse import BY_FILE_MONTH, MART_BY_DATE
 from siltworks.scratch import materialize, spool
 from siltworks.session import run_together
-from siltworks.sources.stored import Batch, StoredTable, by_month
+from siltworks.sources.layouts import by_month
+from siltworks.sources.stored import Batch, StoredTable
 from siltworks.streaming.runner import StreamJob
 
 _DELIVERY = ("landed_at", "sourcefile")

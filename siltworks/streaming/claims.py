@@ -12,7 +12,8 @@ from siltworks.plans.claims.models import VERSION
 from siltworks.plans.claims.quality import key_tallies
 from siltworks.plans.claims.warehouse import BY_PROVIDER
 from siltworks.scratch import materialize
-from siltworks.sources.stored import Batch, StoredTable, by_day
+from siltworks.sources.layouts import by_day
+from siltworks.sources.stored import Batch, StoredTable
 from siltworks.streaming.runner import StreamJob, drain
 
 _TALLIES = ("line_count", "broken_lines", "incomplete_keys")

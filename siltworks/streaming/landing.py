@@ -17,7 +17,8 @@ from siltworks.plans.landing.responses import (
 from siltworks.plans.landing.zone import LandingZone
 from siltworks.scratch import materialize
 from siltworks.session import run_together
-from siltworks.sources.stored import Batch, StoredTable, by_day
+from siltworks.sources.layouts import by_day
+from siltworks.sources.stored import Batch, StoredTable
 from siltworks.streaming.runner import StreamJob
 
 

@@ -1,10 +1,12 @@
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from siltworks import scratch
-from siltworks.sources.stored import BUCKETS_SETTING, Batch, StoredTable, by_day, by_hash
+from siltworks.sources.layouts import by_day, by_hash
+from siltworks.sources.stored import BUCKETS_SETTING, Batch, StoredTable
 from tests.support import frame, in_order, rows_of, session_settings, stopped_before_publishing
 
 SCHEMA = "key string, value int"
@@ -25,6 +27,15 @@ def test_any_text_survives_as_the_layout_column(spark, tmp_path, layout):
     assert rows_of(stored.read()) == in_order(rows)
 
 
+@pytest.mark.parametrize("layout", [by_day, by_hash])
+def test_files_are_sorted_so_that_readers_can_skip_in_them(spark, tmp_path, layout):
+    rows = frame(spark, SCHEMA, [(day, n * 37 % 100) for n in range(100) for day, _ in DAYS])
+    StoredTable(spark, str(tmp_path), layout("key", "value")).replace(rows)
+    files = [pq.ParquetFile(file).read() for file in tmp_path.rglob("*.parquet")]
+    ascending = [("key", "ascending"), ("value", "ascending")]
+    assert files and all(file == file.sort_by(ascending) for file in files)
+
+
 def test_replace_leaves_no_earlier_row_but_spares_open_readers(spark, table):
     before = table.read()
     table.replace(frame(spark, SCHEMA, []))
