@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from siltworks.plans.ads.mart import build_mart
 from siltworks.plans.ads.warehouse import RAW_TABLES, AdsWarehouse
-from siltworks.plans.calendar import LOOKBACK_DAYS
 from siltworks.plans.claims.fields import fields_with_scale
 from siltworks.plans.claims.incremental import ClaimsHistory
 from siltworks.plans.claims.refresh import refresh_claims
 from siltworks.plans.claims.warehouse import ClaimsWarehouse
+from siltworks.plans.defaults import LOOKBACK_DAYS
 from siltworks.plans.landing.extract import ResponseLog, run_extract
 from siltworks.plans.landing.platforms import catalogued_platform
 from siltworks.plans.landing.zone import LandingZone
@@ -67,7 +67,7 @@ def claims_merge(spark: SparkSession, args: Namespace) -> None:
 def ads_mart(spark: SparkSession, args: Namespace) -> None:
     """Stage the raw ad tables, build fact and dimension, merge the mart and check it."""
     raw = {name: read_for_parsing(spark, args.tables, name) for name in RAW_TABLES}
-    build_mart(AdsWarehouse(spark, args.output), raw)
+    build_mart(AdsWarehouse(spark, args.output), raw, exact_markers=args.exact_markers)
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -127,7 +127,9 @@ def argument_parser() -> ArgumentParser:
     options.add_argument("--amount-scale", type=int, default=0, help="decimals kept in amounts")
 
     command(claims_merge)
-    command(ads_mart)
+    command(ads_mart).add_argument(
+        "--exact-markers", action="store_true", help='keep real ads whose text says "no data"'
+    )
     command(land).add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
 
     options = command(extract)

@@ -24,18 +24,21 @@ def replace_slices(stored: DataFrame, incoming: DataFrame, slices: DataFrame) ->
     return join_on(stored, slices.distinct(), slices.columns, "anti").unionByName(incoming)
 
 
-def with_refusal(df: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``refusal``: why a row cannot be merged on ``key``, or null if it can.
+def split_mergeable(
+    df: DataFrame, key: str, within: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that can be merged on ``key``, and the others with their ``refusal``.
 
     The reasons are ``null_key`` and ``repeated_key``. A key counts as repeated only among rows
     that agree in the ``within`` columns. The repeated keys are found at once and stored, so that
     Spark knows how few they are and need not shuffle ``df`` to mark them.
     """
     scope = [*within, key]
-    repeated = df.where(F.col(key).isNotNull()).groupBy(*scope).agg(F.count("*").alias("_rows"))
+    counts = df.dropna(subset=key).groupBy(*scope).agg(F.count("*").alias("_rows"))
+    marked = join_on(df, spool(counts.where("_rows > 1")), scope, "left")
     refusal = F.when(F.col(key).isNull(), "null_key").when(F.col("_rows") > 1, "repeated_key")
-    counted = join_on(df, spool(repeated.where("_rows > 1")), scope, "left")
-    return counted.withColumn("refusal", refusal).drop("_rows")
+    judged = marked.withColumn("refusal", refusal).drop("_rows")
+    return judged.where("refusal IS NULL").drop("refusal"), judged.where("refusal IS NOT NULL")
 
 
 def with_upsert_action(

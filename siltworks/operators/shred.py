@@ -37,13 +37,14 @@ class Field:
         return self.type not in (TEXT, JSON, JSON_ITEMS)
 
 
-def pick(fields: Sequence[Field], names: Iterable[str]) -> list[Field]:
-    """The named fields, in the order of ``fields``. Fewer fields make a cheaper parse."""
-    wanted = set(names)
-    unknown = wanted - {field.name for field in fields}
+def pick(fields: Sequence[Field], wanted: Iterable[str | Field]) -> list[Field]:
+    """The wanted fields, once each, with names looked up in ``fields``. Fewer parse faster."""
+    known = {field.name: field for field in fields}
+    chosen = [known.get(item, item) for item in wanted]
+    unknown = [item for item in chosen if not isinstance(item, Field)]
     if unknown:
-        raise ValueError(f"unknown fields: {sorted(unknown)}")
-    return [field for field in fields if field.name in wanted]
+        raise ValueError(f"unknown fields: {unknown}")
+    return list(dict.fromkeys(chosen))
 
 
 def uncast(fields: Sequence[Field]) -> list[Field]:

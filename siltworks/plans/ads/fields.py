@@ -63,6 +63,7 @@ ATTRIBUTES = tuple(field.name for field in LISTING_FIELDS)
 HEADLINE_METRICS = ("impressions", "clicks", "cost", "conversions")
 
 AD = ("personid", "accountid", "adid")
+LANDED_LINE = ("sourcefile", *AD, "json_payload")
 FACT_GRAIN = ("sourcefile", "personid", "accountid", *(f.name for f in REPORT_FIELDS), "adid")
 MART_ATTRIBUTES = ("type", "status", "finalurls")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from siltworks.operators.checks import log_failures, run_checks
 from siltworks.operators.joins import union_labelled
-from siltworks.operators.merge import with_refusal
+from siltworks.operators.merge import split_mergeable
 from siltworks.plans.ads import models
 from siltworks.plans.ads.quality import expectations
 from siltworks.plans.ads.warehouse import MART_VIEW, AdsWarehouse
@@ -38,27 +38,30 @@ def merge_view(warehouse: AdsWarehouse, view: DataFrame) -> DataFrame:
     Rows whose key is null or repeated replace the quarantine instead, with the reason. Nothing is
     deleted from the mart, so merging the same view again changes nothing.
     """
-    judged = with_refusal(spool(view), "pkey")
-    accepted = judged.where("refusal IS NULL").drop("refusal")
+    accepted, refused = split_mergeable(spool(view), "pkey")
     run_together(
         warehouse.spark,
-        lambda: warehouse.refused.replace(judged.where("refusal IS NOT NULL")),
+        lambda: warehouse.refused.replace(refused),
         lambda: warehouse.mart.upsert(accepted, ["pkey"]),
     )
     return accepted
 
 
-def build_mart(warehouse: AdsWarehouse, raw: Mapping[str, DataFrame]) -> None:
+def build_mart(
+    warehouse: AdsWarehouse, raw: Mapping[str, DataFrame], *, exact_markers: bool = False
+) -> None:
     """Run every step on the four ``raw`` tables. After a stop, call it again.
 
     Failed checks are stored and logged and do not stop the run.
     """
     stage(warehouse, raw)
     reports, objects = (warehouse.staging[name].read() for name in ("ad_reports", "ad_objects"))
+    new_facts = models.fact(reports, exact_markers=exact_markers)
+    new_ads = models.dimension(objects, exact_markers=exact_markers)
     facts, ads = run_together(
         warehouse.spark,
-        lambda: warehouse.fact.replace(models.fact(reports)).read(),
-        lambda: warehouse.dim.replace(models.dimension(objects)).read(),
+        lambda: warehouse.fact.replace(new_facts).read(),
+        lambda: warehouse.dim.replace(new_ads).read(),
     )
     view = publish_view(models.mart_view(facts, ads), MART_VIEW)
     run_together(

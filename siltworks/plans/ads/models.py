@@ -1,4 +1,8 @@
-"""The ad tables: a daily fact, an ad dimension, and the view that joins them."""
+"""The ad tables: a daily fact, an ad dimension, and the view that joins them.
+
+``metrics`` holds names of the known metrics, or fields of your own, for instance to read a key
+under another spelling. ``exact_markers`` is explained at :func:`has_data`.
+"""
 
 from __future__ import annotations
 
@@ -13,8 +17,8 @@ from siltworks.functions.keys import concat_key
 from siltworks.functions.text import last_segment
 from siltworks.operators.joins import join_on
 from siltworks.operators.latest import at_highest
-from siltworks.operators.merge import with_refusal
-from siltworks.operators.shred import Field, pick, shred
+from siltworks.operators.merge import split_mergeable
+from siltworks.operators.shred import TEXT, Field, pick, shred
 from siltworks.plans.ads.fields import (
     AD,
     ATTRIBUTES,
@@ -28,6 +32,8 @@ from siltworks.plans.ads.fields import (
     REPORT_FIELDS,
 )
 
+Metrics = Sequence[str | Field]
+
 NO_DATA = "no data"
 TEXT_AD = "EXPANDED_TEXT_AD"
 
@@ -37,23 +43,29 @@ def live_rows(raw: DataFrame) -> DataFrame:
     return at_highest(raw, ["sourcefile"], "landed_at")
 
 
-def has_data(exact: bool = False) -> Column:
+def has_data(exact_markers: bool = False) -> Column:
     """Whether a raw row is a record, rather than null or a "no data" marker.
 
     Any payload that contains those words counts as a marker, even a real ad that says them.
-    With ``exact``, only one whose ``msg`` is those words does.
+    With ``exact_markers``, only one whose ``msg`` is those words does.
     """
     payload = F.col("json_payload")
     is_marker = payload.contains(NO_DATA)
-    if exact:
+    if exact_markers:
         is_marker &= F.get_json_object(payload, "$.msg").eqNullSafe(NO_DATA)
     return payload.isNotNull() & ~is_marker
 
 
-def typed_reports(raw: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+def typed_reports(
+    raw: DataFrame,
+    metrics: Metrics = METRICS,
+    *,
+    segments: Sequence[Field] = REPORT_FIELDS,
+    exact_markers: bool = False,
+) -> DataFrame:
     """Report records with typed columns and ``cost`` still in micros. A misfit fails the job."""
-    fields = [*REPORT_FIELDS, *pick(METRIC_FIELDS, metrics)]
-    typed = shred(raw.where(has_data()), "json_payload", fields, strict=True)
+    fields = [*segments, *pick(METRIC_FIELDS, metrics)]
+    typed = shred(raw.where(has_data(exact_markers)), "json_payload", fields, strict=True)
     return typed.withColumn("adgroupid", last_segment("adgroupid", "/")).drop("json_payload")
 
 
@@ -64,27 +76,38 @@ def metric_total(field: Field, values: Column | None = None) -> Column:
 
 
 def sum_reports(
-    raw: DataFrame, metrics: Sequence[str] = METRICS, by: Sequence[str] = ()
+    raw: DataFrame,
+    metrics: Metrics = METRICS,
+    *,
+    by: Sequence[str] = (),
+    exact_markers: bool = False,
 ) -> DataFrame:
     """Fact rows from all of ``raw``, live or not, further split by the ``by`` columns."""
-    grain, typed = [*FACT_GRAIN, *by], typed_reports(raw, metrics)
+    grain, typed = [*FACT_GRAIN, *by], typed_reports(raw, metrics, exact_markers=exact_markers)
     totals = [metric_total(field).alias(field.name) for field in pick(METRIC_FIELDS, metrics)]
     summed = typed.groupBy(*grain).agg(*totals) if totals else typed.select(*grain).distinct()
     return summed.select(concat_key(*FACT_KEY).alias("pkey"), "*")
 
 
-def fact(reports: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+def fact(
+    reports: DataFrame, metrics: Metrics = METRICS, *, exact_markers: bool = False
+) -> DataFrame:
     """Daily metrics per ad, device and network, from the live reports.
 
     The file, campaign, ad group and event types split rows too but are not in ``pkey``, so that
     key can repeat.
     """
-    return sum_reports(live_rows(reports), metrics)
+    return sum_reports(live_rows(reports), metrics, exact_markers=exact_markers)
 
 
 def fact_lines(reports: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """The fact's columns before summing. Whoever sums them further saves the fact's shuffle."""
-    lines = typed_reports(live_rows(reports), metrics).withColumn("pkey", concat_key(*FACT_KEY))
+    """The fact's columns before summing, without the event types.
+
+    A report that sums them further saves the fact's own shuffle.
+    """
+    segments = [field for field in REPORT_FIELDS if field.type == TEXT]
+    typed = typed_reports(live_rows(reports), metrics, segments=segments)
+    lines = typed.withColumn("pkey", concat_key(*FACT_KEY))
     return lines.withColumn("cost", micros_to_units(F.col("cost"))) if "cost" in metrics else lines
 
 
@@ -93,10 +116,12 @@ def on_real_days(facts: DataFrame) -> DataFrame:
     return facts.withColumn("report_day", iso_date(F.col("date"))).dropna(subset="report_day")
 
 
-def listings(objects: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def listings(
+    objects: DataFrame, attributes: Sequence[str] = ATTRIBUTES, *, exact_markers: bool = False
+) -> DataFrame:
     """Every live listing record with its ``pkey``, ``landed_at`` and ``attributes``."""
     fields = pick(LISTING_FIELDS, ["status", "type", *attributes])
-    typed = shred(live_rows(objects).where(has_data()), "json_payload", fields)
+    typed = shred(live_rows(objects).where(has_data(exact_markers)), "json_payload", fields)
     derived = {
         "details": F.when(F.col("type") == TEXT_AD, F.col("details")).otherwise("unknown"),
         "adgroupid": last_segment("adgroupid", "/"),
@@ -105,9 +130,9 @@ def listings(objects: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> Data
     return typed.select(concat_key(*DIM_KEY).alias("pkey"), "sourcefile", "landed_at", *AD, *values)
 
 
-def dimension(objects: DataFrame) -> DataFrame:
+def dimension(objects: DataFrame, *, exact_markers: bool = False) -> DataFrame:
     """The distinct attributes of each ad per file. One listed in two files repeats its ``pkey``."""
-    return listings(objects).drop("landed_at").distinct()
+    return listings(objects, exact_markers=exact_markers).drop("landed_at").distinct()
 
 
 def distinct_attributes(ads: DataFrame) -> DataFrame:
@@ -125,4 +150,5 @@ def mart_view(facts: DataFrame, ads: DataFrame) -> DataFrame:
 
 def mergeable_rows(view: DataFrame) -> DataFrame:
     """The view rows that a mart takes: those whose ``pkey`` is not null and occurs once."""
-    return with_refusal(view, "pkey").where("refusal IS NULL").drop("refusal")
+    accepted, _ = split_mergeable(view, "pkey")
+    return accepted

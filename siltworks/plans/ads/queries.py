@@ -16,9 +16,9 @@ from siltworks.operators.joins import union_labelled
 from siltworks.operators.merge import with_upsert_action
 from siltworks.operators.reconcile import compare_sums
 from siltworks.plans.ads import conversions, deliveries, forecast, mart, models, quality, reports
-from siltworks.plans.ads.fields import HEADLINE_METRICS, MART_ATTRIBUTES
+from siltworks.plans.ads.fields import HEADLINE_METRICS, LANDED_LINE, MART_ATTRIBUTES
 from siltworks.plans.ads.warehouse import MART_VIEW, RAW_TABLES, AdsWarehouse
-from siltworks.plans.calendar import LOOKBACK_DAYS, TODAY
+from siltworks.plans.defaults import LOOKBACK_DAYS, TODAY
 from siltworks.scratch import new_folder, spool
 from siltworks.session import run_together
 from siltworks.sources.catalog import publish_view
@@ -72,10 +72,9 @@ def ads_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ads_landed_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw report records, written as tab-separated lines and read back as columns."""
-    records = read_raw(spark, data_dir, "ad_reports").drop("landed_at")
     folder = f"{new_folder(spark, 'ads')}/report_lines"
-    write_tsv(records, folder)
-    return read_tsv(spark, folder, records.columns)
+    write_tsv(read_raw(spark, data_dir, "ad_reports").select(*LANDED_LINE), folder)
+    return read_tsv(spark, folder, LANDED_LINE)
 
 
 def ads_fact(spark: SparkSession, data_dir: str) -> DataFrame:

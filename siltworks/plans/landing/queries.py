@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.text import last_segment
 from siltworks.plans.ads.fields import HEADLINE_METRICS
 from siltworks.plans.ads.models import fact_lines
-from siltworks.plans.calendar import LOOKBACK_DAYS, TODAY
+from siltworks.plans.defaults import LOOKBACK_DAYS, TODAY
 from siltworks.plans.landing import content, marts, records, requests, responses
 from siltworks.plans.landing.platforms import (
     ACCOUNTS,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.dates import load_time, lookback_days, moment
 from siltworks.functions.keys import hash_identifier
 from siltworks.functions.text import parent_folder
-from siltworks.plans.calendar import LOOKBACK_DAYS, TODAY
+from siltworks.plans.defaults import LOOKBACK_DAYS, TODAY
 from siltworks.plans.landing import content, records, requests, responses
 from siltworks.plans.landing.platforms import CAMPAIGNS, CREATIVE_PERFORMANCE, PROFESSIONAL
 from siltworks.plans.landing.queries import (

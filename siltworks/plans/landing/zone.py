@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.keys import hash_identifier
 from siltworks.operators.joins import join_on, union_all
 from siltworks.operators.merge import replace_slices
-from siltworks.plans.calendar import LOOKBACK_DAYS
+from siltworks.plans.defaults import LOOKBACK_DAYS
 from siltworks.plans.landing import records
 from siltworks.plans.landing.lines import LandedLines
 from siltworks.plans.landing.platforms import PROFESSIONAL, Entity, Platform

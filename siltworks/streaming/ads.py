@@ -9,7 +9,7 @@ from siltworks.functions.amounts import sums_or_zero
 from siltworks.functions.casts import lenient_cast, misfits
 from siltworks.operators.joins import join_on
 from siltworks.operators.latest import latest
-from siltworks.operators.merge import replace_slices, with_refusal
+from siltworks.operators.merge import replace_slices, split_mergeable
 from siltworks.operators.shred import pick, shred, uncast
 from siltworks.plans.ads import models
 from siltworks.plans.ads.fields import HEADLINE_METRICS, METRIC_FIELDS, REPORT_FIELDS
@@ -37,15 +37,14 @@ class MartUpsert(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         view = spool(models.mart_view(models.sum_reports(rows, by=["landed_at"]), self._attributes))
-        judged = with_refusal(view, "pkey", within=_DELIVERY)
-        accepted = judged.where("refusal IS NULL").drop("refusal")
+        accepted, refused = split_mergeable(view, "pkey", within=_DELIVERY)
 
         def newest(stored: DataFrame) -> DataFrame:
             return latest(stored.unionByName(accepted), ["pkey"], _DELIVERY)
 
         run_together(
             self.spark,
-            lambda: self.refused.append(judged.where("refusal IS NOT NULL"), batch=batch),
+            lambda: self.refused.append(refused, batch=batch),
             lambda: self.mart.rewrite(accepted, newest, batch=batch),
         )
 

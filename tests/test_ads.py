@@ -3,6 +3,7 @@
 import pytest
 
 from siltworks.operators.reconcile import compare_sums
+from siltworks.operators.shred import Field
 from siltworks.plans.ads import deliveries, mart, models, quality
 from siltworks.plans.ads.warehouse import RAW_TABLES, AdsWarehouse
 from tests.rows import MARKER, ad_row, at, listing, raw, report
@@ -46,8 +47,14 @@ def test_only_a_live_misfit_fails_the_fact(spark):
 
 def test_an_ad_that_says_no_data_is_kept_only_by_the_exact_filter(spark):
     rows = raw(spark, "ad_objects", [ad_row("o", "1", listing(name="no data")), *REPORTS[-2:]])
-    assert rows_of(rows.where(models.has_data()), "adid") == []
-    assert rows_of(rows.where(models.has_data(exact=True)), "adid") == [("1",)]
+    assert rows_of(models.dimension(rows), "adid") == []
+    assert rows_of(models.dimension(rows, exact_markers=True), "adid") == [("1",)]
+
+
+def test_a_metric_can_be_read_under_another_spelling(spark):
+    rows = raw(spark, "ad_reports", [ad_row("f", "1", report(videoViews=3, clicks=1))])
+    metrics = ["clicks", Field("videoviews", "metrics.videoViews", "bigint")]
+    assert rows_of(models.fact(rows, metrics), "clicks", "videoviews") == [(1, 3)]
 
 
 def test_relisting_repeats_the_dimension_key_but_not_the_view(spark):

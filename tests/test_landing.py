@@ -6,10 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from siltworks.plans.landing import requests, responses
+from siltworks.plans.landing import content, requests, responses
 from siltworks.plans.landing.extract import ResponseLog, run_extract
 from siltworks.plans.landing.lines import PAGE_FOLDERS
-from siltworks.plans.landing.platforms import CREATIVE_PERFORMANCE, CREATIVES, catalogued_platform
+from siltworks.plans.landing.platforms import (
+    API_ROOT,
+    CREATIVE_PERFORMANCE,
+    CREATIVES,
+    catalogued_platform,
+)
 from siltworks.plans.landing.zone import LandingZone
 from siltworks.sources.paged_api import fetch_pages
 from tests.rows import MARKER, RUN_DAY, page, raw, response
@@ -157,6 +162,19 @@ def test_a_restarted_extract_sends_only_what_it_owes(spark, tmp_path):
     assert len(set(rows_of(log.read(), "response_id"))) == 14
 
 
+def test_content_that_creatives_share_is_fetched_once(spark, tmp_path):
+    shown = ["urn:li:share:1", "urn:li:share:1", "urn:li:adInMailContent:2"]
+    creatives = [{"id": n, "content": {"reference": urn}} for n, urn in enumerate(shown)]
+    recorded = raw(spark, "api_responses", [response(1, "creatives", page(*creatives))])
+    wanted = content.content_requests(responses.reached_pages(responses.classify(recorded)))
+    fetched = content.fetch_contents(wanted, flaky_api(tmp_path / "calls", healthy=True))
+    assert rows_of(content.look_up_content(wanted, fetched), "outcome") == [("found",)] * 3
+    assert sorted((tmp_path / "calls").read_text().split()) == [
+        f"{API_ROOT}/adInMailContents/2",
+        f"{API_ROOT}/posts/urn%3Ali%3Ashare%3A1",
+    ]
+
+
 def test_planning_skips_unidentified_accounts_and_today(spark):
     accounts = [("7", "professional", "u", "p")] * 2 + [(None, "professional", "u", "p")]
     accounts.append(("8", "Professional", "u", "p"))

@@ -56,9 +56,11 @@ def test_upsert_updates_inserts_and_keeps(spark):
 
 def test_null_and_repeated_keys_are_refused(spark):
     rows = frame(spark, PAIRS, [("a", 1), ("a", 2), ("b", 1), (None, 1)])
-    refusals = [("a", "repeated_key"), ("a", "repeated_key"), ("b", None), (None, "null_key")]
-    assert rows_of(merge.with_refusal(rows, "key"), "key", "refusal") == in_order(refusals)
-    assert merge.with_refusal(rows, "key", ["value"]).where("refusal IS NULL").count() == 3
+    accepted, refused = merge.split_mergeable(rows, "key")
+    assert rows_of(accepted) == [("b", 1)]
+    assert rows_of(refused, "key", "refusal") == [(None, "null_key")] + 2 * [("a", "repeated_key")]
+    accepted, _ = merge.split_mergeable(rows, "key", within=["value"])
+    assert accepted.count() == 3
 
 
 @pytest.mark.parametrize("seed", range(4))
