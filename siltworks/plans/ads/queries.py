@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.operators.checks import publish_violations, run_checks
 from siltworks.operators.joins import union_labelled
-from siltworks.operators.merge import with_upsert_action
+from siltworks.operators.merge import split_mergeable, with_upsert_action
 from siltworks.operators.reconcile import compare_sums
 from siltworks.plans.ads import conversions, deliveries, forecast, mart, models, quality, reports
 from siltworks.plans.ads.fields import HEADLINE_METRICS, LANDED_LINE, MART_ATTRIBUTES
@@ -102,6 +102,12 @@ def ads_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.mart.read()
 
 
+def ads_mart_refused(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view rows that the mart quarantines, each with its reason."""
+    _, refused = split_mergeable(spool(ads_mart_view(spark, data_dir)), "pkey")
+    return refused
+
+
 def ads_mart_merge(
     spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_RUN_CUTOFF
 ) -> DataFrame:

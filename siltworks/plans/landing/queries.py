@@ -25,7 +25,7 @@ from siltworks.plans.landing.platforms import (
     PROFESSIONAL,
     Entity,
 )
-from siltworks.plans.landing.responses import spool_classified
+from siltworks.plans.landing.responses import reached_pages, spool_classified
 from siltworks.plans.landing.zone import LandingZone
 from siltworks.scratch import materialize, new_folder
 from siltworks.session import run_together
@@ -49,7 +49,7 @@ def recorded_responses(spark: SparkSession, data_dir: str, *entities: Entity) ->
 
 def listed_pages(spark: SparkSession, data_dir: str, *listings: Entity) -> DataFrame:
     """The walked pages of some listings in ``data_dir``, with their content."""
-    return _pages(spool_classified(recorded_responses(spark, data_dir, *listings)))
+    return reached_pages(spool_classified(recorded_responses(spark, data_dir, *listings)))
 
 
 def newest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +59,13 @@ def newest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.newest_answers(answers)
 
 
-def _pages(classified: DataFrame) -> DataFrame:
-    return materialize(responses.reached_pages(classified))
-
-
 def _land_listing(spark: SparkSession, data_dir: str, listing: Entity) -> DataFrame:
     zone = scratch_zone(spark)
     classified = spool_classified(recorded_responses(spark, data_dir, listing))
     _, landed = run_together(
         spark,
         lambda: zone.set_aside_failures(classified),
-        lambda: zone.land_listing(listing, _pages(classified)),
+        lambda: zone.land_listing(listing, reached_pages(classified)),
     )
     return landed
 
@@ -141,11 +137,18 @@ def landing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.read()
 
 
+def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed responses as a landing run sets them aside, each with its reason."""
+    zone = scratch_zone(spark)
+    zone.set_aside_failures(responses.with_outcome(recorded_responses(spark, data_dir)))
+    return zone.quarantine.read()
+
+
 def landing_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that each recorded run still owes, stored as the input of its restart."""
-    classified = spool_classified(recorded_responses(spark, data_dir))
-    runs = classified.select(*responses.RUN).distinct()
-    owed = requests.owed_requests(runs, classified, PROFESSIONAL, LOOKBACK_DAYS)
+    runs = read_raw(spark, data_dir, "api_responses").select(*responses.RUN).distinct()
+    recorded = recorded_responses(spark, data_dir)
+    owed = requests.owed_requests(runs, recorded, PROFESSIONAL, LOOKBACK_DAYS)
     table = StoredTable(spark, new_folder(spark, "owed-requests"), by_day("run_day"))
     return table.replace(owed).read()
 
@@ -163,7 +166,7 @@ def campaign_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creative_performance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily metrics per creative, labelled with campaign and campaign group."""
-    pages = listed_pages(spark, data_dir, CREATIVES, CAMPAIGNS, CAMPAIGN_GROUPS)
+    pages = materialize(listed_pages(spark, data_dir, CREATIVES, CAMPAIGNS, CAMPAIGN_GROUPS))
     rows = marts.creative_performance(newest_reports(spark, data_dir), pages)
     layout = by_day("report_day", "account_id", "creative_urn")
     return StoredTable(spark, new_folder(spark, "creative-mart"), layout).replace(rows).read()

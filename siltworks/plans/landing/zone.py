@@ -15,7 +15,7 @@ from siltworks.plans.landing import records
 from siltworks.plans.landing.lines import LandedLines
 from siltworks.plans.landing.platforms import PROFESSIONAL, Entity, Platform
 from siltworks.plans.landing.responses import NEWEST, reached_pages, spool_classified, succeeded
-from siltworks.scratch import spool
+from siltworks.scratch import materialize, spool
 from siltworks.session import run_together
 from siltworks.sources.layouts import by_day, by_month
 from siltworks.sources.stored import StoredTable
@@ -76,7 +76,7 @@ class LandingZone:
     def land_listing(self, listing: Entity, pages: DataFrame) -> DataFrame:
         """Land walked pages in place of that day's earlier listing, and return their records."""
         answers, lines = records.listing_answers(pages, listing), self.lines(listing)
-        landed = records.to_records(answers, listing).select(*lines.columns)
+        landed = materialize(records.to_records(answers, listing).select(*lines.columns))
         if lines.exists():
             owner = records.owner_columns(listing)
             relisted = answers.select(*(as_value(name).alias(name) for name in owner), "day")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.sql_text import literal_sql, name_sql
+from siltworks.sources.files import Location
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -20,12 +21,16 @@ def register_text_table(spark: SparkSession, name: str, root: str, column: str)
     The table is external, so dropping it deletes no file. A managed table of that name would
     lose its data, and is refused.
     """
+    # The catalog would look for a relative path in its warehouse, and read a missing one as empty.
+    location = Location(spark, root)
+    if not location.exists():
+        raise FileNotFoundError(f"no files for table {name} at {root}")
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({name_sql(column)} STRING) USING text "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION {literal_sql(root)}",
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION {literal_sql(location.absolute())}",
         {"name": name},
     )
     return spark.table(name)

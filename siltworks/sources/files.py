@@ -23,6 +23,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def absolute(self) -> str:
+        """The path with its scheme, resolved as Spark's file readers and writers resolve it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         entries = self._fs.listStatus(self._path) if self.exists() else []

@@ -1,4 +1,5 @@
 import csv
+import os
 import random
 from datetime import datetime
 
@@ -82,6 +83,13 @@ def test_redefining_the_source_table_keeps_files_and_sees_new_ones(spark, tmp_pa
     assert spark.table("snapshot_log").columns == ["json_payload"]
 
 
+def test_a_source_table_finds_a_relative_root_and_refuses_a_missing_one(spark, tmp_path):
+    (tmp_path / "x.json").write_text("{}\n")
+    assert register_text_table(spark, "nearby", os.path.relpath(tmp_path), "line").count() == 1
+    with pytest.raises(FileNotFoundError):
+        register_text_table(spark, "nowhere", str(tmp_path / "missing"), "line")
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     spark.range(1).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="precious"):
