@@ -26,5 +26,8 @@ def joined_sql(texts: Iterable[str]) -> str:
 
 
 def let_sql(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is computed once for all its uses."""
+    """``body`` with ``name`` bound to ``value``, which is computed once for all its uses.
+
+    Spark SQL has no ``let``, but folding an empty array hands the start value to the last lambda.
+    """
     return f"aggregate(array(), {value}, (kept, item) -> kept, {name} -> {body})"

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.operators.joins import join_on
+from siltworks.scratch import measured
 
 
 def latest(
@@ -44,11 +45,11 @@ def highest(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 def at_highest(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Every row that holds its key's greatest ``column``. Rows with a null in either drop out.
 
-    Only keys with more than one value are joined back, which often leaves few enough to broadcast.
+    Only keys with more than one value are joined back. If they are few, ``df`` is not shuffled.
     """
     rows = df.dropna(subset=[*keys, column])
     spans = rows.groupBy(*keys).agg(F.min(column).alias("_lowest"), F.max(column).alias("_highest"))
-    marked = join_on(rows, spans.where("_lowest < _highest"), keys, "left")
+    marked = join_on(rows, measured(spans.where("_lowest < _highest")), keys, "left")
     return marked.where(F.col(column) == F.coalesce("_highest", column)).drop("_lowest", "_highest")
 
 

@@ -14,6 +14,7 @@ from siltworks.operators.joins import join_on
 from siltworks.operators.shred import pick, shred
 from siltworks.plans.ads.fields import HEADLINE_METRICS, METRIC_FIELDS
 from siltworks.plans.ads.models import has_data, live_rows, metric_total
+from siltworks.scratch import measured
 from siltworks.sources.stored import StoredTable
 
 
@@ -26,7 +27,8 @@ def apply_deliveries(table: StoredTable, deliveries: DataFrame) -> None:
     delivery = ["sourcefile", "landed_at"]
 
     def newest(stored: DataFrame) -> DataFrame:
-        unseen = join_on(deliveries, stored.select(*delivery).distinct(), delivery, "anti")
+        held = measured(stored.select(*delivery).distinct())
+        unseen = join_on(deliveries, held, delivery, "anti")
         return live_rows(stored.unionByName(unseen))
 
     table.rewrite(deliveries, newest)
@@ -34,7 +36,7 @@ def apply_deliveries(table: StoredTable, deliveries: DataFrame) -> None:
 
 def with_delivery_action(after: DataFrame, before: DataFrame) -> DataFrame:
     """Add ``action``: whether a row's file has been ``added``, ``replaced`` or ``kept``."""
-    held = before.groupBy("sourcefile").agg(F.max("landed_at").alias("held"))
+    held = measured(before.groupBy("sourcefile").agg(F.max("landed_at").alias("held")))
     action = (
         F.when(F.col("held").isNull(), "added")
         .when(F.col("held") == F.col("landed_at"), "kept")
@@ -58,7 +60,7 @@ def restatements(reports: DataFrame) -> DataFrame:
         .where("deliveries > 1")
     )
     ends = (
-        join_on(reports, files, ["sourcefile"])
+        join_on(reports, measured(files), ["sourcefile"])
         .where("landed_at IN (first_landed_at, last_landed_at)")
         .withColumn("json_payload", F.when(has_data(), F.col("json_payload")))
     )

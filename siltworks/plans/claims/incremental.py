@@ -10,7 +10,7 @@ from siltworks.operators.merge import upsert
 from siltworks.plans.claims import models
 from siltworks.plans.claims.models import VERSION, VERSION_COLUMNS
 from siltworks.plans.claims.warehouse import BY_PROVIDER
-from siltworks.scratch import spool
+from siltworks.scratch import measured, spool
 from siltworks.sources.layouts import by_day
 from siltworks.sources.stored import Batch, StoredTable
 
@@ -56,7 +56,7 @@ class ClaimsHistory:
 
     def _add(self, lines: DataFrame) -> None:
         known = self.versions.read(self.versions.partitions_of(lines)).select(*_DELIVERY).distinct()
-        fresh = spool(models.typed_lines(join_on(lines, known, _DELIVERY, "anti")))
+        fresh = spool(models.typed_lines(join_on(lines, measured(known), _DELIVERY, "anti")))
         fresh_days = self.versions.partitions_of(fresh)
         if not fresh_days:
             return

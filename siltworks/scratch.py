@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.sources.files import Location
 
+_NOT_WORTH_MEASURING_BYTES = 10 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -51,3 +53,13 @@ def spool(df: DataFrame) -> DataFrame:
     path = f"{new_folder(df.sparkSession, 'spool')}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` with a size that Spark can trust when it decides whether to broadcast it.
+
+    Spark takes a summary of a huge table to be huge too, and has shuffled the other side of a
+    join before it learns better. Unless the estimate is already small, ``df`` is spooled.
+    """
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df if estimate <= _NOT_WORTH_MEASURING_BYTES else spool(df)

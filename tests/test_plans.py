@@ -36,6 +36,15 @@ def test_a_filter_on_a_parsed_field_adds_no_parse(spark, tables):
     assert len(operators_with(facts, "from_json")) == 1
 
 
+def test_a_large_table_is_not_shuffled_to_drop_a_few_overwritten_deliveries(spark):
+    rows = spark.range(3_000_000).selectExpr(
+        "string(id % 100) AS sourcefile", "if(id = 0, 1, 0) AS landed_at", "id AS json_payload"
+    )
+    live = ad_models.live_rows(rows)
+    assert not operators_with(live, "Exchange hashpartitioning")
+    assert live.count() == 3_000_000 - 29_999
+
+
 def test_top_ads_are_limited_before_the_shuffle(spark, tables):
     facts = ad_models.fact_lines(read_raw(spark, tables, "ad_reports"), reports.DELIVERY_METRICS)
     top = reports.top_ads(facts, ad_models.listings(read_raw(spark, tables, "ad_objects")))
