@@ -24,8 +24,6 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
-    # Even a small table is written faster by several cores when it has a folder per day.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A local disk lists a few thousand folders faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

@@ -16,7 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone with daylight saving, in which 02:30 on 31 March 2024 does not exist.
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        # Keeps several tasks even on a few rows, so that no test passes by being in one partition.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[8]", settings)

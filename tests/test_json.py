@@ -37,13 +37,16 @@ objects = st.fixed_dictionaries(
 
 @st.composite
 def texts(draw):
-    """A JSON text in some spelling, at times with a piece cut out."""
+    """A JSON text in some spelling, at times with a piece cut out.
+
+    Texts with escaped code points stay whole: half a surrogate pair has no UTF-8 form to expect.
+    """
     text = json.dumps(
         draw(objects | values),
         ensure_ascii=draw(st.booleans()),
         indent=draw(st.none() | st.just(1)),
     )
-    if draw(st.integers(0, 3)) or "\\ud" in text:
+    if draw(st.integers(0, 3)) or "\\u" in text:
         return text
     start = draw(st.integers(0, len(text)))
     return text[:start] + text[start + draw(st.integers(1, 40)) :]
