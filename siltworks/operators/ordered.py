@@ -3,14 +3,14 @@
 A window sends all rows of a key to one task. That is the fastest plan for ordinary keys, so
 they keep it. Hot keys are cut into ranges of their order instead; each range is totalled in its
 own task and shifted by the totals of the ranges before it. Both ways give the same result, so
-which keys are taken for hot affects only the speed.
+which keys are taken for hot affects only the speed. Orders are ascending, with nulls first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from siltworks.operators.joins import join_on
@@ -45,7 +45,8 @@ def running_total(
     ``hot`` comes from :func:`hot_keys`; without it, ``df`` is computed once more for a sample.
     """
     ordinary, crowded = _split(df, keys, hot)
-    result = ordinary.withColumn(name, F.sum(weight).over(_rows_so_far(keys, order)))
+    window = Window.partitionBy(*keys).orderBy(*order)
+    result = ordinary.withColumn(name, F.sum(weight).over(_so_far(window)))
     if crowded is None:
         return result
     return result.unionByName(_total_by_ranges(crowded, keys, order, F.col(weight), name))
@@ -74,15 +75,7 @@ def number_rows(
     )
     if crowded is None:
         return result
-    numbered = _total_by_ranges(crowded, keys, order, F.lit(1), name)
-    if previous:
-        handed_on = numbered.select(
-            *keys,
-            (F.col(name) + 1).alias(name),
-            *(F.col(column).alias(f"previous_{column}") for column in previous),
-        )
-        numbered = join_on(numbered, handed_on, [*keys, name], "left")
-    return result.unionByName(numbered)
+    return result.unionByName(_total_by_ranges(crowded, keys, order, F.lit(1), name, previous))
 
 
 def _split(
@@ -96,14 +89,19 @@ def _split(
     return df.where(~is_hot), df.where(is_hot)
 
 
-def _rows_so_far(keys: Sequence[str], order: Sequence[Column | str]):
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _total_by_ranges(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column, name: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    weight: Column,
+    name: str,
+    previous: Sequence[str] = (),
 ) -> DataFrame:
+    """Each range inherits the total, and the last row, of the key's ranges before it."""
     # Row ids let a range end amid identical rows. Ids and ranges are stored before they are
     # used, because a task that is run again could assign them differently.
     rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
@@ -111,17 +109,24 @@ def _total_by_ranges(
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_ranges = rows.repartitionByRange(tasks, *keys, *order, "_row")
     ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
-    ranges = [*keys, "_range"]
-    before = F.sum("_weight").over(_rows_so_far(keys, ["_range"])) - F.col("_weight")
-    offsets = (
-        ranged.groupBy(*ranges)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(*ranges, before.alias("_before"))
+
+    ranges, carried = [*keys, "_range"], F.struct("_row", *previous)
+    summaries = ranged.groupBy(*ranges).agg(
+        F.sum(weight).alias("_weight"), F.max_by(carried, F.struct(*order, "_row")).alias("_last")
     )
-    within = F.sum(weight).over(_rows_so_far(ranges, [*order, "_row"]))
-    # The offsets have at most one row per hot key plus one per range.
-    return (
-        join_on(ranged.repartitionById(tasks, "_range"), F.broadcast(offsets), ranges)
-        .withColumn(name, F.col("_before") + within)
-        .drop("_row", "_range", "_before")
+    across = Window.partitionBy(*keys).orderBy("_range")
+    inherited = summaries.select(
+        *ranges,
+        (F.sum("_weight").over(across) - F.col("_weight")).alias("_total_before"),
+        F.lag("_last").over(across).alias("_row_before"),
+    )
+
+    within = Window.partitionBy(*ranges).orderBy(*order, "_row")
+    row_before = F.coalesce(F.lag(carried).over(within), "_row_before")
+    # What is inherited has at most one row per hot key plus one per range.
+    placed = join_on(ranged.repartitionById(tasks, "_range"), F.broadcast(inherited), ranges)
+    return placed.select(
+        *df.columns,
+        (F.col("_total_before") + F.sum(weight).over(_so_far(within))).alias(name),
+        *(row_before[column].alias(f"previous_{column}") for column in previous),
     )
