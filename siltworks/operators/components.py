@@ -23,12 +23,12 @@ def linked_groups(members: DataFrame, member: str, link: str) -> DataFrame:
     smallest = pairs.groupBy(link).agg(F.min(member).alias("low"))
     edges = join_on(pairs, smallest, [link]).select(F.col(member).alias("high"), "low")
     edges = spool(edges.where("high > low").distinct())
-    while not _are_stars(edges):
-        edges = spool(_small_star(_large_star(edges)))
+    while not are_stars(edges):
+        edges = spool(_small_star(large_star(edges)))
     return edges.select(F.col("high").alias(member), F.col("low").alias("group"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def are_stars(edges: DataFrame) -> bool:
     """Whether every node with an edge to a smaller node has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
     degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("leaf"))
@@ -39,7 +39,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
     onward = _smallest_neighbours(edges).withColumnRenamed("high", "low")
     moved = join_on(edges, onward, ["low"], "left")

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import atexit
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siltworks.session import session_settings
 from siltworks.sources.files import Location
 
 _NOT_WORTH_MEASURING_BYTES = 10 * 1024 * 1024
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,3 +69,32 @@ def measured(df: DataFrame) -> DataFrame:
     """
     estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return df if estimate <= _NOT_WORTH_MEASURING_BYTES else spool(df)
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """Stores the steps of one job whose intermediate results are about as large as its input.
+
+    Once a step is stored nothing can need its shuffle files again, so Spark is told to release
+    them at once instead of at some later garbage collection.
+    """
+
+    folder: str
+
+    def spool(self, df: DataFrame) -> DataFrame:
+        """Like :func:`spool`, for rows that are not read after the workspace closes."""
+        spark, path = df.sparkSession, f"{self.folder}/{uuid.uuid4().hex}"
+        with session_settings(spark, _RELEASE_SHUFFLES):
+            df.write.parquet(path, compression="zstd")
+        return spark.read.schema(df.schema).parquet(path)
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """Store the job's outcome, which outlasts the workspace."""
+        return Workspace(new_folder(df.sparkSession, "result")).spool(df)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A new :class:`Workspace` on shared storage, which is removed when the block ends."""
+    with Location(spark, shared_folder(spark)).working_folder("steps") as folder:
+        yield Workspace(folder)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
@@ -75,5 +77,15 @@ class Location:
         self._fs.deleteOnExit(folder._path)
         return folder.path
 
+    @contextmanager
+    def working_folder(self, label: str) -> Iterator[str]:
+        """Like :meth:`temporary_folder`, but the folder goes away as soon as the block ends."""
+        folder = Location(self.spark, self.temporary_folder(label))
+        try:
+            yield folder.path
+        finally:
+            self._fs.delete(folder._path, True)
+            self._fs.cancelDeleteOnExit(folder._path)
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)

@@ -6,12 +6,13 @@ from datetime import datetime
 import pytest
 
 from siltworks.plans.claims.models import bronze
+from siltworks.session import session_settings
 from siltworks.sources import snapshots
 from siltworks.sources.catalog import register_text_table
 from siltworks.sources.csv_extract import LARGE_FILE_BYTES, read_extract
 from siltworks.sources.documents import read_documents
 from siltworks.sources.tsv import read_tsv, write_tsv
-from tests.support import frame, in_order, rows_of, session_settings, stopped_before_publishing
+from tests.support import frame, in_order, rows_of, stopped_before_publishing
 
 HEADER = ["ID", "Code/Text", "a.b"]
 NOON = datetime(2024, 1, 1, 12)

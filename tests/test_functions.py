@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from siltworks.functions import dates, keys, text
 from siltworks.functions.casts import SHORT_DATE, lenient_cast, misfits, strict_cast
 from siltworks.functions.json_text import string_items
-from tests.support import frame, session_settings
+from siltworks.session import session_settings
+from tests.support import frame
 
 
 def applied(spark, expression, inputs, kind="string"):

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltworks import scratch
+from siltworks.session import session_settings
 from siltworks.sources.layouts import by_day, by_hash
 from siltworks.sources.stored import BUCKETS_SETTING, Batch, StoredTable
-from tests.support import frame, in_order, rows_of, session_settings, stopped_before_publishing
+from tests.support import frame, in_order, rows_of, stopped_before_publishing
 
 SCHEMA = "key string, value int"
 DAYS = [("2024-01-01", 1), ("2024-01-02", 2)]
