@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +65,11 @@ class _Packer:
         # Counting a row's copies, unlike numbering rows, does not depend on their order, so a task
         # that is run again sends the same pieces to the same groups.
         seen: Counter[int] = Counter()
+        first_copy = TaskContext.get().partitionId() << 32
         for batch in text_slices(batches, BATCH_BYTES):
             lots = batch["lot"].to_numpy().astype(np.uint64)
             for row, lot in enumerate(lots.tolist()):
-                lots[row] = lot ^ seen[lot]
+                lots[row] = lot ^ (first_copy + seen[lot])
                 seen[lot] += 1
             yield self._pieces(batch, scramble(lots))
 
@@ -129,7 +131,7 @@ def pack(
     weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
     groups = (docs.select(F.sum(weight)).first()[0] or 0) // group_bytes + 1
     packer = _Packer(encoder, end_id, sequence_tokens, groups)
-    lot = F.xxhash64(F.lit(seed), F.spark_partition_id(), "doc_id", "text")
+    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
     dealt = f"group long, lot long, {_PIECE}"
     pieces = map_partitions(texts.withColumn("lot", lot), packer.cut, dealt)
     return map_groups(pieces, ["group"], packer.place, f"{_PIECE}, sequence_id long, offset long")
