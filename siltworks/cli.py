@@ -22,7 +22,7 @@ from siltworks.plans.landing.extract import ResponseLog, run_extract
 from siltworks.plans.landing.platforms import catalogued_platform
 from siltworks.plans.landing.zone import LandingZone
 from siltworks.session import build_session
-from siltworks.sources.raw import read_for_parsing, read_raw
+from siltworks.sources.raw import read_raw
 from siltworks.streaming.ads import DailySpend, MartUpsert
 from siltworks.streaming.claims import CurrentClaims, LoadChecks, append_bronze
 from siltworks.streaming.landing import ErrorRates, ReportLanding
@@ -61,19 +61,19 @@ def claims_refresh(spark: SparkSession, args: Namespace) -> None:
 
 def claims_merge(spark: SparkSession, args: Namespace) -> None:
     """Merge snapshot files that are new or late into the stored claim history."""
-    ClaimsHistory(spark, args.output).merge(read_for_parsing(spark, args.tables, "claim_snapshots"))
+    ClaimsHistory(spark, args.output).merge(read_raw(spark, args.tables, "claim_snapshots"))
 
 
 def ads_mart(spark: SparkSession, args: Namespace) -> None:
     """Stage the raw ad tables, build fact and dimension, merge the mart and check it."""
-    raw = {name: read_for_parsing(spark, args.tables, name) for name in RAW_TABLES}
+    raw = {name: read_raw(spark, args.tables, name) for name in RAW_TABLES}
     build_mart(AdsWarehouse(spark, args.output), raw, exact_markers=args.exact_markers)
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Land the recorded responses of the professional platform."""
     zone = LandingZone(spark, args.output, lookback_days=args.lookback_days)
-    zone.land(read_for_parsing(spark, args.tables, "api_responses"))
+    zone.land(read_raw(spark, args.tables, "api_responses"))
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:

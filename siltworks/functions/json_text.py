@@ -7,12 +7,15 @@ that is one valid JSON value from its first character to its last.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from siltworks.functions.sql_text import let_sql, literal_sql, name_sql
 
-END_MARK = "__end_of_text__"
+# Drawn anew in each process, so that no payload can hold it and pass for complete.
+END_MARK = f"end_{secrets.token_hex(8)}"
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "

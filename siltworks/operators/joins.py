@@ -20,7 +20,7 @@ def join_on(
     """Join on same-named ``keys``. The left columns keep their order; the right's others follow.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Unless ``nulls_match``, a null key
-    matches nothing.
+    matches nothing, and such rows are spread over all tasks instead of meeting in one.
 
     Adaptive execution splits a hot key only when both sides come straight from a shuffle, which
     is not so when one was just grouped by the same keys. A null-safe comparison gives both sides
@@ -28,7 +28,10 @@ def join_on(
     to broadcast instead is left to Spark's size check.
     """
     if not nulls_match:
-        right = right.dropna(subset=list(keys))
+        has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+        spread = left.withColumn("_spread", F.when(has_null, F.xxhash64("*")).otherwise(0))
+        keyed = right.dropna(subset=list(keys)).withColumn("_spread", has_null.cast("long"))
+        return join_on(spread, keyed, [*keys, "_spread"], how).drop("_spread")
     renamed = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -1,75 +1,130 @@
-"""Discover what a JSON column holds, assuming no key or path in advance."""
+"""Discover what a JSON column holds, assuming no key, path or depth in advance.
+
+No built-in function descends to any depth, and Spark's parser gives up at a thousand levels. So
+each Arrow batch is read in Python and reduced to its counts before the shuffle.
+"""
 
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.json_text import object_keys
+from siltworks.session import share_package
+
+_KINDS = {str: "string", int: "number", bool: "boolean", list: "array", dict: "object"}
+_NEXT_MARK = re.compile(r"[ \t\n\r]*([\[\]{},:]?)")
 
 
 def key_counts(df: DataFrame, column: str) -> DataFrame:
     """Each top-level ``json_key`` of the valid objects, and the ``row_count`` that has it."""
-    keys = df.select(F.explode(object_keys(column)).alias("json_key"))
-    return keys.groupBy("json_key").agg(F.count("*").alias("row_count"))
+    return _row_counts(df.select(column), zip, ["json_key"])
 
 
 def leaf_counts(df: DataFrame, column: str) -> DataFrame:
     """Each leaf's ``path`` and ``value_kind`` in the valid objects, and its ``row_count``.
 
     A leaf is a scalar, a null or an empty container. A path joins keys with ``.`` and adds
-    ``[]`` for each array entered. No built-in function descends to any depth, so each Arrow
-    batch is walked in Python and reduced to its counts before the shuffle.
+    ``[]`` for each array entered.
     """
+    return _row_counts(df.select(column), _leaves, ["path", "value_kind"])
 
-    # Nested functions travel with the task, so executors need not have this package installed.
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def leaves(document: dict) -> set[tuple[str, type]]:
-        found, pending = set(), list(document.items())
-        while pending:
-            path, value = pending.pop()
-            kind = type(value)
-            if kind is dict and value:
-                pending += [(f"{path}.{key}", child) for key, child in value.items()]
-            elif kind is list and value:
-                pending += [(f"{path}[]", child) for child in value]
-            else:
-                found.add((path, kind))
-        return found
 
+def _row_counts(
+    texts: DataFrame, describe: Callable[[dict], Iterable[tuple]], names: Sequence[str]
+) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {str: "string", int: "number", bool: "boolean", list: "array", dict: "object"}
-        # Only the kind of a number matters, so its digits are measured instead of converted.
-        decode = json.JSONDecoder(parse_float=len, parse_int=len, parse_constant=refuse).decode
         for batch in batches:
             counts: Counter = Counter()
             for text in batch.column(0).to_pylist():
-                try:
-                    document = decode(text)
-                except (ValueError, RecursionError):
-                    continue
-                if isinstance(document, dict):
-                    counts.update(leaves(document))
+                counts.update(describe(_read_object(text)))
             if counts:
-                yield pa.record_batch(
-                    {
-                        "path": [path.encode(errors="replace").decode() for path, _ in counts],
-                        "value_kind": [kinds.get(kind, "null") for _, kind in counts],
-                        "row_count": list(counts.values()),
-                    }
-                )
-
-    return (
-        df.select(column)
-        .dropna()
-        .mapInArrow(count, "path string, value_kind string, row_count bigint")
-        .groupBy("path", "value_kind")
-        .agg(F.sum("row_count").alias("row_count"))
-    )
+                found = [list(map(_encodable, column)) for column in zip(*counts)]
+                yield pa.record_batch([*found, list(counts.values())], [*names, "row_count"])
+
+    share_package(texts.sparkSession)
+    schema = ", ".join([*(f"{name} string" for name in names), "row_count bigint"])
+    counted = texts.dropna().mapInArrow(count, schema)
+    return counted.groupBy(*names).agg(F.sum("row_count").alias("row_count"))
+
+
+def _encodable(text: str) -> str:
+    """Half a surrogate pair is valid JSON, but has no UTF-8 form."""
+    return text.encode(errors="replace").decode()
+
+
+def _leaves(document: dict) -> set[tuple[str, str]]:
+    found, pending = set(), list(document.items())
+    while pending:
+        path, value = pending.pop()
+        kind = type(value)
+        if kind is dict and value:
+            pending += [(f"{path}.{key}", child) for key, child in value.items()]
+        elif kind is list and value:
+            pending += [(f"{path}[]", child) for child in value]
+        else:
+            found.add((path, _KINDS.get(kind, "null")))
+    return found
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+# Only the kind of a number matters, so its digits are measured instead of converted.
+_DECODER = json.JSONDecoder(parse_float=len, parse_int=len, parse_constant=_refuse)
+
+
+def _read_object(text: str) -> dict:
+    """The members of ``text``; none unless it is a valid JSON object."""
+    try:
+        try:
+            document = _DECODER.decode(text)
+        except RecursionError:
+            document = _decode_without_recursion(text)
+    except ValueError:
+        return {}
+    return document if isinstance(document, dict) else {}
+
+
+def _tokens(text: str) -> Iterator[tuple[str, object]]:
+    """Each bracket, comma and colon, and each scalar as ``string`` or ``scalar`` with its value."""
+    at = 0
+    while (mark := _NEXT_MARK.match(text, at))[1] or mark.end() < len(text):
+        value, at = (None, mark.end()) if mark[1] else _DECODER.raw_decode(text, mark.end())
+        yield mark[1] or ("string" if isinstance(value, str) else "scalar"), value
+    yield "end", None
+
+
+def _decode_without_recursion(text: str) -> object:
+    any_value = ("{", "[", "string", "scalar")
+    containers: list = [[]]
+    allowed, key = any_value, None
+    for token, value in _tokens(text):
+        if token not in allowed:
+            raise ValueError(f"unexpected {token}")
+        in_object = isinstance(containers[-1], dict)
+        if token in (",", ":"):
+            allowed = ("string",) if token == "," and in_object else any_value
+        elif token == "string" and "scalar" not in allowed:
+            allowed, key = (":",), value
+        else:
+            value = {"{": {}, "[": []}.get(token, value)
+            if token in ("}", "]"):
+                containers.pop()
+            elif in_object:
+                containers[-1][key] = value
+            else:
+                containers[-1].append(value)
+            if token in ("{", "["):
+                containers.append(value)
+                allowed = ("string", "}") if token == "{" else (*any_value, "]")
+            else:
+                closing = "}" if isinstance(containers[-1], dict) else "]"
+                allowed = (",", closing) if len(containers) > 1 else ("end",)
+    return containers[0][0]

@@ -7,21 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.functions.sql_text import name_sql
 from siltworks.operators.joins import join_on
-from siltworks.scratch import spool
-
-
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Incoming rows replace all stored rows of their key; other stored rows stay."""
-    return replace_slices(stored, incoming, incoming.select(*keys))
-
-
-def replace_slices(stored: DataFrame, incoming: DataFrame, slices: DataFrame) -> DataFrame:
-    """Drop the stored rows that match a row of ``slices``, and add ``incoming``.
-
-    A slice that is named but has no incoming rows ends up empty.
-    """
-    return join_on(stored, slices.distinct(), slices.columns, "anti").unionByName(incoming)
+from siltworks.scratch import measured, spool
+
+
+def changed_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming keys whose rows are not exactly the stored ones. Only digests are shuffled."""
+    # A hash skips nulls, so each value is hashed with whether it is one.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(name_sql, incoming.columns))
+    digest, key_names = f"CAST(xxhash64({values}) AS decimal(20, 0))", list(map(name_sql, keys))
+    arrived = measured(incoming.selectExpr(*key_names, f"{digest} AS digest"))
+    held = join_on(stored, arrived, keys, "semi").selectExpr(*key_names, f"-{digest}")
+    balance = arrived.union(held).groupBy(*keys).agg(F.sum("digest").alias("digest"))
+    return balance.where("digest <> 0").drop("digest")
 
 
 def split_mergeable(

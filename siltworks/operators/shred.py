@@ -68,21 +68,29 @@ def shred(
 
     The parser returns ``"[1]"`` and ``[1]`` as the same text. Only the rare rows where that
     could matter are parsed again, with their strings blanked, to tell which values are strings.
+    Casts are ordinary expressions on the parsed text, so a column that nothing uses costs none.
     """
     text, shape = name_sql(column), _shape(fields)
     values = [f"{_value_sql(field, strict)} AS {name_sql(field.name)}" for field in fields]
+    parsed = ["_doc AS _doc", "_blanked AS _blanked"]
     if kind_as:
         kind = f"if(_doc IS NOT NULL, 'object', if({is_json_sql(text)}, 'other', 'invalid'))"
-        values.append(f"{kind} AS {name_sql(kind_as)}")
+        parsed.append(f"{kind} AS {name_sql(kind_as)}")
+        values.append(name_sql(kind_as))
     numbers = [_at("_doc", f) for f in fields if f.is_cast and f.type != SHORT_DATE]
     blanked = f"from_json({blank_strings_sql(text)}, {literal_sql(shape)})"
-    in_doubt = _doubt_sql([field for field in fields if strict or not field.is_cast], text)
+    in_doubt = _doubt_sql([field for field in fields if not field.is_cast], text)
+    if strict:
+        # Only a value that fails its cast might be a container, and plain numbers are none.
+        dates = [field for field in fields if field.type == SHORT_DATE]
+        in_doubt += f" OR (NOT _plain AND {_has_bracket_sql(numbers)}) OR {_doubt_sql(dates, text)}"
 
-    row = let_sql("_plain", are_plain_sql(numbers), f"array(struct({', '.join(values)}))")
+    row = f"array(struct({', '.join(parsed)}, _plain AS _plain))"
     row = let_sql("_blanked", f"CASE WHEN {in_doubt} THEN {blanked} END", row)
+    row = let_sql("_plain", are_plain_sql(numbers), row)
     row = let_sql("_doc", parse_object_sql(text, shape), row)
     # Filters cannot pass a generator, so none is rewritten into more copies of the parse.
-    return df.selectExpr("*", f"inline({row})")
+    return df.selectExpr("*", f"inline({row})").selectExpr(*map(name_sql, df.columns), *values)
 
 
 def _shape(fields: Sequence[Field]) -> str:
@@ -121,8 +129,12 @@ def _doubt_sql(fields: Sequence[Field], text: str) -> str:
             doubts.append(_may_be_string_sql(value, text))
         else:
             scalars.append(value)
+    return " OR ".join([_has_bracket_sql(scalars), *doubts])
+
+
+def _has_bracket_sql(values: Sequence[str]) -> str:
     has_bracket = "contains(_scalars, '[') OR contains(_scalars, '{')"
-    return " OR ".join([let_sql("_scalars", joined_sql(scalars), has_bracket), *doubts])
+    return let_sql("_scalars", joined_sql(values), has_bracket) if values else "false"
 
 
 def _may_be_string_sql(values: str, text: str) -> str:

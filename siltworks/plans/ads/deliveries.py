@@ -15,10 +15,10 @@ from siltworks.operators.shred import pick, shred
 from siltworks.plans.ads.fields import HEADLINE_METRICS, METRIC_FIELDS
 from siltworks.plans.ads.models import has_data, live_rows, metric_total
 from siltworks.scratch import measured
-from siltworks.sources.stored import StoredTable
+from siltworks.sources.tables import PartitionedTable
 
 
-def apply_deliveries(table: StoredTable, deliveries: DataFrame) -> None:
+def apply_deliveries(table: PartitionedTable, deliveries: DataFrame) -> None:
     """Let each file's newest whole delivery replace its stored rows; other files stay.
 
     A delivery no newer than the stored one is ignored, so the order of calls does not matter and
@@ -31,7 +31,7 @@ def apply_deliveries(table: StoredTable, deliveries: DataFrame) -> None:
         unseen = join_on(deliveries, held, delivery, "anti")
         return live_rows(stored.unionByName(unseen))
 
-    table.rewrite(deliveries, newest)
+    table.merge(deliveries, ["sourcefile"], newest)
 
 
 def with_delivery_action(after: DataFrame, before: DataFrame) -> DataFrame:

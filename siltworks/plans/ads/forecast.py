@@ -19,7 +19,6 @@ from siltworks.plans.ads.deliveries import covered_days
 from siltworks.plans.ads.models import fact_lines, on_real_days
 from siltworks.scratch import materialize
 
-HISTORY_DAYS = 56
 HALF_LIVES = (1, 2, 4, 8, 16)
 BACKTEST_AGES = (7, 14, 21)
 # The band is as wide as this share of an account's errors in the backtest.
@@ -38,11 +37,12 @@ def forecast_spend(daily: DataFrame, today: date, horizon_days: int = 7) -> Data
     """``forecast_cost`` with a ``low_cost`` to ``high_cost`` band, per account and day from today.
 
     Only days before ``today`` are used, so a past date gives a backtest. ``history_days`` counts
-    the recent days behind a forecast; an account with none is expected to spend nothing.
+    the days behind a forecast: all that are known of the account, however old.
     """
     age = F.datediff(F.lit(today), "report_day")
-    recent_cost = F.when(age <= HISTORY_DAYS, F.col("cost"))
-    known = materialize(daily.where(age > 0).withColumns({"cost": recent_cost, "age": age}))
+    # Weights count from each account's newest day, so that none of its days underflow together.
+    staleness = age - F.min(age).over(Window.partitionBy("accountid"))
+    known = materialize(daily.where(age > 0).withColumns({"age": age, "staleness": staleness}))
     indexes = _weekday_indexes(known)
 
     def index_of(day: str) -> Column:
@@ -53,7 +53,7 @@ def forecast_spend(daily: DataFrame, today: date, horizon_days: int = 7) -> Data
     totals = dict(errors.groupBy("half_life").agg(F.sum("error")).collect())
     half_life = min(HALF_LIVES, key=lambda candidate: totals.get(candidate, 0.0))
 
-    weight = F.when(F.col("adjusted").isNotNull(), F.pow(0.5, F.col("age") / half_life))
+    weight = F.when(F.col("adjusted").isNotNull(), F.pow(0.5, F.col("staleness") / half_life))
     levels = known.groupBy("accountid").agg(
         F.count("cost").alias("history_days"),
         F.greatest(F.sum(weight * F.col("adjusted")) / F.sum(weight), F.lit(0.0)).alias("level"),
@@ -99,7 +99,7 @@ def _backtest_errors(known: DataFrame) -> DataFrame:
     age, origin, adjusted = F.col("age"), F.col("origin"), F.col("adjusted")
     trial = Window.partitionBy("accountid", "half_life", "origin")
     weight = F.when(age > origin, F.pow(0.5, age / F.col("half_life")))
-    level = F.sum(weight * adjusted).over(trial) / F.sum(weight).over(trial)
+    level = F.try_divide(F.sum(weight * adjusted).over(trial), F.sum(weight).over(trial))
     return (
         known.dropna(subset="adjusted")
         .withColumn("half_life", F.explode(F.lit(list(HALF_LIVES))))

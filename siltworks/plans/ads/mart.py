@@ -13,7 +13,6 @@ from siltworks.operators.merge import split_mergeable
 from siltworks.plans.ads import models
 from siltworks.plans.ads.quality import expectations
 from siltworks.plans.ads.warehouse import MART_VIEW, AdsWarehouse
-from siltworks.scratch import spool
 from siltworks.session import run_together
 from siltworks.sources.catalog import publish_view
 
@@ -36,9 +35,10 @@ def merge_view(warehouse: AdsWarehouse, view: DataFrame) -> DataFrame:
     """Upsert the view into the mart on ``pkey``, and return the rows that were merged.
 
     Rows whose key is null or repeated replace the quarantine instead, with the reason. Nothing is
-    deleted from the mart, so merging the same view again changes nothing.
+    deleted from the mart, and only dates whose rows differ are rewritten. The view is read more
+    than once, mostly for a few columns, so it should rest on stored tables.
     """
-    accepted, refused = split_mergeable(spool(view), "pkey")
+    accepted, refused = split_mergeable(view, "pkey")
     run_together(
         warehouse.spark,
         lambda: warehouse.refused.replace(refused),

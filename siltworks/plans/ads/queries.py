@@ -22,7 +22,7 @@ from siltworks.plans.defaults import LOOKBACK_DAYS, TODAY
 from siltworks.scratch import new_folder, spool
 from siltworks.session import run_together
 from siltworks.sources.catalog import publish_view
-from siltworks.sources.raw import landed_before, read_for_parsing, read_raw
+from siltworks.sources.raw import landed_before, read_raw
 from siltworks.sources.tsv import read_tsv, write_tsv
 
 FIRST_RUN_CUTOFF = datetime(2024, 3, 1)
@@ -36,12 +36,12 @@ def scratch_warehouse(spark: SparkSession) -> AdsWarehouse:
 
 def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the daily reports in ``data_dir``."""
-    return read_for_parsing(spark, data_dir, "ad_reports")
+    return read_raw(spark, data_dir, "ad_reports")
 
 
 def raw_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the ad listings in ``data_dir``."""
-    return read_for_parsing(spark, data_dir, "ad_objects")
+    return read_raw(spark, data_dir, "ad_objects")
 
 
 def impression_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -97,7 +97,7 @@ def ads_mart_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def ads_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart after a whole run: staging, fact, dimension, merge and checks."""
     warehouse = scratch_warehouse(spark)
-    raw = {name: read_for_parsing(spark, data_dir, name) for name in RAW_TABLES}
+    raw = {name: read_raw(spark, data_dir, name) for name in RAW_TABLES}
     mart.build_mart(warehouse, raw)
     return warehouse.mart.read()
 
@@ -117,7 +117,8 @@ def ads_mart_merge(
 
     def run(seen_reports: DataFrame, seen_objects: DataFrame) -> DataFrame:
         listed = models.listings(seen_objects, MART_ATTRIBUTES)
-        return mart.merge_view(warehouse, models.mart_view(models.fact(seen_reports), listed))
+        view = models.mart_view(models.fact(seen_reports), listed)
+        return mart.merge_view(warehouse, spool(view))
 
     first = run(all_reports.where(landed_before(cutoff)), all_objects.where(landed_before(cutoff)))
     second = run(all_reports, all_objects)
@@ -129,7 +130,8 @@ def ads_slice_overwrite(
 ) -> DataFrame:
     """Store the reports landed before ``cutoff``, apply later deliveries, and show the result."""
     raw, table = read_raw(spark, data_dir, "ad_reports"), scratch_warehouse(spark).live_reports
-    before = table.replace(models.live_rows(raw.where(landed_before(cutoff)))).read()
+    before = raw.where(landed_before(cutoff))
+    table.replace(models.live_rows(before))
     deliveries.apply_deliveries(table, raw.where(~landed_before(cutoff)))
     return deliveries.with_delivery_action(table.read(), before)
 
@@ -149,7 +151,7 @@ def ads_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ads_metric_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report values that would fail strict typing, and the files that hold them."""
     findings = {
-        name: quality.unfit_metrics(read_for_parsing(spark, data_dir, name))
+        name: quality.unfit_metrics(read_raw(spark, data_dir, name))
         for name in ("ad_reports", "ad_basic_reports")
     }
     return union_labelled(findings, "source_table")

@@ -21,11 +21,11 @@ from siltworks.plans.ads.queries import (
     raw_reports,
     scratch_warehouse,
 )
-from siltworks.scratch import new_folder
+from siltworks.scratch import new_folder, spool
 from siltworks.sources.catalog import publish_view, register_text_table
 from siltworks.sources.layouts import by_day, by_hash
 from siltworks.sources.raw import landed_before, read_raw
-from siltworks.sources.stored import StoredTable
+from siltworks.sources.tables import PartitionedTable
 from siltworks.sources.tsv import read_tsv, write_tsv
 
 
@@ -58,11 +58,14 @@ def basic_report_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_text_table(spark, "ad_basic_report_lines", folder, "json_payload")
 
 
-def staged_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging copy of the match table."""
+def restaged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging copies of all four raw tables, after they have replaced an earlier run's."""
     warehouse = scratch_warehouse(spark)
-    mart.stage(warehouse, {"ad_matches": read_raw(spark, data_dir, "ad_matches")})
-    return warehouse.staging["ad_matches"].read()
+    raw = {name: read_raw(spark, data_dir, name) for name in warehouse.staging}
+    is_early = landed_before(FIRST_RUN_CUTOFF)
+    mart.stage(warehouse, {name: rows.where(is_early) for name, rows in raw.items()})
+    mart.stage(warehouse, raw)
+    return mart.staged_rows(warehouse)
 
 
 def live_report_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +77,14 @@ def live_report_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_basic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic report's live rows, stored with one partition per day landed."""
     layout = by_day("landed_at", "sourcefile")
-    table = StoredTable(spark, new_folder(spark, "basic-reports"), layout)
+    table = PartitionedTable(spark, new_folder(spark, "basic-reports"), layout)
     return table.replace(models.live_rows(read_raw(spark, data_dir, "ad_basic_reports"))).read()
 
 
 def live_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored listing pages after two waves of deliveries have overwritten earlier ones."""
     raw, is_early = read_raw(spark, data_dir, "ad_objects"), landed_before(FIRST_RUN_CUTOFF)
-    table = StoredTable(spark, new_folder(spark, "listings"), by_hash("sourcefile"))
+    table = PartitionedTable(spark, new_folder(spark, "listings"), by_hash("sourcefile"))
     for wave in (is_early, ~is_early):
         deliveries.apply_deliveries(table, raw.where(wave))
     return table.read()
@@ -92,11 +95,10 @@ def reports_with_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "ad_reports").where(models.has_data())
 
 
-def typed_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report record's strictly typed impressions, clicks and conversions."""
-    metrics = ("impressions", "clicks", "conversions")
-    typed = models.typed_reports(raw_reports(spark, data_dir), metrics)
-    return typed.select("sourcefile", "landed_at", "adid", *metrics)
+def typed_report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report record's 22 metrics, strictly typed and with the cost still in micros."""
+    typed = models.typed_reports(raw_reports(spark, data_dir))
+    return typed.select("sourcefile", "landed_at", "adid", *METRICS)
 
 
 def report_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +160,7 @@ def dimension_without_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart after one merge of the view, with no staging or checks around it."""
     warehouse = scratch_warehouse(spark)
-    mart.merge_view(warehouse, ads_mart_view(spark, data_dir))
+    mart.merge_view(warehouse, spool(ads_mart_view(spark, data_dir)))
     return warehouse.mart.read()
 
 
@@ -186,6 +188,6 @@ def inflated_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_metric_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored fact's files hold every metric as a number, and no null count."""
     table = scratch_warehouse(spark).fact.replace(models.fact(raw_reports(spark, data_dir)))
-    files = spark.read.parquet(*table.folders()) if table.folders() else table.read()
+    files = spark.read.parquet(table.path)
     expected = Expectations("ads_fact", files, not_null=["impressions", "clicks"], numeric=METRICS)
     return run_checks([expected])

@@ -2,47 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.text import last_segment
 from siltworks.plans.ads.fields import FACT_KEY
-from siltworks.sources.layouts import (
-    UNPARTITIONED,
-    Layout,
-    by_day,
-    by_hash,
-    day_partition,
-    month_partition,
-)
-from siltworks.sources.stored import StoredTable
+from siltworks.sources.layouts import Layout, by_day, by_hash, day_partition, month_partition
+from siltworks.sources.tables import PartitionedTable, Table
 
 MART_VIEW = "ads_mart_view"
 RAW_TABLES = ("ad_reports", "ad_objects", "ad_matches", "ad_basic_reports")
 
-# The day is read from the start of the text that ``pkey`` hashes, so a key fixes its partition.
-MART_BY_DATE = Layout(
-    "by_date", lambda _: day_partition(F.concat(*FACT_KEY)), ("accountid", "adid")
-)
-# A report file's name ends in the day that it covers, and a refetch covers some months of them.
-BY_FILE_MONTH = Layout(
-    "by_file_month", lambda _: month_partition(last_segment("sourcefile", ":")), ("sourcefile",)
-)
+
+def _mart_day(_: int) -> Column:
+    """The day that starts the text which ``pkey`` hashes, so that a key fixes its partition.
+
+    That is ``date`` alone unless it is too short, which lets a filter on it find the folder.
+    """
+    is_whole = F.length("date") >= len("yyyy-MM-dd")
+    return day_partition(F.when(is_whole, F.col("date")).otherwise(F.concat(*FACT_KEY)))
+
+
+def file_month() -> Column:
+    """A report file's name ends in the day that it covers, and a refetch covers months of them."""
+    return month_partition(last_segment("sourcefile", ":"))
+
+
+MART_BY_DATE = Layout("by_date", _mart_day, ("accountid", "adid"))
+BY_FILE_MONTH = Layout("by_file_month", lambda _: file_month(), ("sourcefile",))
 
 
 class AdsWarehouse:
     """The stored ad tables and fitted models under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        def table(name: str, layout: Layout = UNPARTITIONED) -> StoredTable:
-            return StoredTable(spark, f"{root}/{name}", layout)
-
         self.spark = spark
-        self.staging = {name: table(f"staging_{name}") for name in RAW_TABLES}
-        self.live_reports = table("ads_live_reports", BY_FILE_MONTH)
-        self.fact = table("ads_fact", by_day("date", "accountid", "adid"))
-        self.dim = table("ads_dim", by_hash("accountid", "adid"))
-        self.mart = table("ads_mart", MART_BY_DATE)
-        self.refused = table("ads_mart_refused")
-        self.checks = table("ads_checks")
+        self.staging = {name: Table(spark, f"{root}/staging_{name}") for name in RAW_TABLES}
+        self.live_reports = PartitionedTable(spark, f"{root}/ads_live_reports", BY_FILE_MONTH)
+        self.fact = PartitionedTable(spark, f"{root}/ads_fact", by_day("date", "accountid", "adid"))
+        self.dim = PartitionedTable(spark, f"{root}/ads_dim", by_hash("accountid", "adid"))
+        self.mart = PartitionedTable(spark, f"{root}/ads_mart", MART_BY_DATE)
+        self.refused = Table(spark, f"{root}/ads_mart_refused")
+        self.checks = Table(spark, f"{root}/ads_checks")
         self.conversion_model = f"{root}/ads_conversion_model"

@@ -13,13 +13,13 @@ from siltworks.plans.ads.queries import raw_objects, raw_reports
 from siltworks.plans.ads.warehouse import RAW_TABLES
 from siltworks.plans.claims.quality import expectations_from_lines
 from siltworks.plans.claims.queries import bronze_lines
-from siltworks.sources.raw import read_for_parsing
+from siltworks.sources.raw import read_raw
 
 
 def json_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level keys in each raw JSON column, and how many rows have them."""
     counts = {
-        name: key_counts(read_for_parsing(spark, data_dir, name), "json_payload")
+        name: key_counts(read_raw(spark, data_dir, name), "json_payload")
         for name in ("claim_snapshots", *RAW_TABLES)
     }
     return union_labelled(counts, "source_table")
@@ -28,7 +28,7 @@ def json_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every nested path and value kind in the ad payloads, to find metrics the models miss."""
     counts = {
-        name: leaf_counts(read_for_parsing(spark, data_dir, name), "json_payload")
+        name: leaf_counts(read_raw(spark, data_dir, name), "json_payload")
         for name in ("ad_reports", "ad_objects")
     }
     return union_labelled(counts, "source_table")

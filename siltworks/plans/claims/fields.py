@@ -35,6 +35,8 @@ CLAIM_FIELDS = (
 
 CLAIM_COLUMNS = tuple(field.name for field in CLAIM_FIELDS)
 DIAGNOSES = tuple(name for name in CLAIM_COLUMNS if name.startswith("diagnostic_code"))
+AMOUNTS = ("charge_amount", "allowed_amount")
+ADDRESS = ("service_address_2", "service_address_3")
 DESCRIPTION = "revenue_code_procedure_description"
 
 # What identifies an item and a billed service, in the order in which their keys are hashed.

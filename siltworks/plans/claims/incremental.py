@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.operators.joins import join_on
-from siltworks.operators.merge import upsert
 from siltworks.plans.claims import models
 from siltworks.plans.claims.models import VERSION, VERSION_COLUMNS
 from siltworks.plans.claims.warehouse import BY_PROVIDER
 from siltworks.scratch import measured, spool
 from siltworks.sources.layouts import by_day
-from siltworks.sources.stored import Batch, StoredTable
+from siltworks.sources.tables import PartitionedTable
 
 _DELIVERY = ("_path", "landed_at")
 _HISTORY_COLUMNS = (*VERSION_COLUMNS, "landed_at", "json_payload")
@@ -22,14 +23,14 @@ class ClaimsHistory:
     """A versions table and a current table under ``root`` that new files are merged into.
 
     Versions are partitioned by load day. A file can only shift the numbers of rows that sort
-    after its own, so a merge rewrites the days from its oldest file on and reads no earlier one.
-    They also keep ``landed_at``, to recognise a file, and ``json_payload``, to break ties.
+    after its own, so a merge renumbers only its own items, in the days from its oldest file on.
+    Versions keep ``landed_at``, to recognise a file, and ``json_payload``, to break ties.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         by_load_day = by_day("converted_at", "service_provider", "item_key")
-        self.versions = StoredTable(spark, f"{root}/versions", by_load_day)
-        self.current = StoredTable(spark, f"{root}/current", BY_PROVIDER)
+        self.versions = PartitionedTable(spark, f"{root}/versions", by_load_day)
+        self.current = PartitionedTable(spark, f"{root}/current", BY_PROVIDER)
 
     def merge(self, snapshots: DataFrame) -> None:
         """Merge whole files, given as rows of ``file_path``, ``landed_at`` and ``json_payload``.
@@ -37,22 +38,26 @@ class ClaimsHistory:
         Files that were merged before are skipped, so a stopped merge is simply run again.
         """
         lines = models.bronze(snapshots, "landed_at")
+        self.versions.finish_stopped_write()
         if self.versions.exists():
             self._catch_up()
             self._add(lines)
         else:
             numbered = models.number_versions(models.typed_lines(lines), models.hot_items(lines))
-            self.versions.replace(numbered.select(*_HISTORY_COLUMNS))
+            self.versions.replace_partitions(numbered.select(*_HISTORY_COLUMNS))
             self._catch_up()
 
-    def _last_change(self) -> Batch:
-        return Batch("versions", self.versions.version())
-
     def _catch_up(self) -> None:
-        """Rebuild the current table if it lacks the last change to the versions."""
-        if not self.current.has_applied(self._last_change()):
-            items = models.current_of(self.versions.read().select(*VERSION_COLUMNS))
-            self.current.replace(items, batch=self._last_change())
+        """Rebuild the current table if a stop has left it behind the versions.
+
+        An item's current version is its number of rows, so the two tables' totals must agree.
+        """
+        self.current.finish_stopped_write()
+        if self.current.exists():
+            (numbered,) = self.current.read().agg(F.sum(VERSION)).first()
+            if (numbered or 0) == self.versions.read().count():
+                return
+        self.current.replace(models.current_of(self.versions.read().select(*VERSION_COLUMNS)))
 
     def _add(self, lines: DataFrame) -> None:
         known = self.versions.read(self.versions.partitions_of(lines)).select(*_DELIVERY).distinct()
@@ -62,18 +67,21 @@ class ClaimsHistory:
             return
         # The partition of unknown load times sorts after every day, as its rows do.
         days = {day for day in (*self.versions.partitions(), *fresh_days) if day >= min(fresh_days)}
-        self.versions.replace_partitions(self._renumber(self.versions.read(days), fresh), days)
+        fresh_items = measured(fresh.select("item_key").distinct())
 
-        recent = self.versions.read(days).select(*VERSION_COLUMNS)
-        fresh_items = fresh.select("item_key").distinct()
-        grown = spool(join_on(models.current_of(recent), fresh_items, ["item_key"], "semi"))
-        self.current.rewrite(
-            grown, lambda stored: upsert(stored, grown, ["item_key"]), batch=self._last_change()
-        )
+        def of_fresh_items(rows: DataFrame) -> DataFrame:
+            return join_on(rows.select(*VERSION_COLUMNS), fresh_items, ["item_key"], "semi")
+
+        before = of_fresh_items(self.current.read(self.current.partitions_of(fresh)))
+        renumber = partial(self._renumber, before, fresh)
+        self.versions.merge(fresh_items, ["item_key"], renumber, partitions=days)
+        grown = spool(models.current_of(of_fresh_items(self.versions.read(days))))
+        self.current.merge(grown, ["item_key"], lambda _: grown)
 
-    def _renumber(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    @staticmethod
+    def _renumber(items: DataFrame, fresh: DataFrame, stored: DataFrame) -> DataFrame:
         """Number the rewritten days' rows on from each item's count of earlier rows."""
-        all_rows = self.current.read().select("item_key", F.col(VERSION).alias("earlier"))
+        all_rows = items.select("item_key", F.col(VERSION).alias("earlier"))
         rows_before = stored.select("item_key", (F.col(VERSION) - 1).alias("earlier"))
         candidates = all_rows.union(rows_before)
         earlier = candidates.groupBy("item_key").agg(F.min("earlier").alias("earlier"))

@@ -26,7 +26,7 @@ from siltworks.plans.claims.fields import SERVICE
 from siltworks.scratch import materialize
 from siltworks.session import run_together
 from siltworks.sources.measures import report_measures
-from siltworks.sources.stored import StoredTable
+from siltworks.sources.tables import Table
 
 HELD_OUT_PREFIXES = ("0", "1", "2", "3")
 SEGMENT_FEATURES = ("log_mean_charge", "allowed_ratio", "in_network_share")
@@ -171,7 +171,7 @@ def provider_behaviour(items: DataFrame) -> DataFrame:
 
 
 def segment_providers(
-    items: DataFrame, centres: StoredTable, segments: int = 5, starts: int = 4
+    items: DataFrame, centres: Table, segments: int = 5, starts: int = 4
 ) -> DataFrame:
     """Cluster providers by their standardised behaviour, and store each segment's centre.
 

@@ -85,7 +85,7 @@ def type_versions(
 ) -> DataFrame:
     """Version rows from lines that already have their item key and version number."""
     typed = shred(numbered_lines, "json_payload", fields).withColumn("primary_key", primary_key())
-    return typed.select(*VERSION_COLUMNS, *keep)
+    return typed.select(*(name for name in VERSION_COLUMNS if name in typed.columns), *keep)
 
 
 def current(lines: DataFrame, fields: Sequence[Field] = CLAIM_FIELDS) -> DataFrame:

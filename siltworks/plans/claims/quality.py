@@ -15,7 +15,7 @@ from siltworks.operators.shred import pick, shred, uncast
 from siltworks.plans.claims import models
 from siltworks.plans.claims.fields import CLAIM_FIELDS, ITEM
 from siltworks.scratch import materialize, spool
-from siltworks.sources.stored import StoredTable
+from siltworks.sources.tables import Table
 
 
 def expectations(
@@ -64,7 +64,7 @@ def load_census(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def cast_losses(lines: DataFrame, lost_values: StoredTable) -> DataFrame:
+def cast_losses(lines: DataFrame, lost_values: Table) -> DataFrame:
     """Per load and typed column, how many values were typed, absent, or lost to lenient typing.
 
     Every lost value is stored in ``lost_values`` with its column, file and number of rows.

@@ -11,12 +11,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.operators.checks import publish_violations, run_checks
+from siltworks.operators.shred import pick
 from siltworks.plans.claims import estimates, history, learning, models, quality, reports
+from siltworks.plans.claims.fields import (
+    ADDRESS,
+    AMOUNTS,
+    CLAIM_FIELDS,
+    DESCRIPTION,
+    DIAGNOSES,
+    ITEM,
+    SERVICE,
+)
 from siltworks.plans.claims.incremental import ClaimsHistory, with_merge_action
 from siltworks.plans.claims.warehouse import BRONZE_VIEW, ClaimsWarehouse
-from siltworks.scratch import new_folder
+from siltworks.scratch import new_folder, spool
 from siltworks.sources.catalog import publish_view
-from siltworks.sources.raw import landed_before, read_for_parsing, read_raw
+from siltworks.sources.raw import landed_before, read_raw
 
 KNOWN_AT = datetime(2024, 3, 30, 12)
 FIRST_MERGE_CUTOFF = datetime(2024, 3, 31)
@@ -29,12 +39,16 @@ def scratch_warehouse(spark: SparkSession) -> ClaimsWarehouse:
 
 def bronze_lines(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The snapshot table in ``data_dir`` as bronze lines."""
-    return models.bronze(read_for_parsing(spark, data_dir, "claim_snapshots"), *keep)
+    return models.bronze(read_raw(spark, data_dir, "claim_snapshots"), *keep)
 
 
-def current_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current items of the snapshot table in ``data_dir``, without storing them."""
-    return models.current(bronze_lines(spark, data_dir))
+def current_items(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The current items of the snapshot table in ``data_dir``, without storing them.
+
+    If ``columns`` are named, only those and the item's own ids are parsed.
+    """
+    fields = pick(CLAIM_FIELDS, [*ITEM, *columns]) if columns else CLAIM_FIELDS
+    return models.current(bronze_lines(spark, data_dir), fields)
 
 
 def claims_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +75,13 @@ def claims_fact_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_dim_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension of codes, modifiers and descriptions in current use."""
-    codes = models.dim_codes(current_items(spark, data_dir))
+    codes = models.dim_codes(current_items(spark, data_dir, *SERVICE, DESCRIPTION))
     return scratch_warehouse(spark).dim_codes.replace(codes).read()
 
 
 def claims_dim_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension of each current item's provider and address."""
-    providers = models.dim_providers(current_items(spark, data_dir))
+    providers = models.dim_providers(current_items(spark, data_dir, *ADDRESS))
     return scratch_warehouse(spark).dim_providers.replace(providers).read()
 
 
@@ -82,10 +96,10 @@ def claims_incremental_load(
     spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_MERGE_CUTOFF
 ) -> DataFrame:
     """Store the files landed before ``cutoff``, merge the rest, and show what that did per item."""
-    snapshots = read_for_parsing(spark, data_dir, "claim_snapshots")
+    snapshots = read_raw(spark, data_dir, "claim_snapshots")
     stored = ClaimsHistory(spark, new_folder(spark, "claims-history"))
     stored.merge(snapshots.where(landed_before(cutoff)))
-    before = stored.current.read()
+    before = spool(stored.current.read().select("item_key", models.VERSION))
     stored.merge(snapshots.where(~landed_before(cutoff)))
     return with_merge_action(stored.current.read(), before)
 
@@ -128,43 +142,46 @@ def claims_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_provider_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed, allowed and saved amounts per provider and month."""
-    facts = models.fact_items(current_items(spark, data_dir), "service_provider")
-    return reports.provider_monthly(facts)
+    items = current_items(spark, data_dir, "received_date", "oi_in_network", *AMOUNTS)
+    return reports.provider_monthly(items)
 
 
 def claims_code_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact price benchmarks per code and modifiers."""
-    return reports.code_prices(current_items(spark, data_dir))
+    items = current_items(spark, data_dir, *SERVICE, DESCRIPTION, "charge_amount", "units")
+    return reports.code_prices(items)
 
 
 def claims_charge_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items billed at over three times the median price of their code."""
-    return reports.charge_outliers(current_items(spark, data_dir))
+    items = current_items(spark, data_dir, "claim_code", "charge_amount", "units")
+    return reports.charge_outliers(items)
 
 
 def claims_duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that repeat the same billed service within a week."""
-    return reports.duplicate_billing(current_items(spark, data_dir))
+    items = current_items(spark, data_dir, *SERVICE, "received_date", "charge_amount")
+    return reports.duplicate_billing(items)
 
 
 def claims_diagnosis_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items, claimants and allowed spend per diagnosis."""
-    return reports.diagnosis_spend(models.fact_items(current_items(spark, data_dir)))
+    return reports.diagnosis_spend(current_items(spark, data_dir, *DIAGNOSES, "allowed_amount"))
 
 
 def claims_top_claimants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's five costliest claimants."""
-    return reports.top_claimants(current_items(spark, data_dir))
+    return reports.top_claimants(current_items(spark, data_dir, "allowed_amount"))
 
 
 def claims_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claimant's episodes of care and their cost."""
-    return reports.episodes(current_items(spark, data_dir))
+    return reports.episodes(current_items(spark, data_dir, "received_date", *AMOUNTS))
 
 
 def claims_provider_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider names grouped through shared service addresses."""
-    return reports.provider_groups(models.dim_providers(current_items(spark, data_dir)))
+    return reports.provider_groups(models.dim_providers(current_items(spark, data_dir, *ADDRESS)))
 
 
 def claims_claimants_approx(spark: SparkSession, data_dir: str) -> DataFrame:

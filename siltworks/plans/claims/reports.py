@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.amounts import ratio, sum_or_zero, sums
+from siltworks.functions.dates import date_parts
 from siltworks.operators.components import linked_groups
 from siltworks.operators.history import sessions
 from siltworks.operators.joins import join_on
 from siltworks.operators.latest import top_per_key
 from siltworks.operators.ordered import number_rows
 from siltworks.operators.percentiles import exact_percentiles
-from siltworks.plans.claims.fields import DESCRIPTION, DIAGNOSES, SERVICE
+from siltworks.plans.claims.fields import ADDRESS, DESCRIPTION, DIAGNOSES, SERVICE
 from siltworks.scratch import materialize
 
 PRICE_POINTS = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
 
-def provider_monthly(facts: DataFrame) -> DataFrame:
-    """Billed, allowed and saved amounts per provider and month, from facts with their provider."""
-    return facts.groupBy("service_provider", "received_year", "received_month").agg(
+def provider_monthly(items: DataFrame) -> DataFrame:
+    """Billed, allowed and saved amounts per provider and month received."""
+    year, month, _ = date_parts("received_date")
+    received = [year.alias("received_year"), month.alias("received_month")]
+    return items.groupBy("service_provider", *received).agg(
         F.count("*").alias("item_count"),
         F.count_distinct("claimant_id").alias("claimant_count"),
         F.count_if(F.col("oi_in_network") == "Y").alias("in_network_items"),
@@ -30,12 +33,12 @@ def provider_monthly(facts: DataFrame) -> DataFrame:
     )
 
 
-def diagnosis_spend(facts: DataFrame) -> DataFrame:
+def diagnosis_spend(items: DataFrame) -> DataFrame:
     """Items, claimants and allowed spend per diagnosis, in any position and as the main one."""
     mentioned = F.explode(F.array_distinct(F.array(*DIAGNOSES)))
     is_main = F.col("diagnostic_code") == F.col(DIAGNOSES[0])
     return (
-        facts.withColumn("diagnostic_code", mentioned)
+        items.withColumn("diagnostic_code", mentioned)
         .dropna(subset="diagnostic_code")
         .groupBy("diagnostic_code")
         .agg(
@@ -155,13 +158,12 @@ def duplicate_billing(items: DataFrame, within_days: int = 7) -> DataFrame:
 
 def provider_groups(dim_providers: DataFrame) -> DataFrame:
     """Each provider name with the group that chains of shared service addresses put it in."""
-    address = ["service_address_2", "service_address_3"]
     sites = materialize(
         dim_providers.dropna(subset="service_provider")
-        .groupBy("service_provider", *address)
+        .groupBy("service_provider", *ADDRESS)
         .count()
     )
-    addressed = sites.dropna(subset=address).withColumn("address", F.struct(*address))
+    addressed = sites.dropna(subset=ADDRESS).withColumn("address", F.struct(*ADDRESS))
     linked = linked_groups(addressed, "service_provider", "address")
     providers = (
         sites.groupBy("service_provider")

@@ -1,75 +1,49 @@
-"""Envelope records stored as lines of six tab-separated values.
+"""Envelope records stored as lines of six tab-separated values, in a folder per day::
 
-A record's landing key also needs its day and page, which are in the folder names::
-
-    dims/campaigns/write-<id>/by_day=2024-03-31/page=2/part-....txt
-
-A listing may have any number of pages, so those from ``PAGE_FOLDERS`` on share the folder
-``page=later`` and carry their number as a fragment of the URL, as in ``...&pageToken=x#1234``.
+    dims/campaigns/by_day=2024-03-31/part-....txt
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltworks.functions.text import last_segment
-from siltworks.plans.landing.records import ACCOUNT, ENVELOPE
-from siltworks.sources.layouts import by_day, clustered
-from siltworks.sources.stored import StoredTable
-from siltworks.sources.tsv import as_line, split_lines
-
-PAGE_FOLDERS = 100
-LATER_PAGES = "later"
-
-
-class LandedLines(StoredTable):
-    """A table of :attr:`columns`: the envelope, its ``day`` and, if paged, its ``page_num``."""
-
-    def __init__(self, spark: SparkSession, path: str, is_paged: bool):
-        super().__init__(spark, path, by_day("day", *ACCOUNT))
-        self.is_paged = is_paged
-        self.columns = [*ENVELOPE, "day", "page_num"] if is_paged else [*ENVELOPE, "day"]
-
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        folders = [self.layout.name]
-        if self.is_paged:
-            rows = _with_page_folder(rows)
-            folders.append("page")
-        lines = clustered(rows, folders, self.layout.order).select(as_line(ENVELOPE), *folders)
-        lines.write.partitionBy(*folders).text(folder)
-
-    def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        lines = self.spark.read.text(list(folders), recursiveFileLookup=True)
-        day = _folder_value(self.layout.name).try_cast("date")
-        placed = lines.select("value", day.alias("day"), _folder_value("page").alias("page"))
-        rows = split_lines(placed, ENVELOPE)
-        return (_with_page_number(rows) if self.is_paged else rows).select(*schema.names)
-
-
-def _folder_value(name: str) -> Column:
-    return F.substring_index(last_segment("_metadata.file_path", f"/{name}="), "/", 1)
-
-
-def _with_page_folder(rows: DataFrame) -> DataFrame:
-    page, is_later = F.col("page_num").cast("string"), F.col("page_num") >= PAGE_FOLDERS
-    return rows.withColumns(
-        {
-            "page": F.when(is_later, LATER_PAGES).otherwise(page),
-            "url": F.when(is_later, F.concat("url", F.lit("#"), page)).otherwise(F.col("url")),
-        }
-    )
-
-
-def _with_page_number(rows: DataFrame) -> DataFrame:
-    page, url = F.col("page"), F.col("url")
-    is_later = page == LATER_PAGES
-    return rows.withColumns(
-        {
-            "page_num": F.when(is_later, last_segment(url, "#")).otherwise(page).cast("int"),
-            "url": F.when(is_later, F.regexp_replace(url, r"#[0-9]+\z", "")).otherwise(url),
-        }
-    )
+from siltworks.plans.landing.platforms import Entity
+from siltworks.plans.landing.records import owner_columns
+from siltworks.sources.layouts import by_day
+from siltworks.sources.tables import PartitionedTable
+from siltworks.sources.tsv import as_line
+
+
+class LandedLines(PartitionedTable):
+    """An entity's lines as ``value``, with their ``day`` and the ``owner`` that they start with."""
+
+    _FORMAT = "text"
+
+    def __init__(self, spark: SparkSession, root: str, entity: Entity):
+        super().__init__(spark, f"{root}/{entity.folder}", by_day("day", "owner"))
+        self.entity = entity
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        day = F.col(self.layout.name).try_cast("date")
+        owner = F.substring_index("value", "\t", len(owner_columns(self.entity)))
+        return self._scan(partitions).select(day.alias("day"), owner.alias("owner"), "value")
+
+    def _columns(self) -> StructType:
+        return StructType().add("value", "string")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.drop("day", "owner"))
+
+
+def line_owner(entity: Entity) -> Column:
+    """How the lines of a row's login or account start."""
+    return as_line(owner_columns(entity))
+
+
+def line_digest() -> Column:
+    """What tells a line from the others of its owner and day."""
+    return F.xxhash64("value").alias("digest")

@@ -13,7 +13,7 @@ PAGE_SIZE = 100
 
 @dataclass(frozen=True)
 class Entity:
-    """A paged listing or a daily report.
+    """A listing or a daily report, which comes in pages unless ``is_paged`` is off.
 
     ``url`` may use ``{account}``, ``{day}``, ``{y}``, ``{m}`` and ``{d}``. An element's id lies at
     ``id_path``. If ``wanted`` is set, only elements whose ``filter_path`` holds one of those
@@ -27,6 +27,7 @@ class Entity:
     filter_path: str | None = None
     wanted: tuple[str, ...] = ()
     noun: str | None = None
+    is_paged: bool = True
 
     @property
     def folder(self) -> str:
@@ -58,6 +59,11 @@ class Platform:
         reports = [entity.name for entity in self.per_account if not entity.is_listing]
         return F.col("entity").isin(reports)
 
+    def is_paged(self) -> Column:
+        """Whether the page tokens of a row's ``entity`` are followed."""
+        unpaged = [entity.name for entity in self.entities if not entity.is_paged]
+        return ~F.col("entity").isin(unpaged)
+
 
 API_ROOT = "https://api.ads.example/rest"
 
@@ -110,6 +116,7 @@ CREATIVE_PERFORMANCE = Entity(
     f"&pivot=CREATIVE&fields={','.join(REPORT_FIELDS)}",
     id_path="pivotValue",
     noun="creatives",
+    is_paged=False,
 )
 
 PROFESSIONAL = Platform(

@@ -28,10 +28,9 @@ from siltworks.plans.landing.platforms import (
 from siltworks.plans.landing.responses import reached_pages, spool_classified
 from siltworks.plans.landing.zone import LandingZone
 from siltworks.scratch import materialize, new_folder
-from siltworks.session import run_together
 from siltworks.sources.layouts import by_day
-from siltworks.sources.raw import read_for_parsing, read_raw
-from siltworks.sources.stored import StoredTable
+from siltworks.sources.raw import read_raw
+from siltworks.sources.tables import PartitionedTable
 
 
 def scratch_zone(spark: SparkSession) -> LandingZone:
@@ -41,7 +40,7 @@ def scratch_zone(spark: SparkSession) -> LandingZone:
 
 def recorded_responses(spark: SparkSession, data_dir: str, *entities: Entity) -> DataFrame:
     """The responses in ``data_dir``: those of the given entities, or all."""
-    recorded = read_for_parsing(spark, data_dir, "api_responses")
+    recorded = read_raw(spark, data_dir, "api_responses")
     if not entities:
         return recorded
     return recorded.where(F.col("entity").isin([entity.name for entity in entities]))
@@ -59,15 +58,10 @@ def newest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.newest_answers(answers)
 
 
-def _land_listing(spark: SparkSession, data_dir: str, listing: Entity) -> DataFrame:
+def _land(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     zone = scratch_zone(spark)
-    classified = spool_classified(recorded_responses(spark, data_dir, listing))
-    _, landed = run_together(
-        spark,
-        lambda: zone.set_aside_failures(classified),
-        lambda: zone.land_listing(listing, reached_pages(classified)),
-    )
-    return landed
+    zone.land_entity(entity, recorded_responses(spark, data_dir))
+    return zone.records(entity)
 
 
 def account_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,35 +93,28 @@ def api_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each login's business and enterprise accounts."""
-    return _land_listing(spark, data_dir, ACCOUNTS)
+    return _land(spark, data_dir, ACCOUNTS)
 
 
 def land_campaign_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each account's campaign groups in the wanted states."""
-    return _land_listing(spark, data_dir, CAMPAIGN_GROUPS)
+    return _land(spark, data_dir, CAMPAIGN_GROUPS)
 
 
 def land_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each account's campaigns in the wanted states."""
-    return _land_listing(spark, data_dir, CAMPAIGNS)
+    return _land(spark, data_dir, CAMPAIGNS)
 
 
 def land_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each account's creatives under their URN, and give their short ids."""
-    landed = _land_listing(spark, data_dir, CREATIVES)
+    landed = _land(spark, data_dir, CREATIVES)
     return landed.withColumn("creative_id", last_segment("entity_id", ":"))
 
 
 def land_creative_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the daily creative reports run by run; a refetched day replaces the earlier one."""
-    zone = scratch_zone(spark)
-    classified = spool_classified(recorded_responses(spark, data_dir, CREATIVE_PERFORMANCE))
-    run_together(
-        spark,
-        lambda: zone.set_aside_failures(classified),
-        lambda: zone.replay_reports(CREATIVE_PERFORMANCE, classified),
-    )
-    return zone.report_records(CREATIVE_PERFORMANCE)
+    """Land the daily creative reports of all runs; a refetched day replaces the earlier one."""
+    return _land(spark, data_dir, CREATIVE_PERFORMANCE)
 
 
 def landing_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +136,7 @@ def landing_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_raw(spark, data_dir, "api_responses").select(*responses.RUN).distinct()
     recorded = recorded_responses(spark, data_dir)
     owed = requests.owed_requests(runs, recorded, PROFESSIONAL, LOOKBACK_DAYS)
-    table = StoredTable(spark, new_folder(spark, "owed-requests"), by_day("run_day"))
+    table = PartitionedTable(spark, new_folder(spark, "owed-requests"), by_day("run_day"))
     return table.replace(owed).read()
 
 
@@ -169,11 +156,11 @@ def creative_performance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = materialize(listed_pages(spark, data_dir, CREATIVES, CAMPAIGNS, CAMPAIGN_GROUPS))
     rows = marts.creative_performance(newest_reports(spark, data_dir), pages)
     layout = by_day("report_day", "account_id", "creative_urn")
-    return StoredTable(spark, new_folder(spark, "creative-mart"), layout).replace(rows).read()
+    return PartitionedTable(spark, new_folder(spark, "creative-mart"), layout).replace(rows).read()
 
 
 def cross_platform_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both platforms' daily delivery and cost, with each account's share of the day's spend."""
-    search = fact_lines(read_for_parsing(spark, data_dir, "ad_reports"), HEADLINE_METRICS)
+    search = fact_lines(read_raw(spark, data_dir, "ad_reports"), HEADLINE_METRICS)
     professional = marts.creative_lines(newest_reports(spark, data_dir))
     return marts.daily_spend_across_platforms(search, professional)

@@ -30,21 +30,24 @@ def explode_elements(answers: DataFrame) -> DataFrame:
     return answers.withColumn("json_payload", F.explode(payloads)).drop("elements")
 
 
-def to_records(answers: DataFrame, entity: Entity, fields: Sequence[Field] = ()) -> DataFrame:
-    """The wanted elements of an entity's answers, with their id and any further ``fields``.
+def with_ids(records: DataFrame, entity: Entity, fields: Sequence[Field] = ()) -> DataFrame:
+    """Add each record's ``entity_id`` and any further ``fields`` of its payload.
 
     Absent ids are empty text, as they are in a landed line.
     """
-    read = [Field("entity_id", entity.id_path), *fields]
-    if entity.wanted:
-        read.append(Field("_filtered", entity.filter_path))
-    records = shred(explode_elements(answers), "json_payload", read)
-    if entity.wanted:
-        is_wanted = F.col("_filtered").isin(*entity.wanted)
-        records = records.where(is_wanted | (F.col("outcome") == "no_data")).drop("_filtered")
+    read = shred(records, "json_payload", [Field("entity_id", entity.id_path), *fields])
     account = "entity_id" if entity.lists_accounts else "account_id"
-    ids = {"entity_id": or_empty("entity_id"), "account_id": or_empty(account)}
-    return records.withColumns(ids)
+    return read.withColumns({"entity_id": or_empty("entity_id"), "account_id": or_empty(account)})
+
+
+def to_records(answers: DataFrame, entity: Entity, fields: Sequence[Field] = ()) -> DataFrame:
+    """The wanted elements of an entity's answers, with their ids and any further ``fields``."""
+    if not entity.wanted:
+        return with_ids(explode_elements(answers), entity, fields)
+    filtered = Field("_filtered", entity.filter_path)
+    records = with_ids(explode_elements(answers), entity, [*fields, filtered])
+    is_wanted = F.col("_filtered").isin(*entity.wanted)
+    return records.where(is_wanted | (F.col("outcome") == "no_data")).drop("_filtered")
 
 
 def listing_answers(pages: DataFrame, entity: Entity) -> DataFrame:
@@ -92,7 +95,7 @@ def owner_columns(entity: Entity) -> tuple[str, ...]:
 def landing_key(entity: Entity) -> Column:
     """The name of the page or report day that a record came from."""
     owner, day = owner_columns(entity), F.col("day").cast("string")
-    page = [F.lit(str(PAGE_SIZE)), F.col("page_num").cast("string")] if entity.is_listing else []
+    page = [F.lit(str(PAGE_SIZE)), F.col("page_num").cast("string")] if entity.is_paged else []
     return F.concat_ws(":", *owner, F.lit(entity.folder.replace("/", "-")), day, day, *page)
 
 

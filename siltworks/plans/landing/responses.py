@@ -17,15 +17,14 @@ from siltworks.sources.paged_api import ERROR_KEYS
 
 RUN = ("user_id", "person_id", "run_day")
 LISTING_KEY = ("user_id", "person_id", "account_id", "entity", "run_day")
+WALK_KEY = (*LISTING_KEY, "report_day")
 NEWEST = ("fetched_at", "response_id")
 
 SUCCESSES = ("data", "no_data")
 FAILURES = ("api_error", "bad_json")
 
-_PAGE_FIELDS = (
-    Field("elements", "elements", JSON_ITEMS),
-    Field("next_token", "metadata.nextPageToken"),
-)
+_ELEMENTS = Field("elements", "elements", JSON_ITEMS)
+_PAGE_FIELDS = (_ELEMENTS, Field("next_token", "metadata.nextPageToken"))
 
 
 class FailedResponse(RuntimeError):
@@ -44,8 +43,14 @@ def with_outcome(responses: DataFrame, fields: Sequence[Field] = ()) -> DataFram
     ``data`` (``elements`` is present) and ``no_data``.
     """
     parsed = shred(responses, "body", fields, kind_as="_kind")
+    keys = F.json_object_keys("body")
+    if _ELEMENTS in fields:
+        # A body with elements that nowhere spells an error key, even in escapes, is not reread.
+        hints = [F.col("body").contains(text) for text in (*ERROR_KEYS, r"\u00")]
+        is_plain_data = F.col("elements").isNotNull() & ~F.greatest(*hints)
+        keys = F.when(is_plain_data, F.lit(["elements"])).otherwise(keys)
     # As a generator's output, the keys are listed once however often the outcome is used.
-    keyed = parsed.withColumn("_keys", F.explode(F.array(F.json_object_keys("body"))))
+    keyed = parsed.withColumn("_keys", F.explode(F.array(keys)))
     outcome = (
         F.when(F.col("_kind") == "invalid", "bad_json")
         .when(F.arrays_overlap("_keys", F.lit(list(ERROR_KEYS))), "api_error")
@@ -87,20 +92,25 @@ def outcomes(responses: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def number_pages(classified: DataFrame, platform: Platform = PROFESSIONAL) -> DataFrame:
-    """The pages reached by following each listing's tokens, with ``page_num`` and ``stop_reason``.
+    """The pages reached by following the tokens, with ``page_num`` and ``stop_reason``.
 
-    A token is answered by its newest successful response. Only ids and tokens are walked.
+    Each listing is walked, and each day of a paged report. A token is answered by its newest
+    successful response. Only ids and tokens are walked.
     """
-    request = [*LISTING_KEY, "page_token"]
-    attempts = classified.where(~platform.is_report() & succeeded())
+    request, day = [*WALK_KEY, "page_token"], F.when(platform.is_report(), F.col("report_day"))
+    attempts = classified.where(platform.is_paged() & succeeded()).withColumn("report_day", day)
     answers = latest(attempts.select(*request, *NEWEST, "outcome", "next_token"), request, NEWEST)
-    walked = walk_chains(answers.drop("fetched_at"), LISTING_KEY, "page_token", "next_token")
+    walked = walk_chains(answers, WALK_KEY, "page_token", "next_token")
     return walked.withColumnRenamed("position", "page_num")
 
 
-def reached_pages(classified: DataFrame, platform: Platform = PROFESSIONAL) -> DataFrame:
-    """The numbered pages with their ``url`` and ``elements``. Pass ``classified`` stored."""
+def with_content(pages: DataFrame, classified: DataFrame) -> DataFrame:
+    """Add each page's ``outcome``, ``url`` and ``elements``. Pass ``classified`` stored."""
     # With the entity among the keys, a later filter on it reaches the scan of both sides.
     keys = ["response_id", "entity"]
-    content = classified.where(~platform.is_report()).select(*keys, "url", "elements")
-    return number_pages(classified, platform).join(content, keys)
+    return pages.drop("outcome").join(classified.select(*keys, "outcome", "url", "elements"), keys)
+
+
+def reached_pages(classified: DataFrame, platform: Platform = PROFESSIONAL) -> DataFrame:
+    """The numbered pages with their content."""
+    return with_content(number_pages(classified, platform), classified.where(platform.is_paged()))

@@ -23,7 +23,7 @@ from siltworks.scratch import materialize, new_folder
 from siltworks.sources.layouts import by_hash
 from siltworks.sources.raw import read_raw
 from siltworks.sources.snapshots import read_snapshots, write_snapshot
-from siltworks.sources.stored import StoredTable
+from siltworks.sources.tables import PartitionedTable
 
 SECOND_CONTENT_FETCH = datetime(2024, 3, 29)
 
@@ -109,7 +109,7 @@ def newest_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored newest version of each post and message, after upserting two waves of fetches."""
     fetched = read_raw(spark, data_dir, "ad_contents")
     is_early = F.col("fetched_at") < moment(SECOND_CONTENT_FETCH)
-    table = StoredTable(spark, new_folder(spark, "contents"), by_hash("content_key"))
+    table = PartitionedTable(spark, new_folder(spark, "contents"), by_hash("content_key"))
     for wave in (is_early, ~is_early):
         table.upsert(materialize(content.newest_versions(fetched.where(wave))), content.CONTENT)
     return table.read()

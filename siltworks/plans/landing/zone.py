@@ -8,26 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.keys import hash_identifier
+from siltworks.functions.text import last_segment, none_if_empty
 from siltworks.operators.joins import join_on, union_all
-from siltworks.operators.merge import replace_slices
 from siltworks.plans.defaults import LOOKBACK_DAYS
 from siltworks.plans.landing import records
-from siltworks.plans.landing.lines import LandedLines
+from siltworks.plans.landing.lines import LandedLines, line_digest
+from siltworks.plans.landing.pages import answered_pages, in_slices, winning_pages
 from siltworks.plans.landing.platforms import PROFESSIONAL, Entity, Platform
-from siltworks.plans.landing.responses import NEWEST, reached_pages, spool_classified, succeeded
-from siltworks.scratch import materialize, spool
+from siltworks.plans.landing.records import ACCOUNT, ENVELOPE
+from siltworks.plans.landing.responses import NEWEST, spool_classified, succeeded, with_content
+from siltworks.scratch import materialize, measured, spool
 from siltworks.session import run_together
 from siltworks.sources.layouts import by_day, by_month
-from siltworks.sources.stored import StoredTable
-from siltworks.sources.tsv import as_value
+from siltworks.sources.tables import PartitionedTable
+from siltworks.sources.tsv import as_line, split_lines
 
 _FAILED_REQUEST = ("person_id", "account_id", "entity", "run_day", "report_day", "page_token")
+_OWNER_DAY = ("day", "owner")
+_LINE_SLICE = ("entity", *_OWNER_DAY)
 
 
 class LandingZone:
     """Everything landed for one platform under ``root``. The clear user id is never written.
 
-    Each step may be repeated, so a stopped run is finished by running it again.
+    Beside the lines, ``pages`` holds a row per landed page: its response, and a digest of each of
+    its lines. That traces a line to its page, and keeps an older answer from replacing a newer
+    one. It is written last, so a stopped run is finished by running it again.
     """
 
     def __init__(
@@ -39,27 +45,29 @@ class LandingZone:
     ):
         self.spark, self.root = spark, root
         self.platform, self.lookback_days = platform, lookback_days
-        self.quarantine = StoredTable(spark, f"{root}/quarantine", by_day("run_day"))
+        self.quarantine = PartitionedTable(spark, f"{root}/quarantine", by_day("run_day"))
+        self.pages = PartitionedTable(spark, f"{root}/pages", by_month("day", "entity"))
 
     def lines(self, entity: Entity) -> LandedLines:
         """An entity's landed lines."""
-        return LandedLines(self.spark, f"{self.root}/{entity.folder}", entity.is_listing)
-
-    def held_answers(self, report: Entity) -> StoredTable:
-        """The response behind each landed account-day. An emptied day keeps its row here."""
-        return StoredTable(self.spark, f"{self.root}/answers/{report.name}", by_month("day"))
+        return LandedLines(self.spark, self.root, entity)
 
     def read(self) -> DataFrame:
         """All landed lines, each with its folder and landing key."""
-        return union_all(
-            records.as_landed(self.lines(entity).read(), entity)
-            for entity in self.platform.entities
-        )
 
-    def report_records(self, report: Entity) -> DataFrame:
-        """A report's landed records with their exact values; a line cannot hold a tab."""
-        held = self.held_answers(report).read()
-        return records.as_landed(records.to_records(held, report), report)
+        def keyed(entity: Entity) -> DataFrame:
+            lines = self.lines(entity).read()
+            if entity.is_paged:
+                lines = self._traced(entity).select("day", "value", "page_num")
+            return records.as_landed(split_lines(lines, ENVELOPE), entity)
+
+        return union_all(map(keyed, self.platform.entities))
+
+    def records(self, entity: Entity) -> DataFrame:
+        """An entity's landed lines with the exact ids and URL of their page, tabs included."""
+        payload = none_if_empty(last_segment("value", "\t"))
+        traced = self._traced(entity).withColumn("json_payload", payload)
+        return records.as_landed(records.with_ids(traced, entity), entity)
 
     def set_aside_failures(self, classified: DataFrame) -> None:
         """Quarantine each failed response once, with its outcome as the ``reason``."""
@@ -73,61 +81,85 @@ class LandingZone:
         )
         self.quarantine.upsert(failures, ["run_day", *NEWEST])
 
-    def land_listing(self, listing: Entity, pages: DataFrame) -> DataFrame:
-        """Land walked pages in place of that day's earlier listing, and return their records."""
-        answers, lines = records.listing_answers(pages, listing), self.lines(listing)
-        landed = materialize(records.to_records(answers, listing).select(*lines.columns))
-        if lines.exists():
-            owner = records.owner_columns(listing)
-            relisted = answers.select(*(as_value(name).alias(name) for name in owner), "day")
-            lines.rewrite(
-                landed,
-                lambda stored: replace_slices(stored, landed, relisted),
-                partitions=lines.partitions_of(relisted),
-            )
-        else:
-            lines.replace(landed)
-        return records.as_landed(landed, listing)
-
-    def land_reports(self, report: Entity, classified: DataFrame) -> None:
-        """Land each account-day that has a newer answer than the one held; other days stay."""
-        answers = records.report_answers(classified, report, self.lookback_days)
-        held, lines = self.held_answers(report), self.lines(report)
-        days = lines.partitions_of(answers)
-        months = {day.rpartition("-")[0] for day in days}
-        held.rewrite(
-            answers, lambda stored: records.newest_answers(stored.union(answers)), partitions=months
-        )
-        touched = held.read(months).where(F.col("day").cast("string").isin(days))
-        landed = records.to_records(touched, report).select(*lines.columns)
-        lines.replace_partitions(landed, days)
-
-    def replay_reports(self, report: Entity, classified: DataFrame) -> None:
-        """Land a report's responses one run day after the other, oldest first."""
-        run_days = sorted(day for (day,) in classified.select("run_day").distinct().collect())
-        runs = [classified.where(F.col("run_day") == day) for day in run_days]
-        for run in runs or [classified]:
-            self.land_reports(report, run)
-
     def land(self, responses: DataFrame) -> None:
         """Land whole runs: each login's accounts, then all entities of the accounts it lists.
 
-        A failed response is quarantined, lands nothing and stops nothing else.
+        A failed response is quarantined; it lands nothing, removes nothing and stops nothing else.
         """
-        classified = spool_classified(responses)
-        pages = spool(reached_pages(classified, self.platform))
-        accounts = spool(records.discovered_accounts(pages, self.platform.accounts))
-
-        def discovered(rows: DataFrame) -> DataFrame:
-            return join_on(rows, accounts, accounts.columns, "semi")
-
-        steps = [
-            partial(self.set_aside_failures, classified),
-            partial(self.land_listing, self.platform.accounts, pages),
-        ]
-        for entity in self.platform.per_account:
-            if entity.is_listing:
-                steps.append(partial(self.land_listing, entity, discovered(pages)))
-            else:
-                steps.append(partial(self.replay_reports, entity, discovered(classified)))
-        run_together(self.spark, *steps)
+        classified, entities = spool_classified(responses), self.platform.entities
+        pages = spool(answered_pages(classified, self.platform, entities, self.lookback_days))
+        listed = with_content(pages, classified)
+        accounts = records.discovered_accounts(listed, self.platform.accounts)
+        lists_accounts = F.col("entity") == self.platform.accounts.name
+        discovered = join_on(pages.where(~lists_accounts), accounts, accounts.columns, "semi")
+        self._land(entities, pages.where(lists_accounts).union(discovered), classified)
+
+    def land_entity(self, entity: Entity, responses: DataFrame) -> None:
+        """Like :meth:`land` for one entity, whether or not its accounts are listed."""
+        classified = spool_classified(responses.where(F.col("entity") == entity.name))
+        pages = answered_pages(classified, self.platform, (entity,), self.lookback_days)
+        self._land((entity,), pages, classified)
+
+    def _land(self, entities: tuple[Entity, ...], pages: DataFrame, classified: DataFrame) -> None:
+        winners = self._winners(materialize(in_slices(pages, entities)))
+        new_pages = with_content(winners.where("NOT is_held").drop("url", "digests"), classified)
+        changed = winners.where("NOT is_held").select(*_LINE_SLICE)
+        kept_pages = join_on(winners.where("is_held"), changed, _LINE_SLICE, "semi")
+        new_lines = spool(union_all(_lines_of(new_pages, entity) for entity in entities))
+
+        steps = [partial(self._write_lines, e, changed, new_lines, kept_pages) for e in entities]
+        run_together(self.spark, partial(self.set_aside_failures, classified), *steps)
+
+        per_page = new_lines.groupBy("response_id")
+        digests = per_page.agg(F.collect_list(line_digest()).alias("digests"))
+        landed = new_pages.join(digests, "response_id", "left").select(*winners.columns)
+        standing = landed.union(kept_pages).drop("is_held")
+        if self.pages.exists():
+            self.pages.merge(changed, _LINE_SLICE, lambda _: standing)
+        else:
+            self.pages.replace(standing)
+
+    def _winners(self, arrived: DataFrame) -> DataFrame:
+        """The pages that count in the slices that have ``arrived``, old and new."""
+        self.pages.finish_stopped_write()
+        unknown = {"url": F.lit(None).cast("string"), "digests": F.lit(None).cast("array<long>")}
+        rivals = arrived.withColumns(unknown | {"is_held": F.lit(False)})
+        if self.pages.exists():
+            stored = self.pages.read(self.pages.partitions_of(arrived))
+            held = join_on(stored, measured(arrived.select(*_LINE_SLICE)), _LINE_SLICE, "semi")
+            rivals = rivals.unionByName(held.withColumn("is_held", F.lit(True)))
+        return spool(winning_pages(rivals))
+
+    def _write_lines(
+        self, entity: Entity, changed: DataFrame, new_lines: DataFrame, kept_pages: DataFrame
+    ) -> None:
+        """Make each changed slice hold the lines of its new pages and of those that it keeps."""
+        is_own, lines = F.col("entity") == entity.name, self.lines(entity)
+        new = new_lines.where(is_own).select(*_OWNER_DAY, "value")
+        wanted = kept_pages.where(is_own).select(*_OWNER_DAY, F.explode("digests").alias("digest"))
+
+        def with_kept_lines(stored: DataFrame) -> DataFrame:
+            kept = join_on(wanted, stored.distinct().select("*", line_digest()), wanted.columns)
+            return new.unionByName(kept.drop("digest"))
+
+        if lines.exists():
+            lines.merge(changed.where(is_own), _OWNER_DAY, with_kept_lines)
+        else:
+            lines.replace(new)
+
+    def _traced(self, entity: Entity) -> DataFrame:
+        """Every line in the entity's folder, with the number, ids and URL of its page."""
+        line, page = [*_OWNER_DAY, "digest"], F.struct("page_num", *ACCOUNT, "url")
+        own = self.pages.read().where(F.col("entity") == entity.name)
+        places = own.withColumn("digest", F.explode("digests")).groupBy(*line)
+        lines = self.lines(entity).read().select("*", line_digest())
+        copies = lines.groupBy(*line).agg(F.min("value").alias("value"), F.count("*").alias("rows"))
+        traced = copies.join(places.agg(F.collect_list(page).alias("pages")), line, "left")
+        each_copy = F.sequence(F.lit(0), F.col("rows").cast("int") - 1)
+        pages = F.transform(each_copy, lambda copy: F.get("pages", copy))
+        return traced.select("day", "value", F.inline(pages))
+
+
+def _lines_of(pages: DataFrame, entity: Entity) -> DataFrame:
+    landed = records.to_records(pages.where(F.col("entity") == entity.name), entity)
+    return landed.select(*_LINE_SLICE, "response_id", as_line(ENVELOPE))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siltworks.functions.sql_text import literal_sql, name_sql
 from siltworks.sources.files import Location
@@ -16,11 +17,28 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def register_text_table(spark: SparkSession, name: str, root: str, column: str) -> DataFrame:
-    """Define ``name`` anew as every line of every file below ``root``, and return it.
+    """Define ``name`` anew as every line of every file below ``root``, and return it."""
+    definition = f"({name_sql(column)} STRING) USING text OPTIONS (recursiveFileLookup 'true')"
+    _define_external_table(spark, name, definition, root)
+    return spark.table(name)
+
+
+def register_parquet_table(
+    spark: SparkSession, name: str, root: str, columns: StructType, partition: str | None = None
+) -> DataFrame:
+    """Define ``name`` anew as the Parquet table at ``root``, and return it."""
+    listed = columns.toNullable().toDDL()
+    if partition is None:
+        _define_external_table(spark, name, f"({listed}) USING parquet", root)
+    else:
+        partitioning = f"PARTITIONED BY ({name_sql(partition)} STRING)"
+        _define_external_table(spark, name, f"({listed}) USING parquet {partitioning}", root)
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
 
-    The table is external, so dropping it deletes no file. A managed table of that name would
-    lose its data, and is refused.
-    """
+def _define_external_table(spark: SparkSession, name: str, definition: str, root: str) -> None:
+    """Dropping an external table deletes no file. A managed one would lose data, and is refused."""
     # The catalog would look for a relative path in its warehouse, and read a missing one as empty.
     location = Location(spark, root)
     if not location.exists():
@@ -28,12 +46,8 @@ def register_text_table(spark: SparkSession, name: str, root: str, column: str)
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({name_sql(column)} STRING) USING text "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION {literal_sql(location.absolute())}",
-        {"name": name},
-    )
-    return spark.table(name)
+    place = literal_sql(location.absolute())
+    spark.sql(f"CREATE TABLE IDENTIFIER(:name) {definition} LOCATION {place}", {"name": name})
 
 
 def source_file() -> Column:

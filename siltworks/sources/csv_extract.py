@@ -1,22 +1,28 @@
-"""Headed CSV files, read with every field as text so that ``0450`` and ``NA`` survive."""
+"""Headed CSV files, read with every field as text so that ``0450`` and ``NA`` survive.
+
+Spark's own reader gives a file with quoted line breaks to a single task, and alters those breaks
+if records end in CR LF. Here every file is scanned as lines in parallel splits, and the lines of
+one record are joined again.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from siltworks.operators.joins import join_on
+from siltworks.functions.text import none_if_empty
 from siltworks.scratch import spool
 from siltworks.sources.catalog import source_file
 
-LARGE_FILE_BYTES = 256 * 1024 * 1024
+MAX_RECORD_BYTES = 64 * 1024 * 1024
 
-_RAW = "_raw_record"
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": _RAW}
-_WHOLE_FILES = _DIALECT | {"header": "true", "multiLine": "true", "recursiveFileLookup": "true"}
+# A quote opens a quoted field only at the start of a field. Anywhere else it is ordinary text.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z'
+_SPLIT = ("csv_path", "split")
 
 
 @dataclass(frozen=True)
@@ -28,92 +34,114 @@ class Extract:
 
 
 def read_extract(
-    spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> Extract:
     """Read the CSV files at ``path``, which must all have the same header.
 
-    Double quotes protect commas, line breaks and doubled quotes. Empty fields are null, empty
-    records are skipped and short ones are padded with nulls. Records with more fields than the
-    header are returned apart, as ``csv_path`` and ``record_text``.
+    Records end in LF or CR LF. Double quotes protect commas, line breaks and doubled quotes. Empty
+    fields are null, empty records are skipped and short ones are padded with nulls. Records with
+    more fields than the header are returned apart, as ``csv_path`` and ``record_text``.
 
-    Spark's reader gives each file with quoted line breaks to a single task, and alters those
-    breaks if records end in CR LF. Files larger than ``large_file_bytes``, and extracts with such
-    line ends, are therefore read in splits instead.
+    A quote that is never closed would swallow the records after it. That fails the job, as does a
+    record that spans splits and outgrows ``max_record_bytes``.
     """
-    header = spark.read.options(**_WHOLE_FILES).csv(path).columns
-    schema = StructType([StructField(name, StringType()) for name in (*header, _RAW)])
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    if any(first.value.endswith("\r") for first in lines.take(1)):
-        large_file_bytes = 0
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-
-    small_files = spark.read.schema(schema).options(**_WHOLE_FILES, enforceSchema=False).csv(path)
-    parsed = small_files.where(~is_large).select(
-        source_file().alias("_file"), F.struct("*").alias("_fields")
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        source_file().alias("csv_path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
     )
-    large_files = lines.where(is_large)
-    if not large_files.isEmpty():
-        parsed = parsed.union(_parse_in_splits(large_files, schema))
-
-    # The generator keeps all columns in the scan; a pruned scan would not notice extra fields.
-    rows = parsed.select("_file", F.inline(F.array("_fields")))
-    commas = F.length(F.regexp_replace(_RAW, '"[^"]*"|[^,]', ""))
-    is_overlong = F.coalesce(commas >= len(header), F.lit(False))
+    records = _joined_records(_with_quote_states(lines), max_record_bytes)
+    text = F.regexp_replace("text", r"\r\z", "")
+    parsed = spool(records.withColumns({"text": text, "fields": _fields(text)}).where("text <> ''"))
+
+    headers = parsed.where("is_header").select("fields").distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"the CSV files at {path} must have one header, not {headers}")
+    names = [name or f"_c{place}" for place, name in enumerate(headers[0].fields)]
+    rows, is_overlong = parsed.where("NOT is_header"), F.size("fields") > len(names)
+    columns = [F.get("fields", place).alias(name) for place, name in enumerate(names)]
     return Extract(
-        records=rows.where(~is_overlong).drop("_file", _RAW),
-        overlong=rows.where(is_overlong).selectExpr("_file AS csv_path", f"{_RAW} AS record_text"),
+        records=rows.where(~is_overlong).select(*columns),
+        overlong=rows.where(is_overlong).selectExpr("csv_path", "text AS record_text"),
     )
 
 
-def _parse_in_splits(files: DataFrame, schema: StructType) -> DataFrame:
-    """``_file`` and ``_fields`` of each record, from files that were scanned line by line."""
-    records = _join_quoted_lines(files).withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-    fields = F.from_csv("text", F.lit(schema.toDDL()), _DIALECT)
-    header = F.struct(*(F.lit(None if name == _RAW else name) for name in schema.names))
-    complaint = F.concat(F.lit("unexpected CSV header in "), "_file")
-    is_data = (
-        F.when(~F.col("is_first"), True)
-        .when(fields == header.cast(schema), False)
-        .otherwise(F.raise_error(complaint))
-    )
-    return records.where(is_data & (F.col("text") != "")).select("_file", fields.alias("_fields"))
+def _fields(record: Column) -> Column:
+    def value(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, rf'(?s)"({_IN_QUOTES})"(.*)', n) for n in (1, 2))
+        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return none_if_empty(F.when(field.startswith('"'), unquoted).otherwise(field))
 
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.transform(fields, value)
 
-def _join_quoted_lines(files: DataFrame) -> DataFrame:
-    """Rejoin records that span lines, across split borders too.
 
-    In well-formed CSV the lines with an odd number of quotes alternately open and close such
-    records. Counting them per split, and adding the counts of earlier splits, places every line.
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``is_open``, ending inside quotes, and whether it ``is_header``.
+
+    A line either ends the same way however it began, or keeps the state, or flips it. So the state
+    is that after the last line of the first kind, flipped once for each flipping line since. That
+    is worked out within each split, and from one summary per split for the splits before it.
     """
-    lines = spool(
-        files.select(
-            source_file().alias("_file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line"),
-            (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
-            F.col("value").alias("text"),
+    text = F.col("text")
+    from_outside = text.rlike(_ENDS_IN_QUOTES).cast("int")
+    from_inside = F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES).cast("int")
+    judged = lines.withColumns({"from_outside": from_outside, "from_inside": from_inside})
+    in_split, has_text = Window.partitionBy(*_SPLIT).orderBy("line"), ~text.isin("", "\r")
+    flips = F.count_if(F.expr("from_outside > from_inside")).over(in_split)
+    counted = judged.withColumns({"flips": flips, "texts": F.count_if(has_text).over(in_split)})
+    # With the flips so far added to it, ``base`` gives the state by adding those of any later line.
+    base = F.expr("if(from_outside = from_inside, from_outside + flips, NULL)")
+    based = counted.withColumn("base", F.last(base, ignorenulls=True).over(in_split))
+
+    earlier = Window.partitionBy("csv_path").orderBy("split")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    flips_before = F.coalesce(F.sum("flips").over(earlier), F.lit(0))
+    base_before = F.last(F.expr("base + flips_before"), ignorenulls=True).over(earlier)
+    starts = (
+        based.groupBy(*_SPLIT)
+        .agg(*(F.max_by(name, "line").alias(name) for name in ("flips", "texts", "base")))
+        .withColumn("flips_before", flips_before)
+        .select(
+            *_SPLIT,
+            (F.coalesce(base_before, F.lit(0)) + F.col("flips_before")).alias("start"),
+            F.coalesce(F.sum("texts").over(earlier), F.lit(0)).alias("texts_before"),
         )
     )
-    in_file = Window.partitionBy("_file").orderBy("split")
-    splits = (
-        lines.groupBy("_file", "split")
-        .agg(F.sum("odd").alias("odd"), F.min("line").alias("first_line"))
-        .withColumn("odd_before", F.sum("odd").over(in_file) - F.col("odd"))
-        .drop("odd")
-    )
-    in_split = Window.partitionBy("_file", "split").orderBy("line")
-    placed = join_on(lines, splits, ["_file", "split"]).withColumns(
+    return based.join(starts, list(_SPLIT)).withColumns(
         {
-            "odd_before": F.col("odd_before") + F.sum("odd").over(in_split) - F.col("odd"),
-            "is_first": F.expr("split = 0 AND line = first_line"),
+            "starts_open": F.expr("start % 2 = 1"),
+            "is_open": F.expr("(coalesce(base, start) + flips) % 2 = 1"),
+            "is_header": has_text & F.expr("texts_before + texts = 1"),
         }
     )
-    is_whole = F.expr("odd = 0 AND odd_before % 2 = 0")
-    parts = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-    rejoined = (
-        placed.where(~is_whole)
-        .groupBy("_file", F.expr("odd_before DIV 2").alias("record"))
-        .agg(F.max("is_first").alias("is_first"), F.concat_ws("\n", parts["text"]).alias("text"))
-        .drop("record")
-    )
-    return placed.where(is_whole).select(*rejoined.columns).union(rejoined)
+
+
+def _joined_records(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Join the lines of each record within a split, and then the parts that span splits."""
+
+    def joined(order: str) -> list[Column]:
+        parts = F.sort_array(F.collect_list(F.struct(order, "text")))
+        return [
+            F.array_join(parts["text"], "\n").alias("text"),
+            F.bool_or("is_header").alias("is_header"),
+            F.bool_and("is_open").alias("is_open"),
+        ]
+
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
+    begins = ~F.coalesce(F.lag("is_open").over(in_split), "starts_open")
+    numbered = lines.withColumn("record", F.count_if(begins).over(in_split))
+    parts = spool(numbered.groupBy(*_SPLIT, "record").agg(*joined("line")))
+
+    is_whole = F.expr("record > 0 AND NOT is_open")
+    in_file = Window.partitionBy("csv_path").orderBy("split", "record")
+    cut = parts.where(~is_whole).withColumn("record", F.count_if(F.col("record") > 0).over(in_file))
+    of_record = Window.partitionBy("csv_path", "record")
+    fits = F.sum(F.octet_length("text")).over(of_record) <= max_record_bytes
+    checked = cut.withColumn("is_sound", fits & ~F.bool_and("is_open").over(of_record))
+    unclosed = F.raise_error(F.concat(F.lit("a quoted CSV field is not closed in "), "csv_path"))
+    sound = checked.where(F.when(F.col("is_sound"), True).otherwise(unclosed))
+    rejoined = sound.groupBy("csv_path", "record").agg(*joined("split"))
+    columns = ("csv_path", "is_header", "text")
+    return parts.where(is_whole).select(*columns).union(rejoined.select(*columns))

@@ -39,13 +39,6 @@ class Location:
         printed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
         return sorted(f",{printed}".split(f",{paths[0].getParent()}/")[1:])
 
-    def is_smaller_than(self, limit: int) -> bool:
-        """Whether the files here total under ``limit`` bytes. Stops listing at the limit."""
-        entries, total = self._fs.listFiles(self._path, True), 0
-        while total < limit and entries.hasNext():
-            total += entries.next().getLen()
-        return total < limit
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

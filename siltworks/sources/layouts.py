@@ -5,20 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from siltworks.functions.dates import iso_date
 
-OTHER_DAYS = "other"
-WHOLE_TABLE = "all"
+OTHER = "other"
+OF_BUCKETS = "-of-"
 
 
 @dataclass(frozen=True)
 class Layout:
     """Which partition folder holds a row, and how rows are sorted inside files.
 
-    ``partition_of`` takes the table's bucket count and gives the folder's value. That value is
+    ``partition_of`` takes the table's bucket count and gives the folder's value as text. It is
     derived and the data columns stay in the files, so no text is bent to fit a folder name.
     """
 
@@ -27,10 +27,6 @@ class Layout:
     order: Sequence[str] = ()
 
 
-# Rows are written as they come, with no shuffle.
-UNPARTITIONED = Layout("part", lambda _: F.lit(WHOLE_TABLE))
-
-
 def by_day(column: str, *order: str) -> Layout:
     """One folder per calendar day in ``column``, and one for all values that are no day."""
     return Layout(f"by_{column}", lambda _: day_partition(F.col(column)), order)
@@ -42,23 +38,24 @@ def by_month(column: str, *order: str) -> Layout:
 
 
 def by_hash(column: str, *order: str) -> Layout:
-    """Rows clustered and sorted by ``column``, whose values are too many for a folder each."""
-    return Layout(
-        f"by_{column}", lambda buckets: F.pmod(F.xxhash64(column), F.lit(buckets)), (column, *order)
-    )
+    """Rows clustered and sorted by ``column``, whose values are too many for a folder each.
+
+    A folder's value names the bucket count too, as in ``3-of-8``.
+    """
+
+    def bucket(buckets: int) -> Column:
+        number = F.pmod(F.xxhash64(column), F.lit(buckets)).cast("string")
+        return F.concat(number, F.lit(f"{OF_BUCKETS}{buckets}"))
+
+    return Layout(f"by_{column}", bucket, (column, *order))
 
 
 def day_partition(day: Column) -> Column:
     """The folder value of a date, a timestamp, or text that starts with ``yyyy-MM-dd``."""
     start = F.substring(day.cast("string"), 1, len("yyyy-MM-dd"))
-    return F.when(iso_date(start).isNotNull(), start).otherwise(OTHER_DAYS)
+    return F.when(iso_date(start).isNotNull(), start).otherwise(OTHER)
 
 
 def month_partition(day: Column) -> Column:
     """:func:`day_partition` without the day of the month."""
     return F.substring_index(day_partition(day), "-", 2)
-
-
-def clustered(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Gather each folder's rows for writing. A hot folder is split and small ones share a task."""
-    return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)

@@ -32,8 +32,8 @@ def fetch_pages(requests: DataFrame, connect: Connect, connections: int | None =
     tasks, and so of calls in flight.
 
     A paged request is repeated with each ``metadata.nextPageToken`` until there is none or one
-    comes again. An ``OSError`` is recorded by its class name and stops only that request. Every
-    action on the result calls the API again, so write it once and read that copy.
+    comes again. Any exception of a call is recorded by its class name and stops only that request.
+    Every action on the result calls the API again, so write it once and read that copy.
     """
     schema = (
         StructType(list(requests.drop("is_paged").schema))
@@ -62,7 +62,7 @@ def fetch_pages(requests: DataFrame, connect: Connect, connections: int | None =
         sent = request | {"url": url, "page_token": token}
         try:
             answer = {"body": fetch(sent)}
-        except OSError as error:
+        except Exception as error:
             answer = {"body": None, "client_error": type(error).__name__}
         return sent | answer | {"fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
 

@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.dates import moment
-from siltworks.sources.files import Location
 
 _LANDED_ADS = (
     "sourcefile string, landed_at timestamp_ntz, personid string, {account} string, "
     "adid string, json_payload string"
 )
+_RESPONSES = (
+    "response_id bigint, fetched_at timestamp_ntz, user_id string, person_id string, "
+    "account_id string, entity string, run_day date, report_day date, page_token string, "
+    "url string, body string"
+)
 
 SCHEMAS = {
     "claim_csv": "csv_path string, record_no bigint, record_text string",
@@ -22,19 +26,13 @@ SCHEMAS = {
     "ad_objects": _LANDED_ADS.format(account="accountid"),
     "ad_matches": _LANDED_ADS.format(account="mccid"),
     "ad_basic_reports": _LANDED_ADS.format(account="accountid"),
-    "api_responses": (
-        "response_id bigint, fetched_at timestamp_ntz, user_id string, person_id string, "
-        "account_id string, entity string, run_day date, report_day date, page_token string, "
-        "url string, body string"
-    ),
+    "api_responses": _RESPONSES,
+    "platform_responses": f"{_RESPONSES}, platform string",
     "ad_contents": "content_key string, kind string, fetched_at timestamp_ntz, body string",
     "ad_accounts": "account_id string, platform string, user_id string, person_id string",
     "ad_entities": "platform string, entity string, kind string, enabled boolean",
 }
 
-# Spark cuts no scan finer than this, however costly the rows are to process.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the raw table ``name`` lies: a Parquet file, or a folder of them."""
@@ -46,19 +44,6 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_raw`, for callers that go on to parse the table's JSON.
-
-    JSON compresses so well that a table of a few megabytes is seconds of parsing. One that is
-    too small to give half the cores a split is spread over them all; larger ones are not shuffled.
-    """
-    rows, cores = read_raw(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    enough_bytes = cores * _SMALLEST_SPLIT_BYTES // 2
-    if Location(spark, table_path(data_dir, name)).is_smaller_than(enough_bytes):
-        return rows.repartition(cores, "_metadata.row_index")
-    return rows
-
-
 def landed_before(cutoff: datetime) -> Column:
     """Whether a raw row had arrived before ``cutoff``."""
     return F.col("landed_at") < moment(cutoff)

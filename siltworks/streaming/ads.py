@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +11,19 @@ from siltworks.functions.amounts import sums_or_zero
 from siltworks.functions.casts import lenient_cast, misfits
 from siltworks.operators.joins import join_on
 from siltworks.operators.latest import latest
-from siltworks.operators.merge import replace_slices, split_mergeable
+from siltworks.operators.merge import split_mergeable
 from siltworks.operators.shred import pick, shred, uncast
 from siltworks.plans.ads import models
 from siltworks.plans.ads.fields import HEADLINE_METRICS, METRIC_FIELDS, REPORT_FIELDS
-from siltworks.plans.ads.warehouse import BY_FILE_MONTH, MART_BY_DATE
+from siltworks.plans.ads.warehouse import BY_FILE_MONTH, MART_BY_DATE, file_month
 from siltworks.scratch import materialize, spool
 from siltworks.session import run_together
-from siltworks.sources.layouts import by_month
-from siltworks.sources.stored import Batch, StoredTable
+from siltworks.sources.layouts import Layout, by_month
+from siltworks.sources.tables import PartitionedTable
 from siltworks.streaming.runner import StreamJob
 
 _DELIVERY = ("landed_at", "sourcefile")
+_BY_BATCH = Layout("by_batch", lambda _: F.col("batch").cast("string"))
 
 
 class MartUpsert(StreamJob):
@@ -32,10 +35,10 @@ class MartUpsert(StreamJob):
     def __init__(self, spark: SparkSession, root: str, ads: DataFrame):
         super().__init__(spark, root)
         self._attributes = spool(models.distinct_attributes(ads))
-        self.mart = StoredTable(spark, f"{root}/mart", MART_BY_DATE)
-        self.refused = StoredTable(spark, f"{root}/refused")
+        self.mart = PartitionedTable(spark, f"{root}/mart", MART_BY_DATE)
+        self.refused = PartitionedTable(spark, f"{root}/refused", _BY_BATCH)
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
+    def apply(self, rows: DataFrame, batch: int) -> None:
         view = spool(models.mart_view(models.sum_reports(rows, by=["landed_at"]), self._attributes))
         accepted, refused = split_mergeable(view, "pkey", within=_DELIVERY)
 
@@ -44,8 +47,8 @@ class MartUpsert(StreamJob):
 
         run_together(
             self.spark,
-            lambda: self.refused.append(refused, batch=batch),
-            lambda: self.mart.rewrite(accepted, newest, batch=batch),
+            lambda: self.refused.replace_partitions(refused.withColumn("batch", F.lit(batch))),
+            lambda: self.mart.merge(accepted, ["pkey"], newest),
         )
 
     def read(self) -> DataFrame:
@@ -56,7 +59,8 @@ class DailySpend(StreamJob):
     """Daily totals per account, in which a redelivered report takes back its earlier figures.
 
     What each file's newest delivery adds to each total is kept, and the totals that a batch
-    affects are summed from that anew, so nothing drifts. A delivery may span batches.
+    affects are summed from that anew, so nothing drifts. A delivery may span batches. Each total
+    lists the partitions that hold its shares, so that no others are read.
     """
 
     _GROUP = ("accountid", "date")
@@ -64,22 +68,26 @@ class DailySpend(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.shares = StoredTable(spark, f"{root}/shares", BY_FILE_MONTH)
-        self.totals = StoredTable(spark, f"{root}/totals", by_month("date", "accountid"))
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        arrived = materialize(self._shares_of(rows).withColumn("batch", F.lit(batch.number)))
-        self.shares.rewrite(arrived, lambda stored: self._fold(stored, arrived), batch=batch)
-
-        shares = self.shares.read()
-        affected = shares.where(F.col("batch") == batch.number).select(*self._GROUP).distinct()
-        summed = materialize(
-            join_on(shares, affected, self._GROUP, "semi")
-            .groupBy(*self._GROUP)
-            .agg(*sums_or_zero(*self._MEASURES))
-        )
-        remaining, groups = summed.where("records > 0"), summed.select(*self._GROUP)
-        self.totals.rewrite(summed, lambda stored: replace_slices(stored, remaining, groups))
+        self.shares = PartitionedTable(spark, f"{root}/shares", BY_FILE_MONTH)
+        self.totals = PartitionedTable(spark, f"{root}/totals", by_month("date", "accountid"))
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        arrived = materialize(self._shares_of(rows))
+        months, fold = self.shares.partitions_of(arrived), partial(self._fold, arrived)
+        self.shares.merge(arrived, ["sourcefile"], fold, partitions=months, batch=batch)
+
+        folded = self.shares.read(months).where(F.col("batch") == batch)
+        affected = spool(folded.select(*self._GROUP).distinct())
+        self.totals.finish_stopped_write()
+        if not self.totals.exists():
+            self.totals.replace(self._totals_of(affected, months))
+            return
+
+        def summed_anew(stored: DataFrame) -> DataFrame:
+            listed = stored.select(F.explode("file_months")).distinct().collect()
+            return self._totals_of(affected, [*months, *(month for (month,) in listed)])
+
+        self.totals.merge(affected, self._GROUP, summed_anew)
 
     def read(self) -> DataFrame:
         """The totals. Like the fact, they fail while a live metric does not fit its type."""
@@ -104,20 +112,24 @@ class DailySpend(StreamJob):
             *totals, F.count("json_payload").alias("records"), F.count_if(is_unfit).alias("unfit")
         )
 
-    def _fold(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _totals_of(self, groups: DataFrame, months: list[str]) -> DataFrame:
+        shares = join_on(self.shares.read(months), groups, self._GROUP, "semi")
+        file_months = F.collect_set(file_month()).alias("file_months")
+        summed = shares.groupBy(*self._GROUP).agg(*sums_or_zero(*self._MEASURES), file_months)
+        return summed.where("records > 0")
+
+    def _fold(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
         """Add arrived shares to stored ones, and zero those of overwritten deliveries.
 
         A zeroed share stays, marked with the batch, so that its total is known to be affected.
         """
         both = stored.unionByName(arrived)
-        files = both.groupBy("sourcefile").agg(
-            F.max("landed_at").alias("newest"), F.max("batch").alias("last_batch")
-        )
+        files = both.groupBy("sourcefile").agg(F.max("landed_at").alias("newest"))
         is_live = F.col("landed_at") == F.col("newest")
         measures = [F.sum(F.when(is_live, F.col(name))).alias(name) for name in self._MEASURES]
         return (
             join_on(both, files, ["sourcefile"])
-            .groupBy("sourcefile", *self._GROUP, "newest", "last_batch")
+            .groupBy("sourcefile", *self._GROUP, "newest")
             .agg(*measures)
-            .withColumnsRenamed({"newest": "landed_at", "last_batch": "batch"})
+            .withColumnRenamed("newest", "landed_at")
         )

@@ -12,8 +12,8 @@ from siltworks.plans.claims.models import VERSION
 from siltworks.plans.claims.quality import key_tallies
 from siltworks.plans.claims.warehouse import BY_PROVIDER
 from siltworks.scratch import materialize
-from siltworks.sources.layouts import by_day
-from siltworks.sources.stored import Batch, StoredTable
+from siltworks.sources.layouts import by_day, by_month
+from siltworks.sources.tables import PartitionedTable
 from siltworks.streaming.runner import StreamJob, drain
 
 _TALLIES = ("line_count", "broken_lines", "incomplete_keys")
@@ -31,9 +31,9 @@ class CurrentClaims(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.items = StoredTable(spark, f"{root}/current", BY_PROVIDER)
+        self.items = PartitionedTable(spark, f"{root}/current", BY_PROVIDER)
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
+    def apply(self, rows: DataFrame, batch: int) -> None:
         # The winning line is stored with its item, because it breaks ties with later batches.
         last_lines = models.latest_lines(models.bronze(rows))
         arrived = materialize(models.type_versions(last_lines, "json_payload"))
@@ -42,10 +42,10 @@ class CurrentClaims(StreamJob):
             both = stored.unionByName(arrived)
             return latest(both, ["item_key"], models.version_order(), **{VERSION: F.sum(VERSION)})
 
-        self.items.rewrite(arrived, fold, batch=batch)
+        self.items.merge(arrived, ["item_key"], fold, batch=batch)
 
     def read(self) -> DataFrame:
-        return self.items.read().drop("json_payload")
+        return self.items.read().drop("json_payload", "batch")
 
 
 class LoadChecks(StreamJob):
@@ -57,18 +57,17 @@ class LoadChecks(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.keys = StoredTable(spark, f"{root}/keys", by_day("converted_at"))
-        self.counts = StoredTable(spark, f"{root}/counts")
+        self.keys = PartitionedTable(spark, f"{root}/keys", by_day("converted_at"))
+        self.counts = PartitionedTable(spark, f"{root}/counts", by_month("converted_at"))
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
+    def apply(self, rows: DataFrame, batch: int) -> None:
         arrived = materialize(key_tallies(models.bronze(rows)))
-        days = self.keys.partitions_of(arrived)
+        key, days = ["converted_at", "primary_key"], self.keys.partitions_of(arrived)
 
         def fold(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(arrived)
-            return both.groupBy("converted_at", "primary_key").agg(*sums(*_TALLIES))
+            return stored.unionByName(arrived).groupBy(*key).agg(*sums(*_TALLIES))
 
-        self.keys.rewrite(arrived, fold, partitions=days, batch=batch)
+        self.keys.merge(arrived, key, fold, partitions=days, batch=batch)
         duplicates = F.count_if(F.col("line_count") > 1).alias("duplicate_keys")
         loads = self.keys.read(days).groupBy("converted_at").agg(*sums(*_TALLIES), duplicates)
         self.counts.upsert(materialize(loads), ["converted_at"])

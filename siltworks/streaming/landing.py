@@ -7,18 +7,11 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.dates import hour_start
 from siltworks.plans.landing.platforms import CREATIVE_PERFORMANCE, Entity
-from siltworks.plans.landing.responses import (
-    FAILURES,
-    SUCCESSES,
-    spool_classified,
-    succeeded,
-    with_outcome,
-)
+from siltworks.plans.landing.responses import FAILURES, SUCCESSES, succeeded, with_outcome
 from siltworks.plans.landing.zone import LandingZone
 from siltworks.scratch import materialize
-from siltworks.session import run_together
 from siltworks.sources.layouts import by_day
-from siltworks.sources.stored import Batch, StoredTable
+from siltworks.sources.tables import PartitionedTable
 from siltworks.streaming.runner import StreamJob
 
 
@@ -32,16 +25,11 @@ class ReportLanding(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("entity") == self.report.name)
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        classified = spool_classified(rows)
-        run_together(
-            self.spark,
-            lambda: self.zone.set_aside_failures(classified),
-            lambda: self.zone.land_reports(self.report, classified),
-        )
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.zone.land_entity(self.report, rows)
 
     def read(self) -> DataFrame:
-        return self.zone.report_records(self.report)
+        return self.zone.records(self.report)
 
 
 class ErrorRates(StreamJob):
@@ -52,7 +40,7 @@ class ErrorRates(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.counts = StoredTable(spark, f"{root}/counts", by_day("hour_start"))
+        self.counts = PartitionedTable(spark, f"{root}/counts", by_day("hour_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         per_outcome = [
@@ -66,7 +54,7 @@ class ErrorRates(StreamJob):
             .agg(F.count("*").alias("responses"), *per_outcome, failure_rate)
         )
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
+    def apply(self, rows: DataFrame, batch: int) -> None:
         self.counts.upsert(materialize(rows), ["hour_start", "entity"])
 
     def read(self) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from siltworks.sources.raw import SCHEMAS
-from siltworks.sources.stored import Batch
 
 FILES_PER_BATCH = 1000
 
@@ -42,7 +41,7 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
+    def apply(self, rows: DataFrame, batch: int) -> None:
         """Fold one batch in. After a stop the last batch comes again, and must count once."""
 
     @abstractmethod
@@ -52,5 +51,4 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame) -> None:
         """Fold in all input that has arrived since the last run."""
         writer = self.prepare(stream).writeStream.outputMode("update")
-        writer = writer.foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number)))
-        drain(writer, self.root)
+        drain(writer.foreachBatch(self.apply), self.root)

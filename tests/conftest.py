@@ -27,13 +27,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def generated_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+def medium_tables(generated_tables: str) -> str:
+    return f"{generated_tables}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def tables(generated_tables: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest generated tables, with hand-written awkward rows added."""
     folder = tmp_path_factory.mktemp("tables")
-    write_with_awkward_rows(f"{os.environ['TEST_DATA_DIR']}/sf0.001", str(folder))
+    write_with_awkward_rows(f"{generated_tables}/sf0.001", str(folder))
     return str(folder)

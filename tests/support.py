@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,19 +26,51 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+@contextmanager
+def before_each_write(observe: Callable[[DataFrame, str], None]) -> Iterator[None]:
+    """Show ``observe`` the rows and the path of every write and checkpoint in the block."""
+    frames = type(SparkSession.active().range(0))
+    checkpoint = frames.checkpoint
+
+    def observed(write: Callable) -> Callable:
+        def observe_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+            observe(writer._df, path)
+            write(writer, path, **options)
+
+        return observe_and_write
+
+    def observe_and_checkpoint(rows: DataFrame) -> DataFrame:
+        observe(rows, "")
+        return checkpoint(rows)
+
+    writes = {name: observed(getattr(DataFrameWriter, name)) for name in ("save", "parquet")}
+    with mock.patch.multiple(DataFrameWriter, **writes):
+        with mock.patch.object(frames, "checkpoint", observe_and_checkpoint):
+            yield
+
+
 @contextmanager
 def stopped_before_publishing(path_part: str) -> Iterator[None]:
-    """The enclosed job must die with files written, just before a matching path appears."""
+    """The enclosed job must die just before a matching path changes, with any rows staged."""
     publish = Location.publish_as
 
-    def stop_or_publish(draft: Location, target: Location) -> None:
-        if path_part in target.path:
+    def stop_at(path: str) -> None:
+        if path_part in path and ("_staged" in path) == ("_staged" in path_part):
             raise InterruptedError("stopped by the test")
+
+    def stop_or_publish(draft: Location, target: Location) -> None:
+        stop_at(target.path)
         publish(draft, target)
 
     with mock.patch.object(Location, "publish_as", stop_or_publish):
-        with pytest.raises(Exception, match="stopped by the test"):
-            yield
+        with before_each_write(lambda _, path: stop_at(f"{path}/")):
+            with pytest.raises(Exception, match="stopped by the test"):
+                yield
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The files with rows that lie anywhere below ``folder``."""
+    return {file for file in Path(folder).rglob("part-*") if file.stat().st_size}
 
 
 def physical_plan(df: DataFrame) -> str:
@@ -73,6 +106,10 @@ def _same(first: object, second: object) -> bool:
     return first == second
 
 
+def assert_same_types(actual: pa.Table, expected: pa.Table) -> None:
+    assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same column names and the same rows, repeats included, in any order."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))

@@ -1,5 +1,7 @@
 """The ad jobs on a few made-up reports whose results are worked out by hand."""
 
+import re
+
 import pytest
 
 from siltworks.operators.reconcile import compare_sums
@@ -7,7 +9,7 @@ from siltworks.operators.shred import Field
 from siltworks.plans.ads import deliveries, mart, models, quality
 from siltworks.plans.ads.warehouse import RAW_TABLES, AdsWarehouse
 from tests.rows import MARKER, ad_row, at, listing, raw, report
-from tests.support import in_order, rows_of, stopped_before_publishing
+from tests.support import data_files, in_order, physical_plan, rows_of, stopped_before_publishing
 
 REPORTS = [
     ad_row("f1", "7-1", report(impressions=10, costMicros=1_500_000)),
@@ -72,14 +74,20 @@ def test_a_second_status_doubles_facts_and_only_plain_totals_notice(spark):
 def test_a_merge_updates_inserts_and_never_deletes(spark, tmp_path):
     warehouse = AdsWarehouse(spark, str(tmp_path))
     mart.merge_view(warehouse, view(spark, LISTED_TWICE))
-    first_day = warehouse.mart.folders()[0]
+    first_day = data_files(f"{warehouse.mart.path}/by_date=2024-01-01")
     restated = [ad_row("f2", ad, report("2024-01-02", clicks=1)) for ad in ("7-1", "7-3", None)]
     mart.merge_view(warehouse, view(spark, [], restated))
 
     expected = [("7-1", 15, "ENABLED"), ("7-1", None, None), ("7-2", 7, None), ("7-3", None, None)]
     assert rows_of(warehouse.mart.read(), "adid", "impressions", "status") == in_order(expected)
     assert rows_of(warehouse.refused.read(), "refusal") == [("null_key",)]
-    assert warehouse.mart.folders()[0] == first_day
+    files = data_files(warehouse.mart.path)
+    assert first_day and first_day < files
+
+    mart.merge_view(warehouse, view(spark, [], restated))
+    assert data_files(warehouse.mart.path) == files
+    one_day = physical_plan(warehouse.mart.read().where("date = '2024-01-02'"))
+    assert re.search(r"PartitionFilters: \[[^]]*by_date#\d+ = 2024-01-02", one_day)
 
 
 def test_a_stopped_build_is_finished_by_running_it_again(spark, tmp_path):

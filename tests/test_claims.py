@@ -12,7 +12,7 @@ from siltworks.plans.claims.models import VERSION, VERSION_COLUMNS
 from siltworks.plans.claims.refresh import item_overview, refresh_claims
 from siltworks.plans.claims.warehouse import BRONZE_VIEW, ClaimsWarehouse
 from tests.rows import at, claim, line, raw
-from tests.support import assert_same_rows, in_order, rows_of, stopped_before_publishing
+from tests.support import assert_same_rows, data_files, in_order, rows_of, stopped_before_publishing
 
 FIRST, SECOND = "2024-01-01 10:00:00.120000", "2024-01-01 11:00:00"
 DESCRIPTION = "RevCode/PROCEDURE_DESCRIPTION"
@@ -110,7 +110,7 @@ def test_a_refresh_loads_the_extract_once_however_often_it_stops(spark, tmp_path
     assert rows_of(results.where("NOT passed"), "model", "test") == [("claims_dim_codes", "unique")]
 
 
-@pytest.mark.parametrize("stop_at", ["versions/_versions", "current/_versions"])
+@pytest.mark.parametrize("stop_at", ["/versions/", "/current/", "/current/_staged"])
 def test_merged_history_equals_a_rebuild(spark, tmp_path, stop_at):
     def loaded(day, payload, landed):
         return line(f"2024-01-0{day} 10:00:00", payload, landed=at(landed))
@@ -121,14 +121,15 @@ def test_merged_history_equals_a_rebuild(spark, tmp_path, stop_at):
     late += [loaded(2, claim(item=item), 9) for item in (11, 12, 13)]
     stored = ClaimsHistory(spark, str(tmp_path))
     stored.merge(raw(spark, "claim_snapshots", start))
-    oldest_day = stored.versions.folders()[0]
+    oldest_day = data_files(f"{stored.versions.path}/by_converted_at=2024-01-01")
 
     with stopped_before_publishing(stop_at):
         stored.merge(raw(spark, "claim_snapshots", late))
-    for offered in (late, start + late):
-        stored.merge(raw(spark, "claim_snapshots", offered))
+    stored.merge(raw(spark, "claim_snapshots", late))
+    files = data_files(tmp_path)
+    stored.merge(raw(spark, "claim_snapshots", start + late))
 
     everything = bronze(spark, start + late)
     assert_same_rows(stored.versions.read().select(*VERSION_COLUMNS), models.versions(everything))
     assert_same_rows(stored.current.read(), models.current(everything))
-    assert (stored.versions.folders()[0], stored.versions.version()) == (oldest_day, 2)
+    assert oldest_day and oldest_day < files == data_files(tmp_path)

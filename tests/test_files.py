@@ -9,19 +9,17 @@ from siltworks.plans.claims.models import bronze
 from siltworks.session import session_settings
 from siltworks.sources import snapshots
 from siltworks.sources.catalog import register_text_table
-from siltworks.sources.csv_extract import LARGE_FILE_BYTES, read_extract
+from siltworks.sources.csv_extract import read_extract
 from siltworks.sources.documents import read_documents
 from siltworks.sources.tsv import read_tsv, write_tsv
 from tests.support import frame, in_order, rows_of, stopped_before_publishing
 
 HEADER = ["ID", "Code/Text", "a.b"]
 NOON = datetime(2024, 1, 1, 12)
-WHOLE_OR_SPLIT = pytest.mark.parametrize("large_file_bytes", [LARGE_FILE_BYTES, 0])
 
 
-@WHOLE_OR_SPLIT
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_csv_agrees_with_the_standard_library(spark, tmp_path, large_file_bytes, line_end):
+def test_csv_agrees_with_the_standard_library(spark, tmp_path, line_end):
     draw = random.Random(4)
     pieces = ["", "", "0450", "NA", " ", ",", '"', "\\", "\n", "\r\n", "é🚀", "#", "x" * 150]
     records = [
@@ -37,18 +35,34 @@ def test_csv_agrees_with_the_standard_library(spark, tmp_path, large_file_bytes,
         if 0 < len(record) <= 3
     ]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
-        extract = read_extract(spark, str(tmp_path), large_file_bytes)
+        extract = read_extract(spark, str(tmp_path))
         assert extract.records.columns == HEADER
         assert rows_of(extract.records) == in_order(2 * padded)
         assert extract.overlong.count() == 2 * sum(len(record) > 3 for record in records)
 
 
-@WHOLE_OR_SPLIT
-def test_csv_files_must_share_their_header(spark, tmp_path, large_file_bytes):
+@pytest.mark.parametrize("split_bytes", ["5", "1m"])
+def test_one_parser_serves_every_size_and_mix_of_line_ends(spark, tmp_path, split_bytes):
+    (tmp_path / "a.csv").write_bytes(b'\nA,B\n5" pad,1\nb,2\n"c\n\nlong, ""one""\n"x,3\nd,4')
+    (tmp_path / "b.csv").write_bytes(b'A,B\r\n"x\r\ny",5\r\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        records = rows_of(read_extract(spark, str(tmp_path)).records, "B", "A")
+    assert records == list(zip("12345", ['5" pad', "b", 'c\n\nlong, "one"\nx', "d", "x\r\ny"]))
+
+
+@pytest.mark.parametrize(("ending", "limit"), [("", 1000), ('"\n', 100)])
+def test_a_runaway_quote_fails_instead_of_swallowing_records(spark, tmp_path, ending, limit):
+    (tmp_path / "a.csv").write_text('A,B\n"open,1\n' + "b,2\n" * 50 + ending)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        with pytest.raises(Exception, match="not closed"):
+            read_extract(spark, str(tmp_path), max_record_bytes=limit)
+
+
+def test_csv_files_must_share_their_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
     with pytest.raises(Exception, match="header"):
-        read_extract(spark, str(tmp_path), large_file_bytes).records.collect()
+        read_extract(spark, str(tmp_path)).records.collect()
 
 
 def test_snapshots_are_whole_unchanged_and_named_by_their_load(spark, tmp_path):

@@ -1,7 +1,7 @@
 """Operators that treat large keys differently, compared with brute force."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -13,14 +13,8 @@ from siltworks.operators.components import linked_groups
 from siltworks.operators.joins import join_on
 from siltworks.operators.ordered import SAMPLE_FRACTION, hot_keys, number_rows, running_total
 from siltworks.operators.percentiles import exact_percentiles
-from tests.support import (
-    assert_same_rows,
-    frame,
-    in_order,
-    physical_plan,
-    rows_of,
-    session_settings,
-)
+from siltworks.session import session_settings
+from tests.support import assert_same_rows, frame, in_order, physical_plan, rows_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -79,6 +73,16 @@ def test_a_hot_join_key_is_split_even_against_an_aggregate(spark):
     assert "skew=true" in physical_plan(total)
 
 
+def test_null_keys_that_match_nothing_do_not_meet_in_one_task(spark):
+    facts = spark.range(9000).select("id", F.expr("if(id % 3 = 0, id, NULL)").alias("key"))
+    labels = frame(spark, "key long, label string", [(None, "never"), (3, "three")])
+    with session_settings(spark, NO_COALESCING | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_on(facts, labels, ["key"], "left", nulls_match=False)
+        rows = rows_of(joined.select(F.spark_partition_id(), "label"))
+    assert len(rows) == 9000 and {label for _, label in rows} == {None, "three"}
+    assert max(Counter(rows).values()) < 3000
+
+
 def test_exact_percentiles_agree_with_numpy(skewed):
     fractions = {"low": 0.0, "p25": 0.25, "p50": 0.5, "p90": 0.9, "high": 1.0}
     groups = defaultdict(list)

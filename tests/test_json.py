@@ -22,6 +22,7 @@ INVALID = [
     *("", " ", "{", '{"a":1', '{"a":"x', '{"a":1}}', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{}'),
     *("{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\\q"}', '{"a":1,"z":"\t"}'),
     *('{"a":1,"b":{"a":tru}}', '{"a":1}],"x":[1', '{"a":1},{}]}', "<html>", '{"a":"\\q,"b":1}'),
+    '{"a":7},{"__end_of_text__":""}]} junk',
 ]
 
 strings = st.text('[]{}":,\\/ a1é🚀\n\tuD8') | st.sampled_from(["[1]", '{"a":1}', "5", "\\uD83D"])
@@ -133,3 +134,17 @@ def test_leaves_are_found_at_any_depth(spark):
     )
     found = rows_of(leaf_counts(documents(spark, lines), "text"))
     assert found == in_order((*leaf, count) for leaf, count in expected.items())
+
+
+def test_no_document_is_too_deep_to_be_counted(spark):
+    def nested(depth, inside):
+        return '{"a":' + "[" * depth + inside + "]" * depth + ', "b": {}}'
+
+    broken = [nested(30_000, inside) for inside in ("1,", '{"c"}', '{"c":1,}', "NaN", "1 2", "}")]
+    rows = documents(spark, [nested(1100, "1"), nested(30_000, '{"c":[],"d":"]"},null'), *broken])
+    assert rows_of(key_counts(rows, "text")) == [("a", 2), ("b", 2)]
+    deep = "a" + "[]" * 30_000
+    assert rows_of(leaf_counts(rows, "text")) == in_order(
+        [("a" + "[]" * 1100, "number", 1), ("b", "object", 2), (deep, "null", 1)]
+        + [(f"{deep}.c", "array", 1), (f"{deep}.d", "string", 1)]
+    )

@@ -8,17 +8,19 @@ import pytest
 
 from siltworks.plans.landing import content, requests, responses
 from siltworks.plans.landing.extract import ResponseLog, run_extract
-from siltworks.plans.landing.lines import PAGE_FOLDERS
 from siltworks.plans.landing.platforms import (
     API_ROOT,
     CREATIVE_PERFORMANCE,
     CREATIVES,
+    PROFESSIONAL,
     catalogued_platform,
 )
+from siltworks.plans.landing.records import ENVELOPE
 from siltworks.plans.landing.zone import LandingZone
 from siltworks.sources.paged_api import fetch_pages
+from siltworks.sources.tsv import read_tsv
 from tests.rows import MARKER, RUN_DAY, page, raw, response
-from tests.support import frame, in_order, rows_of, stopped_before_publishing
+from tests.support import data_files, frame, in_order, rows_of, stopped_before_publishing
 
 USER_HASH = "e4774cdda0793f86414e8b9140bb6db4"
 NEXT_DAY = date(2024, 4, 1)
@@ -86,21 +88,46 @@ def test_later_runs_replace_reports_and_stand_beside_earlier_listings(spark, tmp
     lines = [line for file in tmp_path.rglob("*.txt") for line in file.read_text().splitlines()]
     assert {len(line.split("\t")) for line in lines} == {6}
     assert f"{USER_HASH}\tp1\t7\t\turl\t{MARKER}" in lines
+    assert len(lines) == len(ids)
+
+    files = data_files(tmp_path)
+    zone.land(raw(spark, "api_responses", first_run + later_runs))
+    assert data_files(tmp_path) == files
+
+
+def test_a_relisting_that_breaks_off_replaces_only_the_pages_it_reached(spark, tmp_path):
+    zone = LandingZone(spark, str(tmp_path))
+
+    def landed_after(first_id, *bodies):
+        pages = [
+            response(first_id + n, "creatives", body, token=str(n) if n else None)
+            for n, body in enumerate(bodies)
+        ]
+        zone.land_entity(CREATIVES, raw(spark, "api_responses", pages))
+        keyed = rows_of(zone.records(CREATIVES), "landing_key", "entity_id")
+        return [key[-1] + entity_id for key, entity_id in keyed]
+
+    a, b, c = ({"id": name} for name in "abc")
+    whole = [page(a, then="1"), page(a, a, then="2"), page(b)]
+    assert landed_after(0, *whole) == ["0a", "1a", "1a", "2b"]
+    assert landed_after(10, page(c, then="1"), None) == ["0c", "1a", "1a", "2b"]
+    assert landed_after(20, page(b, then="1"), page()) == ["0b"]
 
 
 def test_a_very_long_listing_lands_whole_in_a_bounded_number_of_folders(spark, tmp_path):
-    length = 3 * PAGE_FOLDERS
+    length = 300
     tokens = [None, *map(str, range(1, length)), None]
     pages = [
         response(n, "creatives", page({"id": n}, then=tokens[n + 1]), token=tokens[n], url="u#1")
         for n in range(length)
     ]
     zone = LandingZone(spark, str(tmp_path))
-    classified = responses.spool_classified(raw(spark, "api_responses", pages))
-    zone.land_listing(CREATIVES, responses.reached_pages(classified))
-    landed = rows_of(zone.lines(CREATIVES).read(), "page_num", "entity_id", "url")
-    assert landed == [(n, str(n), "u#1") for n in range(length)]
-    assert len(list(tmp_path.rglob("page=*"))) == PAGE_FOLDERS + 1
+    zone.land_entity(CREATIVES, raw(spark, "api_responses", pages))
+    keyed = rows_of(zone.records(CREATIVES), "landing_key", "entity_id")
+    assert len(keyed) == length and all(key.endswith(f":{number}") for key, number in keyed)
+    folder = tmp_path / CREATIVES.folder
+    assert rows_of(read_tsv(spark, str(folder), ENVELOPE), "url") == [("u#1",)] * length
+    assert len({file.parent for file in data_files(folder)}) == 1
 
 
 def test_paging_stops_at_the_end_a_loop_or_a_failure(spark):
@@ -116,19 +143,19 @@ def test_paging_stops_at_the_end_a_loop_or_a_failure(spark):
 
     def fetch(request):
         if request["url"] not in bodies:
-            raise TimeoutError("secret detail")
+            raise ValueError("secret detail")
         return bodies[request["url"]]
 
     planned = [(url, None, url != "report") for url in bodies if "pageToken" not in url]
     sendable = frame(spark, "url string, page_token string, is_paged boolean", planned)
     expected = [(url, body, None) for url, body in bodies.items()]
-    expected.append(("drops?pageToken=a", None, "TimeoutError"))
+    expected.append(("drops?pageToken=a", None, "ValueError"))
     fetched = fetch_pages(sendable, lambda: fetch, connections=2)
     assert rows_of(fetched, "url", "body", "client_error") == in_order(expected)
 
 
 def flaky_api(calls: Path, healthy: bool):
-    """Two pages of accounts and of every listing. Unless healthy, second ad pages fail."""
+    """Two pages of accounts and of every entity. Unless healthy, second ad pages fail."""
 
     def fetch(request):
         with open(calls, "a") as file:
@@ -151,15 +178,32 @@ def test_a_restarted_extract_sends_only_what_it_owes(spark, tmp_path):
     logins = frame(spark, "user_id string, person_id string", [("u1", "p1")] * 2 + [("u2", None)])
 
     run_extract(zone, log, logins, flaky_api(tmp_path / "first", False), RUN_DAY)
-    assert len((tmp_path / "first").read_text().split()) == 2 + 2 * (2 + 3)
+    assert len((tmp_path / "first").read_text().split()) == 2 + 2 * (2 + 2 * 3)
     run_extract(zone, log, logins, flaky_api(tmp_path / "second", True), RUN_DAY)
     resent = sorted((tmp_path / "second").read_text().split())
     assert resent == [f"social/accounts/{account}/ads?pageToken=2" for account in "12"]
 
     per_folder = rows_of(zone.read().groupBy("folder").count())
-    assert per_folder == [("dims/accounts", 2), ("dims/ads", 4), ("facts/spend", 6)]
+    assert per_folder == [("dims/accounts", 2), ("dims/ads", 4), ("facts/spend", 12)]
     assert zone.quarantine.read().count() == 2
-    assert len(set(rows_of(log.read(), "response_id"))) == 14
+    assert len(set(rows_of(log.read(), "response_id"))) == 20
+
+
+def test_a_stop_costs_only_the_chunk_that_was_being_fetched(spark, tmp_path):
+    log = ResponseLog(spark, str(tmp_path / "log"), requests_per_chunk=10)
+    logins = [(f"u{number}", "p", RUN_DAY) for number in range(30)]
+    runs = frame(spark, "user_id string, person_id string, run_day date", logins)
+
+    def connect_until_something_is_stored():
+        if list(tmp_path.glob("log/part-*")):
+            raise InterruptedError("stopped by the test")
+        return lambda request: "{}"
+
+    with pytest.raises(Exception, match="stopped by the test"):
+        planned = requests.first_requests(runs, PROFESSIONAL)
+        log.fetch(planned, PROFESSIONAL, connect_until_something_is_stored, connections=2)
+    stored = log.read().count()
+    assert 0 < stored == 30 - requests.owed_requests(runs, log.read(), PROFESSIONAL, 0).count()
 
 
 def test_content_that_creatives_share_is_fetched_once(spark, tmp_path):

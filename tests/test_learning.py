@@ -14,7 +14,7 @@ from siltworks.plans.claims import learning, models
 from siltworks.plans.claims.queries import current_items
 from siltworks.scratch import materialize
 from siltworks.sources.measures import read_measures
-from siltworks.sources.stored import StoredTable
+from siltworks.sources.tables import Table
 from tests.rows import ad_row, claim, line, raw, report
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -75,7 +75,7 @@ def test_models_without_train_rows_fall_back_on_their_priors(spark, tmp_path):
 
 
 def test_segments_halve_the_spread(spark, items, tmp_path):
-    centres = StoredTable(spark, str(tmp_path))
+    centres = Table(spark, str(tmp_path))
     providers = learning.segment_providers(items, centres).toPandas()
     features = providers[list(learning.SEGMENT_FEATURES)]
     scaled = (features - features.mean()) / features.std(ddof=0)
@@ -88,7 +88,7 @@ def test_segments_halve_the_spread(spark, items, tmp_path):
 
 def test_equal_providers_share_a_segment(spark, tmp_path):
     alike = made_up_items(spark, *(claim(name, CHARGE_AMT=9, ALLOWED_AMT=3) for name in "abc"))
-    segmented = learning.segment_providers(alike, StoredTable(spark, str(tmp_path)))
+    segmented = learning.segment_providers(alike, Table(spark, str(tmp_path)))
     assert rows_of(segmented, "segment") == [(0,)] * 3
 
 
@@ -147,4 +147,4 @@ def test_forecast_follows_weekdays_and_ignores_the_future(spark):
     steady = [row.forecast_cost for row in ahead if row.accountid == "0"]
     dormant = [row.forecast_cost for row in ahead if row.accountid == "dormant"]
     assert steady == pytest.approx([100] * 5 + [50] * 2, rel=0.02)
-    assert dormant == [0] * 7
+    assert dormant == pytest.approx([10] * 5 + [5] * 2, rel=0.02)

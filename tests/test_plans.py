@@ -4,7 +4,7 @@ import re
 
 from siltworks.plans.ads import deliveries, reports
 from siltworks.plans.ads import models as ad_models
-from siltworks.plans.claims import history, models
+from siltworks.plans.claims import history, models, queries
 from siltworks.plans.landing.platforms import CAMPAIGNS
 from siltworks.plans.landing.queries import recorded_responses
 from siltworks.sources.raw import read_raw
@@ -36,6 +36,13 @@ def test_a_filter_on_a_parsed_field_adds_no_parse(spark, tables):
     assert len(operators_with(facts, "from_json")) == 1
 
 
+def test_a_report_types_only_its_own_fields_and_outside_the_parse(spark, tables):
+    report = queries.claims_provider_monthly(spark, tables)
+    assert "DIAG_CODE" not in physical_plan(report) and "units" not in physical_plan(report)
+    casts = operators_with(report, "try_cast")
+    assert casts and not any("Generate" in step for step in casts)
+
+
 def test_a_large_table_is_not_shuffled_to_drop_a_few_overwritten_deliveries(spark):
     rows = spark.range(3_000_000).selectExpr(
         "string(id % 100) AS sourcefile", "if(id = 0, 1, 0) AS landed_at", "id AS json_payload"

@@ -10,7 +10,6 @@ from siltworks.plain_sql import plain_sql
 from siltworks.plans.ads.models import dimension
 from siltworks.sources.raw import read_raw, table_path
 from siltworks.sources.snapshots import stream_snapshots, write_snapshot
-from siltworks.sources.stored import Batch
 from siltworks.streaming.ads import DailySpend, MartUpsert
 from siltworks.streaming.claims import CurrentClaims, LoadChecks, append_bronze
 from siltworks.streaming.landing import ErrorRates, ReportLanding
@@ -60,7 +59,7 @@ def test_streamed_mart_holds_each_key_from_its_newest_delivery(spark, tables, tm
     inbox = tmp_path / "inbox"
     mart = run_with_a_stop(job, tables, "ad_reports", inbox, "/mart/", whole_deliveries)
     assert_same_rows(mart, run_sql(plain_sql("mart_of_all_deliveries"), tables))
-    assert job.refused.version() == 2
+    assert job.refused.read().count() == job.refused.read().distinct().count()
     assert set(rows_of(job.refused.read(), "refusal")) == {("null_key",), ("repeated_key",)}
 
 
@@ -86,7 +85,7 @@ def test_daily_spend_takes_back_overwritten_deliveries(spark, tmp_path):
     job = DailySpend(spark, str(tmp_path))
 
     def clicks_after(number, payload, landed):
-        job.apply(raw(spark, "ad_reports", [ad_row("f", "1", payload, landed)]), Batch("s", number))
+        job.apply(raw(spark, "ad_reports", [ad_row("f", "1", payload, landed)]), number)
         return rows_of(job.read(), "clicks")
 
     with pytest.raises(Exception, match="does not fit"):
@@ -102,6 +101,6 @@ def test_an_older_answer_does_not_refill_an_emptied_day(spark, tmp_path):
     failure = response(3, "creativeperformance", None, day=day)
     for number, body in ((2, page()), (1, page({"pivotValue": "stale"}))):
         rows = [response(number, "creativeperformance", body, day=day), failure]
-        job.apply(raw(spark, "api_responses", rows), Batch("s", 2 - number))
+        job.apply(raw(spark, "api_responses", rows), 2 - number)
     assert job.read().isEmpty() and job.zone.lines(job.report).read().isEmpty()
     assert job.zone.quarantine.read().count() == 1
