@@ -71,11 +71,15 @@ def shred(
     Casts are ordinary expressions on the parsed text, so a column that nothing uses costs none.
     """
     text, shape = name_sql(column), _shape(fields)
-    values = [f"{_value_sql(field, strict)} AS {name_sql(field.name)}" for field in fields]
-    parsed = ["_doc AS _doc", "_blanked AS _blanked"]
+    # JSON fragments are finished beside the parse, and scalars in the projection after it.
+    fragments = {f.name: _fragment_sql(f) for f in fields if f.type in (JSON, JSON_ITEMS)}
+    values = [
+        name_sql(f.name) if f.name in fragments else f"{_scalar_sql(f, strict)} {name_sql(f.name)}"
+        for f in fields
+    ]
     if kind_as:
-        kind = f"if(_doc IS NOT NULL, 'object', if({is_json_sql(text)}, 'other', 'invalid'))"
-        parsed.append(f"{kind} AS {name_sql(kind_as)}")
+        other_kind = f"if({is_json_sql(text)}, 'other', 'invalid')"
+        fragments[kind_as] = f"if(_doc IS NOT NULL, 'object', {other_kind})"
         values.append(name_sql(kind_as))
     numbers = [_at("_doc", f) for f in fields if f.is_cast and f.type != SHORT_DATE]
     blanked = f"from_json({blank_strings_sql(text)}, {literal_sql(shape)})"
@@ -85,7 +89,8 @@ def shred(
         dates = [field for field in fields if field.type == SHORT_DATE]
         in_doubt += f" OR (NOT _plain AND {_has_bracket_sql(numbers)}) OR {_doubt_sql(dates, text)}"
 
-    row = f"array(struct({', '.join(parsed)}, _plain AS _plain))"
+    parsed = {name: name for name in ("_doc", "_blanked", "_plain")} | fragments
+    row = f"array(struct({', '.join(f'{sql} {name_sql(name)}' for name, sql in parsed.items())}))"
     row = let_sql("_blanked", f"CASE WHEN {in_doubt} THEN {blanked} END", row)
     row = let_sql("_plain", are_plain_sql(numbers), row)
     row = let_sql("_doc", parse_object_sql(text, shape), row)
@@ -146,12 +151,15 @@ def _may_be_string_sql(values: str, text: str) -> str:
             OR contains({text}, concat(r'\u00', left(hex(opening), 1))))"""
 
 
-def _value_sql(field: Field, strict: bool) -> str:
+def _fragment_sql(field: Field) -> str:
     value, blanked = _at("_doc", field), _at("_blanked", field)
     if field.type == JSON:
         return _compact_sql(value, blanked)
-    if field.type == JSON_ITEMS:
-        return f"transform({value}, (item, i) -> {_compact_sql('item', f'get({blanked}, i)')})"
+    return f"transform({value}, (item, i) -> {_compact_sql('item', f'get({blanked}, i)')})"
+
+
+def _scalar_sql(field: Field, strict: bool) -> str:
+    value, blanked = _at("_doc", field), _at("_blanked", field)
     # Once strings are blanked, only a real container still opens with a bracket.
     scalar = f"if(ascii({blanked}) IN (ascii('['), ascii('{{')), NULL, {value})"
     if field.type == TEXT:
