@@ -21,6 +21,7 @@ from siltworks.plans.defaults import LOOKBACK_DAYS
 from siltworks.plans.landing.extract import ResponseLog, run_extract
 from siltworks.plans.landing.platforms import catalogued_platform
 from siltworks.plans.landing.zone import LandingZone
+from siltworks.plans.publish import WAREHOUSE_INPUTS, Warehouse
 from siltworks.session import build_session
 from siltworks.sources.raw import read_raw
 from siltworks.streaming.ads import DailySpend, MartUpsert
@@ -70,6 +71,13 @@ def ads_mart(spark: SparkSession, args: Namespace) -> None:
     build_mart(AdsWarehouse(spark, args.output), raw, exact_markers=args.exact_markers)
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Build the claims and ad tables, and register them by name in a database."""
+    Warehouse(spark, args.output, args.database).build(
+        *(read_raw(spark, args.tables, name) for name in WAREHOUSE_INPUTS)
+    )
+
+
 def land(spark: SparkSession, args: Namespace) -> None:
     """Land the recorded responses of the professional platform."""
     zone = LandingZone(spark, args.output, lookback_days=args.lookback_days)
@@ -130,6 +138,7 @@ def argument_parser() -> ArgumentParser:
     command(ads_mart).add_argument(
         "--exact-markers", action="store_true", help='keep real ads whose text says "no data"'
     )
+    command(publish).add_argument("--database", required=True)
     command(land).add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
 
     options = command(extract)

@@ -47,6 +47,19 @@ def merge_view(warehouse: AdsWarehouse, view: DataFrame) -> DataFrame:
     return accepted
 
 
+def rebuild_star(
+    warehouse: AdsWarehouse, reports: DataFrame, objects: DataFrame, *, exact_markers: bool = False
+) -> list[DataFrame]:
+    """Replace and return the fact and the dimension."""
+    facts = models.fact(reports, exact_markers=exact_markers)
+    ads = models.dimension(objects, exact_markers=exact_markers)
+    return run_together(
+        warehouse.spark,
+        lambda: warehouse.fact.replace(facts).read(),
+        lambda: warehouse.dim.replace(ads).read(),
+    )
+
+
 def build_mart(
     warehouse: AdsWarehouse, raw: Mapping[str, DataFrame], *, exact_markers: bool = False
 ) -> None:
@@ -56,13 +69,7 @@ def build_mart(
     """
     stage(warehouse, raw)
     reports, objects = (warehouse.staging[name].read() for name in ("ad_reports", "ad_objects"))
-    new_facts = models.fact(reports, exact_markers=exact_markers)
-    new_ads = models.dimension(objects, exact_markers=exact_markers)
-    facts, ads = run_together(
-        warehouse.spark,
-        lambda: warehouse.fact.replace(new_facts).read(),
-        lambda: warehouse.dim.replace(new_ads).read(),
-    )
+    facts, ads = rebuild_star(warehouse, reports, objects, exact_markers=exact_markers)
     view = publish_view(models.mart_view(facts, ads), MART_VIEW)
     run_together(
         warehouse.spark,

@@ -1,7 +1,9 @@
-"""Audits of all raw JSON and of all keys, as ready-made queries on a folder of raw tables."""
+"""Audits of raw JSON, keys and stored tables, as ready-made queries on a folder of raw tables."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.operators.checks import repeated_keys
@@ -13,7 +15,11 @@ from siltworks.plans.ads.queries import raw_objects, raw_reports
 from siltworks.plans.ads.warehouse import RAW_TABLES
 from siltworks.plans.claims.quality import expectations_from_lines
 from siltworks.plans.claims.queries import bronze_lines
-from siltworks.sources.raw import read_raw
+from siltworks.plans.publish import WAREHOUSE_INPUTS, Warehouse
+from siltworks.scratch import new_folder
+from siltworks.sources.raw import landed_before, read_raw
+
+FIRST_BUILD_CUTOFF = datetime(2024, 3, 31)
 
 
 def json_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +46,14 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ads = ad_models.dimension(raw_objects(spark, data_dir))
     claims = expectations_from_lines(bronze_lines(spark, data_dir))
     return repeated_keys([*claims, *key_expectations(facts, ads)])
+
+
+def warehouse_inventory(
+    spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_BUILD_CUTOFF
+) -> DataFrame:
+    """Build the warehouse as of ``cutoff``, rebuild it from all rows, and count what it holds."""
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), "siltworks_scratch")
+    raw = [read_raw(spark, data_dir, name) for name in WAREHOUSE_INPUTS]
+    warehouse.build(*(rows.where(landed_before(cutoff)) for rows in raw))
+    warehouse.build(*raw)
+    return warehouse.inventory()

@@ -61,6 +61,14 @@ def refresh_claims(
         snapshots = snapshots.unionByName(archive.select(*snapshots.columns))
     lines = publish_view(models.bronze(snapshots), BRONZE_VIEW)
 
+    results = run_checks(expectations(lines, *rebuild_tables(warehouse, lines, fields)))
+    log_failures(warehouse.checks.replace(results).read())
+
+
+def rebuild_tables(
+    warehouse: ClaimsWarehouse, lines: DataFrame, fields: Sequence[Field] = CLAIM_FIELDS
+) -> list[DataFrame]:
+    """Replace and return the versions, the current items, the fact and both dimensions."""
     versions = warehouse.versions.replace(models.versions(lines, fields)).read()
     current = warehouse.current.replace(models.current_of(versions)).read()
     star = run_together(
@@ -69,8 +77,7 @@ def refresh_claims(
         lambda: warehouse.dim_codes.replace(models.dim_codes(current)).read(),
         lambda: warehouse.dim_providers.replace(models.dim_providers(current)).read(),
     )
-    results = run_checks(expectations(lines, versions, current, *star))
-    log_failures(warehouse.checks.replace(results).read())
+    return [versions, current, *star]
 
 
 def item_overview(warehouse: ClaimsWarehouse) -> DataFrame:
