@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.text import WORD, indexes, let, whole_text, word_count, words
+from siltworks.llm.text import WORD, let, whole_text, word_count, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SAMPLE_DOCUMENTS = 2000
 
+_POSITION_MASK = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -44,29 +46,42 @@ def duplicate_lines(lines: Column) -> Column:
 def repeated_words(text_words: Column) -> Column:
     """How many words stand in a run of three words that occurs twice or more.
 
-    Each run is written out with its position behind it. Sorting then makes equal runs neighbours.
+    Sorting the runs' hashes, each with its position in the low bits, finds the few that may
+    repeat. Only those are written out, with their position behind them, and compared as text.
     """
-    leading = F.slice(text_words, 1, F.greatest(F.size(text_words) - 2, F.lit(0)))
-    entries = F.transform(
-        leading, lambda word, at: F.concat_ws(" ", word, text_words[at + 1], text_words[at + 2], at)
-    )
+
+    def run_at(at: Column) -> list[Column]:
+        return [text_words[at], text_words[at + 1], text_words[at + 2]]
+
+    def written_out(hashed: Column) -> Column:
+        at = hashed.bitwiseAND(_POSITION_MASK)
+        return F.concat_ws(" ", *run_at(at), at)
 
     def covered(entry: Column) -> Column:
         start = F.substring_index(entry, " ", -1).cast("int")
         return F.sequence(start, start + 2)
 
-    def count(ordered: Column) -> Column:
-        def repeats_previous(at: Column) -> Column:
-            run = F.concat(F.substring_index(ordered[at], " ", 3), F.lit(" "))
-            return F.startswith(F.get(ordered, at - 1), run)
+    leading = F.slice(text_words, 1, F.greatest(F.size(text_words) - 2, F.lit(0)))
+    hashes = F.transform(
+        leading, lambda _, at: F.xxhash64(*run_at(at)).bitwiseAND(~_POSITION_MASK) + at
+    )
+    suspects = _with_twins(hashes, lambda hashed: hashed.bitwiseAND(~_POSITION_MASK))
+    entries = F.transform(suspects, written_out)
+    repeated = _with_twins(entries, lambda entry: F.substring_index(entry, " ", 3))
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, covered)))).cast("long")
 
-        positions = F.transform(
-            F.filter(indexes(ordered), repeats_previous),
-            lambda at: F.concat(covered(ordered[at - 1]), covered(ordered[at])),
-        )
-        return F.size(F.array_distinct(F.flatten(positions))).cast("long")
 
-    return let(F.sort_array(entries), count)
+def _with_twins(entries: Column, start_of: Callable[[Column], Column]) -> Column:
+    """The entries that start like another one. Sorting makes those neighbours."""
+
+    def twins(ordered: Column) -> Column:
+        def with_previous(entry: Column, at: Column) -> Column:
+            previous = F.get(ordered, at - 1)
+            return F.when(start_of(entry) == start_of(previous), F.array(previous, entry))
+
+        return F.array_distinct(F.flatten(F.array_compact(F.transform(ordered, with_previous))))
+
+    return let(F.sort_array(entries), twins)
 
 
 def lines_with_words(text: Column) -> Column:

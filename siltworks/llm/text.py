@@ -18,7 +18,10 @@ def whole_text(column: Column | str = "text") -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD``. Splitting at one plain character finds them faster than it does."""
+    for space in WHITE_SPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def word_count(text: Column) -> Column:
