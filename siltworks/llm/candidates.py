@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.ragged import Ragged, run_bounds
+from siltworks.llm.ragged import Ragged, bounds_of, run_bounds
 from siltworks.llm.tasks import Batches, Columns, map_groups, map_partitions
 from siltworks.operators.joins import join_on
 from siltworks.scratch import Workspace
@@ -20,12 +20,23 @@ KEYS_PER_SHARD = 500_000
 # An entry is a row of two 64-bit numbers.
 _KEY, _MEMBER = 0, 1
 
+KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, Ragged]]
 
-def candidate_buckets(keyed: DataFrame, total_keys: int, steps: Workspace) -> DataFrame:
+
+def listed_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, Ragged]:
+    """The members and keys of sorted rows that have them as ``member`` and ``keys``."""
+    distinct = batch.take(run_bounds(batch["member"].to_numpy())[:-1])
+    keys, lengths = distinct["keys"].flatten(), distinct["keys"].value_lengths()
+    return distinct["member"].to_numpy(), Ragged(keys.to_numpy(), bounds_of(lengths.to_numpy()))
+
+
+def candidate_buckets(
+    rows: DataFrame, total_keys: int, steps: Workspace, keys_of: KeysOf = listed_keys
+) -> DataFrame:
     """``(member, buckets)``, such that members with a key in common have a bucket in common.
 
-    ``keyed`` has a hashed ``member``, which may repeat, and its array of hashed ``keys``; there
-    are at most about ``total_keys`` in all. Members that share no key get no row.
+    ``keys_of`` gives the distinct hashed members in a batch of ``rows``, and the hashed keys of
+    each; there are at most about ``total_keys`` in all. Members that share no key get no row.
 
     A bucket is named after the smallest member that has the key, and takes in all keys of which
     that holds. Near copies share most of their keys, so they meet once and not once per key.
@@ -33,12 +44,12 @@ def candidate_buckets(keyed: DataFrame, total_keys: int, steps: Workspace) -> Da
     Keys cross the shuffle packed in parcels of 16 bytes per entry. A hot key is reduced to one
     entry per batch first, as members that have met in a batch need not meet again.
     """
-    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(total_keys // KEYS_PER_SHARD, 4 * partitions)
     # Sorting gives a task that is run again the same batches, and so the same parcels.
-    ordered = keyed.select("member", "keys").sortWithinPartitions("member")
+    ordered = rows.sortWithinPartitions(*rows.columns)
     parcels = map_partitions(
-        ordered, partial(_pack, shards), "shard long, have_met boolean, entries binary"
+        ordered, partial(_pack, keys_of, shards), "shard long, have_met boolean, entries binary"
     )
     shared = steps.spool(map_groups(parcels, ["shard"], _shared_entries, "key long, member long"))
     names = shared.groupBy("key").agg(F.min("member").alias("bucket"))
@@ -56,12 +67,9 @@ def _meet(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, np.column_stack([entries[bounds[:-1], _KEY], lowest])
 
 
-def _pack(shards: int, batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        distinct = batch.take(run_bounds(batch["member"].to_numpy())[:-1])
-        keys = distinct["keys"]
-        members = np.repeat(distinct["member"].to_numpy(), keys.value_lengths().to_numpy())
-        shared, delegates = _meet(np.column_stack([keys.flatten().to_numpy(), members]))
+def _pack(keys_of: KeysOf, shards: int, batches: Batches) -> Iterator[Columns]:
+    for members, keys in map(keys_of, batches):
+        shared, delegates = _meet(np.column_stack([keys.values, np.repeat(members, keys.lengths)]))
         yield _parcels(shared, shared[:, _MEMBER] % shards, have_met=True)
         yield _parcels(delegates, delegates[:, _KEY] % shards, have_met=False)
 

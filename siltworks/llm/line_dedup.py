@@ -7,15 +7,20 @@ indexed by their segments, and probe the index with the substrings at those few
 
 from __future__ import annotations
 
+from array import array
 from dataclasses import dataclass
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 from siltworks.llm.candidates import candidate_buckets
 from siltworks.llm.edit_distance import within_edits
+from siltworks.llm.ragged import Ragged
 from siltworks.llm.tasks import Columns, map_groups
 from siltworks.llm.text import WHITE_SPACE, WORD, indexes, let, whole_text
 from siltworks.llm.tiles import TILE, compare_in_buckets
@@ -32,6 +37,8 @@ _HISTOGRAM_BINS = 64
 _DOCUMENT = ["doc_order", "text_key"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _LAST_ID = 2**63 - 1
+# With this seed, the hash of a line's bytes is what Spark's xxhash64 gives for the line.
+_SPARK_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -53,30 +60,37 @@ class LineMatch:
     def allowed_edits(self, chars: int) -> int:
         return max(0, min(self.max_edits, chars // SEGMENT_CHARS - 1))
 
-    def keys(self, line: Column, chars: Column) -> Column:
-        """The line's probes of its own length class, and of the one below if that is in reach.
+    def probes(self, chars: int) -> list[tuple[int, slice]]:
+        """Where a line probes which index: those of its length class, and of one below in reach.
 
-        Its index entries are among them: they are the unshifted probes of its own class.
+        There is an index per class and segment. The line's own segments are among these places:
+        they are the unshifted probes of its own class.
         """
-        own = F.floor(chars / SEGMENT_CHARS).cast("int")
-        reaches_below = chars % SEGMENT_CHARS < self.max_edits
-        below = F.when(reaches_below, self._probes(line, chars, own - 1)).otherwise(_no_keys())
-        return F.concat(self._probes(line, chars, own), below)
-
-    def _probes(self, line: Column, chars: Column, length_class: Column) -> Column:
-        probes = _no_keys()
-        for edits in range(1, self.max_edits + 1):
-            width = F.floor(length_class * SEGMENT_CHARS / (edits + 1)).cast("int")
-            keys = []
-            for before in range(edits + 1):
+        found = []
+        for length_class in {chars // SEGMENT_CHARS, (chars - self.max_edits) // SEGMENT_CHARS}:
+            edits = self.allowed_edits(length_class * SEGMENT_CHARS)
+            width = length_class * SEGMENT_CHARS // (edits + 1)
+            for before in range(edits + 1) if edits else ():
                 # Some whole segment has no more edits on either side than segments on that side.
-                after = edits - before
-                start = before * width if before <= after else chars - (after + 1) * width
-                for shift in range(-min(before, after), min(before, after) + 1):
-                    segment = F.substring(line, start + shift + 1, width)
-                    keys.append(F.xxhash64(length_class, F.lit(before), segment))
-            probes = F.when(length_class > edits, F.array(*keys)).otherwise(probes)
-        return probes
+                after, index = edits - before, length_class * (self.max_edits + 1) + before
+                place = before * width if before <= after else chars - (after + 1) * width
+                starts = range(place - min(before, after), place + min(before, after) + 1)
+                found += [(index, slice(start, start + width)) for start in starts]
+        return found
+
+    def keys(self, docs: pa.RecordBatch) -> tuple[np.ndarray, Ragged]:
+        """The hashes of the distinct lines in ``docs``, and those of each line's probes."""
+        probes, keys, ends = lru_cache(4096)(self.probes), array("Q"), {}
+        for text in docs["text"]:
+            for line in text.as_py().split("\n"):
+                line = line.strip(WHITE_SPACE)
+                member = xxh64_intdigest(line.encode(), _SPARK_SEED)
+                if len(line) >= self.min_chars and member not in ends:
+                    for index, segment in probes(len(line)):
+                        keys.append(xxh3_64_intdigest(line[segment].encode(), index))
+                    ends[member] = len(keys)
+        members = np.fromiter(ends, np.uint64).view(np.int64)
+        return members, Ragged(np.frombuffer(keys, np.int64), np.array([0, *ends.values()]))
 
     def repeats(self, tile: pa.Table) -> Columns | None:
         """The places of the lines that match an earlier line of the tile."""
@@ -97,10 +111,6 @@ class LineMatch:
         return within_edits(first, second, self.allowed_edits(min(len(first), len(second))))
 
 
-def _no_keys() -> Column:
-    return F.array().cast("array<long>")
-
-
 def _histogram(line: str) -> np.ndarray:
     code_points = np.frombuffer(line.encode("utf-32-le"), "<u4")
     return np.bincount(code_points % _HISTOGRAM_BINS, minlength=_HISTOGRAM_BINS)
@@ -128,8 +138,10 @@ def drop_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Data
     return _cleaned(docs, match).where(~emptied).select(rewritten.alias("row")).select("row.*")
 
 
-def _trimmed(line: Column | str) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE))
+def _trimmed(line: Column) -> Column:
+    """Trimming reads the whole line, so it is left out where the ends show no need."""
+    is_padded = reduce(or_, (line.startswith(end) | line.endswith(end) for end in WHITE_SPACE))
+    return F.when(is_padded, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
 
 
 def _cleaned(docs: DataFrame, match: LineMatch) -> DataFrame:
@@ -164,15 +176,15 @@ def _cleaned(docs: DataFrame, match: LineMatch) -> DataFrame:
 def _original_lines(rows: DataFrame, match: LineMatch) -> DataFrame:
     """Per document, the numbers of its compared lines that match no earlier line."""
     numbered = F.posexplode(F.split(whole_text("row.text"), "\n")).alias("line_no", "line")
-    trimmed = rows.select(*_DOCUMENT, numbered).withColumn("line", _trimmed("line"))
+    trimmed = rows.select(*_DOCUMENT, numbered).withColumn("line", _trimmed(F.col("line")))
     lines = trimmed.withColumns({"member": F.xxhash64("line"), "chars": F.length("line")})
     lines = lines.where(F.col("chars") >= match.min_chars)
     text_bytes = rows.select(F.sum(F.octet_length("row.text"))).first()[0] or 0
 
     with workspace(rows.sparkSession) as steps:
-        keyed = lines.withColumn("keys", match.keys(F.col("line"), F.col("chars")))
+        texts = rows.select("text_key", whole_text("row.text").alias("text"))
         most_keys = text_bytes * match.max_edits // SEGMENT_CHARS
-        buckets = steps.spool(candidate_buckets(keyed, most_keys, steps))
+        buckets = steps.spool(candidate_buckets(texts, most_keys, steps, match.keys))
 
         # Exact repeats end here. Only lines that share a segment with another keep their text.
         candidate = F.when(F.col("buckets").isNotNull(), F.col("line")).alias("line")

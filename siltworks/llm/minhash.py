@@ -201,7 +201,8 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
             _SET,
         )
 
-        buckets = candidate_buckets(linkable, sketches.count() * minhash.bands, steps)
+        banded = linkable.select("member", "keys")
+        buckets = candidate_buckets(banded, sketches.count() * minhash.bands, steps)
         candidates = join_on(texts, sets.join(buckets, "member"), _DOCUMENT)
         similar = _verified_links(steps.spool(candidates.dropDuplicates(_DOCUMENT)), minhash, steps)
 
