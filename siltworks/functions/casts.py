@@ -7,32 +7,48 @@ away from zero.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siltworks.functions.sql_text import joined_sql, literal_sql, name_sql
+from siltworks.functions.sql_text import literal_sql, name_sql
 
 SHORT_DATE = "short_date"
 
 # Spark's casts also take "NaN", "0x1p3", "1d" and outer control characters; these do not.
 _INTEGER = r"r'\A *[+-]?[0-9]+ *\z'"
 _NUMBER = r"r'\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z'"
-_PLAIN = r"r'\A[0-9.]*+\z'"
 _MONTH_DAY_YEAR = r"r'\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z'"
+# The usual spellings, which are sure to fit each type.
+_PLAIN = {
+    "int": "[0-9]{1,9}+",
+    "bigint": "[0-9]{1,18}+",
+    "float": r"[0-9]++\.?+[0-9]*+",
+    "double": r"[0-9]++\.?+[0-9]*+",
+    "decimal(38,0)": r"[0-9]{1,18}+\.?+[0-9]{0,18}+",
+}
+
+
+def are_plain_sql(texts: str, to: str) -> str:
+    """Whether all the array ``texts`` holds is plain spellings of ``to``. One test covers them."""
+    if to not in _PLAIN:
+        return "false"
+    all_plain = rf"array_join({texts}, ',') RLIKE r'\A{_PLAIN[to]}(?:,{_PLAIN[to]})*+\z'"
+    has_comma = f"contains(array_join({texts}, ''), ',')"
+    return f"({all_plain} AND NOT {has_comma}) OR array_max({texts}) IS NULL"
+
 
+def lenient_cast_sql(text: str, to: str) -> str:
+    """``text`` as type ``to``, or null if it does not fit."""
+    return plain_cast_sql(castable_sql(text, to), to)
 
-def are_plain_sql(texts: Sequence[str]) -> str:
-    """Whether the texts hold only digits and dots, which Spark's numeric casts judge rightly."""
-    return f"{joined_sql(texts)} RLIKE {_PLAIN}"
 
+def plain_cast_sql(text: str, to: str) -> str:
+    """Spark's own cast, for text that is plain or comes from :func:`castable_sql`."""
+    return f"try_cast({text} AS {'date' if to == SHORT_DATE else to})"
 
-def lenient_cast_sql(text: str, to: str, is_plain: str = "false") -> str:
-    """``text`` as type ``to``, or null if it does not fit.
 
-    ``is_plain`` is :func:`are_plain_sql` of a whole row's numbers, to spare each its own check.
-    """
+def castable_sql(text: str, to: str) -> str:
+    """``text`` as Spark's cast to ``to`` judges it rightly; null if it has the wrong form."""
     if to in ("int", "bigint"):
         pattern, castable = _INTEGER, text
     elif to in ("float", "double"):
@@ -44,10 +60,10 @@ def lenient_cast_sql(text: str, to: str, is_plain: str = "false") -> str:
         year, month_day = f"substr({text}, -2)", f"substring_index({text}, '/', 2)"
         century = f"if({year} < '70', '20', '19')"
         castable = f"concat({century}, {year}, '-', replace({month_day}, '/', '-'))"
-        pattern, to, is_plain = _MONTH_DAY_YEAR, "date", "false"
+        pattern = _MONTH_DAY_YEAR
     else:
         raise ValueError(f"cannot cast text to {to!r}")
-    return f"CASE WHEN {is_plain} OR {text} RLIKE {pattern} THEN try_cast({castable} AS {to}) END"
+    return f"CASE WHEN {text} RLIKE {pattern} THEN {castable} END"
 
 
 def refusal_sql(text: str, to: str, label: str) -> str:

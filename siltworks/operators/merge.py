@@ -12,6 +12,19 @@ from siltworks.operators.joins import join_on
 from siltworks.scratch import measured, spool
 
 
+def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Incoming rows replace all stored rows of their key; other stored rows stay."""
+    return replace_slices(stored, incoming, incoming.select(*keys).distinct())
+
+
+def replace_slices(stored: DataFrame, incoming: DataFrame, slices: DataFrame) -> DataFrame:
+    """Drop the stored rows that match a row of ``slices``, and add ``incoming``.
+
+    A slice that is named but has no incoming rows ends up empty.
+    """
+    return join_on(stored, slices, slices.columns, "anti").unionByName(incoming)
+
+
 def changed_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming keys whose rows are not exactly the stored ones. Only digests are shuffled."""
     # A hash skips nulls, so each value is hashed with whether it is one.

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from siltworks.functions.casts import SHORT_DATE, are_plain_sql, lenient_cast_sql, refusal_sql
+from siltworks.functions.casts import are_plain_sql, castable_sql, plain_cast_sql, refusal_sql
 from siltworks.functions.json_text import END_MARK, blank_strings_sql, is_json_sql, parse_object_sql
 from siltworks.functions.sql_text import joined_sql, let_sql, literal_sql, name_sql
 
@@ -68,34 +68,33 @@ def shred(
 
     The parser returns ``"[1]"`` and ``[1]`` as the same text. Only the rare rows where that
     could matter are parsed again, with their strings blanked, to tell which values are strings.
-    Casts are ordinary expressions on the parsed text, so a column that nothing uses costs none.
+    The casts follow the parse as an ordinary projection, which Spark compiles and prunes.
     """
     text, shape = name_sql(column), _shape(fields)
-    # JSON fragments are finished beside the parse, and scalars in the projection after it.
-    fragments = {f.name: _fragment_sql(f) for f in fields if f.type in (JSON, JSON_ITEMS)}
-    values = [
-        name_sql(f.name) if f.name in fragments else f"{_scalar_sql(f, strict)} {name_sql(f.name)}"
-        for f in fields
-    ]
+    blanked = f"from_json({blank_strings_sql(text)}, {literal_sql(shape)})"
+    parsed = {field.name: _text_sql(field) for field in fields if not field.is_cast}
+    values = {field.name: name_sql(field.name) for field in fields}
+    for to in dict.fromkeys(field.type for field in fields if field.is_cast):
+        alike, texts = [field for field in fields if field.type == to], f"_texts{len(parsed)}"
+        parsed[texts] = _castable_texts_sql(alike, blanked, strict)
+        for place, field in enumerate(alike):
+            values[field.name] = plain_cast_sql(f"get({texts}, {place})", to)
     if kind_as:
         other_kind = f"if({is_json_sql(text)}, 'other', 'invalid')"
-        fragments[kind_as] = f"if(_doc IS NOT NULL, 'object', {other_kind})"
-        values.append(name_sql(kind_as))
-    numbers = [_at("_doc", f) for f in fields if f.is_cast and f.type != SHORT_DATE]
-    blanked = f"from_json({blank_strings_sql(text)}, {literal_sql(shape)})"
-    in_doubt = _doubt_sql([field for field in fields if not field.is_cast], text)
-    if strict:
-        # Only a value that fails its cast might be a container, and plain numbers are none.
-        dates = [field for field in fields if field.type == SHORT_DATE]
-        in_doubt += f" OR (NOT _plain AND {_has_bracket_sql(numbers)}) OR {_doubt_sql(dates, text)}"
+        parsed[kind_as] = f"if(_doc IS NOT NULL, 'object', {other_kind})"
+        values[kind_as] = name_sql(kind_as)
 
-    parsed = {name: name for name in ("_doc", "_blanked", "_plain")} | fragments
-    row = f"array(struct({', '.join(f'{sql} {name_sql(name)}' for name, sql in parsed.items())}))"
+    in_doubt = _doubt_sql([field for field in fields if not field.is_cast], text)
+    row = f"array(struct({', '.join(_named_sql(parsed))}))"
     row = let_sql("_blanked", f"CASE WHEN {in_doubt} THEN {blanked} END", row)
-    row = let_sql("_plain", are_plain_sql(numbers), row)
     row = let_sql("_doc", parse_object_sql(text, shape), row)
     # Filters cannot pass a generator, so none is rewritten into more copies of the parse.
-    return df.selectExpr("*", f"inline({row})").selectExpr(*map(name_sql, df.columns), *values)
+    generated = df.selectExpr("*", f"inline({row})")
+    return generated.selectExpr(*map(name_sql, df.columns), *_named_sql(values))
+
+
+def _named_sql(expressions: dict[str, str]) -> list[str]:
+    return [f"{expression} AS {name_sql(name)}" for name, expression in expressions.items()]
 
 
 def _shape(fields: Sequence[Field]) -> str:
@@ -151,21 +150,33 @@ def _may_be_string_sql(values: str, text: str) -> str:
             OR contains({text}, concat(r'\u00', left(hex(opening), 1))))"""
 
 
-def _fragment_sql(field: Field) -> str:
+def _text_sql(field: Field) -> str:
     value, blanked = _at("_doc", field), _at("_blanked", field)
     if field.type == JSON:
         return _compact_sql(value, blanked)
-    return f"transform({value}, (item, i) -> {_compact_sql('item', f'get({blanked}, i)')})"
+    if field.type == JSON_ITEMS:
+        return f"transform({value}, (item, i) -> {_compact_sql('item', f'get({blanked}, i)')})"
+    # Once strings are blanked, only a real container still opens with a bracket.
+    return f"if(ascii({blanked}) IN (ascii('['), ascii('{{')), NULL, {value})"
 
 
-def _scalar_sql(field: Field, strict: bool) -> str:
-    value, blanked = _at("_doc", field), _at("_blanked", field)
-    # Once strings are blanked, only a real container still opens with a bracket.
-    scalar = f"if(ascii({blanked}) IN (ascii('['), ascii('{{')), NULL, {value})"
-    if field.type == TEXT:
-        return scalar
-    cast = lenient_cast_sql(value, field.type, "_plain")
-    return f"coalesce({cast}, {refusal_sql(scalar, field.type, field.name)})" if strict else cast
+def _castable_texts_sql(fields: Sequence[Field], blanked: str, strict: bool) -> str:
+    """The array of texts for fields of one type. Only unusual rows have each checked alone."""
+
+    def checked(field: Field) -> str:
+        castable = castable_sql(_at("_doc", field), field.type)
+        if not strict:
+            return castable
+        refusal = refusal_sql(_text_sql(field), field.type, field.name)
+        return f"if({plain_cast_sql(castable, field.type)} IS NULL, {refusal}, {castable})"
+
+    texts = f"array({', '.join(_at('_doc', field) for field in fields)})"
+    are_plain = are_plain_sql("_texts", fields[0].type)
+    all_checked = f"array({', '.join(map(checked, fields))})"
+    if strict:
+        in_doubt = _has_bracket_sql(["_texts"])
+        all_checked = let_sql("_blanked", f"CASE WHEN {in_doubt} THEN {blanked} END", all_checked)
+    return let_sql("_texts", texts, f"if({are_plain}, _texts, {all_checked})")
 
 
 def _compact_sql(value: str, blanked: str) -> str:

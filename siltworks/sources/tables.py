@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltworks.operators.joins import join_on
-from siltworks.operators.merge import changed_keys
+from siltworks.operators.merge import changed_keys, replace_slices
 from siltworks.scratch import measured, spool
 from siltworks.sources.catalog import register_parquet_table
 from siltworks.sources.files import Location
@@ -176,9 +176,9 @@ class PartitionedTable(Table):
     def _merge(self, keys: DataFrame, partitions: Collection[str], fold: Fold) -> None:
         if partitions:
             stored = self.read(partitions)
-            kept = self._placed(join_on(stored, keys, keys.columns, "anti"))
             folded = self._placed(fold(join_on(stored, keys, keys.columns, "semi")))
-            self._stage_and_overwrite(kept.unionByName(self._clustered(folded)), partitions)
+            merged = replace_slices(self._placed(stored), self._clustered(folded), keys)
+            self._stage_and_overwrite(merged, partitions)
 
     def _stage_and_overwrite(self, placed: DataFrame, partitions: Collection[str]) -> None:
         stage, schema = self._stage(), placed.schema.toNullable().toDDL()

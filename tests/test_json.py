@@ -113,6 +113,17 @@ def test_strict_shredding_fails_on_a_scalar_but_not_on_a_container(spark):
         count_in('{"n":"[4]"}')
 
 
+@pytest.mark.parametrize(
+    ("to", "misfit"), [("int", "2147483648"), ("int", "1,2"), ("bigint", "1.0"), ("double", "")]
+)
+def test_a_misfit_does_not_hide_among_plain_numbers(spark, to, misfit):
+    rows = documents(spark, [json.dumps({"a": "7", "b": misfit})])
+    fields = [Field(name, name, to) for name in "abc"]
+    assert rows_of(shred(rows, "text", fields), "a", "b", "c") == [(7, None, None)]
+    with pytest.raises(Exception, match=f"b does not fit {to}"):
+        shred(rows, "text", fields, strict=True).collect()
+
+
 def test_bad_field_lists_are_refused(spark):
     with pytest.raises(ValueError, match="overlaps"):
         shred(documents(spark, []), "text", [Field("x", "a", JSON), Field("y", "a.b")])

@@ -39,8 +39,9 @@ def test_a_filter_on_a_parsed_field_adds_no_parse(spark, tables):
 def test_a_report_types_only_its_own_fields_and_outside_the_parse(spark, tables):
     report = queries.claims_provider_monthly(spark, tables)
     assert "DIAG_CODE" not in physical_plan(report) and "units" not in physical_plan(report)
-    casts = operators_with(report, "try_cast")
-    assert casts and not any("Generate" in step for step in casts)
+    for cast in (" as int)", " as date)", " as decimal(38,0))"):
+        steps = operators_with(report, cast)
+        assert steps and not any("Generate" in step for step in steps)
 
 
 def test_a_large_table_is_not_shuffled_to_drop_a_few_overwritten_deliveries(spark):
