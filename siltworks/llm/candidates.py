@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.llm.ragged import Ragged, bounds_of, run_bounds
-from siltworks.llm.tasks import Batches, Columns, map_groups, map_partitions
+from siltworks.llm.tasks import Batches, Columns, map_groups, map_partitions, text_slices
 from siltworks.operators.joins import join_on
 from siltworks.scratch import Workspace
 
@@ -19,6 +19,10 @@ KEYS_PER_SHARD = 500_000
 
 # An entry is a row of two 64-bit numbers.
 _KEY, _MEMBER = 0, 1
+_PARCEL = "shard long, have_met boolean, entries binary"
+# Stands in an entry for the member when a key has more than one.
+_SEVERAL = 0
+_TEXT_AT_ONCE = 1024 * 1024
 
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, Ragged]]
 
@@ -48,15 +52,52 @@ def candidate_buckets(
     shards = max(total_keys // KEYS_PER_SHARD, 4 * partitions)
     # Sorting gives a task that is run again the same batches, and so the same parcels.
     ordered = rows.sortWithinPartitions(*rows.columns)
-    parcels = map_partitions(
-        ordered, partial(_pack, keys_of, shards), "shard long, have_met boolean, entries binary"
-    )
+    parcels = map_partitions(ordered, partial(_pack, keys_of, shards), _PARCEL)
     shared = steps.spool(map_groups(parcels, ["shard"], _shared_entries, "key long, member long"))
     names = shared.groupBy("key").agg(F.min("member").alias("bucket"))
     named = join_on(shared, names, ["key"])
     return named.groupBy("member").agg(F.collect_set("bucket").alias("buckets"))
 
 
+def with_unshared_counts(
+    members: DataFrame, text: str, tokens_of: Callable[[pa.Array], Ragged]
+) -> DataFrame:
+    """Add ``unshared``: the distinct tokens of a member's ``text`` that no other in its bucket has.
+
+    Many members crowd a bucket only because they share some boilerplate. This count shows, in
+    linear time, that they differ too much from all the others to need comparing.
+    """
+    seated = members.withColumn("seat", F.xxhash64("bucket", "member"))
+    texts = seated.select("bucket", "seat", F.col(text).alias("text"))
+    shards = (texts.select(F.sum(F.octet_length("text"))).first()[0] or 0) // KEYS_PER_SHARD + 1
+
+    def pack(batches: Batches) -> Iterator[Columns]:
+        for batch in text_slices(batches, _TEXT_AT_ONCE):
+            tokens = tokens_of(batch["text"])
+            places = np.column_stack([batch["bucket"].to_numpy(), batch["seat"].to_numpy()])
+            entries = np.repeat(places, tokens.lengths, axis=0)
+            entries[:, _KEY] ^= tokens.values.view(np.int64)
+            owned = _sole_owners(entries)
+            yield _parcels(owned, owned[:, _KEY] % shards, have_met=False)
+
+    def count(parcels: pa.Table) -> Columns:
+        owners = _sole_owners(_unpack(parcels["entries"]))[:, _MEMBER]
+        seats, counts = np.unique(owners[owners != _SEVERAL], return_counts=True)
+        return {"seat": seats, "unshared": counts}
+
+    parcels = map_partitions(texts.sortWithinPartitions("bucket"), pack, _PARCEL)
+    counts = map_groups(parcels, ["shard"], count, "seat long, unshared long")
+    totals = counts.groupBy("seat").agg(F.sum("unshared").alias("unshared"))
+    return seated.join(totals, "seat", "left").fillna({"unshared": 0}).drop("seat")
+
+
+def _sole_owners(entries: np.ndarray) -> np.ndarray:
+    """One entry for every key, with its only member or else ``_SEVERAL``."""
+    shared, owned = _meet(entries)
+    owned[np.searchsorted(owned[:, _KEY], shared[:, _KEY]), _MEMBER] = _SEVERAL
+    return owned
+
+
 def _meet(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The entries whose key has several members, and one entry for every key."""
     entries = entries[np.argsort(entries[:, _KEY])]
@@ -84,11 +125,12 @@ def _parcels(entries: np.ndarray, shard: np.ndarray, *, have_met: bool) -> Colum
     }
 
 
-def _shared_entries(parcels: pa.Table) -> Columns:
-    def unpack(chosen: np.ndarray) -> np.ndarray:
-        packed = b"".join(parcels["entries"].filter(chosen).to_pylist())
-        return np.frombuffer(packed, np.int64).reshape(-1, 2)
+def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), np.int64).reshape(-1, 2)
+
 
-    have_met = parcels["have_met"].to_numpy()
-    shared = np.concatenate([unpack(have_met), _meet(unpack(~have_met))[0]])
+def _shared_entries(parcels: pa.Table) -> Columns:
+    packed, have_met = parcels["entries"], parcels["have_met"].to_numpy()
+    newly_met, _ = _meet(_unpack(packed.filter(~have_met)))
+    shared = np.concatenate([_unpack(packed.filter(have_met)), newly_met])
     return {"key": shared[:, _KEY], "member": shared[:, _MEMBER]}

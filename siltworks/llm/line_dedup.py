@@ -14,13 +14,14 @@ from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
-from siltworks.llm.candidates import candidate_buckets
+from siltworks.llm.candidates import candidate_buckets, with_unshared_counts
 from siltworks.llm.edit_distance import within_edits
-from siltworks.llm.ragged import Ragged
+from siltworks.llm.ragged import Ragged, bounds_of, ranges, scramble
 from siltworks.llm.tasks import Columns, map_groups
 from siltworks.llm.text import WHITE_SPACE, WORD, indexes, let, whole_text
 from siltworks.llm.tiles import TILE, compare_in_buckets
@@ -34,6 +35,7 @@ BLOCK_LINES = 1024
 BLOCK_CHARS = 8_000_000
 
 _HISTOGRAM_BINS = 64
+_GRAM_CHARS = 8
 _DOCUMENT = ["doc_order", "text_key"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _LAST_ID = 2**63 - 1
@@ -111,9 +113,22 @@ class LineMatch:
         return within_edits(first, second, self.allowed_edits(min(len(first), len(second))))
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def _histogram(line: str) -> np.ndarray:
-    code_points = np.frombuffer(line.encode("utf-32-le"), "<u4")
-    return np.bincount(code_points % _HISTOGRAM_BINS, minlength=_HISTOGRAM_BINS)
+    return np.bincount(_code_points(line) % _HISTOGRAM_BINS, minlength=_HISTOGRAM_BINS)
+
+
+def _grams(lines: pa.Array) -> Ragged:
+    """The hashes of each line's runs of ``_GRAM_CHARS``. An edit breaks at most that many runs."""
+    chars, code_points = pc.utf8_length(lines).to_numpy(), _code_points("".join(lines.to_pylist()))
+    counts = np.maximum(chars - _GRAM_CHARS + 1, 0)
+    starts, hashes = ranges(bounds_of(chars)[:-1], counts), np.zeros(counts.sum(), np.uint64)
+    for step in range(_GRAM_CHARS):
+        hashes = scramble(hashes + code_points[starts + step])
+    return Ragged(hashes, bounds_of(counts))
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -213,6 +228,8 @@ def _near_repeats(firsts: DataFrame, match: LineMatch, steps: Workspace) -> Data
     def with_cliques(crowded: DataFrame, repeats: DataFrame) -> DataFrame:
         """Lines that are known to go need not be compared with each other."""
         settled = repeats.distinct().withColumn("clique", F.lit(1).cast("long"))
-        return crowded.join(settled, _PLACE, "left")
+        counted = with_unshared_counts(crowded, "line", _grams)
+        may_match = counted.where(F.col("unshared") <= match.max_edits * _GRAM_CHARS)
+        return may_match.join(settled, _PLACE, "left")
 
     return compare_in_buckets(members, compare, with_cliques, steps)

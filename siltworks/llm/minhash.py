@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.sql_text import name_sql
-from siltworks.llm.candidates import candidate_buckets
+from siltworks.llm.candidates import candidate_buckets, with_unshared_counts
 from siltworks.llm.components import LINKS, spanning_links, with_components
 from siltworks.llm.ragged import Ragged, bounds_of, ranges, rows_as_lists, scramble, word_hashes
 from siltworks.llm.tasks import Columns, map_groups, map_texts
@@ -65,7 +65,7 @@ class MinHash:
         return math.ceil(math.log(self.miss_rate, band_misses)) if band_misses else 1
 
     @cached_property
-    def _exact_threshold(self) -> Fraction:
+    def exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator()
 
     def shingle_sets(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
@@ -127,7 +127,7 @@ class MinHash:
         return spanning_links(ids[first], ids[second]) if len(first) else None
 
     def _is_enough(self, shared: np.ndarray, total: np.ndarray) -> np.ndarray:
-        least = self._exact_threshold
+        least = self.exact_threshold
         return shared * least.denominator >= total * least.numerator
 
 
@@ -212,16 +212,24 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _verified_links(candidates: DataFrame, minhash: MinHash, steps: Workspace) -> DataFrame:
-    load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
+    size, unshared, least = F.col("n_shingles"), F.col("unshared"), minhash.exact_threshold
+    load = F.greatest(size / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
     members = candidates.select(
-        F.explode("buckets").alias("bucket"), "member", load.alias("load"), "doc_id", "text"
+        F.explode("buckets").alias("bucket"), "member", load.alias("load"), "doc_id", "text", size
     )
 
     def compare(tiles: DataFrame) -> DataFrame:
         return map_groups(tiles.select(*TILE, "doc_id", "text"), TILE, minhash.verify, LINKS)
 
     def with_cliques(crowded: DataFrame, links: DataFrame) -> DataFrame:
-        grouped = with_components(crowded, "doc_id", links, steps)
-        return grouped.withColumnRenamed("component_id", "clique")
+        """Linked documents are a clique, and so are those too distinct to link with each other."""
+        counted = with_unshared_counts(crowded, "text", minhash.shingle_sets)
+        overlap = (size - unshared) * least.denominator
+        may_link = counted.where(overlap >= size * least.numerator)
+        is_distinct = overlap < (size + unshared) * least.numerator
+        component = F.col("component_id")
+        clique = F.when(is_distinct & (component == F.col("doc_id")), "distinct")
+        grouped = with_components(may_link, "doc_id", links, steps)
+        return grouped.withColumn("clique", clique.otherwise(component.cast("string")))
 
     return compare_in_buckets(members, compare, with_cliques, steps)

@@ -62,7 +62,8 @@ def compare_in_buckets(
 
     Each block is first compared within itself and with the member that names its bucket. That
     finishes ordinary buckets, and shows ``with_cliques(members, findings)`` which members of a
-    crowded one are settled. The pairs that remain are then covered in full.
+    crowded one are settled. It may also leave out members that can match no other. The pairs that
+    remain are then covered in full.
     """
     sizes = members.groupBy("bucket").agg(F.ceil(F.sum("load")).alias("blocks"))
     crowded = steps.spool(sizes.where("blocks > 1"))

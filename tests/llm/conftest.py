@@ -5,9 +5,25 @@ from pathlib import Path
 
 import pytest
 
+from siltworks.llm import tiles
+
 
 @pytest.fixture(scope="session")
 def vocabularies() -> Path:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.fail("set TOKENIZER_DIR to the folder that holds the vocabulary files", False)
     return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture
+def tiled_rows(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Gets the number of rows that are copied into tiles, each time crowded buckets are covered."""
+    counts, cover = [], tiles.covering_tiles
+
+    def counted(*arguments):
+        copies = cover(*arguments)
+        counts.append(copies.count())
+        return copies
+
+    monkeypatch.setattr(tiles, "covering_tiles", counted)
+    return counts

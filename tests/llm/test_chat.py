@@ -7,7 +7,7 @@ from collections import defaultdict
 from siltworks.llm.chat import rotate_perspectives
 from siltworks.operators import ordered
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import frame, in_order, physical_plan, rows_of
+from tests.support import frame, in_order, physical_plan
 
 
 def turns(spark, rows):

@@ -18,7 +18,8 @@ FULL_PAGE = """<!DOCTYPE html><html><head><title>Title</title><style>p{}</style>
 <div class="layout-with-sidebar"><main><article class="post tag-ads">
 <header><h1>Caf&eacute; &amp; <i>bar</i></h1></header>
 <p>One
-   two<!-- no --> <a href=x>three</a>&#33;<span class="ad">Buy</span></p><div class=ad-slot>Buy</div>
+   two<!-- no --> <a href=x>three</a>&#33;<span class="ad">Buy</span></p>
+<div class=ad-slot>Buy</div>
 <form><label>Mail</label><input><button>Go</button></form><p hidden>No</p>
 <section id="social-history"><pre><span class="comment"># code</span></pre></section>
 <section class="comments"><article><p>Nice</p></article></section><footer>Tags</footer>

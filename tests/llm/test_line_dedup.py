@@ -67,6 +67,16 @@ def test_removed_lines_equal_brute_force(spark, monkeypatch, max_edits, block):
     assert rows_of(found) == brute_force(rows, max_edits)
 
 
+def test_a_shared_opening_does_not_make_its_lines_meet_in_pairs(spark, monkeypatch, tiled_rows):
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 16)
+    draw = random.Random(20)
+    lines = [f"{'the same opening ' * 3}{prose(draw, 40)[:70]}." for _ in range(600)]
+    typos = lines[0][:40] + "x" + lines[0][41:75] + "x" + lines[0][76:105] + "x" + lines[0][106:]
+    cleaned = dedup_lines(documents(spark, list(enumerate([*lines, typos]))))
+    assert rows_of(cleaned.where("text = ''"), "doc_id") == [(600,)]
+    assert tiled_rows[0] < 20
+
+
 def test_emptied_documents_go_and_repeated_rows_are_cleaned_alike(spark):
     first, second = "the first line, which is long enough", "and a second one that differs from it"
     rows = [(None, f"{first}\nown"), (2, f"{first}\n{second}"), (3, f"{second}\n"), (4, None)]

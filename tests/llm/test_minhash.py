@@ -77,6 +77,16 @@ def test_groups_equal_brute_force(spark, monkeypatch, size, block):
     assert rows_of(found) == brute_force(corpus(), size)
 
 
+def test_a_shared_passage_does_not_make_its_documents_meet_in_pairs(spark, monkeypatch, tiled_rows):
+    monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 16)
+    draw = random.Random(19)
+    passage = prose(draw, 85)
+    texts = [f"{passage} {prose(draw, own)}" for own in (15, 40) for _ in range(300)]
+    rows = list(enumerate([*texts, f"{texts[0]} more", f"{texts[-1]} more"]))
+    assert rows_of(duplicate_groups(documents(spark, rows))) == brute_force(rows, 5)
+    assert tiled_rows[0] < 6 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(random.Random(4), 100)
     rows = [(2, text, "b"), (2, text, "a"), (3, f"{text} more", None), (None, text, "c")]

@@ -29,7 +29,8 @@ def measures(text):
 
 def test_measures_equal_brute_force(spark):
     draw = random.Random(11)
-    pieces = ["a ", "b ", "a\n", "1 ", "A\t", "#é ", "🚀", "\n", "\r\n", "<b>\x0c", "\u00a0", "\x01 "]
+    pieces = ["a ", "b ", "a\n", "1 ", "A\t", "#é ", "🚀", "\n", "\r\n"]
+    pieces += ["<b>\x0c", "\u00a0", "\x01 "]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(120))) for _ in range(150)]
     half = " ".join(f"w{n % 15 if n < 30 else n}" for n in range(60))
     texts += [*ODD_TEXTS, half, f"{half} w0 w1 w2", prose(draw, 100_000), "the same\n" * 50_000]
