@@ -16,6 +16,7 @@ from siltworks.session import session_settings
 from siltworks.sources.files import Location
 
 _NOT_WORTH_MEASURING_BYTES = 10 * 1024 * 1024
+_FILES_PER_CORE = 2
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -71,6 +72,15 @@ def measured(df: DataFrame) -> DataFrame:
     return df if estimate <= _NOT_WORTH_MEASURING_BYTES else spool(df)
 
 
+def in_few_files(df: DataFrame) -> DataFrame:
+    """Prepare a result that is small beside the job's input for storing.
+
+    Shuffle partitions are sized for that input, so a file for each would be tiny, and cost more
+    to create, commit and open again than its rows do.
+    """
+    return df.coalesce(_FILES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """Stores the steps of one job whose intermediate results are about as large as its input.
