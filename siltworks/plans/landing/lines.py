@@ -15,7 +15,6 @@ from siltworks.plans.landing.platforms import Entity
 from siltworks.plans.landing.records import owner_columns
 from siltworks.sources.layouts import by_day
 from siltworks.sources.tables import PartitionedTable
-from siltworks.sources.tsv import as_line
 
 
 class LandedLines(PartitionedTable):
@@ -39,11 +38,6 @@ class LandedLines(PartitionedTable):
         return super()._writer(rows.drop("day", "owner"))
 
 
-def line_owner(entity: Entity) -> Column:
-    """How the lines of a row's login or account start."""
-    return as_line(owner_columns(entity))
-
-
 def line_digest() -> Column:
     """What tells a line from the others of its owner and day."""
     return F.xxhash64("value").alias("digest")

@@ -12,10 +12,10 @@ from siltworks.functions.dates import in_lookback
 from siltworks.functions.keys import hash_identifier
 from siltworks.operators.joins import join_on, union_all
 from siltworks.operators.latest import latest
-from siltworks.plans.landing.lines import line_owner
 from siltworks.plans.landing.platforms import Entity, Platform
-from siltworks.plans.landing.records import ACCOUNT
+from siltworks.plans.landing.records import ACCOUNT, LOGIN
 from siltworks.plans.landing.responses import NEWEST, WALK_KEY, number_pages, succeeded
+from siltworks.sources.tsv import as_line
 
 # One listing of one run day, or one report of one day.
 SLICE = ("entity", "day", "owner", *ACCOUNT)
@@ -41,11 +41,15 @@ def answered_pages(
     return union_all(pages)
 
 
-def in_slices(pages: DataFrame, entities: tuple[Entity, ...]) -> DataFrame:
-    """Answered pages under the slice in which they land, without the clear user id."""
-    owners = [F.when(F.col("entity") == entity.name, line_owner(entity)) for entity in entities]
+def in_slices(pages: DataFrame, platform: Platform) -> DataFrame:
+    """Answered pages under the slice in which they land, without the clear user id.
+
+    ``owner`` is how the lines of the login or account start.
+    """
+    lists_accounts = F.col("entity") == platform.accounts.name
+    owner = F.when(lists_accounts, as_line(LOGIN)).otherwise(as_line(ACCOUNT))
     hashed = pages.withColumn("user_hash", hash_identifier("user_id"))
-    placed = {"day": F.coalesce("report_day", "run_day"), "owner": F.coalesce(*owners)}
+    placed = {"day": F.coalesce("report_day", "run_day"), "owner": owner}
     return hashed.withColumns(placed).select(*SLICE, "page_num", *NEWEST, "is_last")
 
 

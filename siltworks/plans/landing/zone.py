@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,11 +102,11 @@ class LandingZone:
         self._land((entity,), pages, classified)
 
     def _land(self, entities: tuple[Entity, ...], pages: DataFrame, classified: DataFrame) -> None:
-        winners = self._winners(materialize(in_slices(pages, entities)))
+        winners = self._winners(materialize(in_slices(pages, self.platform)))
         new_pages = with_content(winners.where("NOT is_held").drop("url", "digests"), classified)
         changed = winners.where("NOT is_held").select(*_LINE_SLICE)
         kept_pages = join_on(winners.where("is_held"), changed, _LINE_SLICE, "semi")
-        new_lines = spool(union_all(_lines_of(new_pages, entity) for entity in entities))
+        new_lines = spool(_lines_of(new_pages, entities))
 
         steps = [partial(self._write_lines, e, changed, new_lines, kept_pages) for e in entities]
         run_together(self.spark, partial(self.set_aside_failures, classified), *steps)
@@ -160,6 +161,14 @@ class LandingZone:
         return traced.select("day", "value", F.inline(pages))
 
 
-def _lines_of(pages: DataFrame, entity: Entity) -> DataFrame:
-    landed = records.to_records(pages.where(F.col("entity") == entity.name), entity)
+def _lines_of(pages: DataFrame, entities: tuple[Entity, ...]) -> DataFrame:
+    """The lines on ``pages``. Entities whose elements are read alike share one pass."""
+    alike = defaultdict(list)
+    for entity in entities:
+        reading = entity.id_path, entity.filter_path, entity.wanted, entity.lists_accounts
+        alike[reading].append(entity)
+    landed = union_all(
+        records.to_records(pages.where(F.col("entity").isin([e.name for e in group])), group[0])
+        for group in alike.values()
+    )
     return landed.select(*_LINE_SLICE, "response_id", as_line(ENVELOPE))
