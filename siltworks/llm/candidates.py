@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from siltworks.llm.ragged import Ragged, bounds_of, run_bounds
 from siltworks.llm.tasks import Batches, Columns, map_groups, map_partitions, text_slices
 from siltworks.operators.joins import join_on
-from siltworks.scratch import Workspace
+from siltworks.scratch import Workspace, in_few_files
 
 KEYS_PER_SHARD = 500_000
 
@@ -53,7 +53,8 @@ def candidate_buckets(
     # Sorting gives a task that is run again the same batches, and so the same parcels.
     ordered = rows.sortWithinPartitions(*rows.columns)
     parcels = map_partitions(ordered, partial(_pack, keys_of, shards), _PARCEL)
-    shared = steps.spool(map_groups(parcels, ["shard"], _shared_entries, "key long, member long"))
+    entries = map_groups(parcels, ["shard"], _shared_entries, "key long, member long")
+    shared = steps.spool(in_few_files(entries))
     names = shared.groupBy("key").agg(F.min("member").alias("bucket"))
     named = join_on(shared, names, ["key"])
     return named.groupBy("member").agg(F.collect_set("bucket").alias("buckets"))

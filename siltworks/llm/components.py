@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siltworks.llm.tasks import Columns, map_groups
 from siltworks.operators.components import are_stars, large_star
 from siltworks.operators.joins import join_on
-from siltworks.scratch import Workspace
+from siltworks.scratch import Workspace, in_few_files
 
 LINKS = "high long, low long"
 LINKS_PER_GROUP = 1_000_000
@@ -31,10 +31,10 @@ def with_components(
     """
     edges = links.select("high", "low").where("high > low")
     while True:
-        edges = steps.spool(edges.distinct())
+        edges = steps.spool(in_few_files(edges.distinct()))
         groups = edges.count() // links_per_group + 1
         dealt = edges.withColumn("group", F.pmod(F.xxhash64("high"), F.lit(groups)))
-        edges = steps.spool(map_groups(dealt, ["group"], _contract, LINKS))
+        edges = steps.spool(in_few_files(map_groups(dealt, ["group"], _contract, LINKS)))
         if groups == 1 or are_stars(edges):
             break
         edges = large_star(edges)

@@ -26,7 +26,7 @@ from siltworks.llm.tasks import Columns, map_groups
 from siltworks.llm.text import WHITE_SPACE, WORD, indexes, let, whole_text
 from siltworks.llm.tiles import TILE, compare_in_buckets
 from siltworks.operators.joins import join_on
-from siltworks.scratch import Workspace, workspace
+from siltworks.scratch import Workspace, in_few_files, workspace
 
 # No segment is shorter, so unrelated lines rarely share one however large the corpus is. Lines
 # whose lengths agree when divided by this are one length class, and are split at the same places.
@@ -199,19 +199,20 @@ def _original_lines(rows: DataFrame, match: LineMatch) -> DataFrame:
     with workspace(rows.sparkSession) as steps:
         texts = rows.select("text_key", whole_text("row.text").alias("text"))
         most_keys = text_bytes * match.max_edits // SEGMENT_CHARS
-        buckets = steps.spool(candidate_buckets(texts, most_keys, steps, match.keys))
+        buckets = steps.spool(in_few_files(candidate_buckets(texts, most_keys, steps, match.keys)))
 
         # Exact repeats end here. Only lines that share a segment with another keep their text.
         candidate = F.when(F.col("buckets").isNotNull(), F.col("line")).alias("line")
         first = F.min(F.struct(*_PLACE, "buckets", candidate)).alias("first")
         marked = join_on(lines, buckets, ["member"], "left")
         distinct = marked.groupBy("member", "chars", F.crc32(F.col("line").cast("binary")))
-        firsts = steps.spool(distinct.agg(first).select("member", "chars", "first.*"))
+        firsts = steps.spool(in_few_files(distinct.agg(first).select("member", "chars", "first.*")))
 
         repeats = _near_repeats(firsts, match, steps).withColumnRenamed("line_no", "repeat_no")
         both = firsts.select(*_PLACE).unionByName(repeats, allowMissingColumns=True)
         originals = F.array_except(F.collect_list("line_no"), F.collect_set("repeat_no"))
-        return steps.result(both.groupBy(*_DOCUMENT).agg(originals.alias("originals")))
+        per_document = both.groupBy(*_DOCUMENT).agg(originals.alias("originals"))
+        return steps.result(in_few_files(per_document))
 
 
 def _near_repeats(firsts: DataFrame, match: LineMatch, steps: Workspace) -> DataFrame:

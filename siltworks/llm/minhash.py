@@ -27,7 +27,7 @@ from siltworks.llm.tasks import Columns, map_groups, map_texts
 from siltworks.llm.text import WHITE_SPACE, whole_text
 from siltworks.llm.tiles import TILE, compare_in_buckets
 from siltworks.operators.joins import join_on
-from siltworks.scratch import Workspace, workspace
+from siltworks.scratch import Workspace, in_few_files, workspace
 
 # The permutations act on this many slots. Verification uses all 64 bits of a shingle's hash.
 SLOTS = 2**20
@@ -194,7 +194,8 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
         # Equal sets are compared once, through the document with the smallest id.
         first = F.min(F.struct(*_DOCUMENT, "n_shingles")).alias("first")
-        sets = steps.spool(linkable.groupBy(*_SET).agg(first).select(*_SET, "first.*"))
+        distinct = linkable.groupBy(*_SET).agg(first).select(*_SET, "first.*")
+        sets = steps.spool(in_few_files(distinct))
         copies = join_on(
             linkable.select(*_SET, F.col("doc_id").alias("high")),
             sets.select(*_SET, F.col("doc_id").alias("low")),
@@ -203,12 +204,14 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
         banded = linkable.select("member", "keys")
         buckets = candidate_buckets(banded, sketches.count() * minhash.bands, steps)
-        candidates = join_on(texts, sets.join(buckets, "member"), _DOCUMENT)
-        similar = _verified_links(steps.spool(candidates.dropDuplicates(_DOCUMENT)), minhash, steps)
+        with_texts = join_on(texts, sets.join(buckets, "member"), _DOCUMENT)
+        candidates = steps.spool(in_few_files(with_texts.dropDuplicates(_DOCUMENT)))
+        similar = _verified_links(candidates, minhash, steps)
 
         links = copies.select("high", "low").unionByName(similar)
         grouped = with_components(sketches.select(*_DOCUMENT, "n_shingles"), "doc_id", links, steps)
-        return steps.result(grouped.withColumn("kept", F.expr("doc_id <=> component_id")))
+        judged = grouped.withColumn("kept", F.expr("doc_id <=> component_id"))
+        return steps.result(in_few_files(judged))
 
 
 def _verified_links(candidates: DataFrame, minhash: MinHash, steps: Workspace) -> DataFrame:

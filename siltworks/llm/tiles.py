@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.operators.joins import join_on
-from siltworks.scratch import Workspace
+from siltworks.scratch import Workspace, in_few_files
 
 TILE = ("bucket", "first_block", "second_block")
 
@@ -37,7 +37,7 @@ def covering_tiles(members: DataFrame, steps: Workspace) -> DataFrame:
         F.ceil(load - settled_load).alias("open_blocks"),
         F.ceil(settled_load).alias("settled_blocks"),
     )
-    planned = join_on(members, steps.spool(crowded), ["bucket"], "left")
+    planned = join_on(members, steps.spool(in_few_files(crowded)), ["bucket"], "left")
     planned = planned.fillna({"open_blocks": 1, "settled_blocks": 0})
 
     open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
@@ -66,7 +66,7 @@ def compare_in_buckets(
     remain are then covered in full.
     """
     sizes = members.groupBy("bucket").agg(F.ceil(F.sum("load")).alias("blocks"))
-    crowded = steps.spool(sizes.where("blocks > 1"))
+    crowded = steps.spool(in_few_files(sizes.where("blocks > 1")))
     blocks = F.coalesce("blocks", F.lit(1))
     names_bucket = F.col("member") == F.col("bucket")
     own = F.when(names_bucket, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
@@ -77,8 +77,9 @@ def compare_in_buckets(
     found = steps.spool(compare(_in_tile(in_blocks, "block", "block")))
     if crowded.isEmpty():
         return found
-    remaining = steps.spool(with_cliques(join_on(members, crowded, ["bucket"], "semi"), found))
-    return found.unionByName(steps.spool(compare(covering_tiles(remaining, steps))))
+    remaining = with_cliques(join_on(members, crowded, ["bucket"], "semi"), found)
+    tiles = covering_tiles(steps.spool(in_few_files(remaining)), steps)
+    return found.unionByName(steps.spool(compare(tiles)))
 
 
 def _block(blocks: Column) -> Column:
