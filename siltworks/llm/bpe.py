@@ -34,6 +34,8 @@ _WORD_END_NORMALIZERS = [
 ]
 # From here on, normal forms and letter classes may depend on a library's Unicode version.
 _BEYOND_LATIN = r"[^\x{0}-\x{2FF}]"
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_MATCHING_OPTIONS = ("single_word", "lstrip", "rstrip")
 _NO_MERGE = np.iinfo(np.int32).max
 _WORDS_AT_ONCE = 20_000
 
@@ -61,17 +63,27 @@ class PreTokenizer:
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All pre-tokens, and the bounds of each text's.
 
-        Latin text needs only the pattern. The rest goes through the library's own normalizer and
-        splitter, which are several times slower.
+        Most texts are one plain word, and so one pre-token; those are handled all at once.
         """
+        is_word = _matches(texts, _PLAIN_WORD)
+        words, pieces = texts.filter(is_word), self._split_each(texts.filter(~is_word))
+        if self._normalizer is not None:
+            words = pc.utf8_lower(pc.ascii_ltrim(words, " "))
+        counts = np.ones(len(texts), np.int64)
+        counts[~is_word] = [len(own) for own in pieces]
+        others = pa.array(list(chain.from_iterable(pieces)), words.type)
+        words_first = pa.concat_arrays([words, others])
+        places = np.argsort(np.repeat(~is_word, counts), kind="stable")
+        return words_first.take(np.argsort(places, kind="stable")), bounds_of(counts)
+
+    def _split_each(self, texts: pa.Array) -> list[list[str]]:
+        """Latin text needs only the pattern, and the rest the library's own, slower steps."""
         find, lower = self._pattern.findall, self._normalizer is not None
-        unusual = pc.match_substring_regex(texts, self._unusual).to_numpy(zero_copy_only=False)
-        pieces = [
+        unusual = _matches(texts, self._unusual).tolist()
+        return [
             self._split_by_library(text) if slow else find(text.lower() if lower else text)
-            for text, slow in zip(texts.to_numpy(zero_copy_only=False), unusual.tolist())
+            for text, slow in zip(texts.to_numpy(zero_copy_only=False), unusual)
         ]
-        counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        return pa.array(list(chain.from_iterable(pieces)), pa.large_string()), bounds_of(counts)
 
     def _split_by_library(self, text: str) -> list[str]:
         pieces = []
@@ -85,6 +97,10 @@ class PreTokenizer:
         return pieces
 
 
+def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+
+
 def _split_pattern(definition: dict) -> str:
     normalizer, splitter = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
     *splits, last = splitter.get("pretokenizers", [splitter])
@@ -108,7 +124,8 @@ class BytePairEncoder:
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         model, added = definition["model"], definition["added_tokens"]
         options = [model.get(name) for name in ("dropout", "continuing_subword_prefix")]
-        options += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip")]
+        options += [token[name] for token in added for name in _MATCHING_OPTIONS]
+        options += [regex.search(r"\s|^\w+$", token["content"]) for token in added]
         if model["type"] != "BPE" or model.get("ignore_merges") or any(options):
             raise ValueError(f"{path} is not a plain BPE vocabulary")
         self._pre_tokenizer = PreTokenizer(definition)
