@@ -2,7 +2,8 @@
 
 All distinct pre-tokens of a batch lie end to end in one array. In each step every one of them
 merges its own lowest-ranked pair, so a batch takes as many steps as its longest word, not as many
-as it has words. The ids are those of the ``tokenizers`` library.
+as it has words. A very long word is merged as overlapping windows in the same way. The ids are
+those of the ``tokenizers`` library.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _MATCHING_OPTIONS = ("single_word", "lstrip", "rstrip")
 _NO_MERGE = np.iinfo(np.int32).max
 _WORDS_AT_ONCE = 20_000
+_LONG_WORD_BYTES = 4096
+_WINDOW_STRIDE, _WINDOW_OVERLAP = 384, 128
 
 
 def _byte_alphabet() -> list[str]:
@@ -148,6 +151,11 @@ class BytePairEncoder:
         if (np.maximum(made_at[left], made_at[right]) >= ranks).any():
             raise ValueError(f"{path} uses a token in a merge before the merge that makes it")
 
+        token_bytes = [1] * self.size
+        for first, second, merged in table.tolist():
+            token_bytes[merged] = token_bytes[first] + token_bytes[second]
+        self._token_bytes = np.array(token_bytes, np.int32)
+
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         chunks, tokens = self._encode_chunks(texts)
@@ -166,7 +174,7 @@ class BytePairEncoder:
         pre_tokens = pre_tokens.dictionary_encode()
         words = pre_tokens.dictionary
         merged = [
-            self._merge(self._symbols(words[start : start + _WORDS_AT_ONCE]))
+            self._merge_any(self._symbols(words[start : start + _WORDS_AT_ONCE]))
             for start in range(0, len(words), _WORDS_AT_ONCE)
         ]
         ids = _end_to_end(merged).take(pre_tokens.indices.to_numpy())
@@ -183,6 +191,36 @@ class BytePairEncoder:
         symbols[last[special >= 0]] = self._special_ids[special[special >= 0]]
         return Ragged(symbols, bounds)
 
+    def _merge_any(self, words: Ragged) -> Ragged:
+        """:meth:`_merge`, without a pass over a long word for each distinct merge in it."""
+        is_long = words.lengths > _LONG_WORD_BYTES
+        if not is_long.any():
+            return self._merge(words)
+        merged = [] if is_long.all() else [self._merge(words.take(np.flatnonzero(~is_long)))]
+        merged += map(self._merge_in_windows, words.take(np.flatnonzero(is_long)).sequences())
+        return _end_to_end(merged).take(np.argsort(np.argsort(is_long, kind="stable")))
+
+    def _merge_in_windows(self, word: np.ndarray) -> Ragged:
+        """The surviving symbols of one word, pieced together from those of overlapping windows.
+
+        Tokens are a word's encoding exactly if every two neighbours are the encoding of their own
+        bytes. So where two windows have the same token at the same place, the second can take
+        over. If some overlap has no such seam, the word is merged as a whole.
+        """
+        starts = np.arange(0, len(word) - _WINDOW_OVERLAP, _WINDOW_STRIDE)
+        lengths = np.minimum(len(word) - starts, _WINDOW_STRIDE + _WINDOW_OVERLAP)
+        tokens = self._merge(Ragged(word[ranges(starts, lengths)], bounds_of(lengths)))
+        window = np.repeat(np.arange(len(starts)), tokens.lengths)
+        place = bounds_of(self._token_bytes[tokens.values])[:-1] - window * _WINDOW_OVERLAP
+
+        placed, windows = np.unique(place * self.size + tokens.values, return_counts=True)
+        agreed = placed[windows > 1] // self.size
+        _, first_of_overlap = np.unique(agreed // _WINDOW_STRIDE, return_index=True)
+        if len(first_of_overlap) < len(starts) - 1:
+            return self._merge(Ragged(word, np.array([0, len(word)])))
+        ids = tokens.values[np.searchsorted(agreed[first_of_overlap], place, "right") == window]
+        return Ragged(ids, np.array([0, len(ids)]))
+
     def _merge(self, words: Ragged) -> Ragged:
         """The symbols of each word that survive all merges."""
         # A stop that pairs with nothing ends each word. ranks[i] is that of the pair (i, i + 1).

@@ -3,12 +3,14 @@
 import json
 import random
 from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from siltworks.llm import bpe
 from siltworks.llm.bpe import BytePairEncoder
 from siltworks.llm.packing import Bins, pack, sequences
 from siltworks.llm.queries import VOCABULARY_FILE
@@ -47,6 +49,24 @@ def test_ids_are_those_of_the_library(vocabularies, name):
     assert own.count(pa.array(texts)[5:]).tolist() == [len(ids) for ids in expected[5:]]
 
 
+@pytest.mark.parametrize("name", [VOCABULARY_FILE, "byte_bpe_50k.json"])
+def test_long_words_get_the_same_ids_wherever_their_windows_meet(vocabularies, name, monkeypatch):
+    draw, path = random.Random(10), str(vocabularies / name)
+    own, library = BytePairEncoder(path), Tokenizer.from_file(path)
+    alphabets = [ascii_lowercase, "ab", "=-", "!", "漢字한é", ["ha", "a" * 9, "internationally"]]
+
+    def check(texts):
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in own.encode(pa.array(texts)).sequences()] == expected
+
+    check(["".join(draw.choices(letters, k=9000)) for letters in alphabets] + ["x" + "a" * 9000])
+    # Tiny windows often disagree near their ends, and some overlaps have no seam at all.
+    monkeypatch.setattr(bpe, "_LONG_WORD_BYTES", 20)
+    monkeypatch.setattr(bpe, "_WINDOW_STRIDE", 11)
+    monkeypatch.setattr(bpe, "_WINDOW_OVERLAP", 7)
+    check(["".join(draw.choices(letters, k=n)) for letters in alphabets for n in range(70)])
+
+
 @pytest.mark.parametrize("text", ["", " \n "])
 def test_a_batch_may_have_no_tokens(encoder, text):
     assert encoder.count(pa.array([text, text])).tolist() == [0, 0]
