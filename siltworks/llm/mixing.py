@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.functions.sql_text import name_sql
 from siltworks.llm.text import whole_text, word_count
 from siltworks.operators.joins import join_on
 from siltworks.operators.ordered import number_rows
@@ -23,7 +24,7 @@ _CHANCES = 2**53
 
 @dataclass(frozen=True)
 class Mixture:
-    """What the mix should hold, in words.
+    """What the mix should hold, in words or in the unit of ``size_column``.
 
     ``weights`` maps each source to its weight, and other sources weigh nothing. A sequence is
     dealt out instead, over and over, to the sources in code point order with null last. Sources
@@ -32,6 +33,9 @@ class Mixture:
 
     In a small source, a few long documents can put one draw far from the target. So ``draws``
     seeds from ``seed`` on are tried, and each source uses the one that comes closest.
+
+    To mix by a model's tokens, name the column with each document's count as ``size_column``. A
+    null or negative count is 0.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -39,36 +43,43 @@ class Mixture:
     max_repeats: int = 3
     seed: int = 0
     draws: int = 32
+    size_column: str | None = None
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(*weights, self.volume) < 0 or min(self.max_repeats, self.draws) < 1:
             raise ValueError("a mixture needs weights and a volume from 0, and counts from 1")
 
+    def size(self) -> Column:
+        """What a document adds to the size of its source."""
+        if self.size_column is None:
+            return word_count(whole_text())
+        return F.greatest(F.col(name_sql(self.size_column)).cast("long"), F.lit(0))
+
 
 def plan_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """``doc_id, size, source_size, target, copies`` for each row of ``docs(doc_id, text, source)``.
 
-    ``size`` counts words; a null text has none. The null source is a source like any other, and
-    one without words has a target of 0 and no copies. A row's draw depends only on its id and
-    text, so repeated rows get the same copies, and reruns agree however the rows are partitioned.
-    Other columns are ignored, and an empty table gives an empty result.
+    By default ``size`` counts words; a null text has none. The null source is a source like any
+    other, and one of size 0 has a target of 0 and no copies. A row's draw depends only on its id
+    and text, so repeated rows get the same copies, and reruns agree however the rows are
+    partitioned. Other columns are ignored, and an empty table gives an empty result.
     """
-    planned = _with_copies(docs.select("doc_id", "text", "source"), mixture)
+    planned = _with_copies(docs, F.struct("doc_id"), mixture)
     return planned.select("row.doc_id", "size", "source_size", "target", "copies")
 
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row of ``docs``, with all its columns, as often as :func:`plan_copies` says."""
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return _with_copies(docs, mixture).select("row", each_copy).select("row.*")
+    return _with_copies(docs, F.struct("*"), mixture).select("row", each_copy).select("row.*")
 
 
-def _with_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def _with_copies(docs: DataFrame, carried: Column, mixture: Mixture) -> DataFrame:
     rows = docs.select(
-        F.struct("*").alias("row"),
+        carried.alias("row"),
         "source",
-        word_count(whole_text()).alias("size"),
+        mixture.size().alias("size"),
         F.xxhash64("doc_id", "text").alias("lot"),
     )
     with workspace(docs.sparkSession) as steps:

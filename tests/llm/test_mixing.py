@@ -66,3 +66,16 @@ def test_a_single_draw_takes_the_extra_copy_as_often_as_the_fraction(spark):
     copies = Counter(rows_of(planned, "copies"))
     assert copies[(0,)] == 1000 and copies[(1,)] + copies[(2,)] == 4000
     assert copies[(2,)] == pytest.approx(1000, abs=90)
+
+
+def test_given_token_counts_replace_the_word_counts(spark):
+    counts = [("code", 30), ("code", None), ("prose", 10), ("prose", -5)]
+    rows = [(n, "word", *counted) for n, counted in enumerate(counts)]
+    docs = documents(spark, rows, ", source string, n_tokens int")
+    planned = plan_copies(docs, Mixture((1, 1), volume=1.5, size_column="n_tokens"))
+    assert rows_of(planned) == [
+        (0, 30, 30, 30.0, 1),
+        (1, 0, 30, 30.0, 1),
+        (2, 10, 10, 30.0, 3),
+        (3, 0, 10, 30.0, 3),
+    ]
