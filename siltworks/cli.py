@@ -8,7 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.plans.ads.mart import build_mart
@@ -22,6 +22,7 @@ from siltworks.plans.landing.extract import ResponseLog, run_extract
 from siltworks.plans.landing.platforms import catalogued_platform
 from siltworks.plans.landing.zone import LandingZone
 from siltworks.plans.publish import WAREHOUSE_INPUTS, Warehouse
+from siltworks.plans.search_flow import PLATFORM, extract_to_mart
 from siltworks.session import build_session
 from siltworks.sources.raw import read_raw
 from siltworks.streaming.ads import DailySpend, MartUpsert
@@ -86,11 +87,24 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Fetch and land a platform's accounts through your own API client."""
+    zone, log, logins = _extract_inputs(spark, args)
+    run_extract(zone, log, logins, pkgutil.resolve_name(args.connect), args.today, args.connections)
+
+
+def search_to_mart(spark: SparkSession, args: Namespace) -> None:
+    """Fetch and land the search platform, then merge the landed ads into the mart and check it."""
+    zone, log, logins = _extract_inputs(spark, args)
+    warehouse, connect = AdsWarehouse(spark, args.warehouse), pkgutil.resolve_name(args.connect)
+    extract_to_mart(zone, log, warehouse, logins, connect, args.today, args.connections)
+
+
+def _extract_inputs(
+    spark: SparkSession, args: Namespace
+) -> tuple[LandingZone, ResponseLog, DataFrame]:
     platform = catalogued_platform(read_raw(spark, args.tables, "ad_entities"), args.platform)
     logins = read_raw(spark, args.tables, "ad_accounts").where(F.col("platform") == args.platform)
     zone = LandingZone(spark, args.output, platform, args.lookback_days)
-    connect = pkgutil.resolve_name(args.connect)
-    run_extract(zone, ResponseLog(spark, args.log), logins, connect, args.today, args.connections)
+    return zone, ResponseLog(spark, args.log), logins
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -141,13 +155,20 @@ def argument_parser() -> ArgumentParser:
     command(publish).add_argument("--database", required=True)
     command(land).add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
 
-    options = command(extract)
-    options.add_argument("--platform", required=True)
-    options.add_argument("--connect", required=True, help="module:function that opens a client")
-    options.add_argument("--log", required=True, help="this run's response log; reuse to restart")
-    options.add_argument("--today", required=True, type=date.fromisoformat)
-    options.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
-    options.add_argument("--connections", type=int, help="most calls in flight at once")
+    def fetching_command(job) -> ArgumentParser:
+        options = command(job)
+        options.add_argument("--connect", required=True, help="module:function that opens a client")
+        options.add_argument("--log", required=True, help="this run's responses; reuse to restart")
+        options.add_argument("--today", required=True, type=date.fromisoformat)
+        options.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
+        options.add_argument("--connections", type=int, help="most calls in flight at once")
+        return options
+
+    fetching_command(extract).add_argument("--platform", required=True)
+
+    options = fetching_command(search_to_mart)
+    options.set_defaults(platform=PLATFORM)
+    options.add_argument("--warehouse", required=True, help="folder of the ad tables")
 
     options = command(stream, reads_tables=False)
     options.add_argument("name", choices=_STREAM_INPUTS)

@@ -52,7 +52,11 @@ def rebuild_star(
 ) -> list[DataFrame]:
     """Replace and return the fact and the dimension."""
     facts = models.fact(reports, exact_markers=exact_markers)
-    ads = models.dimension(objects, exact_markers=exact_markers)
+    return store_star(warehouse, facts, models.dimension(objects, exact_markers=exact_markers))
+
+
+def store_star(warehouse: AdsWarehouse, facts: DataFrame, ads: DataFrame) -> list[DataFrame]:
+    """Make ``facts`` and ``ads`` the stored fact and dimension, and return them as stored."""
     return run_together(
         warehouse.spark,
         lambda: warehouse.fact.replace(facts).read(),
@@ -70,10 +74,16 @@ def build_mart(
     stage(warehouse, raw)
     reports, objects = (warehouse.staging[name].read() for name in ("ad_reports", "ad_objects"))
     facts, ads = rebuild_star(warehouse, reports, objects, exact_markers=exact_markers)
+    merge_and_check(warehouse, facts, ads)
+
+
+def merge_and_check(warehouse: AdsWarehouse, facts: DataFrame, ads: DataFrame) -> DataFrame:
+    """Merge the view of the stored star into the mart, store the checks, return the merged rows."""
     view = publish_view(models.mart_view(facts, ads), MART_VIEW)
-    run_together(
+    merged, _ = run_together(
         warehouse.spark,
         lambda: merge_view(warehouse, view),
         lambda: warehouse.checks.replace(run_checks(expectations(facts, ads, view))),
     )
     log_failures(warehouse.checks.read())
+    return merged

@@ -54,6 +54,13 @@ class Platform:
     def entities(self) -> tuple[Entity, ...]:
         return (self.accounts, *self.per_account)
 
+    def entity(self, name: str) -> Entity:
+        """The entity of that name, which must be enabled."""
+        for entity in self.entities:
+            if entity.name == name:
+                return entity
+        raise ValueError(f"the {self.name} platform has no enabled entity {name}")
+
     def is_report(self) -> Column:
         """Whether a row's ``entity`` is one of the platform's daily reports."""
         reports = [entity.name for entity in self.per_account if not entity.is_listing]

@@ -23,16 +23,21 @@ def register_text_table(spark: SparkSession, name: str, root: str, column: str)
     return spark.table(name)
 
 
-def register_parquet_table(
-    spark: SparkSession, name: str, root: str, columns: StructType, partition: str | None = None
+def register_stored_table(
+    spark: SparkSession,
+    name: str,
+    root: str,
+    columns: StructType,
+    partition: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Define ``name`` anew as the Parquet table at ``root``, and return it."""
-    listed = columns.toNullable().toDDL()
+    """Define ``name`` anew as the table at ``root``, and return it."""
+    definition = f"({columns.toNullable().toDDL()}) USING {file_format}"
     if partition is None:
-        _define_external_table(spark, name, f"({listed}) USING parquet", root)
+        _define_external_table(spark, name, definition, root)
     else:
         partitioning = f"PARTITIONED BY ({name_sql(partition)} STRING)"
-        _define_external_table(spark, name, f"({listed}) USING parquet {partitioning}", root)
+        _define_external_table(spark, name, f"{definition} {partitioning}", root)
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
 

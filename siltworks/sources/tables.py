@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from siltworks.operators.joins import join_on
 from siltworks.operators.merge import changed_keys, replace_slices
 from siltworks.scratch import measured, spool
-from siltworks.sources.catalog import register_parquet_table
+from siltworks.sources.catalog import register_stored_table
 from siltworks.sources.files import Location
 from siltworks.sources.layouts import OF_BUCKETS, OTHER, Layout
 
@@ -52,7 +52,7 @@ class Table:
 
     def register(self, name: str) -> DataFrame:
         """Offer the folder to SQL users as the external table ``name``."""
-        return register_parquet_table(self.spark, name, self.path, self._columns())
+        return register_stored_table(self.spark, name, self.path, self._columns())
 
     def _entries(self) -> list[str]:
         names = Location(self.spark, self.path).names()
@@ -108,7 +108,7 @@ class PartitionedTable(Table):
 
     def register(self, name: str) -> DataFrame:
         columns, partition = self._columns(), self.layout.name
-        return register_parquet_table(self.spark, name, self.path, columns, partition)
+        return register_stored_table(self.spark, name, self.path, columns, partition, self._FORMAT)
 
     def replace_partitions(self, rows: DataFrame) -> Self:
         """Make ``rows`` the whole of the partitions that they fall in, all or none of them."""
