@@ -47,17 +47,16 @@ _SPARK_SEED = 42
 class LineMatch:
     """When two lines count as the same. White space around a line is ignored.
 
-    Lines of under ``min_chars`` characters match nothing. Others may differ by one edit from 32
-    characters on, and by one more for every further 16, up to ``max_edits``. The shorter of the
-    two lines sets the limit.
+    Blank lines match nothing, and other equal lines match however short they are. Lines may differ
+    by one edit from 32 characters on, and by one more for every further 16, up to ``max_edits``.
+    The shorter of the two lines sets the limit.
     """
 
     max_edits: int = 3
-    min_chars: int = 20
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= SEGMENT_CHARS or self.min_chars < 1:
-            raise ValueError(f"max_edits must be 0 to {SEGMENT_CHARS}, and min_chars positive")
+        if not 0 <= self.max_edits <= SEGMENT_CHARS:
+            raise ValueError(f"max_edits must be 0 to {SEGMENT_CHARS}")
 
     def allowed_edits(self, chars: int) -> int:
         return max(0, min(self.max_edits, chars // SEGMENT_CHARS - 1))
@@ -87,7 +86,7 @@ class LineMatch:
             for line in text.as_py().split("\n"):
                 line = line.strip(WHITE_SPACE)
                 member = xxh64_intdigest(line.encode(), _SPARK_SEED)
-                if len(line) >= self.min_chars and member not in ends:
+                if self.allowed_edits(len(line)) and member not in ends:
                     for index, segment in probes(len(line)):
                         keys.append(xxh3_64_intdigest(line[segment].encode(), index))
                     ends[member] = len(keys)
@@ -170,7 +169,7 @@ def _cleaned(docs: DataFrame, match: LineMatch) -> DataFrame:
 
     def clean(lines: Column) -> Column:
         numbers = indexes(lines)
-        compared = F.filter(numbers, lambda at: F.length(_trimmed(lines[at])) >= match.min_chars)
+        compared = F.filter(numbers, lambda at: _trimmed(lines[at]) != "")
 
         def without(removed: Column) -> Column:
             kept = F.transform(F.array_except(numbers, removed), lambda at: lines[at])
@@ -193,7 +192,7 @@ def _original_lines(rows: DataFrame, match: LineMatch) -> DataFrame:
     numbered = F.posexplode(F.split(whole_text("row.text"), "\n")).alias("line_no", "line")
     trimmed = rows.select(*_DOCUMENT, numbered).withColumn("line", _trimmed(F.col("line")))
     lines = trimmed.withColumns({"member": F.xxhash64("line"), "chars": F.length("line")})
-    lines = lines.where(F.col("chars") >= match.min_chars)
+    lines = lines.where(F.col("chars") > 0)
     text_bytes = rows.select(F.sum(F.octet_length("row.text"))).first()[0] or 0
 
     with workspace(rows.sparkSession) as steps:

@@ -34,8 +34,8 @@ def brute_force(rows, max_edits):
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
         lines, removed = text.split("\n") if text else [], []
         for number, line in enumerate(line.strip(" \t\r\x0b\x0c") for line in lines):
-            if len(line) >= 20:
-                limits = [min(len(line), len(other)) // 16 - 1 for other in earlier]
+            if line:
+                limits = [max(min(len(line), len(other)) // 16 - 1, 0) for other in earlier]
                 if any(is_within(line, e, min(k, max_edits)) for e, k in zip(earlier, limits)):
                     removed.append(number)
                 earlier.append(line)
@@ -77,6 +77,13 @@ def test_a_shared_opening_does_not_make_its_lines_meet_in_pairs(spark, monkeypat
     assert tiled_rows[0] < 20
 
 
+def test_short_repeats_go_and_blank_lines_stay(spark):
+    page = "Home\na line that is long enough for an edit\n\nx"
+    rows = [(1, page), (2, page), (3, " Home\r\nHomes\n\n \nyes\nyes\nx")]
+    kept = drop_repeated_lines(documents(spark, rows))
+    assert rows_of(kept, "doc_id", "text") == [(1, page), (3, "Homes\n\n \nyes")]
+
+
 def test_emptied_documents_go_and_repeated_rows_are_cleaned_alike(spark):
     first, second = "the first line, which is long enough", "and a second one that differs from it"
     rows = [(None, f"{first}\nown"), (2, f"{first}\n{second}"), (3, f"{second}\n"), (4, None)]
