@@ -3,13 +3,18 @@
 The search is a segment-partition join (Li, Deng, Wang and Feng, "Pass-Join", 2011). If a line is
 split into k + 1 segments, k edits leave one of them whole and close to its place. So lines are
 indexed by their segments, and probe the index with the substrings at those few places.
+
+The places of a long line are many, and overlap. So a substring is looked up by its *anchor*, a run
+inside it that its own text selects and that its neighbours often select too (Groot Koerkamp and
+Pibiri, "The Mod-Minimizer", 2024). Equal substrings have equal anchors, so no match is lost.
 """
 
 from __future__ import annotations
 
-from array import array
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import cache, lru_cache, partial, reduce
+from itertools import groupby
 from operator import or_
 
 import numpy as np
@@ -17,25 +22,33 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh64_intdigest
+from xxhash import xxh64_intdigest
 
 from siltworks.llm.candidates import candidate_buckets, with_unshared_counts
 from siltworks.llm.edit_distance import within_edits
 from siltworks.llm.ragged import Ragged, bounds_of, ranges, scramble
-from siltworks.llm.tasks import Columns, map_groups
+from siltworks.llm.tasks import Columns, map_groups, text_slices
 from siltworks.llm.text import WHITE_SPACE, WORD, indexes, let, whole_text
 from siltworks.llm.tiles import TILE, compare_in_buckets
-from siltworks.operators.joins import join_on
+from siltworks.operators.joins import join_on, union_all
 from siltworks.scratch import Workspace, in_few_files, workspace
 
-# No segment is shorter, so unrelated lines rarely share one however large the corpus is. Lines
-# whose lengths agree when divided by this are one length class, and are split at the same places.
+# Anchors are this long and no segment is shorter, so unrelated lines seldom share one.
 SEGMENT_CHARS = 16
+CHARS_PER_EDIT = 20
 BLOCK_LINES = 1024
 BLOCK_CHARS = 8_000_000
-
+KEYS_PER_PASS = 50_000_000
+
+_SHORT_LINE_EDITS = 3
+_SEGMENTS_WITH_OWN_INDEX = 16
+_CHARS_PER_KEY = 3
+# With this many passes, the keys of one take about as much disk as the text does.
+_MOST_PASSES = 6
+_TEXT_AT_ONCE = 128 * 1024
 _HISTOGRAM_BINS = 64
 _GRAM_CHARS = 8
+_BITS_PER_RUN = 8
 _DOCUMENT = ["doc_order", "text_key"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _LAST_ID = 2**63 - 1
@@ -48,68 +61,163 @@ class LineMatch:
     """When two lines count as the same. White space around a line is ignored.
 
     Blank lines match nothing, and other equal lines match however short they are. Lines may differ
-    by one edit from 32 characters on, and by one more for every further 16, up to ``max_edits``.
-    The shorter of the two lines sets the limit.
+    by one edit from 32 characters on, by two from 48, by three from 64, and from 80 on by 5 % of
+    their length, however long they are. The shorter of the two lines sets the limit.
+
+    If ``max_edits`` is given, the limit instead grows by one for every 16 characters up to that.
     """
 
-    max_edits: int = 3
+    max_edits: int | None = None
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= SEGMENT_CHARS:
+        if self.max_edits is not None and not 0 <= self.max_edits <= SEGMENT_CHARS:
             raise ValueError(f"max_edits must be 0 to {SEGMENT_CHARS}")
 
     def allowed_edits(self, chars: int) -> int:
-        return max(0, min(self.max_edits, chars // SEGMENT_CHARS - 1))
-
-    def probes(self, chars: int) -> list[tuple[int, slice]]:
-        """Where a line probes which index: those of its length class, and of one below in reach.
-
-        There is an index per class and segment. The line's own segments are among these places:
-        they are the unshifted probes of its own class.
+        most = self.max_edits
+        if most is None:
+            most = max(_SHORT_LINE_EDITS, chars // CHARS_PER_EDIT)
+        return max(0, min(most, chars // SEGMENT_CHARS - 1))
+
+    def most_edits(self, chars: Column) -> Column:
+        """An upper bound of :meth:`allowed_edits`."""
+        if self.max_edits is not None:
+            return F.lit(self.max_edits)
+        return F.greatest(F.lit(_SHORT_LINE_EDITS), F.floor(chars / CHARS_PER_EDIT))
+
+    def classes(self, chars: int) -> set[tuple[int, int]]:
+        """A line's length class and one below in reach, each with the most edits to its lines."""
+        own = _length_class(chars)
+        lengths = [chars, own - 1] if chars - self.allowed_edits(own - 1) < own else [chars]
+        return {(_length_class(n), edits) for n in lengths if (edits := self.allowed_edits(n))}
+
+    def segment_width(self, length_class: int) -> int:
+        """A width at which every line of the class holds one segment more than it allows edits."""
+        # Segments are tightest where the limit has just risen, and less so with each later rise.
+        lengths = range(length_class, length_class + CHARS_PER_EDIT)
+        return min(CHARS_PER_EDIT - 1, *(n // (self.allowed_edits(n) + 1) for n in lengths))
+
+    def keys(
+        self, docs: pa.RecordBatch, turn: int = 0, turns: int = 1
+    ) -> tuple[np.ndarray, Ragged]:
+        """The hashes of the distinct lines in ``docs``, once per class, and those of their probes.
+
+        The length classes are dealt out over ``turns``, and only those of ``turn`` are probed.
         """
-        found = []
-        for length_class in {chars // SEGMENT_CHARS, (chars - self.max_edits) // SEGMENT_CHARS}:
-            edits = self.allowed_edits(length_class * SEGMENT_CHARS)
-            width = length_class * SEGMENT_CHARS // (edits + 1)
-            for before in range(edits + 1) if edits else ():
-                # Some whole segment has no more edits on either side than segments on that side.
-                after, index = edits - before, length_class * (self.max_edits + 1) + before
-                place = before * width if before <= after else chars - (after + 1) * width
-                starts = range(place - min(before, after), place + min(before, after) + 1)
-                found += [(index, slice(start, start + width)) for start in starts]
-        return found
-
-    def keys(self, docs: pa.RecordBatch) -> tuple[np.ndarray, Ragged]:
-        """The hashes of the distinct lines in ``docs``, and those of each line's probes."""
-        probes, keys, ends = lru_cache(4096)(self.probes), array("Q"), {}
-        for text in docs["text"]:
-            for line in text.as_py().split("\n"):
-                line = line.strip(WHITE_SPACE)
-                member = xxh64_intdigest(line.encode(), _SPARK_SEED)
-                if self.allowed_edits(len(line)) and member not in ends:
-                    for index, segment in probes(len(line)):
-                        keys.append(xxh3_64_intdigest(line[segment].encode(), index))
-                    ends[member] = len(keys)
-        members = np.fromiter(ends, np.uint64).view(np.int64)
-        return members, Ragged(np.frombuffer(keys, np.int64), np.array([0, *ends.values()]))
+        lines = pc.ascii_trim(pc.split_pattern(docs["text"], "\n").flatten(), WHITE_SPACE)
+        chars = pc.utf8_length(lines).to_numpy()
+        lengths, counts = np.unique(chars, return_counts=True)
+        by_length, alike = Ragged(np.argsort(chars), bounds_of(counts)), defaultdict(list)
+        for length, numbers in zip(lengths.tolist(), by_length.sequences()):
+            for length_class, edits in self.classes(length):
+                if _step_number(length_class) % turns == turn:
+                    alike[length_class, edits].append(numbers)
+
+        members, keys, sizes = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for (length_class, edits), numbers in alike.items():
+            width = self.segment_width(length_class)
+            distinct = pa.record_batch({"text": lines.take(np.concatenate(numbers)).unique()})
+            for batch in text_slices([distinct], _TEXT_AT_ONCE):
+                probed = _probe_keys(batch["text"], length_class, edits, width)
+                encoded = batch["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+                members += [xxh64_intdigest(line, _SPARK_SEED) for line in encoded]
+                keys.append(probed.values)
+                sizes.append(probed.lengths)
+        hashes = Ragged(np.concatenate(keys).view(np.int64), bounds_of(np.concatenate(sizes)))
+        return np.array(members, np.uint64).view(np.int64), hashes
 
     def repeats(self, tile: pa.Table) -> Columns | None:
         """The places of the lines that match an earlier line of the tile."""
         lines, settled = tile["line"].to_pylist(), tile["clique"].to_pylist()
         histograms = np.array([_histogram(line) for line in lines], np.int32)
+        chars, allowed = np.array([(len(line), self.allowed_edits(len(line))) for line in lines]).T
+        runs = cache(lambda at: _run_bits(lines[at], _BITS_PER_RUN * int(chars.max())))
+
+        def is_match(earlier: int, later: int, edits: int) -> bool:
+            # Unrelated long lines have much the same character counts, but not the same runs.
+            if (runs(later) & ~runs(earlier)).bit_count() > edits * _GRAM_CHARS:
+                return False
+            return within_edits(lines[earlier], lines[later], edits)
+
         found = []
         for later in range(1, len(lines)):
             if settled[later]:
                 continue
-            # An edit changes at most two character counts, which rules out most pairs cheaply.
+            # An edit changes two character counts, or one and the length. Few pairs are so close.
             changes = np.abs(histograms[:later] - histograms[later]).sum(axis=1)
-            close = np.flatnonzero(changes <= 2 * self.max_edits)
-            if any(self._match(lines[earlier], lines[later]) for earlier in close):
+            changes += np.abs(chars[:later] - chars[later])
+            edits = np.minimum(allowed[:later], allowed[later])
+            close = np.flatnonzero(changes <= 2 * edits)
+            if any(is_match(at, later, int(edits[at])) for at in close):
                 found.append(later)
         return {name: tile[name].to_numpy()[found] for name in _PLACE} if found else None
 
-    def _match(self, first: str, second: str) -> bool:
-        return within_edits(first, second, self.allowed_edits(min(len(first), len(second))))
+
+def _length_class(chars: int) -> int:
+    """The least length of the lines that are split at the same places as one of ``chars``."""
+    return chars - chars % max(SEGMENT_CHARS, 2 ** chars.bit_length() // 8)
+
+
+def _step_number(size: int) -> int:
+    """Where ``size`` lies on a scale of four steps for each doubling."""
+    return 4 * size.bit_length() + (8 * size >> size.bit_length())
+
+
+@lru_cache(256)
+def _probes(edits: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The index and the start of each probe. A negative start counts from the line's end.
+
+    Half of the segments are laid from each end, so their places do not depend on the length. Some
+    whole segment has no more edits than segments between itself and its end. A line's own segments
+    are among its probes. Far from the ends neighbours share an index, and so their overlapping
+    probes, whose number then grows only in proportion to the length.
+    """
+    found = []
+    for from_end, segments in enumerate([edits // 2 + 1, (edits + 1) // 2]):
+        for number, sharing in groupby(range(segments), _index_number):
+            befores = np.array(list(sharing))
+            ends = befores * (width + 1) + 1
+            firsts = np.maximum(befores * (width - 1), [0, *ends[:-1]])
+            depths = ranges(firsts, ends - firsts)
+            starts = -width - depths if from_end else depths
+            found.append([np.full(len(starts), 2 * number + from_end), starts])
+    index, starts = np.concatenate(found, axis=1)
+    return index, starts
+
+
+def _index_number(segment: int) -> int:
+    return segment if segment < _SEGMENTS_WITH_OWN_INDEX else _step_number(segment)
+
+
+def _probe_keys(lines: pa.Array, length_class: int, edits: int, width: int) -> Ragged:
+    """For each line, the hashes of its probes' anchors with their class and index."""
+    index, offsets = _probes(edits, width)
+    bounds = bounds_of(pc.utf8_length(lines).to_numpy())
+    starts = np.where(offsets < 0, bounds[1:, None], bounds[:-1, None]) + offsets
+    # One byte stands for each character. That can add candidates, but loses none.
+    letters = _code_points("".join(lines.to_numpy(zero_copy_only=False))).astype(np.uint8)
+    if width > SEGMENT_CHARS:
+        starts += (_least_runs(letters, starts, width) - starts) % (width - SEGMENT_CHARS + 1)
+
+    is_new = np.ones(starts.shape, bool)
+    is_new[:, 1:] = (starts[:, 1:] != starts[:, :-1]) | (index[1:] != index[:-1])
+    chosen = np.flatnonzero(is_new)
+    seeds = scramble((index + (length_class << 16)).view(np.uint64))
+    anchors, hashes = starts.ravel()[chosen], np.tile(seeds, len(lines))[chosen]
+    eight_at = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,)).copy()
+    for step in range(0, SEGMENT_CHARS, 8):
+        hashes = scramble(hashes + eight_at[step:][anchors])
+    return Ragged(hashes, bounds_of(is_new.sum(axis=1)))
+
+
+def _least_runs(letters: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Where the first run of four with the least hash lies, in substrings of 11 to 19 letters."""
+    hashes = np.ndarray(len(letters) - 3, "<u4", letters, strides=(1,)) * np.uint32(0x9E3779B1)
+    least = hashes.astype(np.int64) << 32 | np.arange(len(hashes))
+    for step in (1, 2, 4):
+        least = np.minimum(least[:-step], least[step:])
+    # Each entry now covers eight runs, which are 11 letters.
+    return np.minimum(least[starts], least[width - 11 :][starts]) & 0xFFFFFFFF
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -120,6 +228,14 @@ def _histogram(line: str) -> np.ndarray:
     return np.bincount(_code_points(line) % _HISTOGRAM_BINS, minlength=_HISTOGRAM_BINS)
 
 
+def _run_bits(line: str, bits: int) -> int:
+    """A set of ``bits`` bits, in which each of the line's runs of ``_GRAM_CHARS`` sets one."""
+    letters, marks = _code_points(line).astype(np.uint8), np.zeros(bits, bool)
+    runs = np.ndarray(max(len(line) - _GRAM_CHARS + 1, 0), "<u8", letters, strides=(1,))
+    marks[scramble(runs) % np.uint64(bits)] = True
+    return int.from_bytes(np.packbits(marks).tobytes())
+
+
 def _grams(lines: pa.Array) -> Ragged:
     """The hashes of each line's runs of ``_GRAM_CHARS``. An edit breaks at most that many runs."""
     chars, code_points = pc.utf8_length(lines).to_numpy(), _code_points("".join(lines.to_pylist()))
@@ -193,12 +309,9 @@ def _original_lines(rows: DataFrame, match: LineMatch) -> DataFrame:
     trimmed = rows.select(*_DOCUMENT, numbered).withColumn("line", _trimmed(F.col("line")))
     lines = trimmed.withColumns({"member": F.xxhash64("line"), "chars": F.length("line")})
     lines = lines.where(F.col("chars") > 0)
-    text_bytes = rows.select(F.sum(F.octet_length("row.text"))).first()[0] or 0
 
     with workspace(rows.sparkSession) as steps:
-        texts = rows.select("text_key", whole_text("row.text").alias("text"))
-        most_keys = text_bytes * match.max_edits // SEGMENT_CHARS
-        buckets = steps.spool(in_few_files(candidate_buckets(texts, most_keys, steps, match.keys)))
+        buckets = _buckets(rows, match, steps)
 
         # Exact repeats end here. Only lines that share a segment with another keep their text.
         candidate = F.when(F.col("buckets").isNotNull(), F.col("line")).alias("line")
@@ -214,6 +327,23 @@ def _original_lines(rows: DataFrame, match: LineMatch) -> DataFrame:
         return steps.result(in_few_files(per_document))
 
 
+def _buckets(rows: DataFrame, match: LineMatch, steps: Workspace) -> DataFrame:
+    """``(member, buckets)`` for the lines that share a key with another.
+
+    The keys are several times as large as the text. Those of different length classes never meet,
+    so the classes are searched in passes, each of which releases its shuffle files.
+    """
+    texts = rows.select("text_key", whole_text("row.text").alias("text"))
+    keys = (rows.select(F.sum(F.octet_length("row.text"))).first()[0] or 0) // _CHARS_PER_KEY
+    turns = min(keys // KEYS_PER_PASS + 1, _MOST_PASSES)
+    passes = [
+        candidate_buckets(texts, keys // turns, steps, partial(match.keys, turn=turn, turns=turns))
+        for turn in range(turns)
+    ]
+    buckets = F.array_distinct(F.flatten(F.collect_list("buckets"))).alias("buckets")
+    return steps.spool(in_few_files(union_all(passes).groupBy("member").agg(buckets)))
+
+
 def _near_repeats(firsts: DataFrame, match: LineMatch, steps: Workspace) -> DataFrame:
     load = F.greatest(F.col("chars") / BLOCK_CHARS, F.lit(1 / BLOCK_LINES))
     members = firsts.select(
@@ -228,8 +358,22 @@ def _near_repeats(firsts: DataFrame, match: LineMatch, steps: Workspace) -> Data
     def with_cliques(crowded: DataFrame, repeats: DataFrame) -> DataFrame:
         """Lines that are known to go need not be compared with each other."""
         settled = repeats.distinct().withColumn("clique", F.lit(1).cast("long"))
-        counted = with_unshared_counts(crowded, "line", _grams)
-        may_match = counted.where(F.col("unshared") <= match.max_edits * _GRAM_CHARS)
-        return may_match.join(settled, _PLACE, "left")
+        return _may_match(crowded, match, steps).join(settled, _PLACE, "left")
 
     return compare_in_buckets(members, compare, with_cliques, steps)
+
+
+def _may_match(members: DataFrame, match: LineMatch, steps: Workspace) -> DataFrame:
+    """Leave out the lines with more runs of their own in a bucket than their edits can break.
+
+    The others then share fewer runs, so this is repeated while it leaves out a tenth or more.
+    """
+    breakable = match.most_edits(F.length("line")) * _GRAM_CHARS
+    count = members.count()
+    while True:
+        counted = with_unshared_counts(members, "line", _grams)
+        close = counted.where(F.col("unshared") <= breakable).drop("unshared")
+        members = steps.spool(in_few_files(close))
+        before, count = count, members.count()
+        if not 0 < count <= 0.9 * before:
+            return members

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,6 +24,16 @@ def is_within(first, second, edits):
     )
 
 
+def distance(first, second):
+    """The edit distance from the full table, a row at a time."""
+    letters, row = np.array([*map(ord, second)]), np.arange(len(second) + 1)
+    columns = row.copy()
+    for letter in map(ord, first):
+        row = np.r_[row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (letters != letter))]
+        row = np.minimum.accumulate(row - columns) + columns
+    return row[-1]
+
+
 def with_typos(draw, line, count):
     for _ in range(count):
         at = draw.randrange(len(line) + 1)
@@ -67,6 +79,39 @@ def test_removed_lines_equal_brute_force(spark, monkeypatch, max_edits, block):
     assert rows_of(found) == brute_force(rows, max_edits)
 
 
+@pytest.mark.parametrize(("block", "keys"), [(4, 10**9), (line_dedup.BLOCK_LINES, 1)])
+def test_long_lines_may_differ_by_a_twentieth(spark, monkeypatch, block, keys):
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", block)
+    monkeypatch.setattr(line_dedup, "KEYS_PER_PASS", keys)
+    draw, lines, expected = random.Random(7), [], []
+    for size in [90, 100, 128, 160, 192, 256, 384, 512, 876, 2048]:
+        # The lines and their typos are made up for the test.
+        original = prose(draw, size)[: size - 2]
+        counts = [0, *(draw.randrange(size // 11) for _ in range(7))]
+        copies = [f"<{with_typos(draw, original, count)}>" for count in counts]
+        for at, own in enumerate(copies):
+            if any(distance(own, e) <= min(len(own), len(e)) // 20 for e in copies[:at]):
+                expected.append((len(lines) + at,))
+        lines += copies
+    cleaned = dedup_lines(documents(spark, list(enumerate(lines))))
+    assert 30 < len(expected) < 70
+    assert rows_of(cleaned.where("text = ''"), "doc_id") == in_order(expected)
+
+
+@pytest.mark.parametrize(("added", "dropped"), [("🚀", 0), ("🚀", 1), ("", 1)])
+def test_lines_share_a_key_when_edits_break_all_segments_but_one(added, dropped):
+    draw, match = random.Random(8), LineMatch()
+    for size in [*range(33, 540), 639, 640, 1023, 1024, 4095, 4096, 70_000]:
+        # The lines and their edits are made up for the test.
+        line = edited = "".join(draw.choices("abcdefghé語", k=size))
+        edits = match.allowed_edits(size if added else size - match.allowed_edits(size))
+        for segment in sorted(draw.sample(range(edits + 1), edits), reverse=True):
+            at = segment * size // (edits + 1) + 8
+            edited = edited[:at] + added + edited[at + dropped :]
+        own, other = (match.keys(pa.record_batch({"text": [t]}))[1].values for t in (line, edited))
+        assert len(own) < 2 * size and set(own) & set(other), size
+
+
 def test_a_shared_opening_does_not_make_its_lines_meet_in_pairs(spark, monkeypatch, tiled_rows):
     monkeypatch.setattr(line_dedup, "BLOCK_LINES", 16)
     draw = random.Random(20)

@@ -29,7 +29,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     draw = random.Random(18)
     story, other, third, passage = (prose(draw, words) for words in (300, 300, 9000, 60))
     reworded = story.replace(" ", " quite another word ", 1)
-    texts = [story, story, reworded, f"{passage}\n{other}", f"{third}\n{passage}", *ODD_TEXTS]
+    # Too many edits for a repeated line, but few enough new words for a near copy.
+    extended = f"{story} {prose(draw, 30)}"
+    texts = [story, story, extended, f"{passage}\n{other}", f"{third}\n{passage}", reworded]
+    texts += ODD_TEXTS
     rows = [(n, text, None, "small" if n < 4 else None, None) for n, text in enumerate(texts)]
     docs = documents(spark, [*rows, rows[3]], ", lang string, source string, n_chars long")
 
@@ -42,7 +45,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     def ids(name):
         return [doc_id for (doc_id,) in rows_of(after[name], "doc_id")]
 
-    assert ids("quality_rules") == [0, 1, 2, 3, 3, 4]
+    assert ids("quality_rules") == [0, 1, 2, 3, 3, 4, 5]
     assert ids("line_dedup") == [0, 2, 3, 3, 4]
     assert rows_of(after["line_dedup"], "doc_id", "text", "n_chars")[-1] == (4, third, len(third))
     assert ids("near_dedup") == [0, 3, 4]
