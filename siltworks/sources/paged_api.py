@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from datetime import datetime, timezone
 from itertools import islice
 from typing import Any
@@ -23,20 +23,26 @@ ERROR_KEYS = ("errorDetailType", "code")
 _RESPONSES_PER_BATCH = 512
 
 
-def fetch_pages(requests: DataFrame, connect: Connect, connections: int | None = None) -> DataFrame:
+def fetch_pages(
+    requests: DataFrame,
+    connect: Connect,
+    connections: int | None = None,
+    client_only: Collection[str] = (),
+) -> DataFrame:
     """One row per call: the request's columns, ``fetched_at`` (UTC), ``body``, ``client_error``.
 
     ``requests`` needs ``url``, ``page_token`` and ``is_paged``. Each task calls ``connect()``
     once for a function that takes a request as a mapping and returns the response text; tokens,
     retries and rate limits are that function's business. ``connections`` caps the number of
-    tasks, and so of calls in flight.
+    tasks, and so of calls in flight. The columns ``client_only`` reach that function but are left
+    out of the result.
 
     A paged request is repeated with each ``metadata.nextPageToken`` until there is none or one
     comes again. Any exception of a call is recorded by its class name and stops only that request.
     Every action on the result calls the API again, so write it once and read that copy.
     """
     schema = (
-        StructType(list(requests.drop("is_paged").schema))
+        StructType(list(requests.drop("is_paged", *client_only).schema))
         .add("fetched_at", "timestamp_ntz")
         .add("body", "string")
         .add("client_error", "string")
