@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 
+_LANDMARK_CHARS = 8
+
 
 def within_edits(first: str, second: str, edits: int) -> bool:
     """Whether at most ``edits`` inserted, deleted or replaced characters make the texts equal."""
@@ -15,6 +17,8 @@ def within_edits(first: str, second: str, edits: int) -> bool:
         return False
     first, second = _without_common_start(first, second)
     first, second = _without_common_start(first[::-1], second[::-1])
+    if _aligns_greedily(first, second, edits):
+        return True
 
     # In column j, bit t stands for row j - edits + t. The answer ends one diagonal, along which
     # the distance never falls.
@@ -47,6 +51,21 @@ def within_edits(first: str, second: str, edits: int) -> bool:
     return True
 
 
+def _aligns_greedily(first: str, second: str, edits: int) -> bool:
+    """Whether rewriting each differing stretch whole is enough, as it is for most near copies."""
+    while max(len(first), len(second)) > edits:
+        for own_end in range(0, min(edits + 1, len(first)), _LANDMARK_CHARS // 2):
+            landmark = first[own_end : own_end + _LANDMARK_CHARS]
+            if (other_end := second.find(landmark, 0, edits + _LANDMARK_CHARS)) >= 0:
+                break
+        else:
+            return False
+        stretches = _without_common_start(first[:own_end][::-1], second[:other_end][::-1])
+        edits -= max(map(len, stretches))
+        first, second = _without_common_start(first[own_end:], second[other_end:])
+    return True
+
+
 def _without_common_start(first: str, second: str) -> tuple[str, str]:
     sizes = range(1, min(len(first), len(second)) + 1)
     common = bisect_left(sizes, True, key=lambda size: first[:size] != second[:size])

@@ -22,10 +22,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from siltworks.llm.candidates import candidate_buckets, with_unshared_counts
 from siltworks.llm.edit_distance import within_edits
+from siltworks.llm.line_profiles import letters_of, line_hashes, trimmed_lines, without_strangers
 from siltworks.llm.ragged import Ragged, bounds_of, ranges, scramble
 from siltworks.llm.tasks import Columns, map_groups, text_slices
 from siltworks.llm.text import WHITE_SPACE, WORD, indexes, let, whole_text
@@ -45,6 +45,8 @@ _SEGMENTS_WITH_OWN_INDEX = 16
 _CHARS_PER_KEY = 3
 # With this many passes, the keys of one take about as much disk as the text does.
 _MOST_PASSES = 6
+# A task holds the profiles of this many blocks in the room that the text of one takes.
+_BLOCKS_OF_PROFILES = 8
 _TEXT_AT_ONCE = 128 * 1024
 _HISTOGRAM_BINS = 64
 _GRAM_CHARS = 8
@@ -52,8 +54,6 @@ _BITS_PER_RUN = 8
 _DOCUMENT = ["doc_order", "text_key"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _LAST_ID = 2**63 - 1
-# With this seed, the hash of a line's bytes is what Spark's xxhash64 gives for the line.
-_SPARK_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class LineMatch:
 
         The length classes are dealt out over ``turns``, and only those of ``turn`` are probed.
         """
-        lines = pc.ascii_trim(pc.split_pattern(docs["text"], "\n").flatten(), WHITE_SPACE)
+        lines = trimmed_lines(docs["text"])
         chars = pc.utf8_length(lines).to_numpy()
         lengths, counts = np.unique(chars, return_counts=True)
         by_length, alike = Ragged(np.argsort(chars), bounds_of(counts)), defaultdict(list)
@@ -113,18 +113,17 @@ class LineMatch:
                 if _step_number(length_class) % turns == turn:
                     alike[length_class, edits].append(numbers)
 
-        members, keys, sizes = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        members, keys, sizes = ([np.zeros(0, kind)] for kind in (np.int64, np.uint64, np.int64))
         for (length_class, edits), numbers in alike.items():
             width = self.segment_width(length_class)
             distinct = pa.record_batch({"text": lines.take(np.concatenate(numbers)).unique()})
             for batch in text_slices([distinct], _TEXT_AT_ONCE):
                 probed = _probe_keys(batch["text"], length_class, edits, width)
-                encoded = batch["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-                members += [xxh64_intdigest(line, _SPARK_SEED) for line in encoded]
+                members.append(line_hashes(batch["text"]))
                 keys.append(probed.values)
                 sizes.append(probed.lengths)
         hashes = Ragged(np.concatenate(keys).view(np.int64), bounds_of(np.concatenate(sizes)))
-        return np.array(members, np.uint64).view(np.int64), hashes
+        return np.concatenate(members), hashes
 
     def repeats(self, tile: pa.Table) -> Columns | None:
         """The places of the lines that match an earlier line of the tile."""
@@ -148,7 +147,7 @@ class LineMatch:
             changes += np.abs(chars[:later] - chars[later])
             edits = np.minimum(allowed[:later], allowed[later])
             close = np.flatnonzero(changes <= 2 * edits)
-            if any(is_match(at, later, int(edits[at])) for at in close):
+            if any(is_match(at, later, int(edits[at])) for at in close[changes[close].argsort()]):
                 found.append(later)
         return {name: tile[name].to_numpy()[found] for name in _PLACE} if found else None
 
@@ -194,8 +193,7 @@ def _probe_keys(lines: pa.Array, length_class: int, edits: int, width: int) -> R
     index, offsets = _probes(edits, width)
     bounds = bounds_of(pc.utf8_length(lines).to_numpy())
     starts = np.where(offsets < 0, bounds[1:, None], bounds[:-1, None]) + offsets
-    # One byte stands for each character. That can add candidates, but loses none.
-    letters = _code_points("".join(lines.to_numpy(zero_copy_only=False))).astype(np.uint8)
+    letters = letters_of(lines)
     if width > SEGMENT_CHARS:
         starts += (_least_runs(letters, starts, width) - starts) % (width - SEGMENT_CHARS + 1)
 
@@ -313,7 +311,7 @@ def _original_lines(rows: DataFrame, match: LineMatch) -> DataFrame:
     with workspace(rows.sparkSession) as steps:
         buckets = _buckets(rows, match, steps)
 
-        # Exact repeats end here. Only lines that share a segment with another keep their text.
+        # Exact repeats end here. Only lines that may match another keep their text.
         candidate = F.when(F.col("buckets").isNotNull(), F.col("line")).alias("line")
         first = F.min(F.struct(*_PLACE, "buckets", candidate)).alias("first")
         marked = join_on(lines, buckets, ["member"], "left")
@@ -328,20 +326,22 @@ def _original_lines(rows: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _buckets(rows: DataFrame, match: LineMatch, steps: Workspace) -> DataFrame:
-    """``(member, buckets)`` for the lines that share a key with another.
+    """``(member, buckets)`` for the lines that share a key with another and may match it.
 
     The keys are several times as large as the text. Those of different length classes never meet,
     so the classes are searched in passes, each of which releases its shuffle files.
     """
     texts = rows.select("text_key", whole_text("row.text").alias("text"))
-    keys = (rows.select(F.sum(F.octet_length("row.text"))).first()[0] or 0) // _CHARS_PER_KEY
+    text_bytes = rows.select(F.sum(F.octet_length("row.text"))).first()[0] or 0
+    keys, most_lines = text_bytes // _CHARS_PER_KEY, _BLOCKS_OF_PROFILES * BLOCK_LINES
     turns = min(keys // KEYS_PER_PASS + 1, _MOST_PASSES)
-    passes = [
-        candidate_buckets(texts, keys // turns, steps, partial(match.keys, turn=turn, turns=turns))
-        for turn in range(turns)
-    ]
-    buckets = F.array_distinct(F.flatten(F.collect_list("buckets"))).alias("buckets")
-    return steps.spool(in_few_files(union_all(passes).groupBy("member").agg(buckets)))
+    with workspace(rows.sparkSession) as search:
+        probes = (partial(match.keys, turn=turn, turns=turns) for turn in range(turns))
+        passes = [candidate_buckets(texts, keys // turns, search, keys_of) for keys_of in probes]
+        buckets = F.array_distinct(F.flatten(F.collect_list("buckets"))).alias("buckets")
+        met = search.spool(in_few_files(union_all(passes).groupBy("member").agg(buckets)))
+        close = without_strangers(met, texts, text_bytes, match.allowed_edits, most_lines, search)
+        return steps.spool(in_few_files(close))
 
 
 def _near_repeats(firsts: DataFrame, match: LineMatch, steps: Workspace) -> DataFrame:

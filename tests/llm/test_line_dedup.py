@@ -1,4 +1,5 @@
 import random
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from siltworks.llm import line_dedup
+from siltworks.llm import line_dedup, line_profiles
 from siltworks.llm.edit_distance import within_edits
 from siltworks.llm.line_dedup import LineMatch, dedup_lines, drop_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -137,3 +138,35 @@ def test_emptied_documents_go_and_repeated_rows_are_cleaned_alike(spark):
     assert kept.dtypes == docs.dtypes
     expected = [(None, "own"), (1, first), (1, first), (2, second), (4, None), (5, "")]
     assert rows_of(kept, "doc_id", "text") == in_order(expected)
+
+
+@pytest.mark.parametrize("bytes_per_pass", [1, 10**9])
+def test_lines_that_share_only_stock_phrases_are_not_copied(spark, monkeypatch, bytes_per_pass):
+    copied, compare = set(), line_dedup.compare_in_buckets
+
+    def recorded(members, *arguments):
+        copied.update(doc_id for (doc_id,) in members.select("doc_order").collect())
+        return compare(members, *arguments)
+
+    monkeypatch.setattr(line_dedup, "compare_in_buckets", recorded)
+    monkeypatch.setattr(line_profiles, "LEAST_BYTES_PER_PASS", bytes_per_pass)
+    # The phrases, lines and typos are made up for the test.
+    draw = random.Random(21)
+    phrases = ["".join(draw.choices(ascii_letters, k=48)) for _ in range(240)]
+    per_place = [phrases[at : at + 30] for at in range(0, 240, 30)]
+    lines = ["".join(map(draw.choice, per_place)) for _ in range(120)]
+    # Being shorter, the second copy has a profile of half the size.
+    lines += [with_typos(draw, lines[0], 15), lines[1][:100] + lines[1][118:]]
+    cleaned = dedup_lines(documents(spark, list(enumerate(lines))))
+    assert rows_of(cleaned.where("text = ''"), "doc_id") == [(120,), (121,)]
+    assert copied >= {0, 1, 120, 121} and len(copied) < len(lines) / 10
+
+
+def test_long_near_copies_match_from_their_exact_distance_on():
+    draw = random.Random(22)
+    for _ in range(200):
+        # The lines and their typos are made up for the test.
+        line = prose(draw, 60)
+        copy = with_typos(draw, line, draw.randrange(1, 20)) + "!"
+        edits = int(distance(line, copy))
+        assert within_edits(line, copy, edits) and not within_edits(line, copy, edits - 1)
