@@ -7,10 +7,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.ragged import Ragged, bounds_of, run_bounds
+from siltworks.llm.ragged import Ragged, bounds_of, ranges, run_bounds
 from siltworks.llm.tasks import Batches, Columns, map_groups, map_partitions, text_slices
 from siltworks.operators.joins import join_on
 from siltworks.scratch import Workspace, in_few_files
@@ -22,6 +23,10 @@ _KEY, _MEMBER = 0, 1
 _PARCEL = "shard long, have_met boolean, entries binary"
 # Stands in an entry for the member when a key has more than one.
 _SEVERAL = 0
+# A key with more entries than this in one batch is hot.
+_FEW_ENTRIES = 16
+# Stands in an entry for the members of a hot key. It is less than any of them.
+_HOT = -(2**63)
 _TEXT_AT_ONCE = 1024 * 1024
 
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, Ragged]]
@@ -46,17 +51,21 @@ def candidate_buckets(
     that holds. Near copies share most of their keys, so they meet once and not once per key.
 
     Keys cross the shuffle packed in parcels of 16 bytes per entry. A hot key is reduced to one
-    entry per batch first, as members that have met in a batch need not meet again.
+    entry per batch first, and its members get their bucket by a join. Other keys are named at once.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(total_keys // KEYS_PER_SHARD, 4 * partitions)
     # Sorting gives a task that is run again the same batches, and so the same parcels.
     ordered = rows.sortWithinPartitions(*rows.columns)
     parcels = map_partitions(ordered, partial(_pack, keys_of, shards), _PARCEL)
-    entries = map_groups(parcels, ["shard"], _shared_entries, "key long, member long")
-    shared = steps.spool(in_few_files(entries))
-    names = shared.groupBy("key").agg(F.min("member").alias("bucket"))
-    named = join_on(shared, names, ["key"])
+    columns = "key long, member long, is_hot boolean"
+    entries = map_groups(parcels, ["shard"], _shared_entries, columns)
+    shared = steps.spool(in_few_files(entries.distinct()))
+    named = shared.where("NOT is_hot").withColumnRenamed("key", "bucket")
+    hot = shared.where("is_hot")
+    spans = hot.groupBy("key").agg(F.min("member").alias("bucket"), F.max("member").alias("last"))
+    names = spans.where("bucket < last").drop("last")
+    named = named.unionByName(join_on(hot, names, ["key"]).drop("key"))
     return named.groupBy("member").agg(F.collect_set("bucket").alias("buckets"))
 
 
@@ -99,30 +108,50 @@ def _sole_owners(entries: np.ndarray) -> np.ndarray:
     return owned
 
 
+def _by_key(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted entries, and for the keys: bounds, least members, and whether they have others."""
+    entries = entries.take(np.argsort(entries[:, _KEY]), axis=0)
+    bounds = run_bounds(entries[:, _KEY])
+    lowest, is_shared = entries[bounds[:-1], _MEMBER], np.zeros(len(bounds) - 1, bool)
+    repeated = np.flatnonzero(np.diff(bounds) > 1)
+    members = Ragged(entries[:, _MEMBER], bounds).take(repeated)
+    lowest[repeated] = np.minimum.reduceat(members.values, members.bounds[:-1])
+    highest = np.maximum.reduceat(members.values, members.bounds[:-1])
+    is_shared[repeated] = lowest[repeated] != highest
+    return entries, bounds, lowest, is_shared
+
+
 def _meet(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The entries whose key has several members, and one entry for every key."""
-    entries = entries[np.argsort(entries[:, _KEY])]
-    bounds = run_bounds(entries[:, _KEY])
-    lowest = np.minimum.reduceat(entries[:, _MEMBER], bounds[:-1])
-    highest = np.maximum.reduceat(entries[:, _MEMBER], bounds[:-1])
-    shared = entries[np.repeat(lowest != highest, np.diff(bounds))]
+    entries, bounds, lowest, is_shared = _by_key(entries)
+    shared = entries[np.repeat(is_shared, np.diff(bounds))]
     return shared, np.column_stack([entries[bounds[:-1], _KEY], lowest])
 
 
 def _pack(keys_of: KeysOf, shards: int, batches: Batches) -> Iterator[Columns]:
     for members, keys in map(keys_of, batches):
-        shared, delegates = _meet(np.column_stack([keys.values, np.repeat(members, keys.lengths)]))
-        yield _parcels(shared, shared[:, _MEMBER] % shards, have_met=True)
-        yield _parcels(delegates, delegates[:, _KEY] % shards, have_met=False)
+        entries = np.column_stack([keys.values, np.repeat(members, keys.lengths)])
+        ordered = np.sort(keys.values)
+        hot = np.unique(ordered[_FEW_ENTRIES:][ordered[_FEW_ENTRIES:] == ordered[:-_FEW_ENTRIES]])
+        if len(hot):
+            is_hot = pc.is_in(pa.array(keys.values), pa.array(hot)).to_numpy(zero_copy_only=False)
+            crowd = entries.compress(is_hot, axis=0)
+            yield _parcels(crowd, crowd[:, _MEMBER] % shards, have_met=True)
+            marks = np.column_stack([hot, np.full(len(hot), _HOT)])
+            entries = np.concatenate([entries.compress(~is_hot, axis=0), marks])
+        yield _parcels(entries, entries[:, _KEY] % shards, have_met=False)
 
 
 def _parcels(entries: np.ndarray, shard: np.ndarray, *, have_met: bool) -> Columns:
-    order = np.argsort(shard)
-    bounds = run_bounds(shard[order])
+    # Numpy sorts narrow integers in linear time.
+    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+    sizes = np.bincount(shard)
+    filled = np.flatnonzero(sizes)
+    packed = Ragged(entries.take(order, axis=0).ravel(), 2 * bounds_of(sizes[filled]))
     return {
-        "shard": shard[order[bounds[:-1]]],
-        "have_met": np.full(len(bounds) - 1, have_met),
-        "entries": Ragged(entries[order].ravel(), 2 * bounds).as_binary(),
+        "shard": filled,
+        "have_met": np.full(len(filled), have_met),
+        "entries": packed.as_binary(),
     }
 
 
@@ -131,7 +160,16 @@ def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
 
 
 def _shared_entries(parcels: pa.Table) -> Columns:
+    """The entries of shared keys. Unless it is hot, a key is replaced by its bucket's name."""
     packed, have_met = parcels["entries"], parcels["have_met"].to_numpy()
-    newly_met, _ = _meet(_unpack(packed.filter(~have_met)))
-    shared = np.concatenate([_unpack(packed.filter(have_met)), newly_met])
-    return {"key": shared[:, _KEY], "member": shared[:, _MEMBER]}
+    entries, bounds, lowest, is_shared = _by_key(_unpack(packed.filter(~have_met)))
+    sizes = np.diff(bounds)[is_shared]
+    met, names = entries[ranges(bounds[:-1][is_shared], sizes)], np.repeat(lowest[is_shared], sizes)
+    is_named = names != _HOT
+    strays = met[~is_named & (met[:, _MEMBER] != _HOT)]
+    hot = np.concatenate([_unpack(packed.filter(have_met)), strays])
+    return {
+        "key": np.concatenate([names[is_named], hot[:, _KEY]]),
+        "member": np.concatenate([met[is_named, _MEMBER], hot[:, _MEMBER]]),
+        "is_hot": np.repeat([False, True], [is_named.sum(), len(hot)]),
+    }

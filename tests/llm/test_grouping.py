@@ -27,6 +27,13 @@ def test_members_with_a_common_key_get_a_common_bucket(spark):
     assert set(buckets) == {member for pair in sharing for member in pair}
 
 
+def test_members_that_share_many_keys_are_stored_once(spark):
+    keyed = frame(spark, "member long, keys array<long>", [(n, list(range(500))) for n in (7, 8)])
+    with workspace(spark) as steps:
+        assert rows_of(candidate_buckets(keyed, 1000, steps)) == [(7, [7]), (8, [7])]
+        assert spark.read.parquet(f"{steps.folder}/*").count() == 2
+
+
 def test_tiles_are_small_and_cover_every_open_pair_once(spark):
     members = [(0, n, 0.1, 7 if n < 300 else None) for n in range(320)] + [(1, 0, 0.1, None)]
     with workspace(spark) as steps:
