@@ -206,6 +206,29 @@ def test_a_stop_costs_only_the_chunk_that_was_being_fetched(spark, tmp_path):
     assert 0 < stored == 30 - requests.owed_requests(runs, log.read(), PROFESSIONAL, 0).count()
 
 
+def test_chunks_share_one_join_and_one_look_at_the_log(spark, tmp_path):
+    steps = []
+
+    class SignedLog(ResponseLog):
+        def read(self):
+            steps.append("read")
+            return super().read()
+
+        def with_client_columns(self, planned, platform):
+            steps.append("join")
+            return planned.selectExpr("*", "upper(user_id) AS signature")
+
+    # The logins and their signatures are made up for the test.
+    logins = [(f"u{number}", "p", RUN_DAY) for number in range(30)]
+    runs = frame(spark, "user_id string, person_id string, run_day date", logins)
+    log = SignedLog(spark, str(tmp_path / "log"), requests_per_chunk=10)
+    planned = requests.first_requests(runs, PROFESSIONAL)
+    log.fetch(planned, PROFESSIONAL, lambda: lambda request: request["signature"], connections=2)
+    assert steps == ["join", "read"]
+    assert rows_of(log.read(), "body") == in_order((user.upper(),) for user, *_ in logins)
+    assert len(set(rows_of(log.read(), "response_id"))) == 30
+
+
 def test_content_that_creatives_share_is_fetched_once(spark, tmp_path):
     shown = ["urn:li:share:1", "urn:li:share:1", "urn:li:adInMailContent:2"]
     creatives = [{"id": n, "content": {"reference": urn}} for n, urn in enumerate(shown)]
