@@ -20,7 +20,14 @@ from siltworks.plans.landing.zone import LandingZone
 from siltworks.sources.paged_api import fetch_pages
 from siltworks.sources.tsv import read_tsv
 from tests.rows import MARKER, RUN_DAY, page, raw, response
-from tests.support import data_files, frame, in_order, rows_of, stopped_before_publishing
+from tests.support import (
+    data_files,
+    frame,
+    in_order,
+    physical_plan,
+    rows_of,
+    stopped_before_publishing,
+)
 
 USER_HASH = "e4774cdda0793f86414e8b9140bb6db4"
 NEXT_DAY = date(2024, 4, 1)
@@ -154,6 +161,21 @@ def test_paging_stops_at_the_end_a_loop_or_a_failure(spark):
     assert rows_of(fetched, "url", "body", "client_error") == in_order(expected)
 
 
+def test_requests_that_are_dealt_already_are_sent_without_a_shuffle(spark):
+    columns = "url string, page_token string, is_paged boolean, day date, tags array<int>"
+    planned = frame(spark, columns, [("a", None, True, RUN_DAY, None), ("b", "t", None, None, [1])])
+
+    def fetch(request):
+        return repr((request["day"], request["tags"]))
+
+    fetched = fetch_pages(planned, lambda: fetch, is_dealt=True)
+    assert "Exchange" not in physical_plan(fetched)
+    assert rows_of(fetched, "url", "day", "tags", "body") == [
+        ("b?pageToken=t", None, [1], "(None, [1])"),
+        ("a", RUN_DAY, None, repr((RUN_DAY, None))),
+    ]
+
+
 def flaky_api(calls: Path, healthy: bool):
     """Two pages of accounts and of every entity. Unless healthy, second ad pages fail."""
 
