@@ -27,15 +27,28 @@ def replace_slices(stored: DataFrame, incoming: DataFrame, slices: DataFrame) ->
 
 def changed_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming keys whose rows are not exactly the stored ones. Only digests are shuffled."""
-    # A hash skips nulls, so each value is hashed with whether it is one.
-    values = ", ".join(f"{name}, {name} IS NULL" for name in map(name_sql, incoming.columns))
-    digest, key_names = f"CAST(xxhash64({values}) AS decimal(20, 0))", list(map(name_sql, keys))
+    digest, key_names = _digest_sql(incoming), list(map(name_sql, keys))
     arrived = measured(incoming.selectExpr(*key_names, f"{digest} AS digest"))
     held = join_on(stored, arrived, keys, "semi").selectExpr(*key_names, f"-{digest}")
     balance = arrived.union(held).groupBy(*keys).agg(F.sum("digest").alias("digest"))
     return balance.where("digest <> 0").drop("digest")
 
 
+def differing_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of either side whose rows are not the other's, and whether each ``is_incoming``."""
+    digest, key_names = _digest_sql(incoming), list(map(name_sql, keys))
+    arrived = incoming.selectExpr(*key_names, f"{digest} AS digest", "true AS is_incoming")
+    both = arrived.union(stored.selectExpr(*key_names, f"-{digest}", "false")).groupBy(*keys)
+    balance = both.agg(F.sum("digest").alias("digest"), F.max("is_incoming").alias("is_incoming"))
+    return balance.where("digest <> 0").drop("digest")
+
+
+def _digest_sql(rows: DataFrame) -> str:
+    # A hash skips nulls, so each value is hashed with whether it is one.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(name_sql, rows.columns))
+    return f"CAST(xxhash64({values}) AS decimal(20, 0))"
+
+
 def split_mergeable(
     df: DataFrame, key: str, within: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
@@ -47,7 +60,11 @@ def split_mergeable(
     """
     scope = [*within, key]
     counts = df.dropna(subset=key).groupBy(*scope).agg(F.count("*").alias("_rows"))
-    marked = join_on(df, spool(counts.where("_rows > 1")), scope, "left")
+    return split_counted(join_on(df, spool(counts.where("_rows > 1")), scope, "left"), key)
+
+
+def split_counted(marked: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`split_mergeable` for rows that hold in ``_rows`` how often their key occurs."""
     refusal = F.when(F.col(key).isNull(), "null_key").when(F.col("_rows") > 1, "repeated_key")
     judged = marked.withColumn("refusal", refusal).drop("_rows")
     return judged.where("refusal IS NULL").drop("refusal"), judged.where("refusal IS NOT NULL")

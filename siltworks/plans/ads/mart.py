@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from siltworks.operators.checks import log_failures, run_checks
 from siltworks.operators.joins import union_labelled
-from siltworks.operators.merge import split_mergeable
 from siltworks.plans.ads import models
 from siltworks.plans.ads.quality import expectations
 from siltworks.plans.ads.warehouse import MART_VIEW, AdsWarehouse
@@ -35,14 +34,13 @@ def merge_view(warehouse: AdsWarehouse, view: DataFrame) -> DataFrame:
     """Upsert the view into the mart on ``pkey``, and return the rows that were merged.
 
     Rows whose key is null or repeated replace the quarantine instead, with the reason. Nothing is
-    deleted from the mart, and only dates whose rows differ are rewritten. The view is read more
-    than once, mostly for a few columns, so it should rest on stored tables.
+    deleted from the mart, and only dates whose rows differ are rewritten.
     """
-    accepted, refused = split_mergeable(view, "pkey")
+    accepted, refused = warehouse.mart.arrange_mergeable(view, "pkey")
     run_together(
         warehouse.spark,
         lambda: warehouse.refused.replace(refused),
-        lambda: warehouse.mart.upsert(accepted, ["pkey"]),
+        lambda: warehouse.mart.upsert_arranged(accepted, ["pkey"]),
     )
     return accepted
 

@@ -20,7 +20,7 @@ from siltworks.sources.tables import PartitionedTable
 class LandedLines(PartitionedTable):
     """An entity's lines as ``value``, with their ``day`` and the ``owner`` that they start with."""
 
-    _FORMAT = "text"
+    _FORMAT, _COMPRESSION = "text", "none"
 
     def __init__(self, spark: SparkSession, root: str, entity: Entity):
         super().__init__(spark, f"{root}/{entity.folder}", by_day("day", "owner"))

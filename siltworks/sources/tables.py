@@ -10,12 +10,12 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltworks.operators.joins import join_on
-from siltworks.operators.merge import changed_keys, replace_slices
+from siltworks.operators.merge import changed_keys, differing_keys, replace_slices, split_counted
 from siltworks.scratch import measured, spool
 from siltworks.sources.catalog import register_stored_table
 from siltworks.sources.files import Location
@@ -23,6 +23,8 @@ from siltworks.sources.layouts import OF_BUCKETS, OTHER, Layout
 
 BUCKETS_SETTING = "spark.siltworks.buckets"
 DEFAULT_BUCKETS = 8
+# With this many incoming rows for each stored one, finding them costs more than handling all.
+BULK_SHARE = 0.25
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -30,6 +32,8 @@ Fold = Callable[[DataFrame], DataFrame]
 class Table:
     """An unpartitioned table under ``path``."""
 
+    _COMPRESSION = "zstd"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self._entry_prefix = "part-"
@@ -46,7 +50,7 @@ class Table:
     def replace(self, rows: DataFrame) -> Self:
         """Make ``rows``, which must not be read from this table, the whole table."""
         self._refuse_foreign_files()
-        rows.write.parquet(self.path, mode="overwrite")
+        rows.write.parquet(self.path, mode="overwrite", compression=self._COMPRESSION)
         self._schema = rows.schema
         return self
 
@@ -162,6 +166,41 @@ class PartitionedTable(Table):
         self._merge(changed.select(*keys), self._distinct_partitions(changed), lambda _: rows)
         return self
 
+    def arrange_mergeable(
+        self, rows: DataFrame, key: str, within: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """``split_mergeable`` for a ``key`` that fixes the partition, stored in the table's order.
+
+        ``rows`` are shuffled once, which gathers those of each key and of each partition. A hot
+        partition and null keys are spread over tasks; the rows of any other key are not.
+        """
+        name = self.layout.name
+        spread = rows.withColumn("_spread", F.when(F.col(key).isNull(), F.xxhash64("*")))
+        copies = F.count("*").over(Window.partitionBy(name, key, "_spread", *within))
+        counted = self._in_ranges(spread, key, "_spread").withColumn("_rows", copies)
+        return split_counted(spool(self._in_order(counted).drop(name, "_spread")), key)
+
+    def upsert_arranged(self, incoming: DataFrame, keys: Sequence[str]) -> Self:
+        """:meth:`upsert` for rows from :meth:`arrange_mergeable`, without shuffling them again."""
+        self.finish_stopped_write()
+        placed, name = self._placed(incoming), self.layout.name
+        if not self.exists():
+            self._write(placed, "static")
+            return self
+        touched = self.partitions_of(incoming)
+        if not self.is_bulk(incoming, touched):
+            return self.upsert(incoming, keys)
+        differing = spool(differing_keys(self._scan(touched), placed, [name, *keys]))
+        if changed := self._distinct_partitions(differing.where("is_incoming")):
+            only_stored = measured(differing.where("NOT is_incoming").select(*keys))
+            kept = self._clustered(join_on(self._scan(changed), only_stored, keys, "semi"))
+            self._stage_and_overwrite(kept.unionByName(placed.where(F.col(name).isin(changed))), ())
+        return self
+
+    def is_bulk(self, incoming: DataFrame, partitions: Collection[str]) -> bool:
+        """Whether ``incoming`` has many rows beside those stored in ``partitions``."""
+        return incoming.count() >= BULK_SHARE * self._scan(partitions).count()
+
     def finish_stopped_write(self) -> None:
         """Overwrite the partitions that are staged, if any, and leave the staging folder empty."""
         stage = self._stage()
@@ -182,7 +221,7 @@ class PartitionedTable(Table):
 
     def _stage_and_overwrite(self, placed: DataFrame, partitions: Collection[str]) -> None:
         stage, schema = self._stage(), placed.schema.toNullable().toDDL()
-        placed.write.parquet(stage.path, mode="overwrite")
+        placed.write.parquet(stage.path, mode="overwrite", compression=Table._COMPRESSION)
         emptied = set(partitions) & set(self.partitions())
         if emptied:
             staged = self.spark.read.schema(schema).parquet(stage.path)
@@ -196,15 +235,15 @@ class PartitionedTable(Table):
         Spark leaves a partition that gets no rows as it was, so each emptied one is overwritten
         with an empty file. Such a file also keeps the columns of a table without any row.
         """
-        name = self.layout.name
-        writer = self._writer(placed.sortWithinPartitions(name, *self.layout.order))
+        name, writer = self.layout.name, self._writer(self._in_order(placed))
         writer.option("partitionOverwriteMode", scope).partitionBy(name).save(self.path)
         self._schema = placed.drop(name).schema
         for partition in emptied if self.exists() else [OTHER]:
             self._writer(self._no_rows(self._schema)).save(self._folder(partition))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self._FORMAT).mode("overwrite")
+        writer = rows.write.format(self._FORMAT).option("compression", self._COMPRESSION)
+        return writer.mode("overwrite")
 
     def _scan(self, partitions: Collection[str] | None) -> DataFrame:
         schema = StructType(list(self._columns())).add(self.layout.name, "string")
@@ -221,6 +260,12 @@ class PartitionedTable(Table):
         """Gather each folder's rows. A hot folder is split, and small ones share a task."""
         return placed.hint("rebalance", self.layout.name)
 
+    def _in_ranges(self, rows: DataFrame, *keys: str) -> DataFrame:
+        return self._placed(rows).repartitionByRange(self.layout.name, *keys)
+
+    def _in_order(self, placed: DataFrame) -> DataFrame:
+        return placed.sortWithinPartitions(self.layout.name, *self.layout.order)
+
     def _distinct_partitions(self, placed: DataFrame) -> list[str]:
         return [name for (name,) in placed.select(self.layout.name).distinct().collect()]
 

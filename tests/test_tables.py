@@ -84,6 +84,27 @@ def test_upsert_rewrites_only_partitions_that_differ(spark, table):
     assert data_files(table.upsert(frame(spark, SCHEMA, change), ["key"]).path) == files
 
 
+def test_arranged_rows_reach_a_new_table_with_one_shuffle(spark, tmp_path):
+    rows = frame(spark, SCHEMA, [*DAYS, (None, 3), ("twice", 4), ("twice", 5)])
+    stored, plans = PartitionedTable(spark, str(tmp_path), by_day("key")), []
+    with before_each_write(lambda written, _: plans.append(physical_plan(written))):
+        accepted, refused = stored.arrange_mergeable(rows, "key")
+        stored.upsert_arranged(accepted, ["key"])
+    assert "".join(plans).count("Exchange") == 1 and read_plainly(stored) == DAYS
+    reasons = [(3, "null_key"), (4, "repeated_key"), (5, "repeated_key")]
+    assert rows_of(refused, "value", "refusal") == reasons
+
+
+@pytest.mark.parametrize("others", [1, 20])
+def test_arranged_rows_leave_other_keys_and_unchanged_partitions(spark, table, others):
+    kept = [(f"2024-01-02 #{number}", 0) for number in range(others)]
+    table.replace(frame(spark, SCHEMA, DAYS + kept))
+    first_day = data_files(f"{table.path}/by_key=2024-01-01")
+    change = [DAYS[0], ("2024-01-02", None), ("2024-01-03", 3)]
+    table.upsert_arranged(table.arrange_mergeable(frame(spark, SCHEMA, change), "key")[0], ["key"])
+    assert read_plainly(table) == in_order(change + kept) and first_day < data_files(table.path)
+
+
 def test_a_small_merge_does_not_shuffle_the_rows_that_it_keeps(spark, table):
     change, plans = frame(spark, SCHEMA, [("2024-01-02", 9)]), {}
     with before_each_write(lambda rows, path: plans.update({path: physical_plan(rows)})):
