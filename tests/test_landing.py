@@ -251,6 +251,20 @@ def test_chunks_share_one_join_and_one_look_at_the_log(spark, tmp_path):
     assert len(set(rows_of(log.read(), "response_id"))) == 30
 
 
+def test_requests_for_entities_that_are_not_begun_are_not_looked_up(spark, monkeypatch):
+    looked_up, join = [], requests.join_on
+
+    def counted(left, right, keys, how):
+        looked_up.append(left.count())
+        return join(left, right, keys, how)
+
+    monkeypatch.setattr(requests, "join_on", counted)
+    logged = raw(spark, "api_responses", [response(1, "accounts", page(ACCOUNT), account=None)])
+    owed = requests.owed_requests(logged.select(*responses.RUN), logged, PROFESSIONAL, 90)
+    assert rows_of(owed, "account_id", "failed_attempts") == [("7", 0)] * 93
+    assert max(looked_up) == 1
+
+
 def test_content_that_creatives_share_is_fetched_once(spark, tmp_path):
     shown = ["urn:li:share:1", "urn:li:share:1", "urn:li:adInMailContent:2"]
     creatives = [{"id": n, "content": {"reference": urn}} for n, urn in enumerate(shown)]
