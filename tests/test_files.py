@@ -1,4 +1,5 @@
 import csv
+import gzip
 import os
 import random
 from datetime import datetime
@@ -124,3 +125,21 @@ def test_documents_are_read_byte_for_byte(spark, tmp_path):
     for number, body in enumerate(bodies):
         (tmp_path / f"{number}.json").write_bytes(body.encode())
     assert rows_of(read_documents(spark, str(tmp_path)), "body") == in_order(zip(bodies))
+
+
+@pytest.mark.parametrize("folders_at_once", [2, 100])
+def test_many_small_documents_are_read_in_few_tasks(spark, tmp_path, monkeypatch, folders_at_once):
+    monkeypatch.setattr("siltworks.sources.documents.FOLDERS_AT_ONCE", folders_at_once)
+    files = [tmp_path / f"set [{number % 3}]" / f"{number}.json" for number in range(1500)]
+    for file in files:
+        file.parent.mkdir(exist_ok=True)
+        file.write_text(file.stem)
+    read = read_documents(spark, str(tmp_path))
+    assert read.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert rows_of(read) == in_order((f"file:{file}", file.stem) for file in files)
+
+
+def test_compressed_documents_are_unpacked(spark, tmp_path):
+    (tmp_path / "plain.json").write_text("[1]")
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b"[2]"))
+    assert rows_of(read_documents(spark, str(tmp_path)), "body") == [("[1]",), ("[2]",)]
