@@ -4,11 +4,13 @@ import re
 
 from siltworks.plans.ads import deliveries, reports
 from siltworks.plans.ads import models as ad_models
+from siltworks.plans.ads import queries as ad_queries
 from siltworks.plans.claims import history, models, queries
 from siltworks.plans.landing.platforms import CAMPAIGNS
 from siltworks.plans.landing.queries import recorded_responses
+from siltworks.session import session_settings
 from siltworks.sources.raw import read_raw
-from tests.support import physical_plan
+from tests.support import before_each_write, physical_plan
 
 
 def operators_with(df, text):
@@ -67,3 +69,18 @@ def test_finding_gaps_reads_no_payload(spark, tables):
 def test_the_entity_filter_reaches_the_scan(spark, tables):
     plan = physical_plan(recorded_responses(spark, tables, CAMPAIGNS))
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(entity,campaigns\)", plan)
+
+
+def written_plans(query, spark, tables):
+    """The columns and the plan of each write, when no table is small enough to broadcast."""
+    writes = []
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with before_each_write(lambda rows, _: writes.append((rows.columns, physical_plan(rows)))):
+            query(spark, tables)
+    return writes
+
+
+def test_a_mart_merge_labels_and_judges_each_view_in_one_step(spark, tables):
+    writes = written_plans(ad_queries.ads_mart_merge, spark, tables)
+    parsing = [columns for columns, plan in writes if "from_json" in plan]
+    assert len(parsing) == 2 and all("_rows" in columns for columns in parsing)
