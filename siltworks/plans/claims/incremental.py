@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltworks.operators.joins import join_on
+from siltworks.operators.joins import join_on, union_all
+from siltworks.operators.ordered import SAMPLE_FRACTION, hot_keys, running_total
 from siltworks.plans.claims import models
 from siltworks.plans.claims.models import VERSION, VERSION_COLUMNS
 from siltworks.plans.claims.warehouse import BY_PROVIDER
@@ -24,6 +25,7 @@ class ClaimsHistory:
 
     Versions are partitioned by load day. A file can only shift the numbers of rows that sort
     after its own, so a merge renumbers only its own items, in the days from its oldest file on.
+    A large merge numbers all items of those days, which is cheaper than picking its own.
     Versions keep ``landed_at``, to recognise a file, and ``json_payload``, to break ties.
     """
 
@@ -67,28 +69,36 @@ class ClaimsHistory:
             return
         # The partition of unknown load times sorts after every day, as its rows do.
         days = {day for day in (*self.versions.partitions(), *fresh_days) if day >= min(fresh_days)}
-        fresh_items = measured(fresh.select("item_key").distinct())
-
-        def of_fresh_items(rows: DataFrame) -> DataFrame:
-            return join_on(rows.select(*VERSION_COLUMNS), fresh_items, ["item_key"], "semi")
-
-        before = of_fresh_items(self.current.read(self.current.partitions_of(fresh)))
-        renumber = partial(self._renumber, before, fresh)
-        self.versions.merge(fresh_items, ["item_key"], renumber, partitions=days)
-        grown = spool(models.current_of(of_fresh_items(self.versions.read(days))))
+        before = self.current.read(self.current.partitions_of(fresh))
+        if self.versions.is_bulk(fresh, days):
+            whole_days = self._renumber(before, fresh, self.versions.read(days))
+            renumbered = self.versions.replace_partitions(whole_days).read(days)
+        else:
+            items = measured(fresh.select("item_key").distinct())
+            renumber = partial(self._renumber, join_on(before, items, ["item_key"], "semi"), fresh)
+            self.versions.merge(items, ["item_key"], renumber, partitions=days)
+            renumbered = join_on(self.versions.read(days), items, ["item_key"], "semi")
+        grown = spool(models.current_of(renumbered.select(*VERSION_COLUMNS)))
         self.current.merge(grown, ["item_key"], lambda _: grown)
 
     @staticmethod
     def _renumber(items: DataFrame, fresh: DataFrame, stored: DataFrame) -> DataFrame:
-        """Number the rewritten days' rows on from each item's count of earlier rows."""
+        """Number the rewritten days' rows on from each item's count of earlier rows.
+
+        That count leads the item's running total as a row of its own, which spares a join.
+        """
         all_rows = items.select("item_key", F.col(VERSION).alias("earlier"))
         rows_before = stored.select("item_key", (F.col(VERSION) - 1).alias("earlier"))
         candidates = all_rows.union(rows_before)
-        earlier = candidates.groupBy("item_key").agg(F.min("earlier").alias("earlier"))
-        numbered = models.number_versions(stored.select(*fresh.columns).union(fresh))
+        earlier = candidates.groupBy("item_key").agg(F.min("earlier").alias("_rows"))
+        lines = stored.select(*fresh.columns).union(fresh)
+        hot = hot_keys(lines.select("item_key").sample(SAMPLE_FRACTION, seed=0), ["item_key"])
+        both = union_all([lines.withColumns({"_is_line": F.lit(True), "_rows": F.lit(1)}), earlier])
+        order = ["_is_line", *models.version_order()]
         return (
-            join_on(numbered, earlier, ["item_key"], "left")
-            .withColumn(VERSION, F.col(VERSION) + F.coalesce("earlier", F.lit(0)))
+            running_total(both, ["item_key"], order, "_rows", VERSION, hot=hot)
+            .where("_is_line")
+            .withColumn("primary_key", models.primary_key())
             .select(*_HISTORY_COLUMNS)
         )
 

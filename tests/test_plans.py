@@ -84,3 +84,9 @@ def test_a_mart_merge_labels_and_judges_each_view_in_one_step(spark, tables):
     writes = written_plans(ad_queries.ads_mart_merge, spark, tables)
     parsing = [columns for columns, plan in writes if "from_json" in plan]
     assert len(parsing) == 2 and all("_rows" in columns for columns in parsing)
+
+
+def test_a_large_claims_merge_joins_no_stored_payload(spark, tables):
+    writes = written_plans(queries.claims_incremental_load, spark, tables)
+    plans = [plan for columns, plan in writes if {models.VERSION, "json_payload"} <= set(columns)]
+    assert len(plans) == 4 and not any("Join" in plan for plan in plans)
