@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltworks.operators.joins import join_on
+from siltworks.operators.latest import latest
 from siltworks.operators.merge import changed_keys, differing_keys, replace_slices, split_counted
 from siltworks.scratch import measured, spool
 from siltworks.sources.catalog import register_stored_table
@@ -197,6 +198,23 @@ class PartitionedTable(Table):
             self._stage_and_overwrite(kept.unionByName(placed.where(F.col(name).isin(changed))), ())
         return self
 
+    def keep_latest(self, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Hold one row per key: the greatest by ``order`` so far. A key must fix the partition."""
+        self.finish_stopped_write()
+        both = incoming
+        if self.exists():
+            touched = self.partitions_of(incoming)
+
+            def fold(stored: DataFrame) -> DataFrame:
+                return latest(stored.unionByName(incoming), keys, order)
+
+            if not touched or not self.is_bulk(incoming, touched):
+                return self.merge(incoming, keys, fold, partitions=touched)
+            both = self.read(touched).unionByName(incoming)
+        winners = latest(self._in_ranges(both, *keys), [self.layout.name, *keys], order)
+        self._stage_and_overwrite(self._in_order(winners), ())
+        return self
+
     def is_bulk(self, incoming: DataFrame, partitions: Collection[str]) -> bool:
         """Whether ``incoming`` has many rows beside those stored in ``partitions``."""
         return incoming.count() >= BULK_SHARE * self._scan(partitions).count()

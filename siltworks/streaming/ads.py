@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from siltworks.functions.amounts import sums_or_zero
 from siltworks.functions.casts import lenient_cast, misfits
 from siltworks.operators.joins import join_on
-from siltworks.operators.latest import latest
 from siltworks.operators.merge import split_mergeable
 from siltworks.operators.shred import pick, shred, uncast
 from siltworks.plans.ads import models
@@ -41,14 +40,10 @@ class MartUpsert(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         view = spool(models.mart_view(models.sum_reports(rows, by=["landed_at"]), self._attributes))
         accepted, refused = split_mergeable(view, "pkey", within=_DELIVERY)
-
-        def newest(stored: DataFrame) -> DataFrame:
-            return latest(stored.unionByName(accepted), ["pkey"], _DELIVERY)
-
         run_together(
             self.spark,
             lambda: self.refused.replace_partitions(refused.withColumn("batch", F.lit(batch))),
-            lambda: self.mart.merge(accepted, ["pkey"], newest),
+            lambda: self.mart.keep_latest(accepted, ["pkey"], _DELIVERY),
         )
 
     def read(self) -> DataFrame:

@@ -105,6 +105,17 @@ def test_arranged_rows_leave_other_keys_and_unchanged_partitions(spark, table, o
     assert read_plainly(table) == in_order(change + kept) and first_day < data_files(table.path)
 
 
+@pytest.mark.parametrize(("others", "joins"), [(1, False), (20, True)])
+def test_only_a_small_batch_looks_up_the_rows_that_it_may_replace(spark, table, others, joins):
+    kept, plans = [(f"2024-01-02 #{number}", 0) for number in range(others)], []
+    table.replace(frame(spark, SCHEMA, DAYS + kept))
+    batch = [("2024-01-01", 0), ("2024-01-02", 8), ("2024-01-02", 9), ("2024-01-03", 3)]
+    with before_each_write(lambda rows, _: plans.append(physical_plan(rows))):
+        table.keep_latest(frame(spark, SCHEMA, batch), ["key"], ["value"])
+    assert read_plainly(table) == in_order([DAYS[0], *batch[2:], *kept])
+    assert any("Join" in plan for plan in plans) == joins
+
+
 def test_a_small_merge_does_not_shuffle_the_rows_that_it_keeps(spark, table):
     change, plans = frame(spark, SCHEMA, [("2024-01-02", 9)]), {}
     with before_each_write(lambda rows, path: plans.update({path: physical_plan(rows)})):
