@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from siltworks.functions.amounts import sums_or_zero
 from siltworks.functions.casts import lenient_cast, misfits
 from siltworks.operators.joins import join_on
-from siltworks.operators.merge import split_mergeable
 from siltworks.operators.shred import pick, shred, uncast
 from siltworks.plans.ads import models
 from siltworks.plans.ads.fields import HEADLINE_METRICS, METRIC_FIELDS, REPORT_FIELDS
@@ -38,8 +37,8 @@ class MartUpsert(StreamJob):
         self.refused = PartitionedTable(spark, f"{root}/refused", _BY_BATCH)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        view = spool(models.mart_view(models.sum_reports(rows, by=["landed_at"]), self._attributes))
-        accepted, refused = split_mergeable(view, "pkey", within=_DELIVERY)
+        view = models.mart_view(models.sum_reports(rows, by=["landed_at"]), self._attributes)
+        accepted, refused = self.mart.arrange_mergeable(view, "pkey", within=_DELIVERY)
         run_together(
             self.spark,
             lambda: self.refused.replace_partitions(refused.withColumn("batch", F.lit(batch))),

@@ -10,6 +10,7 @@ from siltworks.plans.landing.platforms import CAMPAIGNS
 from siltworks.plans.landing.queries import recorded_responses
 from siltworks.session import session_settings
 from siltworks.sources.raw import read_raw
+from siltworks.streaming.ads import MartUpsert
 from tests.support import before_each_write, physical_plan
 
 
@@ -90,3 +91,12 @@ def test_a_large_claims_merge_joins_no_stored_payload(spark, tables):
     writes = written_plans(queries.claims_incremental_load, spark, tables)
     plans = [plan for columns, plan in writes if {models.VERSION, "json_payload"} <= set(columns)]
     assert len(plans) == 4 and not any("Join" in plan for plan in plans)
+
+
+def test_a_streamed_batch_is_joined_only_to_its_labels(spark, tables, tmp_path):
+    def fold_in(spark, tables):
+        ads = ad_models.listings(read_raw(spark, tables, "ad_objects"))
+        MartUpsert(spark, str(tmp_path), ads).apply(read_raw(spark, tables, "ad_reports"), 0)
+
+    plans = [plan for columns, plan in written_plans(fold_in, spark, tables) if "cost" in columns]
+    assert sum("Join" in plan for plan in plans) == 1
