@@ -100,3 +100,8 @@ def test_a_streamed_batch_is_joined_only_to_its_labels(spark, tables, tmp_path):
 
     plans = [plan for columns, plan in written_plans(fold_in, spark, tables) if "cost" in columns]
     assert sum("Join" in plan for plan in plans) == 1
+
+
+def test_a_mart_build_joins_its_view_once(spark, tables):
+    writes = written_plans(ad_queries.ads_mart_build, spark, tables)
+    assert sum("Join" in plan for columns, plan in writes if {"cost", "type"} <= set(columns)) == 1
