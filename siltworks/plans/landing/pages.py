@@ -53,15 +53,20 @@ def in_slices(pages: DataFrame, platform: Platform) -> DataFrame:
     return hashed.withColumns(placed).select(*SLICE, "page_num", *NEWEST, "is_last")
 
 
-def winning_pages(pages: DataFrame) -> DataFrame:
+def winning_pages(pages: DataFrame, *, are_paged: bool = True) -> DataFrame:
     """The newest of each slice's pages with one number; of equals, one that ``is_held`` already.
 
     A page falls away once a newer answer has ended before it. So a refetch that reaches its end
     replaces the slice whole, and one that breaks off replaces only the pages that it reached.
     """
+    standing = _without_cut_pages(pages) if are_paged else pages
+    return latest(standing, [*SLICE, "page_num"], [*NEWEST, "is_held"])
+
+
+def _without_cut_pages(pages: DataFrame) -> DataFrame:
     fetched, page_num = F.struct(*NEWEST), F.col("page_num")
     ends = F.collect_list(F.struct(page_num, fetched.alias("fetched"))).alias("ends")
-    marked = join_on(pages, pages.where("is_last").groupBy(*SLICE).agg(ends), SLICE, "left")
+    first, later = pages.where(page_num == 0), pages.where(page_num > 0)
+    marked = join_on(later, pages.where("is_last").groupBy(*SLICE).agg(ends), SLICE, "left")
     is_cut = F.exists("ends", lambda end: (end["page_num"] < page_num) & (end["fetched"] > fetched))
-    standing = marked.where(~F.coalesce(is_cut, F.lit(False))).drop("ends")
-    return latest(standing, [*SLICE, "page_num"], [*NEWEST, "is_held"])
+    return first.union(marked.where(~F.coalesce(is_cut, F.lit(False))).drop("ends"))

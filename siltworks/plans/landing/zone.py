@@ -18,7 +18,7 @@ from siltworks.plans.landing.pages import answered_pages, in_slices, winning_pag
 from siltworks.plans.landing.platforms import PROFESSIONAL, Entity, Platform
 from siltworks.plans.landing.records import ACCOUNT, ENVELOPE
 from siltworks.plans.landing.responses import NEWEST, spool_classified, succeeded, with_content
-from siltworks.scratch import materialize, measured, spool
+from siltworks.scratch import measured, spool
 from siltworks.session import run_together
 from siltworks.sources.layouts import by_day, by_month
 from siltworks.sources.tables import PartitionedTable
@@ -102,10 +102,11 @@ class LandingZone:
         self._land((entity,), pages, classified)
 
     def _land(self, entities: tuple[Entity, ...], pages: DataFrame, classified: DataFrame) -> None:
-        winners = self._winners(materialize(in_slices(pages, self.platform)))
+        are_paged = any(entity.is_paged for entity in entities)
+        winners = self._winners(spool(in_slices(pages, self.platform)), are_paged)
         new_pages = with_content(winners.where("NOT is_held").drop("url", "digests"), classified)
         changed = winners.where("NOT is_held").select(*_LINE_SLICE)
-        kept_pages = join_on(winners.where("is_held"), changed, _LINE_SLICE, "semi")
+        kept_pages = spool(join_on(winners.where("is_held"), changed, _LINE_SLICE, "semi"))
         new_lines = spool(_lines_of(new_pages, entities))
 
         steps = [partial(self._write_lines, e, changed, new_lines, kept_pages) for e in entities]
@@ -120,7 +121,7 @@ class LandingZone:
         else:
             self.pages.replace(standing)
 
-    def _winners(self, arrived: DataFrame) -> DataFrame:
+    def _winners(self, arrived: DataFrame, are_paged: bool) -> DataFrame:
         """The pages that count in the slices that have ``arrived``, old and new."""
         self.pages.finish_stopped_write()
         unknown = {"url": F.lit(None).cast("string"), "digests": F.lit(None).cast("array<long>")}
@@ -129,7 +130,7 @@ class LandingZone:
             stored = self.pages.read(self.pages.partitions_of(arrived))
             held = join_on(stored, measured(arrived.select(*_LINE_SLICE)), _LINE_SLICE, "semi")
             rivals = rivals.unionByName(held.withColumn("is_held", F.lit(True)))
-        return spool(winning_pages(rivals))
+        return spool(winning_pages(rivals, are_paged=are_paged))
 
     def _write_lines(
         self, entity: Entity, changed: DataFrame, new_lines: DataFrame, kept_pages: DataFrame
@@ -140,6 +141,8 @@ class LandingZone:
         wanted = kept_pages.where(is_own).select(*_OWNER_DAY, F.explode("digests").alias("digest"))
 
         def with_kept_lines(stored: DataFrame) -> DataFrame:
+            if wanted.isEmpty():
+                return new
             kept = join_on(wanted, stored.distinct().select("*", line_digest()), wanted.columns)
             return new.unionByName(kept.drop("digest"))
 

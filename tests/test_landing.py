@@ -21,6 +21,7 @@ from siltworks.sources.paged_api import fetch_pages
 from siltworks.sources.tsv import read_tsv
 from tests.rows import MARKER, RUN_DAY, page, raw, response
 from tests.support import (
+    before_each_write,
     data_files,
     frame,
     in_order,
@@ -176,6 +177,18 @@ def test_requests_that_are_dealt_already_are_sent_without_a_shuffle(spark):
     ]
 
 
+def test_replaced_lines_are_not_searched_when_no_page_of_theirs_stays(spark, tmp_path):
+    zone, plans = LandingZone(spark, str(tmp_path)), {}
+    for number in (1, 2):
+        arrived = raw(spark, "api_responses", [daily(number, 30, page({"clicks": number}))])
+        with before_each_write(lambda rows, path: plans.update({path: physical_plan(rows)})):
+            zone.land_entity(CREATIVE_PERFORMANCE, arrived)
+    ((payload,),) = rows_of(zone.records(CREATIVE_PERFORMANCE), "json_payload")
+    assert json.loads(payload) == {"clicks": 2}
+    staging = plans[f"{zone.lines(CREATIVE_PERFORMANCE).path}/_staged/rows"]
+    assert staging.count("FileScan text") == 1
+
+
 def flaky_api(calls: Path, healthy: bool):
     """Two pages of accounts and of every entity. Unless healthy, second ad pages fail."""
 
