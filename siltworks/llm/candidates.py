@@ -8,10 +8,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.ragged import Ragged, bounds_of, ranges, run_bounds
+from siltworks.llm.ragged import Ragged, as_lists, bounds_of, ranges, run_bounds, scramble
 from siltworks.llm.tasks import Batches, Columns, map_groups, map_partitions, text_slices
 from siltworks.operators.joins import join_on
 from siltworks.scratch import Workspace, in_few_files
@@ -27,6 +28,7 @@ _SEVERAL = 0
 _FEW_ENTRIES = 16
 # Stands in an entry for the members of a hot key. It is less than any of them.
 _HOT = -(2**63)
+_HOT_ENTRIES_PER_PARCEL = 65_536
 _TEXT_AT_ONCE = 1024 * 1024
 
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, Ragged]]
@@ -51,21 +53,25 @@ def candidate_buckets(
     that holds. Near copies share most of their keys, so they meet once and not once per key.
 
     Keys cross the shuffle packed in parcels of 16 bytes per entry. A hot key is reduced to one
-    entry per batch first, and its members get their bucket by a join. Other keys are named at once.
+    entry per batch first, and its members get their bucket by a join. They pass through it in
+    lists, and become rows only once per bucket. Other keys are named at once.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(total_keys // KEYS_PER_SHARD, 4 * partitions)
     # Sorting gives a task that is run again the same batches, and so the same parcels.
     ordered = rows.sortWithinPartitions(*rows.columns)
     parcels = map_partitions(ordered, partial(_pack, keys_of, shards), _PARCEL)
-    columns = "key long, member long, is_hot boolean"
+    columns = "key long, member long, shard long, members array<long>"
     entries = map_groups(parcels, ["shard"], _shared_entries, columns)
     shared = steps.spool(in_few_files(entries.distinct()))
-    named = shared.where("NOT is_hot").withColumnRenamed("key", "bucket")
-    hot = shared.where("is_hot")
-    spans = hot.groupBy("key").agg(F.min("member").alias("bucket"), F.max("member").alias("last"))
+    named = shared.where("shard IS NULL").select(F.col("key").alias("bucket"), "member")
+    hot = shared.where("shard IS NOT NULL").drop("member")
+    least, greatest = F.min(F.array_min("members")), F.max(F.array_max("members"))
+    spans = hot.groupBy("key").agg(least.alias("bucket"), greatest.alias("last"))
     names = spans.where("bucket < last").drop("last")
-    named = named.unionByName(join_on(hot, names, ["key"]).drop("key"))
+    members = F.array_distinct(F.flatten(F.collect_list("members"))).alias("members")
+    crowds = join_on(hot, names, ["key"]).groupBy("bucket", "shard").agg(members)
+    named = named.unionByName(crowds.select("bucket", F.explode("members").alias("member")))
     return named.groupBy("member").agg(F.collect_set("bucket").alias("buckets"))
 
 
@@ -129,19 +135,26 @@ def _meet(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(keys_of: KeysOf, shards: int, batches: Batches) -> Iterator[Columns]:
-    for members, keys in map(keys_of, batches):
+    first_batch = TaskContext.get().partitionId() << 20
+    for batch_id, (members, keys) in enumerate(map(keys_of, batches), first_batch):
         entries = np.column_stack([keys.values, np.repeat(members, keys.lengths)])
         ordered = np.sort(keys.values)
         hot = np.unique(ordered[_FEW_ENTRIES:][ordered[_FEW_ENTRIES:] == ordered[:-_FEW_ENTRIES]])
         if len(hot):
             is_hot = pc.is_in(pa.array(keys.values), pa.array(hot)).to_numpy(zero_copy_only=False)
             crowd = entries.compress(is_hot, axis=0)
-            yield _parcels(crowd, crowd[:, _MEMBER] % shards, have_met=True)
+            yield _parcels(crowd, _crowd_numbers(crowd, batch_id) % shards, have_met=True)
             marks = np.column_stack([hot, np.full(len(hot), _HOT)])
             entries = np.concatenate([entries.compress(~is_hot, axis=0), marks])
         yield _parcels(entries, entries[:, _KEY] % shards, have_met=False)
 
 
+def _crowd_numbers(crowd: np.ndarray, batch_id: int) -> np.ndarray:
+    """Numbers that keep a batch's hot entries in a few parcels, and spread those of all batches."""
+    parcel = crowd[:, _MEMBER] % (len(crowd) // _HOT_ENTRIES_PER_PARCEL + 1)
+    return scramble((parcel + (batch_id << 20)).view(np.uint64)).view(np.int64)
+
+
 def _parcels(entries: np.ndarray, shard: np.ndarray, *, have_met: bool) -> Columns:
     # Numpy sorts narrow integers in linear time.
     order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
@@ -160,16 +173,30 @@ def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
 
 
 def _shared_entries(parcels: pa.Table) -> Columns:
-    """The entries of shared keys. Unless it is hot, a key is replaced by its bucket's name."""
+    """A row for each hot key with its ``members`` in this ``shard``.
+
+    Other shared keys get a row for each ``member``, with the bucket's name in place of the key.
+    """
     packed, have_met = parcels["entries"], parcels["have_met"].to_numpy()
     entries, bounds, lowest, is_shared = _by_key(_unpack(packed.filter(~have_met)))
     sizes = np.diff(bounds)[is_shared]
     met, names = entries[ranges(bounds[:-1][is_shared], sizes)], np.repeat(lowest[is_shared], sizes)
     is_named = names != _HOT
     strays = met[~is_named & (met[:, _MEMBER] != _HOT)]
-    hot = np.concatenate([_unpack(packed.filter(have_met)), strays])
+    buckets, named = _distinct_pairs(names[is_named], met[is_named, _MEMBER])
+    keys, crowd = _distinct_pairs(*np.concatenate([_unpack(packed.filter(have_met)), strays]).T)
+    lists = run_bounds(keys)
+    is_hot = np.repeat([False, True], [len(named), len(lists) - 1])
+    members = as_lists(crowd, lists)
     return {
-        "key": np.concatenate([names[is_named], hot[:, _KEY]]),
-        "member": np.concatenate([met[is_named, _MEMBER], hot[:, _MEMBER]]),
-        "is_hot": np.repeat([False, True], [is_named.sum(), len(hot)]),
+        "key": np.concatenate([buckets, keys[lists[:-1]]]),
+        "member": pa.concat_arrays([pa.array(named), pa.nulls(len(members), pa.int64())]),
+        "shard": pa.array(np.full(len(is_hot), parcels["shard"][0].as_py()), mask=~is_hot),
+        "members": pa.concat_arrays([pa.nulls(len(named), members.type), members]),
     }
+
+
+def _distinct_pairs(keys: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort([members, keys])
+    order = order[run_bounds(keys[order], members[order])[:-1]]
+    return keys[order], members[order]

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from siltworks.llm import candidates
 from siltworks.llm.candidates import candidate_buckets
 from siltworks.llm.components import with_components
 from siltworks.llm.tiles import TILE, covering_tiles
@@ -34,6 +35,23 @@ def test_members_that_share_many_keys_are_stored_once(spark):
         assert spark.read.parquet(f"{steps.folder}/*").count() == 2
 
 
+def test_a_crowd_is_not_joined_once_per_member_and_key(spark, monkeypatch):
+    joined, join = [], candidates.join_on
+
+    def counted(*arguments):
+        joined.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(candidates, "join_on", counted)
+    keys = [(member, [key for key in range(50) if key != member % 50]) for member in range(1000)]
+    keyed = frame(spark, "member long, keys array<long>", keys).repartition(4)
+    with workspace(spark) as steps:
+        buckets = dict(rows_of(candidate_buckets(keyed, 50_000, steps)))
+    expected = {member: {0, 1} if member % 50 else {0} for member in range(1000)}
+    assert {member: set(own) for member, own in buckets.items()} == expected
+    assert 50 <= sum(joined) <= 4 * 50
+
+
 def test_tiles_are_small_and_cover_every_open_pair_once(spark):
     members = [(0, n, 0.1, 7 if n < 300 else None) for n in range(320)] + [(1, 0, 0.1, None)]
     with workspace(spark) as steps:
