@@ -1,14 +1,115 @@
-"""Banded bit-parallel edit distance.
+"""Whether texts lie within a given edit distance, for one pair or for many at once.
 
-The recurrences are those of Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein and Damerau
-Edit Distances" (2003), with the bit vectors sliding down the diagonal band.
+One pair is judged by the recurrences of Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein
+and Damerau Edit Distances" (2003), with the bit vectors sliding down the diagonal band. Many pairs
+advance together, an edit at a time, by how far each diagonal of their tables can be followed
+(Ukkonen, "Algorithms for Approximate String Matching", 1985). Both ways are exact.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+
+from siltworks.llm.ragged import Ragged, run_bounds
 
 _LANDMARK_CHARS = 8
+# Fewer pairs than this are judged faster one by one.
+_FEW_PAIRS = 16
+_DIAGONALS_AT_ONCE = 128 * 1024
+_LONGEST_STRIDE = 1024
+
+
+class Texts:
+    """Non-null texts, laid out so that many pairs of them can be compared at once."""
+
+    def __init__(self, texts: pa.Array):
+        self.chars = pc.utf8_length(texts).to_numpy().astype(np.int64)
+        self._texts, self._starts = texts, np.cumsum(self.chars) - self.chars
+        self._letters = np.pad(_narrow_letters(texts), (0, _LONGEST_STRIDE))
+        self._runs = sliding_window_view(self._letters, _LONGEST_STRIDE)
+
+    def within_edits(self, first: np.ndarray, second: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """:func:`within_edits` for the pairs of texts with the numbers ``first`` and ``second``."""
+        pairs = np.where(self.chars[first] <= self.chars[second], [first, second], [second, first])
+        found, order = np.zeros(len(edits), bool), np.argsort(edits)
+        order = order[np.abs(np.subtract(*self.chars[pairs]))[order] <= edits[order]]
+        diagonals = np.cumsum(2 * edits[order] + 1)
+        for start, end in pairwise(run_bounds(diagonals // _DIAGONALS_AT_ONCE)):
+            at = order[start:end]
+            judge = self._one_by_one if len(at) < _FEW_PAIRS else self._together
+            found[at] = judge(*pairs[:, at], edits[at])
+        return found
+
+    def _one_by_one(self, shorter: np.ndarray, longer: np.ndarray, edits: np.ndarray) -> list[bool]:
+        sides = (self._texts.take(side).to_pylist() for side in (shorter, longer))
+        return list(map(within_edits, *sides, edits.tolist()))
+
+    def _together(self, shorter: np.ndarray, longer: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        # Row r of ``reach`` has, for each pair, the most characters of the shorter text that the
+        # edits spent can turn into a start of the longer one that has ``lowest + r`` more.
+        found, pairs = np.zeros(len(edits), bool), np.arange(len(edits))
+        reach, lowest, spent = np.zeros((1, len(edits)), np.int64), 0, 0
+        while True:
+            diagonals = np.arange(lowest, lowest + len(reach))[:, None]
+            own_chars, other_chars = self.chars[shorter], self.chars[longer]
+            ends = np.minimum(own_chars, other_chars - diagonals)
+            reach = np.minimum(reach, ends)
+            own, other = self._starts[shorter] + reach, self._starts[longer] + reach + diagonals
+            agrees = self._letters.take(own, mode="clip") == self._letters.take(other, mode="clip")
+            at = np.flatnonzero(agrees & (reach < ends))
+            room = ends.take(at) - reach.take(at)
+            reach.put(at, reach.take(at) + self._common(own.take(at), other.take(at), room))
+
+            goal = other_chars - own_chars - lowest
+            at_goal = reach[np.minimum(goal, len(reach) - 1), np.arange(len(pairs))]
+            found[pairs] = (goal < len(reach)) & (at_goal == own_chars)
+            goes_on = ~found[pairs] & (edits > spent)
+            if not goes_on.any():
+                return found
+            pairs, shorter, longer, edits = (x[goes_on] for x in (pairs, shorter, longer, edits))
+            reach, spent = _after_an_edit(reach.compress(goes_on, axis=1)), spent + 1
+            # No goal is below diagonal 0, and each diagonal on the way there takes an edit.
+            hopeless = max(spent - int(edits.max()) - (lowest - 1), 0)
+            reach, lowest = reach[hopeless:], lowest - 1 + hopeless
+
+    def _common(self, own: np.ndarray, other: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """How many letters agree from each two places on, up to ``room``."""
+        common, at, stride = np.zeros(len(own), np.int64), np.arange(len(own)), 8
+        while len(at):
+            runs, done = self._runs[:, :stride], common[at]
+            differs = runs[own[at] + done] != runs[other[at] + done]
+            differs[:, -1] = True
+            steps = differs.argmax(axis=1)
+            common[at] = done = done + steps
+            at = at[(steps == stride - 1) & (done < room[at])]
+            stride = min(8 * stride, 8 + 8 * _DIAGONALS_AT_ONCE // (len(at) + 1), _LONGEST_STRIDE)
+        return np.minimum(common, room)
+
+
+def _narrow_letters(texts: pa.Array) -> np.ndarray:
+    """The characters end to end, numbered in the narrowest type that tells them all apart."""
+    joined = Ragged.of_texts(texts).values.tobytes().decode()
+    code_points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    if (highest := int(code_points.max(initial=0))) < 256:
+        return code_points.astype(np.uint8)
+    occurs = np.zeros(highest + 1, bool)
+    occurs[code_points] = True
+    return np.cumsum(occurs, dtype=np.min_scalar_type(occurs.sum()))[code_points]
+
+
+def _after_an_edit(reach: np.ndarray) -> np.ndarray:
+    """The best of inserting, replacing and deleting, on one more diagonal to each side."""
+    grown, further = np.zeros((len(reach) + 2, reach.shape[1]), reach.dtype), reach + 1
+    grown[2:] = reach
+    np.maximum(grown[1:-1], further, out=grown[1:-1])
+    np.maximum(grown[:-2], further, out=grown[:-2])
+    return grown
 
 
 def within_edits(first: str, second: str, edits: int) -> bool:

@@ -12,9 +12,10 @@ Pibiri, "The Mod-Minimizer", 2024). Equal substrings have equal anchors, so no m
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, lru_cache, partial, reduce
-from itertools import groupby
+from functools import lru_cache, partial, reduce
+from itertools import pairwise
 from operator import or_
 
 import numpy as np
@@ -24,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.llm.candidates import candidate_buckets, with_unshared_counts
-from siltworks.llm.edit_distance import within_edits
+from siltworks.llm.line_matches import matches_earlier_line
 from siltworks.llm.line_profiles import letters_of, line_hashes, trimmed_lines, without_strangers
-from siltworks.llm.ragged import Ragged, bounds_of, ranges, scramble
-from siltworks.llm.tasks import Columns, map_groups, text_slices
+from siltworks.llm.ragged import Ragged, bounds_of, ranges, run_bounds, scramble
+from siltworks.llm.tasks import Batches, Columns, map_partitions, text_slices, whole_groups
 from siltworks.llm.text import WHITE_SPACE, WORD, indexes, let, whole_text
 from siltworks.llm.tiles import TILE, compare_in_buckets
 from siltworks.operators.joins import join_on, union_all
@@ -48,9 +49,7 @@ _MOST_PASSES = 6
 # A task holds the profiles of this many blocks in the room that the text of one takes.
 _BLOCKS_OF_PROFILES = 8
 _TEXT_AT_ONCE = 128 * 1024
-_HISTOGRAM_BINS = 64
 _GRAM_CHARS = 8
-_BITS_PER_RUN = 8
 _DOCUMENT = ["doc_order", "text_key"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _LAST_ID = 2**63 - 1
@@ -125,31 +124,19 @@ class LineMatch:
         hashes = Ragged(np.concatenate(keys).view(np.int64), bounds_of(np.concatenate(sizes)))
         return np.concatenate(members), hashes
 
-    def repeats(self, tile: pa.Table) -> Columns | None:
-        """The places of the lines that match an earlier line of the tile."""
-        lines, settled = tile["line"].to_pylist(), tile["clique"].to_pylist()
-        histograms = np.array([_histogram(line) for line in lines], np.int32)
-        chars, allowed = np.array([(len(line), self.allowed_edits(len(line))) for line in lines]).T
-        runs = cache(lambda at: _run_bits(lines[at], _BITS_PER_RUN * int(chars.max())))
-
-        def is_match(earlier: int, later: int, edits: int) -> bool:
-            # Unrelated long lines have much the same character counts, but not the same runs.
-            if (runs(later) & ~runs(earlier)).bit_count() > edits * _GRAM_CHARS:
-                return False
-            return within_edits(lines[earlier], lines[later], edits)
-
-        found = []
-        for later in range(1, len(lines)):
-            if settled[later]:
-                continue
-            # An edit changes two character counts, or one and the length. Few pairs are so close.
-            changes = np.abs(histograms[:later] - histograms[later]).sum(axis=1)
-            changes += np.abs(chars[:later] - chars[later])
-            edits = np.minimum(allowed[:later], allowed[later])
-            close = np.flatnonzero(changes <= 2 * edits)
-            if any(is_match(at, later, int(edits[at])) for at in close[changes[close].argsort()]):
-                found.append(later)
-        return {name: tile[name].to_numpy()[found] for name in _PLACE} if found else None
+    def repeats(self, batches: Batches) -> Iterator[Columns]:
+        """The places of the lines that match an earlier line of their tile, given sorted tiles."""
+        for rows in whole_groups(batches, TILE):
+            tiles = run_bounds(*(rows[key].to_numpy() for key in TILE))
+            chars = pc.utf8_length(rows["line"]).to_numpy()
+            lengths, length_at = np.unique(chars, return_inverse=True)
+            edits = np.array([*map(self.allowed_edits, lengths.tolist())])[length_at]
+            is_open = rows["clique"].is_null().to_numpy(zero_copy_only=False)
+            for first, end in pairwise(run_bounds(bounds_of(chars)[tiles[:-1]] // BLOCK_CHARS)):
+                part = slice(tiles[first], tiles[end])
+                bounds = tiles[first : end + 1] - tiles[first]
+                found = matches_earlier_line(rows["line"][part], bounds, edits[part], is_open[part])
+                yield {name: rows[name][part].filter(found) for name in _PLACE}
 
 
 def _length_class(chars: int) -> int:
@@ -173,13 +160,14 @@ def _probes(edits: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """
     found = []
     for from_end, segments in enumerate([edits // 2 + 1, (edits + 1) // 2]):
-        for number, sharing in groupby(range(segments), _index_number):
-            befores = np.array(list(sharing))
-            ends = befores * (width + 1) + 1
-            firsts = np.maximum(befores * (width - 1), [0, *ends[:-1]])
-            depths = ranges(firsts, ends - firsts)
-            starts = -width - depths if from_end else depths
-            found.append([np.full(len(starts), 2 * number + from_end), starts])
+        befores = np.arange(segments)
+        numbers = np.fromiter(map(_index_number, range(segments)), np.int64)
+        firsts, ends = befores * (width - 1), befores * (width + 1) + 1
+        sharing = np.flatnonzero(numbers[1:] == numbers[:-1]) + 1
+        firsts[sharing] = np.maximum(firsts[sharing], ends[sharing - 1])
+        depths = ranges(firsts, ends - firsts)
+        starts = -width - depths if from_end else depths
+        found.append([np.repeat(2 * numbers + from_end, ends - firsts), starts])
     index, starts = np.concatenate(found, axis=1)
     return index, starts
 
@@ -222,18 +210,6 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def _histogram(line: str) -> np.ndarray:
-    return np.bincount(_code_points(line) % _HISTOGRAM_BINS, minlength=_HISTOGRAM_BINS)
-
-
-def _run_bits(line: str, bits: int) -> int:
-    """A set of ``bits`` bits, in which each of the line's runs of ``_GRAM_CHARS`` sets one."""
-    letters, marks = _code_points(line).astype(np.uint8), np.zeros(bits, bool)
-    runs = np.ndarray(max(len(line) - _GRAM_CHARS + 1, 0), "<u8", letters, strides=(1,))
-    marks[scramble(runs) % np.uint64(bits)] = True
-    return int.from_bytes(np.packbits(marks).tobytes())
-
-
 def _grams(lines: pa.Array) -> Ragged:
     """The hashes of each line's runs of ``_GRAM_CHARS``. An edit breaks at most that many runs."""
     chars, code_points = pc.utf8_length(lines).to_numpy(), _code_points("".join(lines.to_pylist()))
@@ -351,9 +327,9 @@ def _near_repeats(firsts: DataFrame, match: LineMatch, steps: Workspace) -> Data
     )
 
     def compare(tiles: DataFrame) -> DataFrame:
-        needed = tiles.select(*TILE, *_PLACE, "line", "clique")
+        needed = tiles.select(*TILE, *_PLACE, "line", "clique").repartition(*TILE)
         places = "doc_order long, text_key long, line_no int"
-        return map_groups(needed, TILE, match.repeats, places, order=_PLACE)
+        return map_partitions(needed.sortWithinPartitions(*TILE, *_PLACE), match.repeats, places)
 
     def with_cliques(crowded: DataFrame, repeats: DataFrame) -> DataFrame:
         """Lines that are known to go need not be compared with each other."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from siltworks.llm.ragged import Ragged, bounds_of, run_bounds
-from siltworks.llm.tasks import Batches, Columns, map_partitions, text_slices
+from siltworks.llm.tasks import Batches, Columns, map_partitions, text_slices, whole_groups
 from siltworks.llm.text import WHITE_SPACE
 from siltworks.operators.joins import join_on, union_all
 from siltworks.scratch import Workspace, in_few_files
@@ -91,7 +91,7 @@ def without_strangers(
     return union_all(kept).groupBy("member").agg(F.collect_set("bucket").alias("buckets"))
 
 
-def _profile_bytes(chars: np.ndarray) -> np.ndarray:
+def profile_bytes(chars: np.ndarray) -> np.ndarray:
     return np.maximum(_LEAST_BYTES, 1 << np.frexp(chars // _CHARS_PER_BYTE)[1])
 
 
@@ -102,58 +102,56 @@ def _profiles(allowed_edits: AllowedEdits, batches: Batches) -> Iterator[Columns
         chars = pc.utf8_length(lines).to_numpy().astype(np.int32)
         lengths, length_at = np.unique(chars, return_inverse=True)
         edits = np.array([*map(allowed_edits, lengths.tolist())], np.int32)[length_at]
-        own, least = _profile_bytes(chars), _profile_bytes(chars - edits)
+        own, least = profile_bytes(chars), profile_bytes(chars - edits)
         rows = pa.record_batch({"text": lines, "chars": chars, "edits": edits})
         for size in np.union1d(own, least).tolist():
             sized = rows.filter((edits > 0) & ((own == size) | (least == size)))
             for batch in text_slices([sized], _TEXT_AT_ONCE):
+                counts = packed_counts(letters_of(batch["text"]), batch["chars"].to_numpy(), size)
                 yield {
                     "member": line_hashes(batch["text"]),
                     "size": np.full(len(batch), size, np.int32),
                     "chars": batch["chars"],
                     "edits": batch["edits"],
-                    "profile": _packed_counts(batch["text"], batch["chars"].to_numpy(), size),
+                    "profile": counts.as_binary(),
                 }
 
 
-def _packed_counts(lines: pa.Array, chars: np.ndarray, size: int) -> pa.Array:
+def packed_counts(letters: np.ndarray, chars: np.ndarray, size: int) -> Ragged:
     """``size`` bytes for each line, with two bins in a byte."""
-    letters, bins = letters_of(lines).astype(np.uint32), 2 * size
+    letters, bins = letters.astype(np.uint32), 2 * size
     runs = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
-    places = np.repeat(np.arange(len(lines)) * bins, chars)
+    places = np.repeat(np.arange(len(chars)) * bins, chars)
     places[:-2] += runs * np.uint32(0x9E3779B1) >> 32 - size.bit_length()
     # Runs that reach into the next line go to a spare bin.
-    spare = len(lines) * bins
+    spare = len(chars) * bins
     places[bounds_of(chars)[1:, None] - np.arange(1, _RUN_CHARS)] = spare
     counts = np.bincount(places)[:spare].astype(np.uint8)
     packed = counts[::2] << 4 | counts[1::2] & 15
-    return Ragged(packed, np.arange(len(lines) + 1) * size).as_binary()
+    return Ragged(packed, np.arange(len(chars) + 1) * size)
+
+
+def profiles_allow(
+    first: np.ndarray, second: np.ndarray, length_gaps: np.ndarray, edits: np.ndarray
+) -> np.ndarray:
+    """Whether the lines with these rows of packed counts can be within ``edits`` of each other."""
+    # In the upper half of a byte, counts wrap around at 16 when they are subtracted.
+    upper, lower = (first & 0xF0) - (second & 0xF0), (first - second) * 16
+    changes = np.minimum(upper, -upper) // 16 + np.minimum(lower, -lower) // 16
+    return changes.sum(axis=1, dtype=np.uint32) + length_gaps <= 2 * _RUN_CHARS * edits
 
 
 def _close_members(batches: Batches) -> Iterator[Columns]:
-    for seats in _whole_buckets(batches):
+    for seats in whole_groups(batches, ["bucket"]):
         for start, end in pairwise(run_bounds(seats["size"].to_numpy())):
             close = seats[start:end].filter(_has_close_profile(seats[start:end]))
             yield {"bucket": close["bucket"], "member": close["member"]}
 
 
-def _whole_buckets(batches: Batches) -> Batches:
-    """The same sorted rows in batches that end where a bucket does."""
-    unfinished = []
-    for batch in filter(len, batches):
-        rows = pa.Table.from_batches([*unfinished, batch]).combine_chunks().to_batches()[0]
-        last = run_bounds(rows["bucket"].to_numpy())[-2]
-        yield rows[:last]
-        unfinished = [rows[last:]]
-    yield from unfinished
-
-
 def _has_close_profile(seats: pa.RecordBatch) -> np.ndarray:
     """Compare each line with the next of its bucket, then the one after, while lengths allow."""
     bucket, chars, edits = (seats[name].to_numpy() for name in ("bucket", "chars", "edits"))
     packed = Ragged.of_texts(seats["profile"]).values.reshape(len(seats), -1)
-    # In the upper half of a byte, counts wrap around at 16 when they are subtracted.
-    counts = np.hstack([packed & 0xF0, packed << 4])
     is_close, in_reach = np.zeros(len(seats), bool), np.arange(len(seats))
     for step in count(1):
         at = in_reach[in_reach + step < len(seats)]
@@ -162,8 +160,7 @@ def _has_close_profile(seats: pa.RecordBatch) -> np.ndarray:
         if not len(in_reach):
             return is_close
         shorter = in_reach[~(is_close[in_reach] & is_close[in_reach + step])]
-        gaps = counts[shorter] - counts[shorter + step]
-        changes = np.minimum(gaps, -gaps).sum(axis=1, dtype=np.int64) // 16
-        changes += chars[shorter + step] - chars[shorter]
-        found = shorter[changes <= 2 * _RUN_CHARS * edits[shorter]]
+        gaps = chars[shorter + step] - chars[shorter]
+        may_match = profiles_allow(packed[shorter], packed[shorter + step], gaps, edits[shorter])
+        found = shorter[may_match]
         is_close[found] = is_close[found + step] = True

@@ -44,6 +44,17 @@ def text_slices(batches: Batches, slice_bytes: int) -> Batches:
             yield batch[start:end]
 
 
+def whole_groups(batches: Batches, keys: Sequence[str]) -> Batches:
+    """The same sorted rows in batches that end where a group of integer ``keys`` does."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*unfinished, batch]).combine_chunks().to_batches()[0]
+        if last := run_bounds(*(rows[key].to_numpy() for key in keys))[-2]:
+            yield rows[:last]
+        unfinished = [rows[last:]]
+    yield from unfinished
+
+
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.Array], Columns],

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from siltworks.llm import line_dedup, line_profiles
+from siltworks.llm import edit_distance, line_dedup, line_profiles
 from siltworks.llm.edit_distance import within_edits
 from siltworks.llm.line_dedup import LineMatch, dedup_lines, drop_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -170,3 +170,43 @@ def test_long_near_copies_match_from_their_exact_distance_on():
         copy = with_typos(draw, line, draw.randrange(1, 20)) + "!"
         edits = int(distance(line, copy))
         assert within_edits(line, copy, edits) and not within_edits(line, copy, edits - 1)
+
+
+@pytest.mark.parametrize("alphabet", [1, 2, 26, 700])
+def test_pairs_judged_together_match_from_their_exact_distance_on(alphabet):
+    # The texts and their typos are made up for the test.
+    draw, letters = random.Random(23), [chr(ord("a") + number) for number in range(alphabet)]
+    texts = ["".join(draw.choices(letters, k=size)) for size in [*range(40), *range(40), 2500]]
+    others = [with_typos(draw, text, draw.randrange(12)) for text in texts]
+    others[:40] = draw.sample(texts[40:80], 40)
+    exact, first = np.array([*map(distance, texts, others)]), np.arange(len(texts))
+    together = edit_distance.Texts(pa.array(texts + others))
+    for edits in (exact, np.maximum(exact - 1, 0), exact + 50, exact // 2):
+        found = together.within_edits(first, first + len(texts), edits)
+        assert found.tolist() == (exact <= edits).tolist()
+
+
+def test_a_family_of_near_misses_is_not_judged_pair_by_pair(monkeypatch):
+    singles = []
+
+    def counted(*pair):
+        singles.append(pair)
+        return within_edits(*pair)
+
+    monkeypatch.setattr(edit_distance, "within_edits", counted)
+    # The line and its typos are made up for the test.
+    draw = random.Random(24)
+    original = prose(draw, 100)[:200]
+    lines = [with_typos(draw, original, draw.randrange(5, 12)) for _ in range(60)]
+    numbers = np.arange(len(lines))
+    columns = dict.fromkeys(["bucket", "first_block", "text_key", "line_no"], 0 * numbers)
+    columns |= {"second_block": numbers // 30, "doc_order": numbers, "line": lines}
+    tiles = pa.table(columns | {"clique": pa.nulls(len(lines), pa.int64())}).to_batches(45)
+    found = [at for places in LineMatch().repeats(tiles) for at in places["doc_order"].to_pylist()]
+    expected = [
+        at
+        for at, own in enumerate(lines)
+        if any(distance(own, e) <= min(len(own), len(e)) // 20 for e in lines[at // 30 * 30 : at])
+    ]
+    assert 5 < len(expected) < 50
+    assert found == expected and len(singles) < len(lines)
