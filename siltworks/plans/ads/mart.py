@@ -15,6 +15,10 @@ from siltworks.plans.ads.warehouse import MART_VIEW, AdsWarehouse
 from siltworks.session import run_together
 from siltworks.sources.catalog import publish_view
 
+ROWS_PER_TASK_SETTING = "spark.siltworks.rowsPerTask"
+# So many fact rows take about 75 MB while they are summed or sorted.
+DEFAULT_ROWS_PER_TASK = 150_000
+
 _STAGED = ("sourcefile", "landed_at", "personid", "accountid", "mccid", "adid", "json_payload")
 
 
@@ -30,13 +34,21 @@ def staged_rows(warehouse: AdsWarehouse) -> DataFrame:
     return union_labelled(copies, "source_table").select("source_table", *_STAGED)
 
 
-def merge_view(warehouse: AdsWarehouse, view: DataFrame) -> DataFrame:
+def _tasks_for(stored: DataFrame) -> int | None:
+    """How many tasks hold a stored table's rows without spilling; none if a single one can."""
+    spark = stored.sparkSession
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    filled = stored.count() // per_task
+    return max(filled + 1, spark.sparkContext.defaultParallelism) if filled else None
+
+
+def merge_view(warehouse: AdsWarehouse, view: DataFrame, tasks: int | None = None) -> DataFrame:
     """Upsert the view into the mart on ``pkey``, and return the rows that were merged.
 
     Rows whose key is null or repeated replace the quarantine instead, with the reason. Nothing is
     deleted from the mart, and only dates whose rows differ are rewritten.
     """
-    accepted, refused = warehouse.mart.arrange_mergeable(view, "pkey")
+    accepted, refused = warehouse.mart.arrange_mergeable(view, "pkey", tasks=tasks)
     run_together(
         warehouse.spark,
         lambda: warehouse.refused.replace(refused),
@@ -49,7 +61,7 @@ def rebuild_star(
     warehouse: AdsWarehouse, reports: DataFrame, objects: DataFrame, *, exact_markers: bool = False
 ) -> list[DataFrame]:
     """Replace and return the fact and the dimension."""
-    facts = models.fact(reports, exact_markers=exact_markers)
+    facts = models.fact(reports, exact_markers=exact_markers, tasks=_tasks_for(reports))
     return store_star(warehouse, facts, models.dimension(objects, exact_markers=exact_markers))
 
 
@@ -80,7 +92,7 @@ def merge_and_check(warehouse: AdsWarehouse, facts: DataFrame, ads: DataFrame) -
     view = publish_view(models.mart_view(facts, ads), MART_VIEW)
     merged, _ = run_together(
         warehouse.spark,
-        lambda: merge_view(warehouse, view),
+        lambda: merge_view(warehouse, view, _tasks_for(facts)),
         lambda: warehouse.checks.replace(run_checks(expectations(facts, ads, view))),
     )
     log_failures(warehouse.checks.read())

@@ -81,23 +81,34 @@ def sum_reports(
     *,
     by: Sequence[str] = (),
     exact_markers: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Fact rows from all of ``raw``, live or not, further split by the ``by`` columns."""
+    """Fact rows from all of ``raw``, live or not, further split by the ``by`` columns.
+
+    Few records share a fact row, so a task that sums what it reads holds nearly all of it. With
+    ``tasks``, the records are first dealt out to so many, in the shuffle that the sums need anyway.
+    """
     grain, typed = [*FACT_GRAIN, *by], typed_reports(raw, metrics, exact_markers=exact_markers)
+    if tasks:
+        typed = typed.repartition(tasks, *grain)
     totals = [metric_total(field).alias(field.name) for field in pick(METRIC_FIELDS, metrics)]
     summed = typed.groupBy(*grain).agg(*totals) if totals else typed.select(*grain).distinct()
     return summed.select(concat_key(*FACT_KEY).alias("pkey"), "*")
 
 
 def fact(
-    reports: DataFrame, metrics: Metrics = METRICS, *, exact_markers: bool = False
+    reports: DataFrame,
+    metrics: Metrics = METRICS,
+    *,
+    exact_markers: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Daily metrics per ad, device and network, from the live reports.
 
     The file, campaign, ad group and event types split rows too but are not in ``pkey``, so that
     key can repeat.
     """
-    return sum_reports(live_rows(reports), metrics, exact_markers=exact_markers)
+    return sum_reports(live_rows(reports), metrics, exact_markers=exact_markers, tasks=tasks)
 
 
 def fact_lines(reports: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -168,18 +168,19 @@ class PartitionedTable(Table):
         return self
 
     def arrange_mergeable(
-        self, rows: DataFrame, key: str, within: Sequence[str] = ()
+        self, rows: DataFrame, key: str, within: Sequence[str] = (), tasks: int | None = None
     ) -> tuple[DataFrame, DataFrame]:
-        """``split_mergeable`` for a ``key`` that fixes the partition, stored in the table's order.
+        """``split_mergeable`` for a ``key`` that fixes the partition, stored by partition.
 
         ``rows`` are shuffled once, which gathers those of each key and of each partition. A hot
-        partition and null keys are spread over tasks; the rows of any other key are not.
+        partition and null keys are spread over tasks; the rows of any other key are not. Unless
+        their number is given as ``tasks``, the session's settings decide it.
         """
         name = self.layout.name
         spread = rows.withColumn("_spread", F.when(F.col(key).isNull(), F.xxhash64("*")))
         copies = F.count("*").over(Window.partitionBy(name, key, "_spread", *within))
-        counted = self._in_ranges(spread, key, "_spread").withColumn("_rows", copies)
-        return split_counted(spool(self._in_order(counted).drop(name, "_spread")), key)
+        counted = self._in_ranges(spread, key, "_spread", tasks=tasks).withColumn("_rows", copies)
+        return split_counted(spool(counted.drop(name, "_spread")), key)
 
     def upsert_arranged(self, incoming: DataFrame, keys: Sequence[str]) -> Self:
         """:meth:`upsert` for rows from :meth:`arrange_mergeable`, without shuffling them again."""
@@ -278,8 +279,9 @@ class PartitionedTable(Table):
         """Gather each folder's rows. A hot folder is split, and small ones share a task."""
         return placed.hint("rebalance", self.layout.name)
 
-    def _in_ranges(self, rows: DataFrame, *keys: str) -> DataFrame:
-        return self._placed(rows).repartitionByRange(self.layout.name, *keys)
+    def _in_ranges(self, rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+        number = [tasks] if tasks else []
+        return self._placed(rows).repartitionByRange(*number, self.layout.name, *keys)
 
     def _in_order(self, placed: DataFrame) -> DataFrame:
         return placed.sortWithinPartitions(self.layout.name, *self.layout.order)

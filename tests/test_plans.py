@@ -105,3 +105,14 @@ def test_a_streamed_batch_is_joined_only_to_its_labels(spark, tables, tmp_path):
 def test_a_mart_build_joins_its_view_once(spark, tables):
     writes = written_plans(ad_queries.ads_mart_build, spark, tables)
     assert sum("Join" in plan for columns, plan in writes if {"cost", "type"} <= set(columns)) == 1
+
+
+def test_a_mart_build_sums_and_sorts_in_as_many_tasks_as_its_rows_need(spark, tables):
+    raw = read_raw(spark, tables, "ad_reports")
+    with session_settings(spark, {"spark.siltworks.rowsPerTask": "30"}):
+        writes = written_plans(ad_queries.ads_mart_build, spark, tables)
+    (summing,) = [plan for columns, plan in writes if "cost" in columns and "from_json" in plan]
+    (judging,) = [plan for columns, plan in writes if "_rows" in columns]
+    assert f", {raw.count() // 30 + 1}), REPARTITION_BY_NUM" in summing
+    assert f", {ad_models.fact(raw).count() // 30 + 1}), REPARTITION_BY_NUM" in judging
+    assert judging.count("Sort [by_date") == 1
