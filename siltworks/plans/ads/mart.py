@@ -34,7 +34,7 @@ def staged_rows(warehouse: AdsWarehouse) -> DataFrame:
     return union_labelled(copies, "source_table").select("source_table", *_STAGED)
 
 
-def _tasks_for(stored: DataFrame) -> int | None:
+def tasks_for(stored: DataFrame) -> int | None:
     """How many tasks hold a stored table's rows without spilling; none if a single one can."""
     spark = stored.sparkSession
     per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
@@ -61,7 +61,7 @@ def rebuild_star(
     warehouse: AdsWarehouse, reports: DataFrame, objects: DataFrame, *, exact_markers: bool = False
 ) -> list[DataFrame]:
     """Replace and return the fact and the dimension."""
-    facts = models.fact(reports, exact_markers=exact_markers, tasks=_tasks_for(reports))
+    facts = models.fact(reports, exact_markers=exact_markers, tasks=tasks_for(reports))
     return store_star(warehouse, facts, models.dimension(objects, exact_markers=exact_markers))
 
 
@@ -92,7 +92,7 @@ def merge_and_check(warehouse: AdsWarehouse, facts: DataFrame, ads: DataFrame) -
     view = publish_view(models.mart_view(facts, ads), MART_VIEW)
     merged, _ = run_together(
         warehouse.spark,
-        lambda: merge_view(warehouse, view, _tasks_for(facts)),
+        lambda: merge_view(warehouse, view, tasks_for(facts)),
         lambda: warehouse.checks.replace(run_checks(expectations(facts, ads, view))),
     )
     log_failures(warehouse.checks.read())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.text import none_if_empty
 from siltworks.operators.merge import with_upsert_action
 from siltworks.plans.ads import models
-from siltworks.plans.ads.mart import merge_and_check, store_star
+from siltworks.plans.ads.mart import merge_and_check, store_star, tasks_for
 from siltworks.plans.ads.warehouse import AdsWarehouse
 from siltworks.plans.landing.extract import ResponseLog, run_extract
 from siltworks.plans.landing.platforms import Entity
@@ -53,7 +53,8 @@ def extract_to_mart(
     report, listing = zone.platform.entity(AD_REPORT), zone.platform.entity(AD_LISTING)
     run_extract(zone, log, logins, connect, today, connections)
     # The folders hold no replaced line, so there is no newest delivery of a report to search for.
-    facts = models.sum_reports(landed_ads(zone, report))
+    reports = landed_ads(zone, report)
+    facts = models.sum_reports(reports, tasks=tasks_for(reports))
     facts, ads = store_star(warehouse, facts, models.dimension(landed_ads(zone, listing)))
 
     before = warehouse.mart.read() if warehouse.mart.exists() else facts.limit(0)

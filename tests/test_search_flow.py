@@ -1,17 +1,20 @@
 """From a made-up search API to the ad mart."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from siltworks import cli
+from siltworks.plans import search_flow
 from siltworks.plans.ads.warehouse import AdsWarehouse
 from siltworks.plans.landing.extract import ResponseLog
 from siltworks.plans.landing.platforms import catalogued_platform
 from siltworks.plans.landing.zone import LandingZone
 from siltworks.plans.search_flow import extract_to_mart
+from siltworks.session import session_settings
 from tests.rows import RUN_DAY, page, raw
-from tests.support import rows_of, stopped_before_publishing
+from tests.support import frame, physical_plan, rows_of, stopped_before_publishing
 
 REPORT_DAY, NEXT_DAY = "2024-03-30", date(2024, 4, 1)
 REPORT_URL = f"search/accounts/7/adperformance?day={REPORT_DAY}"
@@ -77,3 +80,19 @@ def test_a_platform_without_ad_reports_is_refused_before_any_call(spark, tmp_pat
     with pytest.raises(ValueError, match="adperformance"):
         extract_to_mart(zone, log, warehouse, logins, FIRST_API, RUN_DAY)
     assert not list(tmp_path.iterdir())
+
+
+def test_landed_reports_are_summed_in_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch):
+    platform = catalogued_platform(raw(spark, "ad_entities", ENTITIES), "search")
+    zone, store = LandingZone(spark, f"{tmp_path}", platform), mock.Mock(side_effect=EOFError)
+    # The lines are made up for the test.
+    lines = [(RUN_DAY, "", f'h\tp\t7\t{n % 3}\tu\t{{"metrics":{{"clicks":1}}}}') for n in range(30)]
+    for entity in platform.per_account:
+        zone.lines(entity).replace(frame(spark, "day date, owner string, value string", lines))
+    monkeypatch.setattr(search_flow, "run_extract", mock.Mock())
+    monkeypatch.setattr(search_flow, "store_star", store)
+    with session_settings(spark, {"spark.siltworks.rowsPerTask": "3"}), pytest.raises(EOFError):
+        extract_to_mart(zone, None, None, None, FIRST_API, RUN_DAY)
+    _, facts, _ = store.call_args.args
+    assert ", 11), REPARTITION_BY_NUM" in physical_plan(facts)
+    assert rows_of(facts, "adid", "clicks") == [("0", 10), ("1", 10), ("2", 10)]
