@@ -30,6 +30,7 @@ _FEW_ENTRIES = 16
 _HOT = -(2**63)
 _HOT_ENTRIES_PER_PARCEL = 65_536
 _TEXT_AT_ONCE = 1024 * 1024
+_TEXT_PER_BATCH = 6 * 1024 * 1024
 
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, Ragged]]
 
@@ -51,6 +52,12 @@ def candidate_buckets(
 
     A bucket is named after the smallest member that has the key, and takes in all keys of which
     that holds. Near copies share most of their keys, so they meet once and not once per key.
+    """
+    return buckets_of(shared_keys(rows, total_keys, steps, keys_of))
+
+
+def shared_keys(rows: DataFrame, total_keys: int, steps: Workspace, keys_of: KeysOf) -> DataFrame:
+    """The stored first half of :func:`candidate_buckets`, which can be run on a part of the keys.
 
     Keys cross the shuffle packed in parcels of 16 bytes per entry. A hot key is reduced to one
     entry per batch first, and its members get their bucket by a join. They pass through it in
@@ -63,7 +70,11 @@ def candidate_buckets(
     parcels = map_partitions(ordered, partial(_pack, keys_of, shards), _PARCEL)
     columns = "key long, member long, shard long, members array<long>"
     entries = map_groups(parcels, ["shard"], _shared_entries, columns)
-    shared = steps.spool(in_few_files(entries.distinct()))
+    return steps.spool(in_few_files(entries.distinct()))
+
+
+def buckets_of(shared: DataFrame) -> DataFrame:
+    """``(member, buckets)`` from the rows of one or more calls of :func:`shared_keys`."""
     named = shared.where("shard IS NULL").select(F.col("key").alias("bucket"), "member")
     hot = shared.where("shard IS NOT NULL").drop("member")
     least, greatest = F.min(F.array_min("members")), F.max(F.array_max("members"))
@@ -134,12 +145,37 @@ def _meet(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, np.column_stack([entries[bounds[:-1], _KEY], lowest])
 
 
+def _may_repeat(keys: np.ndarray) -> np.ndarray:
+    """The places of all keys that occur more than once, and of a few others.
+
+    Sorting halves of the keys alone is many times faster than putting their entries in order.
+    """
+    halves = (keys ^ keys >> 32).astype(np.uint32)
+    ordered, mask = np.sort(halves), min(8 << len(keys).bit_length(), 2**32) - 1
+    is_repeated = np.zeros(mask + 1, bool)
+    is_repeated[ordered[1:].compress(ordered[1:] == ordered[:-1]) & mask] = True
+    return np.flatnonzero(is_repeated.take(halves & mask))
+
+
+def _hot_keys(keys: np.ndarray) -> np.ndarray:
+    """Only keys that fall in a well filled slot can be hot, so only those are sorted."""
+    slots = keys & (1 << (len(keys) // 4).bit_length()) - 1
+    ordered = np.sort(keys.compress((np.bincount(slots) > _FEW_ENTRIES).take(slots)))
+    return np.unique(ordered[_FEW_ENTRIES:][ordered[_FEW_ENTRIES:] == ordered[:-_FEW_ENTRIES]])
+
+
+def _bounded(batches: Batches) -> Batches:
+    """Keys that are made from a ``text`` take several times its room."""
+    for batch in batches:
+        has_text = "text" in batch.schema.names
+        yield from text_slices([batch], _TEXT_PER_BATCH) if has_text else [batch]
+
+
 def _pack(keys_of: KeysOf, shards: int, batches: Batches) -> Iterator[Columns]:
     first_batch = TaskContext.get().partitionId() << 20
-    for batch_id, (members, keys) in enumerate(map(keys_of, batches), first_batch):
+    for batch_id, (members, keys) in enumerate(map(keys_of, _bounded(batches)), first_batch):
         entries = np.column_stack([keys.values, np.repeat(members, keys.lengths)])
-        ordered = np.sort(keys.values)
-        hot = np.unique(ordered[_FEW_ENTRIES:][ordered[_FEW_ENTRIES:] == ordered[:-_FEW_ENTRIES]])
+        hot = _hot_keys(keys.values)
         if len(hot):
             is_hot = pc.is_in(pa.array(keys.values), pa.array(hot)).to_numpy(zero_copy_only=False)
             crowd = entries.compress(is_hot, axis=0)
@@ -169,7 +205,8 @@ def _parcels(entries: np.ndarray, shard: np.ndarray, *, have_met: bool) -> Colum
 
 
 def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), np.int64).reshape(-1, 2)
+    parts = [Ragged.of_texts(chunk).values for chunk in packed.chunks if len(chunk)]
+    return np.concatenate([np.zeros(0, np.uint8), *parts]).view(np.int64).reshape(-1, 2)
 
 
 def _shared_entries(parcels: pa.Table) -> Columns:
@@ -178,7 +215,9 @@ def _shared_entries(parcels: pa.Table) -> Columns:
     Other shared keys get a row for each ``member``, with the bucket's name in place of the key.
     """
     packed, have_met = parcels["entries"], parcels["have_met"].to_numpy()
-    entries, bounds, lowest, is_shared = _by_key(_unpack(packed.filter(~have_met)))
+    entries = _unpack(packed.filter(~have_met) if have_met.any() else packed)
+    entries = entries.take(_may_repeat(entries[:, _KEY]), axis=0)
+    entries, bounds, lowest, is_shared = _by_key(entries)
     sizes = np.diff(bounds)[is_shared]
     met, names = entries[ranges(bounds[:-1][is_shared], sizes)], np.repeat(lowest[is_shared], sizes)
     is_named = names != _HOT

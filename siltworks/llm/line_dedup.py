@@ -24,9 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.candidates import candidate_buckets, with_unshared_counts
+from siltworks.llm.candidates import buckets_of, shared_keys, with_unshared_counts
 from siltworks.llm.line_matches import matches_earlier_line
-from siltworks.llm.line_profiles import letters_of, line_hashes, trimmed_lines, without_strangers
+from siltworks.llm.line_profiles import letters_of, line_hashes, without_strangers
 from siltworks.llm.ragged import Ragged, bounds_of, ranges, run_bounds, scramble
 from siltworks.llm.tasks import Batches, Columns, map_partitions, text_slices, whole_groups
 from siltworks.llm.text import WHITE_SPACE, WORD, indexes, let, whole_text
@@ -39,7 +39,8 @@ SEGMENT_CHARS = 16
 CHARS_PER_EDIT = 20
 BLOCK_LINES = 1024
 BLOCK_CHARS = 8_000_000
-KEYS_PER_PASS = 50_000_000
+# So many keys take 160 MB of disk, beside the stored lines.
+KEYS_PER_PASS = 10_000_000
 
 _SHORT_LINE_EDITS = 3
 _SEGMENTS_WITH_OWN_INDEX = 16
@@ -50,6 +51,8 @@ _MOST_PASSES = 6
 _BLOCKS_OF_PROFILES = 8
 _TEXT_AT_ONCE = 128 * 1024
 _GRAM_CHARS = 8
+_RANK_BITS = 12
+_ALL_CLASSES = range(2**31)
 _DOCUMENT = ["doc_order", "text_key"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _LAST_ID = 2**63 - 1
@@ -96,31 +99,30 @@ class LineMatch:
         lengths = range(length_class, length_class + CHARS_PER_EDIT)
         return min(CHARS_PER_EDIT - 1, *(n // (self.allowed_edits(n) + 1) for n in lengths))
 
-    def keys(
-        self, docs: pa.RecordBatch, turn: int = 0, turns: int = 1
-    ) -> tuple[np.ndarray, Ragged]:
-        """The hashes of the distinct lines in ``docs``, once per class, and those of their probes.
+    def keys(self, rows: pa.RecordBatch, probed: range = _ALL_CLASSES) -> tuple[np.ndarray, Ragged]:
+        """The hashes of the trimmed lines in ``text``, once per class, and those of their probes.
 
-        The length classes are dealt out over ``turns``, and only those of ``turn`` are probed.
+        Only the length classes in ``probed`` count.
         """
-        lines = trimmed_lines(docs["text"])
+        lines = rows["text"]
         chars = pc.utf8_length(lines).to_numpy()
         lengths, counts = np.unique(chars, return_counts=True)
         by_length, alike = Ragged(np.argsort(chars), bounds_of(counts)), defaultdict(list)
         for length, numbers in zip(lengths.tolist(), by_length.sequences()):
             for length_class, edits in self.classes(length):
-                if _step_number(length_class) % turns == turn:
+                if length_class in probed:
                     alike[length_class, edits].append(numbers)
 
         members, keys, sizes = ([np.zeros(0, kind)] for kind in (np.int64, np.uint64, np.int64))
         for (length_class, edits), numbers in alike.items():
             width = self.segment_width(length_class)
-            distinct = pa.record_batch({"text": lines.take(np.concatenate(numbers)).unique()})
-            for batch in text_slices([distinct], _TEXT_AT_ONCE):
-                probed = _probe_keys(batch["text"], length_class, edits, width)
+            chosen = np.concatenate(numbers)
+            sized = pa.record_batch({"text": lines.take(chosen), "chars": chars[chosen]})
+            for batch in text_slices([sized], _TEXT_AT_ONCE):
+                own = _probe_keys(batch, length_class, edits, width)
                 members.append(line_hashes(batch["text"]))
-                keys.append(probed.values)
-                sizes.append(probed.lengths)
+                keys.append(own.values)
+                sizes.append(own.lengths)
         hashes = Ragged(np.concatenate(keys).view(np.int64), bounds_of(np.concatenate(sizes)))
         return np.concatenate(members), hashes
 
@@ -144,9 +146,10 @@ def _length_class(chars: int) -> int:
     return chars - chars % max(SEGMENT_CHARS, 2 ** chars.bit_length() // 8)
 
 
-def _step_number(size: int) -> int:
-    """Where ``size`` lies on a scale of four steps for each doubling."""
-    return 4 * size.bit_length() + (8 * size >> size.bit_length())
+def _step_numbers(sizes: np.ndarray) -> np.ndarray:
+    """Where each size lies on a scale of four steps for each doubling."""
+    bits = np.frexp(sizes)[1]
+    return 4 * bits + (8 * sizes >> bits)
 
 
 @lru_cache(256)
@@ -161,7 +164,7 @@ def _probes(edits: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     found = []
     for from_end, segments in enumerate([edits // 2 + 1, (edits + 1) // 2]):
         befores = np.arange(segments)
-        numbers = np.fromiter(map(_index_number, range(segments)), np.int64)
+        numbers = np.where(befores < _SEGMENTS_WITH_OWN_INDEX, befores, _step_numbers(befores))
         firsts, ends = befores * (width - 1), befores * (width + 1) + 1
         sharing = np.flatnonzero(numbers[1:] == numbers[:-1]) + 1
         firsts[sharing] = np.maximum(firsts[sharing], ends[sharing - 1])
@@ -172,38 +175,45 @@ def _probes(edits: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     return index, starts
 
 
-def _index_number(segment: int) -> int:
-    return segment if segment < _SEGMENTS_WITH_OWN_INDEX else _step_number(segment)
-
-
-def _probe_keys(lines: pa.Array, length_class: int, edits: int, width: int) -> Ragged:
+def _probe_keys(lines: pa.RecordBatch, length_class: int, edits: int, width: int) -> Ragged:
     """For each line, the hashes of its probes' anchors with their class and index."""
     index, offsets = _probes(edits, width)
-    bounds = bounds_of(pc.utf8_length(lines).to_numpy())
-    starts = np.where(offsets < 0, bounds[1:, None], bounds[:-1, None]) + offsets
-    letters = letters_of(lines)
+    letters, chars = letters_of(lines["text"]), lines["chars"].to_numpy().astype(np.int64)
+    starts = bounds_of(chars)[:-1, None] + offsets
+    starts[:, np.count_nonzero(offsets >= 0) :] += chars[:, None]
     if width > SEGMENT_CHARS:
-        starts += (_least_runs(letters, starts, width) - starts) % (width - SEGMENT_CHARS + 1)
+        starts = _anchors(letters, width).take(starts)
 
     is_new = np.ones(starts.shape, bool)
-    is_new[:, 1:] = (starts[:, 1:] != starts[:, :-1]) | (index[1:] != index[:-1])
+    is_new.ravel()[1:] = starts.ravel()[1:] != starts.ravel()[:-1]
+    is_new[:, run_bounds(index)[:-1]] = True
     chosen = np.flatnonzero(is_new)
     seeds = scramble((index + (length_class << 16)).view(np.uint64))
-    anchors, hashes = starts.ravel()[chosen], np.tile(seeds, len(lines))[chosen]
-    eight_at = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,)).copy()
-    for step in range(0, SEGMENT_CHARS, 8):
-        hashes = scramble(hashes + eight_at[step:][anchors])
-    return Ragged(hashes, bounds_of(is_new.sum(axis=1)))
-
-
-def _least_runs(letters: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """Where the first run of four with the least hash lies, in substrings of 11 to 19 letters."""
-    hashes = np.ndarray(len(letters) - 3, "<u4", letters, strides=(1,)) * np.uint32(0x9E3779B1)
-    least = hashes.astype(np.int64) << 32 | np.arange(len(hashes))
-    for step in (1, 2, 4):
+    runs = np.ndarray(len(letters) - SEGMENT_CHARS + 1, f"V{SEGMENT_CHARS}", letters, strides=(1,))
+    anchors = runs[starts.take(chosen).astype(np.intp)].view("<u8").reshape(len(chosen), -1)
+    hashes = np.tile(seeds, len(lines)).take(chosen)
+    for eight in anchors.T:
+        hashes += eight
+        hashes *= np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> np.uint64(32)
+    return Ragged(hashes, np.searchsorted(chosen, np.arange(len(lines) + 1) * len(offsets)))
+
+
+def _anchors(letters: np.ndarray, width: int) -> np.ndarray:
+    """Where the anchor of the substring at each place starts, for a ``width`` of 17 to 19.
+
+    It follows from where the first run of four with the least rank lies in that substring.
+    """
+    kind = np.dtype(np.uint32 if len(letters) < 2 ** (32 - _RANK_BITS) else np.uint64)
+    place_bits, places = 8 * kind.itemsize - _RANK_BITS, np.arange(len(letters) - 3, dtype=kind)
+    hashes = np.ndarray(len(places), "<u4", letters, strides=(1,)) * np.uint32(0x9E3779B1)
+    least = (hashes >> 32 - _RANK_BITS).astype(kind, copy=False) << place_bits | places
+    # After three steps an entry covers eight runs, which are 11 letters.
+    for step in (1, 2, 4, width - 11):
         least = np.minimum(least[:-step], least[step:])
-    # Each entry now covers eight runs, which are 11 letters.
-    return np.minimum(least[starts], least[width - 11 :][starts]) & 0xFFFFFFFF
+    least &= (1 << place_bits) - 1
+    choices = width - SEGMENT_CHARS + 1
+    return least - (least - places[: len(least)]) // choices * choices
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -281,45 +291,66 @@ def _original_lines(rows: DataFrame, match: LineMatch) -> DataFrame:
     """Per document, the numbers of its compared lines that match no earlier line."""
     numbered = F.posexplode(F.split(whole_text("row.text"), "\n")).alias("line_no", "line")
     trimmed = rows.select(*_DOCUMENT, numbered).withColumn("line", _trimmed(F.col("line")))
-    lines = trimmed.withColumns({"member": F.xxhash64("line"), "chars": F.length("line")})
-    lines = lines.where(F.col("chars") > 0)
+    measures = {"member": F.xxhash64("line"), "chars": F.length("line")}
+    lines = trimmed.where(F.col("line") != "").withColumns(measures)
 
     with workspace(rows.sparkSession) as steps:
-        buckets = _buckets(rows, match, steps)
-
-        # Exact repeats end here. Only lines that may match another keep their text.
-        candidate = F.when(F.col("buckets").isNotNull(), F.col("line")).alias("line")
-        first = F.min(F.struct(*_PLACE, "buckets", candidate)).alias("first")
-        marked = join_on(lines, buckets, ["member"], "left")
-        distinct = marked.groupBy("member", "chars", F.crc32(F.col("line").cast("binary")))
-        firsts = steps.spool(in_few_files(distinct.agg(first).select("member", "chars", "first.*")))
-
-        repeats = _near_repeats(firsts, match, steps).withColumnRenamed("line_no", "repeat_no")
+        # Exact repeats end here. The search reads the stored lines, a range of lengths at a time.
+        first = F.min(F.struct(*_PLACE, "line")).alias("first")
+        distinct = lines.groupBy("chars", "member", F.crc32(F.col("line").cast("binary")))
+        ordered = distinct.agg(first).sortWithinPartitions("chars")
+        firsts = steps.spool(ordered.select("chars", "member", "first.*"), for_ranges=True)
+
+        marked = firsts.join(_buckets(firsts, match, steps), "member")
+        repeats = _near_repeats(steps.spool(in_few_files(marked)), match, steps)
+        repeats = repeats.withColumnRenamed("line_no", "repeat_no")
         both = firsts.select(*_PLACE).unionByName(repeats, allowMissingColumns=True)
         originals = F.array_except(F.collect_list("line_no"), F.collect_set("repeat_no"))
         per_document = both.groupBy(*_DOCUMENT).agg(originals.alias("originals"))
         return steps.result(in_few_files(per_document))
 
 
-def _buckets(rows: DataFrame, match: LineMatch, steps: Workspace) -> DataFrame:
+def _buckets(firsts: DataFrame, match: LineMatch, steps: Workspace) -> DataFrame:
     """``(member, buckets)`` for the lines that share a key with another and may match it.
 
     The keys are several times as large as the text. Those of different length classes never meet,
     so the classes are searched in passes, each of which releases its shuffle files.
     """
-    texts = rows.select("text_key", whole_text("row.text").alias("text"))
-    text_bytes = rows.select(F.sum(F.octet_length("row.text"))).first()[0] or 0
-    keys, most_lines = text_bytes // _CHARS_PER_KEY, _BLOCKS_OF_PROFILES * BLOCK_LINES
-    turns = min(keys // KEYS_PER_PASS + 1, _MOST_PASSES)
-    with workspace(rows.sparkSession) as search:
-        probes = (partial(match.keys, turn=turn, turns=turns) for turn in range(turns))
-        passes = [candidate_buckets(texts, keys // turns, search, keys_of) for keys_of in probes]
-        buckets = F.array_distinct(F.flatten(F.collect_list("buckets"))).alias("buckets")
-        met = search.spool(in_few_files(union_all(passes).groupBy("member").agg(buckets)))
-        close = without_strangers(met, texts, text_bytes, match.allowed_edits, most_lines, search)
+    lines, chars = firsts.select("chars", "member", F.col("line").alias("text")), F.col("chars")
+    sizes, most_lines = _class_sizes(lines), _BLOCKS_OF_PROFILES * BLOCK_LINES
+    with workspace(lines.sparkSession) as search:
+        passes = []
+        for probed, keys in _passes(sizes):
+            longest = probed[-1] + match.allowed_edits(probed[-1])
+            in_reach = lines.where(chars.between(probed.start, min(longest, _ALL_CLASSES[-1])))
+            passes.append(shared_keys(in_reach, keys, search, partial(match.keys, probed=probed)))
+        met, total = search.spool(in_few_files(buckets_of(union_all(passes)))), sum(sizes.values())
+        close = without_strangers(met, lines, total, match.allowed_edits, most_lines, search)
         return steps.spool(in_few_files(close))
 
 
+def _class_sizes(lines: DataFrame) -> dict[int, int]:
+    """The characters in each :func:`_length_class`, in order. There are about a hundred at most."""
+    step = F.expr(f"greatest({SEGMENT_CHARS}, shiftleft(1L, length(bin(chars))) div 8)")
+    per_class = lines.groupBy(F.col("chars") - F.col("chars") % step)
+    return dict(sorted(per_class.sum("chars").collect()))
+
+
+def _passes(sizes: dict[int, int]) -> list[tuple[range, int]]:
+    """Ranges that cover all length classes, each with about how many keys it has."""
+    total = sum(sizes.values())
+    turns = min(total // _CHARS_PER_KEY // KEYS_PER_PASS + 1, _MOST_PASSES)
+    starts, before = {}, 0
+    for length_class, size in sizes.items():
+        starts.setdefault((before + size // 2) * turns // total, length_class)
+        before += size
+    bounds = [_ALL_CLASSES.start, *list(starts.values())[1:], _ALL_CLASSES.stop]
+    return [
+        (range(start, end), sum(sizes[n] for n in sizes if start <= n < end) // _CHARS_PER_KEY)
+        for start, end in pairwise(bounds)
+    ]
+
+
 def _near_repeats(firsts: DataFrame, match: LineMatch, steps: Workspace) -> DataFrame:
     load = F.greatest(F.col("chars") / BLOCK_CHARS, F.lit(1 / BLOCK_LINES))
     members = firsts.select(

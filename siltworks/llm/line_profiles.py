@@ -14,14 +14,12 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from siltworks.llm.ragged import Ragged, bounds_of, run_bounds
 from siltworks.llm.tasks import Batches, Columns, map_partitions, text_slices, whole_groups
-from siltworks.llm.text import WHITE_SPACE
 from siltworks.operators.joins import join_on, union_all
 from siltworks.scratch import Workspace, in_few_files
 
@@ -38,10 +36,6 @@ _SPARK_SEED = 42
 AllowedEdits = Callable[[int], int]
 
 
-def trimmed_lines(texts: pa.Array) -> pa.Array:
-    return pc.ascii_trim(pc.split_pattern(texts, "\n").flatten(), WHITE_SPACE)
-
-
 def line_hashes(lines: pa.Array) -> np.ndarray:
     encoded = lines.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = [xxh64_intdigest(line, _SPARK_SEED) for line in encoded]
@@ -49,17 +43,16 @@ def line_hashes(lines: pa.Array) -> np.ndarray:
 
 
 def letters_of(lines: pa.Array) -> np.ndarray:
-    """One byte for each character. That can make lines more alike, but never less."""
+    """The last byte of each character. That can make lines more alike, but never less."""
     encoded = Ragged.of_texts(lines).values
     if encoded.max(initial=0) < 128:
         return encoded
-    joined = encoded.tobytes().decode()
-    return np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint8)
+    return encoded[np.append(encoded[1:] & 0xC0 != 0x80, True)]
 
 
 def without_strangers(
     buckets: DataFrame,
-    texts: DataFrame,
+    lines: DataFrame,
     text_bytes: int,
     allowed_edits: AllowedEdits,
     most_lines: int,
@@ -68,11 +61,12 @@ def without_strangers(
     """``(member, buckets)``, less each line's buckets in which no other has a close profile.
 
     Buckets of more than ``most_lines`` stay whole. The others are searched in as many passes as
-    keep the shuffle of one below half of the ``text_bytes`` that ``texts`` hold.
+    keep the shuffle of one below half of the ``text_bytes`` that the distinct
+    ``lines(chars, member, text)`` hold.
     """
     columns = "member long, size int, chars int, edits int, profile binary"
-    profiles = map_partitions(texts.select("text"), partial(_profiles, allowed_edits), columns)
-    profiled = steps.spool(in_few_files(buckets.join(profiles.distinct(), "member")))
+    profiles = map_partitions(lines, partial(_profiles, allowed_edits), columns)
+    profiled = steps.spool(in_few_files(buckets.join(profiles, "member")))
     seats = profiled.withColumn("bucket", F.explode("buckets")).drop("buckets")
     sizes = seats.groupBy("bucket").count()
     crowded = steps.spool(in_few_files(sizes.where(F.col("count") > most_lines)))
@@ -97,19 +91,18 @@ def profile_bytes(chars: np.ndarray) -> np.ndarray:
 
 def _profiles(allowed_edits: AllowedEdits, batches: Batches) -> Iterator[Columns]:
     """A line's profile at its own size, and at that of the shortest line that it can match."""
-    for docs in batches:
-        lines = trimmed_lines(docs["text"]).unique()
-        chars = pc.utf8_length(lines).to_numpy().astype(np.int32)
+    for lines in batches:
+        chars = lines["chars"].to_numpy()
         lengths, length_at = np.unique(chars, return_inverse=True)
         edits = np.array([*map(allowed_edits, lengths.tolist())], np.int32)[length_at]
         own, least = profile_bytes(chars), profile_bytes(chars - edits)
-        rows = pa.record_batch({"text": lines, "chars": chars, "edits": edits})
+        rows = pa.record_batch([*lines.columns, pa.array(edits)], [*lines.schema.names, "edits"])
         for size in np.union1d(own, least).tolist():
             sized = rows.filter((edits > 0) & ((own == size) | (least == size)))
             for batch in text_slices([sized], _TEXT_AT_ONCE):
                 counts = packed_counts(letters_of(batch["text"]), batch["chars"].to_numpy(), size)
                 yield {
-                    "member": line_hashes(batch["text"]),
+                    "member": batch["member"],
                     "size": np.full(len(batch), size, np.int32),
                     "chars": batch["chars"],
                     "edits": batch["edits"],

@@ -17,6 +17,7 @@ from siltworks.sources.files import Location
 
 _NOT_WORTH_MEASURING_BYTES = 10 * 1024 * 1024
 _FILES_PER_CORE = 2
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.enable.dictionary": "false"}
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -91,11 +92,15 @@ class Workspace:
 
     folder: str
 
-    def spool(self, df: DataFrame) -> DataFrame:
-        """Like :func:`spool`, for rows that are not read after the workspace closes."""
+    def spool(self, df: DataFrame, *, for_ranges: bool = False) -> DataFrame:
+        """Like :func:`spool`, for rows that are not read after the workspace closes.
+
+        ``for_ranges`` writes small pages, so that a filter on a sorted column skips the others.
+        """
         spark, path = df.sparkSession, f"{self.folder}/{uuid.uuid4().hex}"
+        writer = df.write.options(**_SMALL_PAGES) if for_ranges else df.write
         with session_settings(spark, _RELEASE_SHUFFLES):
-            df.write.parquet(path, compression="zstd")
+            writer.parquet(path, compression="zstd")
         return spark.read.schema(df.schema).parquet(path)
 
     def result(self, df: DataFrame) -> DataFrame:

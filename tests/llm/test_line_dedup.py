@@ -210,3 +210,30 @@ def test_a_family_of_near_misses_is_not_judged_pair_by_pair(monkeypatch):
     ]
     assert 5 < len(expected) < 50
     assert found == expected and len(singles) < len(lines)
+
+
+def test_a_pass_reads_only_the_distinct_lines_of_its_lengths(spark, monkeypatch):
+    read, search = [], line_dedup.shared_keys
+
+    def recorded(lines, *arguments):
+        read.append([text for (text,) in lines.select("text").collect()])
+        return search(lines, *arguments)
+
+    monkeypatch.setattr(line_dedup, "shared_keys", recorded)
+    monkeypatch.setattr(line_dedup, "KEYS_PER_PASS", 1)
+    # The lines are made up for the test. The last is as long as a match of the first can be.
+    draw = random.Random(25)
+    lines = ["".join(draw.choices(ascii_letters, k=size)) for size in (255, 300, 600)]
+    lines.append(lines[0] + "x" * 12)
+    cleaned = dedup_lines(documents(spark, list(enumerate(lines * 5))))
+    assert rows_of(cleaned.where("text <> ''"), "doc_id") == [(0,), (1,), (2,)]
+    assert [sorted(map(len, own)) for own in read] == [[255, 267], [267, 300], [600]]
+
+
+def test_a_line_has_the_same_anchors_beside_a_huge_one():
+    # The letters are made up for the test.
+    letters = np.random.default_rng(26).integers(97, 101, 2**20 + 50, np.uint8)
+    for width in (17, 18, 19):
+        alone, beside = (line_dedup._anchors(own, width) for own in (letters[-300:], letters))
+        assert (beside[-len(alone) :] - (len(letters) - 300)).tolist() == alone.tolist()
+        assert set(alone - np.arange(len(alone))) == set(range(width - 15))
