@@ -22,6 +22,11 @@ KEYS_PER_SHARD = 500_000
 # An entry is a row of two 64-bit numbers.
 _KEY, _MEMBER = 0, 1
 _PARCEL = "shard long, have_met boolean, entries binary"
+# A narrow entry is one such number: 48 bits of the key, and the member's place in its batch.
+_PLACE_BITS = 16
+_LAST_PLACE = (1 << _PLACE_BITS) - 1
+# ``runs`` has the first place and the first member of each run of consecutive members in the batch.
+_NARROW_PARCEL = f"{_PARCEL}, runs binary"
 # Stands in an entry for the member when a key has more than one.
 _SEVERAL = 0
 # A key with more entries than this in one batch is hot.
@@ -33,6 +38,7 @@ _TEXT_AT_ONCE = 1024 * 1024
 _TEXT_PER_BATCH = 6 * 1024 * 1024
 
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, Ragged]]
+Repeating = Callable[[pa.Table], np.ndarray]
 
 
 def listed_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, Ragged]:
@@ -52,24 +58,37 @@ def candidate_buckets(
 
     A bucket is named after the smallest member that has the key, and takes in all keys of which
     that holds. Near copies share most of their keys, so they meet once and not once per key.
-    """
-    return buckets_of(shared_keys(rows, total_keys, steps, keys_of))
-
-
-def shared_keys(rows: DataFrame, total_keys: int, steps: Workspace, keys_of: KeysOf) -> DataFrame:
-    """The stored first half of :func:`candidate_buckets`, which can be run on a part of the keys.
 
     Keys cross the shuffle packed in parcels of 16 bytes per entry. A hot key is reduced to one
     entry per batch first, and its members get their bucket by a join. They pass through it in
     lists, and become rows only once per bucket. Other keys are named at once.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(total_keys // KEYS_PER_SHARD, 4 * partitions)
     # Sorting gives a task that is run again the same batches, and so the same parcels.
     ordered = rows.sortWithinPartitions(*rows.columns)
-    parcels = map_partitions(ordered, partial(_pack, keys_of, shards), _PARCEL)
+    parcels = map_partitions(ordered, partial(_pack, keys_of, _shards(rows, total_keys)), _PARCEL)
+    return buckets_of(_stored_meetings(parcels, _repeating, steps))
+
+
+def shared_keys(rows: DataFrame, total_keys: int, steps: Workspace, keys_of: KeysOf) -> DataFrame:
+    """The first half of :func:`candidate_buckets`, for stored rows with running ``member`` numbers.
+
+    ``keys_of`` gives places in a batch and the hashed keys for each. It may give a part of the
+    keys, and another call the rest. A parcel can list such members in a few runs, so an entry takes
+    only 8 bytes, and one plain sort finds both the hot keys and the shards. Keys that agree in
+    their first 48 bits count as equal, which can add a candidate but never loses one.
+    """
+    pack = partial(_pack_numbered, keys_of, _shards(rows, total_keys))
+    return _stored_meetings(map_partitions(rows, pack, _NARROW_PARCEL), _repeating_narrow, steps)
+
+
+def _shards(rows: DataFrame, total_keys: int) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(total_keys // KEYS_PER_SHARD, 4 * partitions)
+
+
+def _stored_meetings(parcels: DataFrame, repeating: Repeating, steps: Workspace) -> DataFrame:
     columns = "key long, member long, shard long, members array<long>"
-    entries = map_groups(parcels, ["shard"], _shared_entries, columns)
+    entries = map_groups(parcels, ["shard"], partial(_shared_entries, repeating), columns)
     return steps.spool(in_few_files(entries.distinct()))
 
 
@@ -185,6 +204,49 @@ def _pack(keys_of: KeysOf, shards: int, batches: Batches) -> Iterator[Columns]:
         yield _parcels(entries, entries[:, _KEY] % shards, have_met=False)
 
 
+def _within_places(batches: Batches) -> Batches:
+    """Batches in which a narrow entry can name each row, and one place more for ``_HOT``."""
+    for batch in batches:
+        yield from (batch.slice(start, _LAST_PLACE) for start in range(0, len(batch), _LAST_PLACE))
+
+
+def _pack_numbered(keys_of: KeysOf, shards: int, batches: Batches) -> Iterator[Columns]:
+    first_batch = TaskContext.get().partitionId() << 20
+    for batch_id, batch in enumerate(_within_places(_bounded(batches)), first_batch):
+        members, (places, own) = np.append(batch["member"].to_numpy(), _HOT), keys_of(batch)
+        entries = own.values.view(np.uint64) & ~np.uint64(_LAST_PLACE)
+        entries |= np.repeat(places.astype(np.uint16), own.lengths)
+        entries.sort()
+        keys = _narrow_keys(entries)
+        hot = np.unique(keys[_FEW_ENTRIES:][keys[_FEW_ENTRIES:] == keys[:-_FEW_ENTRIES]])
+        if len(hot):
+            starts, ends = np.searchsorted(keys, [hot, hot + 1])
+            at = ranges(starts, ends - starts)
+            crowd = np.column_stack([keys[at], members[entries[at].astype(np.uint16)]])
+            met = _parcels(crowd, _crowd_numbers(crowd, batch_id) % shards, have_met=True)
+            yield {**met, "runs": pa.nulls(len(met["shard"]), pa.binary())}
+            entries[starts] = (hot << _PLACE_BITS | len(batch)).view(np.uint64)
+            entries = np.delete(entries, ranges(starts + 1, ends - starts - 1))
+        yield _narrow_parcels(entries, members, shards)
+
+
+def _narrow_keys(entries: np.ndarray) -> np.ndarray:
+    return (entries >> np.uint64(_PLACE_BITS)).view(np.int64)
+
+
+def _narrow_parcels(entries: np.ndarray, members: np.ndarray, shards: int) -> Columns:
+    """Cut sorted entries into shards, each of which has an equal range of the keys."""
+    least = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards & ~_LAST_PLACE)
+    sizes = np.diff(np.searchsorted(entries, least), append=len(entries))
+    filled, firsts = np.flatnonzero(sizes), run_bounds(members - np.arange(len(members)))[:-1]
+    return {
+        "shard": filled,
+        "have_met": np.zeros(len(filled), bool),
+        "entries": Ragged(entries, bounds_of(sizes[filled])).as_binary(),
+        "runs": pa.repeat(np.column_stack([firsts, members[firsts]]).tobytes(), len(filled)),
+    }
+
+
 def _crowd_numbers(crowd: np.ndarray, batch_id: int) -> np.ndarray:
     """Numbers that keep a batch's hot entries in a few parcels, and spread those of all batches."""
     parcel = crowd[:, _MEMBER] % (len(crowd) // _HOT_ENTRIES_PER_PARCEL + 1)
@@ -204,19 +266,41 @@ def _parcels(entries: np.ndarray, shard: np.ndarray, *, have_met: bool) -> Colum
     }
 
 
-def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
+def _numbers(packed: pa.ChunkedArray) -> np.ndarray:
     parts = [Ragged.of_texts(chunk).values for chunk in packed.chunks if len(chunk)]
-    return np.concatenate([np.zeros(0, np.uint8), *parts]).view(np.int64).reshape(-1, 2)
+    return np.concatenate([np.zeros(0, np.uint8), *parts]).view(np.int64)
+
+
+def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
+    return _numbers(packed).reshape(-1, 2)
+
+
+def _repeating(parcels: pa.Table) -> np.ndarray:
+    """The entries whose keys may occur more than once."""
+    entries = _unpack(parcels["entries"])
+    return entries.take(_may_repeat(entries[:, _KEY]), axis=0)
+
+
+def _repeating_narrow(parcels: pa.Table) -> np.ndarray:
+    """Like :func:`_repeating`. Only those few entries get their whole member back."""
+    entries = _numbers(parcels["entries"]).view(np.uint64)
+    at = _may_repeat(_narrow_keys(entries))
+    ends = np.cumsum(pc.binary_length(parcels["entries"]).to_numpy()) // entries.itemsize
+    runs, counts = _unpack(parcels["runs"]), pc.binary_length(parcels["runs"]).to_numpy() // 16
+    # Places are counted through all parcels, so that one search finds the run of each.
+    firsts = np.repeat(np.arange(len(parcels)) << _PLACE_BITS, counts) + runs[:, 0]
+    places = (np.searchsorted(ends, at, "right") << _PLACE_BITS) + entries[at].astype(np.uint16)
+    run = np.searchsorted(firsts, places, "right") - 1
+    return np.column_stack([_narrow_keys(entries[at]), runs[run, _MEMBER] + places - firsts[run]])
 
 
-def _shared_entries(parcels: pa.Table) -> Columns:
+def _shared_entries(repeating: Repeating, parcels: pa.Table) -> Columns:
     """A row for each hot key with its ``members`` in this ``shard``.
 
     Other shared keys get a row for each ``member``, with the bucket's name in place of the key.
     """
     packed, have_met = parcels["entries"], parcels["have_met"].to_numpy()
-    entries = _unpack(packed.filter(~have_met) if have_met.any() else packed)
-    entries = entries.take(_may_repeat(entries[:, _KEY]), axis=0)
+    entries = repeating(parcels.filter(~have_met) if have_met.any() else parcels)
     entries, bounds, lowest, is_shared = _by_key(entries)
     sizes = np.diff(bounds)[is_shared]
     met, names = entries[ranges(bounds[:-1][is_shared], sizes)], np.repeat(lowest[is_shared], sizes)

@@ -26,26 +26,27 @@ from pyspark.sql import functions as F
 
 from siltworks.llm.candidates import buckets_of, shared_keys, with_unshared_counts
 from siltworks.llm.line_matches import matches_earlier_line
-from siltworks.llm.line_profiles import letters_of, line_hashes, without_strangers
+from siltworks.llm.line_profiles import letters_of, without_strangers
 from siltworks.llm.ragged import Ragged, bounds_of, ranges, run_bounds, scramble
 from siltworks.llm.tasks import Batches, Columns, map_partitions, text_slices, whole_groups
 from siltworks.llm.text import WHITE_SPACE, WORD, indexes, let, whole_text
 from siltworks.llm.tiles import TILE, compare_in_buckets
 from siltworks.operators.joins import join_on, union_all
 from siltworks.scratch import Workspace, in_few_files, workspace
+from siltworks.session import session_settings
 
 # Anchors are this long and no segment is shorter, so unrelated lines seldom share one.
 SEGMENT_CHARS = 16
 CHARS_PER_EDIT = 20
 BLOCK_LINES = 1024
 BLOCK_CHARS = 8_000_000
-# So many keys take 160 MB of disk, beside the stored lines.
+# So many keys take 80 MB of disk, beside the stored lines.
 KEYS_PER_PASS = 10_000_000
 
 _SHORT_LINE_EDITS = 3
 _SEGMENTS_WITH_OWN_INDEX = 16
 _CHARS_PER_KEY = 3
-# With this many passes, the keys of one take about as much disk as the text does.
+# With this many passes, the keys of one take about half as much disk as the text does.
 _MOST_PASSES = 6
 # A task holds the profiles of this many blocks in the room that the text of one takes.
 _BLOCKS_OF_PROFILES = 8
@@ -100,7 +101,7 @@ class LineMatch:
         return min(CHARS_PER_EDIT - 1, *(n // (self.allowed_edits(n) + 1) for n in lengths))
 
     def keys(self, rows: pa.RecordBatch, probed: range = _ALL_CLASSES) -> tuple[np.ndarray, Ragged]:
-        """The hashes of the trimmed lines in ``text``, once per class, and those of their probes.
+        """The places of the trimmed lines in ``text``, once per class, and their probes' hashes.
 
         Only the length classes in ``probed`` count.
         """
@@ -113,18 +114,18 @@ class LineMatch:
                 if length_class in probed:
                     alike[length_class, edits].append(numbers)
 
-        members, keys, sizes = ([np.zeros(0, kind)] for kind in (np.int64, np.uint64, np.int64))
+        places, keys, sizes = ([np.zeros(0, kind)] for kind in (np.int64, np.uint64, np.int64))
         for (length_class, edits), numbers in alike.items():
             width = self.segment_width(length_class)
             chosen = np.concatenate(numbers)
+            places.append(chosen)
             sized = pa.record_batch({"text": lines.take(chosen), "chars": chars[chosen]})
             for batch in text_slices([sized], _TEXT_AT_ONCE):
                 own = _probe_keys(batch, length_class, edits, width)
-                members.append(line_hashes(batch["text"]))
                 keys.append(own.values)
                 sizes.append(own.lengths)
         hashes = Ragged(np.concatenate(keys).view(np.int64), bounds_of(np.concatenate(sizes)))
-        return np.concatenate(members), hashes
+        return np.concatenate(places), hashes
 
     def repeats(self, batches: Batches) -> Iterator[Columns]:
         """The places of the lines that match an earlier line of their tile, given sorted tiles."""
@@ -153,8 +154,8 @@ def _step_numbers(sizes: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(256)
-def _probes(edits: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The index and the start of each probe. A negative start counts from the line's end.
+def _probes(edits: int, width: int) -> np.ndarray:
+    """Each index, and its probes' first start and number. A negative start counts from the end.
 
     Half of the segments are laid from each end, so their places do not depend on the length. Some
     whole segment has no more edits than segments between itself and its end. A line's own segments
@@ -165,38 +166,42 @@ def _probes(edits: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     for from_end, segments in enumerate([edits // 2 + 1, (edits + 1) // 2]):
         befores = np.arange(segments)
         numbers = np.where(befores < _SEGMENTS_WITH_OWN_INDEX, befores, _step_numbers(befores))
-        firsts, ends = befores * (width - 1), befores * (width + 1) + 1
-        sharing = np.flatnonzero(numbers[1:] == numbers[:-1]) + 1
-        firsts[sharing] = np.maximum(firsts[sharing], ends[sharing - 1])
-        depths = ranges(firsts, ends - firsts)
-        starts = -width - depths if from_end else depths
-        found.append([np.repeat(2 * numbers + from_end, ends - firsts), starts])
-    index, starts = np.concatenate(found, axis=1)
-    return index, starts
+        sharing = run_bounds(numbers)
+        nearest, furthest = sharing[:-1] * (width - 1), (sharing[1:] - 1) * (width + 1)
+        starts = -width - furthest if from_end else nearest
+        found.append([2 * numbers[sharing[:-1]] + from_end, starts, furthest - nearest + 1])
+    return np.concatenate(found, axis=1)
 
 
 def _probe_keys(lines: pa.RecordBatch, length_class: int, edits: int, width: int) -> Ragged:
     """For each line, the hashes of its probes' anchors with their class and index."""
-    index, offsets = _probes(edits, width)
-    letters, chars = letters_of(lines["text"]), lines["chars"].to_numpy().astype(np.int64)
-    starts = bounds_of(chars)[:-1, None] + offsets
-    starts[:, np.count_nonzero(offsets >= 0) :] += chars[:, None]
-    if width > SEGMENT_CHARS:
-        starts = _anchors(letters, width).take(starts)
-
-    is_new = np.ones(starts.shape, bool)
-    is_new.ravel()[1:] = starts.ravel()[1:] != starts.ravel()[:-1]
-    is_new[:, run_bounds(index)[:-1]] = True
-    chosen = np.flatnonzero(is_new)
+    index, offsets, probes = _probes(edits, width)
+    letters, bounds = letters_of(lines["text"]), bounds_of(lines["chars"].to_numpy())[:, None]
+    firsts = (np.where(offsets < 0, bounds[1:], bounds[:-1]) + offsets).ravel()
+    starts = _anchors_in_ranges(letters, width, firsts, np.tile(probes, len(lines)))
+
     seeds = scramble((index + (length_class << 16)).view(np.uint64))
     runs = np.ndarray(len(letters) - SEGMENT_CHARS + 1, f"V{SEGMENT_CHARS}", letters, strides=(1,))
-    anchors = runs[starts.take(chosen).astype(np.intp)].view("<u8").reshape(len(chosen), -1)
-    hashes = np.tile(seeds, len(lines)).take(chosen)
-    for eight in anchors.T:
+    hashes = np.repeat(np.tile(seeds, len(lines)), starts.lengths)
+    for eight in runs[starts.values].view("<u8").reshape(len(hashes), -1).T:
         hashes += eight
         hashes *= np.uint64(0xBF58476D1CE4E5B9)
         hashes ^= hashes >> np.uint64(32)
-    return Ragged(hashes, np.searchsorted(chosen, np.arange(len(lines) + 1) * len(offsets)))
+    return Ragged(hashes, starts.bounds[:: len(index)])
+
+
+def _anchors_in_ranges(
+    letters: np.ndarray, width: int, firsts: np.ndarray, counts: np.ndarray
+) -> Ragged:
+    """Where the anchors of each range of substrings start, once where neighbours share one."""
+    if width <= SEGMENT_CHARS:
+        return Ragged(ranges(firsts, counts), bounds_of(counts))
+    anchors = _anchors(letters, width)
+    changes = run_bounds(anchors)[:-1]
+    lowest = np.searchsorted(changes, firsts, "right") - 1
+    counts = np.searchsorted(changes, firsts + counts) - lowest
+    starts = anchors.take(changes.take(ranges(lowest, counts)))
+    return Ragged(starts.astype(np.intp), bounds_of(counts))
 
 
 def _anchors(letters: np.ndarray, width: int) -> np.ndarray:
@@ -206,14 +211,20 @@ def _anchors(letters: np.ndarray, width: int) -> np.ndarray:
     """
     kind = np.dtype(np.uint32 if len(letters) < 2 ** (32 - _RANK_BITS) else np.uint64)
     place_bits, places = 8 * kind.itemsize - _RANK_BITS, np.arange(len(letters) - 3, dtype=kind)
-    hashes = np.ndarray(len(places), "<u4", letters, strides=(1,)) * np.uint32(0x9E3779B1)
-    least = (hashes >> 32 - _RANK_BITS).astype(kind, copy=False) << place_bits | places
+    ranks = np.ndarray(len(places), "<u4", letters, strides=(1,)).copy()
+    ranks *= np.uint32(0x9E3779B1)
+    ranks >>= 32 - _RANK_BITS
+    least = ranks.astype(kind, copy=False)
+    least <<= place_bits
+    least |= places
     # After three steps an entry covers eight runs, which are 11 letters.
     for step in (1, 2, 4, width - 11):
         least = np.minimum(least[:-step], least[step:])
     least &= (1 << place_bits) - 1
-    choices = width - SEGMENT_CHARS + 1
-    return least - (least - places[: len(least)]) // choices * choices
+    choices, beyond = width - SEGMENT_CHARS + 1, least - places[: len(least)]
+    beyond //= choices
+    beyond *= choices
+    return np.subtract(least, beyond, out=least)
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -269,7 +280,7 @@ def _cleaned(docs: DataFrame, match: LineMatch) -> DataFrame:
 
     def clean(lines: Column) -> Column:
         numbers = indexes(lines)
-        compared = F.filter(numbers, lambda at: _trimmed(lines[at]) != "")
+        others = F.array_except(numbers, F.coalesce("originals", F.array()))
 
         def without(removed: Column) -> Column:
             kept = F.transform(F.array_except(numbers, removed), lambda at: lines[at])
@@ -279,7 +290,7 @@ def _cleaned(docs: DataFrame, match: LineMatch) -> DataFrame:
                 removed.alias("removed_lines"),
             )
 
-        return let(F.array_except(compared, F.coalesce("originals", F.array())), without)
+        return let(F.filter(others, lambda at: _trimmed(lines[at]) != ""), without)
 
     joined = join_on(rows, _original_lines(rows, match), _DOCUMENT, "left")
     # As a generator, the struct is built once however many of its fields are read.
@@ -291,23 +302,27 @@ def _original_lines(rows: DataFrame, match: LineMatch) -> DataFrame:
     """Per document, the numbers of its compared lines that match no earlier line."""
     numbered = F.posexplode(F.split(whole_text("row.text"), "\n")).alias("line_no", "line")
     trimmed = rows.select(*_DOCUMENT, numbered).withColumn("line", _trimmed(F.col("line")))
-    measures = {"member": F.xxhash64("line"), "chars": F.length("line")}
-    lines = trimmed.where(F.col("line") != "").withColumns(measures)
+    lines = trimmed.where(F.col("line") != "")
+    # Sorting is fastest when its first column seldom ties, as the length alone would.
+    rank = F.shiftleft(F.length("line").cast("long"), 32) + F.crc32(F.col("line").cast("binary"))
+    chars = F.shiftright("rank", 32).cast("int").alias("chars")
+    member = F.monotonically_increasing_id().alias("member")
 
     with workspace(rows.sparkSession) as steps:
         # Exact repeats end here. The search reads the stored lines, a range of lengths at a time.
         first = F.min(F.struct(*_PLACE, "line")).alias("first")
-        distinct = lines.groupBy("chars", "member", F.crc32(F.col("line").cast("binary")))
-        ordered = distinct.agg(first).sortWithinPartitions("chars")
-        firsts = steps.spool(ordered.select("chars", "member", "first.*"), for_ranges=True)
+        distinct = lines.groupBy(rank.alias("rank"), F.xxhash64("line"))
+        ordered = distinct.agg(first).sortWithinPartitions("rank")
+        firsts = steps.spool(ordered.select(chars, member, "first.*"), for_ranges=True)
 
-        marked = firsts.join(_buckets(firsts, match, steps), "member")
-        repeats = _near_repeats(steps.spool(in_few_files(marked)), match, steps)
+        marked = _with_buckets(firsts, _buckets(firsts, match, steps), steps)
+        repeats = _near_repeats(marked, match, steps)
         repeats = repeats.withColumnRenamed("line_no", "repeat_no")
         both = firsts.select(*_PLACE).unionByName(repeats, allowMissingColumns=True)
         originals = F.array_except(F.collect_list("line_no"), F.collect_set("repeat_no"))
-        per_document = both.groupBy(*_DOCUMENT).agg(originals.alias("originals"))
-        return steps.result(in_few_files(per_document))
+        # A document's lines lie in many files, so listing them before the shuffle saves nothing.
+        per_document = both.repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
+        return steps.result(in_few_files(per_document.agg(originals.alias("originals"))))
 
 
 def _buckets(firsts: DataFrame, match: LineMatch, steps: Workspace) -> DataFrame:
@@ -329,6 +344,25 @@ def _buckets(firsts: DataFrame, match: LineMatch, steps: Workspace) -> DataFrame
         return steps.spool(in_few_files(close))
 
 
+def _with_buckets(firsts: DataFrame, buckets: DataFrame, steps: Workspace) -> DataFrame:
+    """Store the few lines that have buckets, without shuffling the text of most others.
+
+    Spark's runtime Bloom filter holds those back. Spark bounds its size, and builds it only for
+    a side of a join that has a condition.
+    """
+    members = buckets.count() + 1
+    bloom = {
+        "applicationSideScanSizeThreshold": "0",
+        "creationSideThreshold": "1g",
+        "expectedNumItems": str(members),
+        "numBits": str(16 * members),
+    }
+    settings = {f"spark.sql.optimizer.runtime.bloomFilter.{name}": bloom[name] for name in bloom}
+    marked = firsts.join(buckets.where(F.size("buckets") > 0), "member")
+    with session_settings(firsts.sparkSession, settings):
+        return steps.spool(in_few_files(marked))
+
+
 def _class_sizes(lines: DataFrame) -> dict[int, int]:
     """The characters in each :func:`_length_class`, in order. There are about a hundred at most."""
     step = F.expr(f"greatest({SEGMENT_CHARS}, shiftleft(1L, length(bin(chars))) div 8)")

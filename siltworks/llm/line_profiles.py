@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from siltworks.llm.ragged import Ragged, bounds_of, run_bounds
 from siltworks.llm.tasks import Batches, Columns, map_partitions, text_slices, whole_groups
@@ -30,18 +29,10 @@ _CHARS_PER_BYTE = 12
 _LEAST_BYTES = 32
 _ID_BYTES = 24
 _TEXT_AT_ONCE = 128 * 1024
-# With this seed, the hash of a line's bytes is what Spark's xxhash64 gives for the line.
-_SPARK_SEED = 42
 
 AllowedEdits = Callable[[int], int]
 
 
-def line_hashes(lines: pa.Array) -> np.ndarray:
-    encoded = lines.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = [xxh64_intdigest(line, _SPARK_SEED) for line in encoded]
-    return np.array(hashes, np.uint64).view(np.int64)
-
-
 def letters_of(lines: pa.Array) -> np.ndarray:
     """The last byte of each character. That can make lines more alike, but never less."""
     encoded = Ragged.of_texts(lines).values
@@ -112,10 +103,11 @@ def _profiles(allowed_edits: AllowedEdits, batches: Batches) -> Iterator[Columns
 
 def packed_counts(letters: np.ndarray, chars: np.ndarray, size: int) -> Ragged:
     """``size`` bytes for each line, with two bins in a byte."""
-    letters, bins = letters.astype(np.uint32), 2 * size
-    runs = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
+    bins = 2 * size
+    fours = np.ndarray(len(letters) - 2, "<u4", np.append(letters, np.uint8(0)), strides=(1,))
     places = np.repeat(np.arange(len(chars)) * bins, chars)
-    places[:-2] += runs * np.uint32(0x9E3779B1) >> 32 - size.bit_length()
+    # The factor ends in a zero byte, so the fourth letter has no effect.
+    places[:-2] += fours * np.uint32(0x9E377900) >> 32 - size.bit_length()
     # Runs that reach into the next line go to a spare bin.
     spare = len(chars) * bins
     places[bounds_of(chars)[1:, None] - np.arange(1, _RUN_CHARS)] = spare
@@ -135,10 +127,16 @@ def profiles_allow(
 
 
 def _close_members(batches: Batches) -> Iterator[Columns]:
+    """What is left of a bucket is named after its least member.
+
+    Near copies sit together in the bucket of each stranger that they meet, and those become one.
+    """
     for seats in whole_groups(batches, ["bucket"]):
         for start, end in pairwise(run_bounds(seats["size"].to_numpy())):
             close = seats[start:end].filter(_has_close_profile(seats[start:end]))
-            yield {"bucket": close["bucket"], "member": close["member"]}
+            members, bounds = close["member"].to_numpy(), run_bounds(close["bucket"].to_numpy())
+            names = np.minimum.reduceat(members, bounds[:-1])
+            yield {"bucket": np.repeat(names, np.diff(bounds)), "member": members}
 
 
 def _has_close_profile(seats: pa.RecordBatch) -> np.ndarray:

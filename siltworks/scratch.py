@@ -96,11 +96,12 @@ class Workspace:
         """Like :func:`spool`, for rows that are not read after the workspace closes.
 
         ``for_ranges`` writes small pages, so that a filter on a sorted column skips the others.
+        Such rows are read many times, so they get the faster codec.
         """
         spark, path = df.sparkSession, f"{self.folder}/{uuid.uuid4().hex}"
         writer = df.write.options(**_SMALL_PAGES) if for_ranges else df.write
         with session_settings(spark, _RELEASE_SHUFFLES):
-            writer.parquet(path, compression="zstd")
+            writer.parquet(path, compression="snappy" if for_ranges else "zstd")
         return spark.read.schema(df.schema).parquet(path)
 
     def result(self, df: DataFrame) -> DataFrame:

@@ -7,9 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from siltworks.llm import edit_distance, line_dedup, line_profiles
+from siltworks.llm import candidates, edit_distance, line_dedup, line_profiles
 from siltworks.llm.edit_distance import within_edits
 from siltworks.llm.line_dedup import LineMatch, dedup_lines, drop_repeated_lines
+from siltworks.llm.ragged import Ragged, scramble
+from siltworks.scratch import workspace
+from siltworks.session import session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import in_order, rows_of
 
@@ -237,3 +240,52 @@ def test_a_line_has_the_same_anchors_beside_a_huge_one():
         alone, beside = (line_dedup._anchors(own, width) for own in (letters[-300:], letters))
         assert (beside[-len(alone) :] - (len(letters) - 300)).tolist() == alone.tolist()
         assert set(alone - np.arange(len(alone))) == set(range(width - 15))
+
+
+def test_a_key_crosses_the_shuffle_in_eight_bytes(spark, monkeypatch):
+    sent, group = [], candidates.map_groups
+
+    def recorded(parcels, *arguments):
+        sent.extend(len(entries) for (entries,) in parcels.select("entries").collect())
+        return group(parcels, *arguments)
+
+    monkeypatch.setattr(candidates, "map_groups", recorded)
+    # The lines and their typos are made up for the test.
+    draw = random.Random(27)
+    lines = ["".join(draw.choices(ascii_letters, k=size)) for size in range(100, 900, 20)]
+    lines.append(with_typos(draw, lines[-1], 30))
+    cleaned = dedup_lines(documents(spark, list(enumerate(lines))))
+    assert rows_of(cleaned.where("text = ''"), "doc_id") == [(40,)]
+    assert sum(sent) == 8 * len(LineMatch().keys(pa.record_batch({"text": lines}))[1].values)
+
+
+def test_near_copies_in_the_buckets_of_many_strangers_meet_once(spark):
+    # The lines are made up for the test.
+    draw = random.Random(28)
+    texts = ["".join(draw.choices(ascii_letters, k=200)) for _ in range(6)]
+    texts.append(texts[5] + "x")
+    rows = [(len(text), member, text) for member, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "chars int, member long, text string")
+    seats = [(member, [member] if member < 5 else [*range(6)]) for member in range(7)]
+    buckets = spark.createDataFrame(seats, "member long, buckets array<long>")
+    edits = LineMatch(1).allowed_edits
+    with workspace(spark) as steps:
+        close = line_profiles.without_strangers(buckets, lines, 1401, edits, 100, steps)
+        assert rows_of(close) == [(5, [5]), (6, [5])]
+
+
+def test_numbered_members_keep_their_buckets_in_a_huge_batch_with_gaps(spark):
+    def keys_of(batch):
+        numbers = batch["id"].to_numpy()
+        keys = np.where(numbers % 4000 == 7, 7, numbers % 69_990).view(np.uint64)
+        return np.arange(len(batch)), Ragged(scramble(keys), np.arange(len(batch) + 1))
+
+    def member(number):
+        return (number // 30_000 << 33) + number
+
+    rows = spark.range(0, 70_000, 1, 1).selectExpr("id", "shiftleft(id div 30000, 33) + id member")
+    one_batch = {"spark.sql.execution.arrow.maxRecordsPerBatch": "70000"}
+    with session_settings(spark, one_batch), workspace(spark) as steps:
+        found = rows_of(candidates.buckets_of(candidates.shared_keys(rows, 70_000, steps, keys_of)))
+    pairs = [(member(n), [n % 69_990]) for n in [*range(10), *range(69_990, 70_000)]]
+    assert found == in_order([*pairs, *((member(n), [7]) for n in range(4007, 70_000, 4000))])
